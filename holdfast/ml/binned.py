@@ -1,0 +1,121 @@
+"""Training rows held on the executors as binned blocks, for learners that make many passes.
+
+A pass is one Spark job: every partition reduces its block to histograms, whose size depends on the
+model and not on the data, and Spark adds those up in a tree. Passes run on an RDD because hundreds
+of them would otherwise each be planned and compiled anew.
+"""
+
+from __future__ import annotations
+
+import pickle
+import sys
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import replace
+
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD, StorageLevel, cloudpickle
+
+from holdfast.functions.expressions import literals, named
+from holdfast.ml.dataset import TrainingRows
+from holdfast.ml.trees import Tree
+from holdfast.settings import SEED
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+MAX_BINS = 64
+TREES_PER_CHECKPOINT = 20
+
+# One partition: each row's cells (bin numbers that run on across features), label, random lot and
+# the sum of all finished trees.
+Block = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+
+
+def histograms(
+    cells: np.ndarray, slots: np.ndarray, shape: tuple[int, int], weights: Sequence[np.ndarray]
+) -> np.ndarray:
+    """Row counts and sums of each weight, per slot and cell. Rows in a negative slot are left out."""
+    counted = slots >= 0
+    index = (cells[counted] + (slots[counted] * shape[1])[:, None]).ravel()
+    repeated = (np.repeat(weight[counted], cells.shape[1]) for weight in weights)
+    sums = [np.bincount(index, each, shape[0] * shape[1]) for each in (None, *repeated)]
+    return np.reshape(sums, (len(sums), *shape))
+
+
+class BinnedRows:
+    """The rows of one boosting run. Use it in a ``with`` block, which releases the cache."""
+
+    def __init__(self, training: TrainingRows, prior: float = 0.0):
+        edges = _bin_edges(training)
+        self.upper_edges = np.concatenate(edges)
+        self.features = np.repeat(np.arange(len(edges)), [len(each) for each in edges])
+        self.finished: list[Tree] = []
+        self._pending: list[Tree] = []
+        self._cached: list[RDD] = []
+        self._hold(_blocks(training, edges, prior))
+
+    def __enter__(self) -> BinnedRows:
+        return self
+
+    def __exit__(self, *_) -> None:
+        for blocks in self._cached:
+            blocks.unpersist()
+
+    def total(self, measure: Callable[[Block], list[np.ndarray]]) -> list[np.ndarray]:
+        """The sums over all partitions of the arrays that ``measure`` gives for a block."""
+        measured = self._up_to_date().map(measure)
+        return measured.treeReduce(lambda some, more: [a + b for a, b in zip(some, more)], depth=4)
+
+    def left_sums(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """From :func:`histograms`: what a split after each cell sends left, and each slot's total."""
+        running = np.cumsum(sums, axis=-1)
+        before_feature = (running - sums)[..., np.searchsorted(self.features, self.features)]
+        return running - before_feature, sums[..., self.features == 0].sum(axis=-1, keepdims=True)
+
+    def finish(self, tree: Tree) -> None:
+        """Add a tree whose thresholds are cells to the model, and to every row's running sum."""
+        self.finished.append(replace(tree, threshold=self.upper_edges[tree.threshold]))
+        self._pending.append(tree)
+        if len(self._pending) == TREES_PER_CHECKPOINT:
+            self._hold(self._up_to_date())
+            self._pending = []
+
+    def _up_to_date(self) -> RDD:
+        pending = list(self._pending)
+
+        def add_pending(block: Block) -> Block:
+            cells, labels, lots, margins = block
+            return cells, labels, lots, sum((tree.predict(cells) for tree in pending), margins)
+
+        return self._cached[-1].map(add_pending)
+
+    def _hold(self, blocks: RDD) -> None:
+        """Cache new blocks; their checkpoint bounds what a lost executor has to redo."""
+        blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
+        self._cached.append(blocks)
+        if len(self._cached) > 2:
+            self._cached.pop(0).unpersist()
+
+
+def _bin_edges(training: TrainingRows) -> list[np.ndarray]:
+    """Each feature's distinct quantiles, as the inclusive upper edges of its bins."""
+    fractions = literals(step / MAX_BINS for step in range(MAX_BINS))
+    values = training.rows.selectExpr("posexplode(features) AS (feature, value)").groupBy("feature")
+    quantiles = values.agg(*named(edges=f"approx_percentile(value, array({fractions}))")).collect()
+    return [np.unique([*row.edges, np.inf]) for row in sorted(quantiles)]
+
+
+def _blocks(training: TrainingRows, edges: Sequence[np.ndarray], prior: float) -> RDD:
+    first_cells = np.cumsum([0, *map(len, edges[:-1])])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            features, labels, lots = pa.concat_batches(batches).columns
+            inputs = features.flatten().to_numpy().reshape(len(features), -1)
+            bins = np.column_stack([np.searchsorted(*pair) for pair in zip(edges, inputs.T)])
+            cells, margins = (bins + first_cells).astype(np.uint16), np.full(len(bins), prior)
+            block = cells, labels.to_numpy(), lots.to_numpy().astype(np.uint64), margins
+            yield pa.record_batch([[pickle.dumps(block)]], ["block"])
+
+    rows = training.rows.selectExpr("features", "churn_label", f"xxhash64(unified_customer_id, {SEED})")
+    return rows.mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row.block))
