@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
@@ -17,7 +18,8 @@ def literal(value: Value) -> str:
     if value is None:
         return "NULL"
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        # Escaping the brace keeps Spark from substituting ${...} variables.
+        return "'" + re.sub(r"([\\'{])", r"\\\1", value) + "'"
     if isinstance(value, float):
         return f"double('{float(value)!r}')"
     if isinstance(value, datetime):

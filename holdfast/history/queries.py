@@ -2,26 +2,29 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.history import stores
 from holdfast.history.point_in_time import month_ends, month_to_date
+from holdfast.settings import AS_OF
 from holdfast.sources.lake import Lake
 from holdfast.warehouse.models import Warehouse
 
 
 def feature_history_backfill(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Fill the feature store for the last twelve month ends."""
-    warehouse = Warehouse.open(spark, data_dir)
-    return stores.backfill_features(warehouse, Lake(spark, output_dir), month_ends(warehouse.as_of))
+    warehouse = Warehouse.open(spark, data_dir, as_of)
+    return stores.backfill_features(warehouse, Lake(spark, output_dir), month_ends(as_of))
 
 
 def dashboard_daily_metrics(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Record the headline figures for each day of the current month."""
-    warehouse = Warehouse.open(spark, data_dir)
-    days = month_to_date(warehouse.as_of)
+    warehouse = Warehouse.open(spark, data_dir, as_of)
+    days = month_to_date(as_of)
     return stores.record_daily_metrics(warehouse, Lake(spark, output_dir), days)

@@ -109,11 +109,11 @@ def suggest_duplicates(parties: DataFrame) -> DataFrame:
     )
     others = parties.selectExpr("party AS other", "struct(record_id, name, words, core, is_short) AS twin")
     pairs = first_per_key(links, ["party", "other"], f"{STRONG_EVIDENCE} DESC")
+    uses_short_form = f"arrays_overlap(words || twin.words, array({literals(SHORT_FORMS)}))"
     difference = first_match(
         [
             ("words = twin.words", "punctuation or accents"),
-            (f"arrays_overlap(words, array({literals(SHORT_FORMS)})) AND core = twin.core", "abbreviation"),
-            (f"arrays_overlap(twin.words, array({literals(SHORT_FORMS)})) AND core = twin.core", "abbreviation"),
+            (f"core = twin.core AND {uses_short_form}", "abbreviation"),
             ("core = twin.core", "suffix"),
             ("array_sort(split(core, ' ')) = array_sort(split(twin.core, ' '))", "word order"),
             ("is_short <> twin.is_short", "abbreviation"),

@@ -81,7 +81,7 @@ def match_customers_to_contacts(records: DataFrame, tile_records: int = TILE_REC
 def cluster_ids(records: DataFrame) -> DataFrame:
     """Each ``record_id`` with the smallest record that any chain of shared keys connects it to."""
     # Each key is stood for by its smallest record. Only a record whose two keys have different
-    # leaders adds an edge, so the graph to contract is a small fraction of the records.
+    # leaders adds an edge, so the remaining graph is a small fraction of the records.
     links = records.selectExpr("record_id", f"explode_outer({LINKS}) AS link")
     links = links.selectExpr("record_id", "coalesce(link, '#' || record_id) AS link")
     led = with_group_totals(links, ["link"], "record_id", leader=("min", "record_id"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 
 from holdfast.functions.expressions import derive
@@ -54,12 +56,9 @@ class TransactionFact:
         tracking = "modified_at", "inserted_in_load", "last_changed_in_load"
         self.table.write(load, facts.link_transactions(changed, customers, *tracking))
 
-    def catch_up(self, invoices: DataFrame, customers: DataFrame) -> None:
-        """Merge, as the next load, the rows of a full extract saved since the newest stored one."""
-        newest = self.table.read().selectExpr("max(unix_micros(modified_at))").first()[0]
-        if newest is not None:
-            invoices = invoices.where(f"modified_at >= timestamp_micros({newest})")
-        self.merge(self.table.next_batch(), invoices, customers)
+    def loaded_until(self) -> datetime | None:
+        """The newest ``modified_at`` merged so far, from which the next load can be requested."""
+        return self.table.read().selectExpr("max(modified_at)").toArrow()[0][0].as_py()
 
 
 class EngagementFact:

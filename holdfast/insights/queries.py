@@ -2,35 +2,40 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.insights import app_usage, outreach, signals, territories
+from holdfast.settings import AS_OF
 from holdfast.warehouse.models import Warehouse
 
 
-def revenue_trend_90d(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_trend_90d(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each customer's revenue in the last 90 days against the 90 days before."""
-    warehouse = Warehouse.open(spark, data_dir)
-    return signals.revenue_trend(warehouse.master_records, warehouse.transactions, warehouse.as_of)
+    warehouse = Warehouse.open(spark, data_dir, as_of)
+    return signals.revenue_trend(warehouse.master_records, warehouse.transactions, as_of)
 
 
-def complaint_login_risk_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+def complaint_login_risk_flag(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """A three-level flag from recent complaints and the time since the last app login."""
-    warehouse = Warehouse.open(spark, data_dir)
+    warehouse = Warehouse.open(spark, data_dir, as_of)
     return signals.complaint_login_flags(
-        warehouse.contacted_customers, warehouse.support_cases, warehouse.app_usage, warehouse.as_of
+        warehouse.contacted_customers, warehouse.support_cases, warehouse.app_usage, as_of
     )
 
 
-def territory_hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def territory_hierarchy_rollup(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF
+) -> DataFrame:
     """Customers, risk and value of each territory and everything below it."""
-    warehouse = Warehouse.open(spark, data_dir)
+    warehouse = Warehouse.open(spark, data_dir, as_of)
     return territories.roll_up(warehouse.raw["erp_territories"], warehouse.scored_customers)
 
 
-def retention_ab_test(spark: SparkSession, data_dir: str) -> DataFrame:
+def retention_ab_test(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Churn of at-risk customers who were contacted against that of those who were not."""
-    return outreach.outreach_effect(Warehouse.open(spark, data_dir))
+    return outreach.outreach_effect(Warehouse.open(spark, data_dir, as_of))
 
 
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ of them would otherwise each be planned and compiled anew.
 
 from __future__ import annotations
 
+import math
 import pickle
 import sys
 from collections.abc import Callable, Iterator, Sequence
@@ -25,6 +26,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_BINS = 64
 TREES_PER_CHECKPOINT = 20
+# How many partial histograms meet in one place.
+FAN_IN = 16
 
 # One partition: each row's cells (bin numbers that run on across features), label, random lot and
 # the sum of all finished trees.
@@ -64,7 +67,8 @@ class BinnedRows:
     def total(self, measure: Callable[[Block], list[np.ndarray]]) -> list[np.ndarray]:
         """The sums over all partitions of the arrays that ``measure`` gives for a block."""
         measured = self._up_to_date().map(measure)
-        return measured.treeReduce(lambda some, more: [a + b for a, b in zip(some, more)], depth=4)
+        levels = max(1, math.ceil(math.log(measured.getNumPartitions(), FAN_IN)))
+        return measured.treeReduce(lambda some, more: [a + b for a, b in zip(some, more)], levels)
 
     def left_sums(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """From :func:`histograms`: what a split after each cell sends left, and each slot's total."""

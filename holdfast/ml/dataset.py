@@ -21,6 +21,8 @@ from holdfast.warehouse.models import Warehouse
 MIN_TASK_ROWS = 2_000
 MAX_TASK_ROWS = 250_000
 
+NO_LABELS = "There are no labelled customers to learn from."
+
 
 @dataclass(frozen=True)
 class TrainingRows:
@@ -34,7 +36,7 @@ class TrainingRows:
     def of(cls, prepared: DataFrame) -> TrainingRows:
         size, churned = prepared.selectExpr("count(*)", "count_if(churn_label = 1)").first()
         if size == 0:
-            raise ValueError("There are no labelled customers to learn from.")
+            raise ValueError(NO_LABELS)
         cores = prepared.sparkSession.sparkContext.defaultParallelism
         tasks = max(math.ceil(size / MAX_TASK_ROWS), min(cores, size // MIN_TASK_ROWS))
         # A fixed row order makes seeded learners repeatable, also when a lost task is rerun.
@@ -72,6 +74,8 @@ class Dataset:
         fences = features.fit_fences(inputs)
         training = features.fill_gaps(features.cap_outliers(rows.where("split = 'train'"), fences))
         preparation = features.Preparation(fences, features.fit_scaling(training))
+        if not preparation.scaling:
+            raise ValueError(NO_LABELS)
         prepared = rows.selectExpr(
             "unified_customer_id", "churn_label", "split", "fold", f"{preparation.vector()} AS features"
         )

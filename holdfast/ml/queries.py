@@ -6,6 +6,8 @@ folder in the session's shared scratch space.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.functions.expressions import derive, literal
@@ -15,6 +17,7 @@ from holdfast.ml.model import ModelStore, importance_ranking
 from holdfast.ml.training import train
 from holdfast.operators.sets import fixed_rows
 from holdfast.session import materialize, scratch_folder
+from holdfast.settings import AS_OF
 from holdfast.sources import files
 from holdfast.sources.lake import Lake
 from holdfast.warehouse.models import Warehouse
@@ -26,9 +29,9 @@ def label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.label_balance(labels.recorded_labels(Warehouse.open(spark, data_dir)))
 
 
-def rule_churn_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_churn_labels(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """A churn probability and label from behaviour rules, for use where no outcome is recorded."""
-    drawn = labels.with_rule_label(Warehouse.open(spark, data_dir).customer_features)
+    drawn = labels.with_rule_label(Warehouse.open(spark, data_dir, as_of).customer_features)
     return drawn.selectExpr("unified_customer_id", "rule_probability", "churn_probability", "rule_label")
 
 
@@ -37,52 +40,56 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.with_split(labels.recorded_labels(Warehouse.open(spark, data_dir))).drop("fold")
 
 
-def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_summary(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Missing values, mean, spread, range and exact quartiles of every numeric feature."""
-    return exploration.summary(Warehouse.open(spark, data_dir).customer_features)
+    return exploration.summary(Warehouse.open(spark, data_dir, as_of).customer_features)
 
 
-def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_feature_quantiles(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Five approximate percentiles of every numeric feature."""
-    return exploration.approximate_quantiles(Warehouse.open(spark, data_dir).customer_features)
+    return exploration.approximate_quantiles(Warehouse.open(spark, data_dir, as_of).customer_features)
 
 
-def feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_histograms(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Distributions of nine features for churned and retained customers."""
-    return exploration.histograms(_labelled_features(spark, data_dir))
+    return exploration.histograms(_labelled_features(spark, data_dir, as_of))
 
 
-def feature_boxplots(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_boxplots(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Box plots of eight features for churned and retained customers."""
-    return exploration.boxplots(_labelled_features(spark, data_dir))
+    return exploration.boxplots(_labelled_features(spark, data_dir, as_of))
 
 
-def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_correlations(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Correlations among all numeric features and with the churn label."""
-    return exploration.correlations(_labelled_features(spark, data_dir))
+    return exploration.correlations(_labelled_features(spark, data_dir, as_of))
 
 
-def engineered_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def engineered_features(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The twelve interaction and decline features."""
-    return _engineered(spark, data_dir, *features.ENGINEERED_FEATURES)
+    return _engineered(spark, data_dir, as_of, *features.ENGINEERED_FEATURES)
 
 
-def one_hot_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def one_hot_features(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Geography and tenure buckets as 0/1 columns."""
-    return features.one_hot_buckets(Warehouse.open(spark, data_dir).contacted_customers)
+    return features.one_hot_buckets(Warehouse.open(spark, data_dir, as_of).contacted_customers)
 
 
-def iqr_capped_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def iqr_capped_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
     """Eight features with their outliers capped; fences and counts go to ``ml.feature_fences``."""
-    inputs = materialize(_engineered(spark, data_dir, *features.CAPPED_INPUTS))
+    inputs = materialize(_engineered(spark, data_dir, as_of, *features.CAPPED_INPUTS))
     fences = features.fit_fences(inputs)
     Lake(spark, output_dir).overwrite("ml", "feature_fences", features.fence_report(inputs, fences))
     return features.cap_outliers(inputs, fences)
 
 
-def scaled_feature_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def scaled_feature_matrix(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
     """The 35 model inputs, filled and robustly scaled; the scaling goes to ``ml.feature_scaling``."""
-    filled = materialize(features.fill_gaps(_engineered(spark, data_dir, *features.MODEL_INPUTS)))
+    filled = materialize(features.fill_gaps(_engineered(spark, data_dir, as_of, *features.MODEL_INPUTS)))
     scaling = features.fit_scaling(filled)
     if scaling:
         lines = (
@@ -93,103 +100,112 @@ def scaled_feature_matrix(spark: SparkSession, data_dir: str, output_dir: str |
     return features.scale(filled, scaling)
 
 
-def logistic_regression_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+def logistic_regression_churn(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Predictions of the class-balanced logistic regression for training and test customers."""
-    dataset = _dataset(spark, data_dir)
+    dataset = _dataset(spark, data_dir, as_of)
     fitted = selection.CANDIDATES["Logistic Regression"].fit(dataset.training)
     return selection.predictions(dataset, fitted.probability())
 
 
-def gradient_boosting_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+def gradient_boosting_churn(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Predictions of gradient-boosted trees for training and test customers."""
-    dataset = _dataset(spark, data_dir)
+    dataset = _dataset(spark, data_dir, as_of)
     fitted = selection.CANDIDATES["Gradient Boosting"].fit(dataset.training)
     return selection.predictions(dataset, fitted.probability())
 
 
-def adaboost_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+def adaboost_churn(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Predictions of AdaBoost for training and test customers."""
-    dataset = _dataset(spark, data_dir)
+    dataset = _dataset(spark, data_dir, as_of)
     fitted = selection.CANDIDATES["AdaBoost"].fit(dataset.training)
     predicted = selection.predictions(dataset, fitted.probability())
     return derive(predicted, rounds_used=literal(len(fitted.trees)))
 
 
-def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_comparison(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Six kinds of classifier ranked by their test metrics."""
-    dataset = _dataset(spark, data_dir)
+    dataset = _dataset(spark, data_dir, as_of)
     return selection.compare(dataset, selection.fit_all(dataset.training, selection.CANDIDATES))
 
 
-def cross_validate_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_validate_models(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The accuracy of each of the six classifiers on five folds."""
-    return selection.cross_validate(_dataset(spark, data_dir))
+    return selection.cross_validate(_dataset(spark, data_dir, as_of))
 
 
-def forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_grid_search(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Eight random forest settings by five-fold accuracy."""
-    dataset = _dataset(spark, data_dir)
+    dataset = _dataset(spark, data_dir, as_of)
     return selection.GridSearch.run(dataset).report(dataset)
 
 
-def soft_vote_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
+def soft_vote_ensemble(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The weighted vote of the three most accurate classifiers."""
-    dataset = _dataset(spark, data_dir)
+    dataset = _dataset(spark, data_dir, as_of)
     return selection.vote_in_detail(dataset, selection.fit_all(dataset.training, selection.CANDIDATES))
 
 
-def feature_importance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def feature_importance(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
     """The random forest's ranking of the model inputs, also written as CSV."""
-    ranking = importance_ranking(scoring.fit_forest(_dataset(spark, data_dir)).classifier)
+    ranking = importance_ranking(scoring.fit_forest(_dataset(spark, data_dir, as_of)).classifier)
     folder = output_dir or scratch_folder(spark, "importance")
     files.write_text(spark, f"{folder}/feature_importance.csv", ranking.to_csv(index=False))
     return fixed_rows(spark, ranking.to_dict("records"))
 
 
-def train_churn_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def train_churn_model(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
     """Train, choose and save the churn model, and return its predictions for labelled customers."""
-    dataset = _dataset(spark, data_dir)
+    dataset = _dataset(spark, data_dir, as_of)
     model = train(dataset, ModelStore(spark, model_dir or scratch_folder(spark, "models")))
     predicted = selection.predictions(dataset, model.classifier.probability())
     return derive(predicted, model_name=literal(model.name))
 
 
 def score_customers(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    output_dir: str | None = None,
+    as_of: date = AS_OF,
 ) -> DataFrame:
     """Score every customer with the saved model, or a newly trained one, and store the result."""
     lake = Lake(spark, output_dir)
     store = ModelStore.of(lake, model_dir)
-    return scoring.score_customers(Warehouse.open(spark, data_dir), store, lake).drop("scored_at")
+    return scoring.score_customers(Warehouse.open(spark, data_dir, as_of), store, lake).drop("scored_at")
 
 
-def high_risk_ml_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def high_risk_ml_customers(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The worklist by churn probability, here that of the behaviour rules."""
-    scored = Warehouse.open(spark, data_dir).scored_customers
+    scored = Warehouse.open(spark, data_dir, as_of).scored_customers
     predicted = predictions.rule_predictions(feature_table(scored, *predictions.CONTACT_COLUMNS))
     return predictions.publish_worklist(predicted)
 
 
-def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def classification_report(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """How well the behaviour rules predict the recorded outcomes."""
-    return evaluation.classification_report(labels.with_rule_label(_labelled_features(spark, data_dir)))
+    scored = labels.with_rule_label(_labelled_features(spark, data_dir, as_of))
+    return evaluation.classification_report(scored)
 
 
-def roc_pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def roc_pr_curve(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The ROC and precision-recall curves of the behaviour rules."""
-    return evaluation.curves(labels.with_rule_label(_labelled_features(spark, data_dir)))
+    return evaluation.curves(labels.with_rule_label(_labelled_features(spark, data_dir, as_of)))
 
 
-def _labelled_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    warehouse = Warehouse.open(spark, data_dir)
+def _labelled_features(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
+    warehouse = Warehouse.open(spark, data_dir, as_of)
     rows = labels.with_recorded_label(warehouse.customer_features, warehouse)
     return rows.where("churn_label IS NOT NULL")
 
 
-def _engineered(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    rows = features.with_engineered(Warehouse.open(spark, data_dir).customer_features)
+def _engineered(spark: SparkSession, data_dir: str, as_of: date, *columns: str) -> DataFrame:
+    rows = features.with_engineered(Warehouse.open(spark, data_dir, as_of).customer_features)
     return rows.selectExpr("unified_customer_id", *columns)
 
 
-def _dataset(spark: SparkSession, data_dir: str) -> Dataset:
-    return Dataset.prepare(model_inputs(Warehouse.open(spark, data_dir)))
+def _dataset(spark: SparkSession, data_dir: str, as_of: date) -> Dataset:
+    return Dataset.prepare(model_inputs(Warehouse.open(spark, data_dir, as_of)))

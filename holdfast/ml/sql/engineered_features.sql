@@ -10,7 +10,8 @@ SELECT unified_customer_id,
        (t > 3 AND transactions_last_30d = 0)::INT AS transaction_decline,
        (days_since_last_transaction > 60)::INT AS high_inactivity,
        total_support_cases + 5 * o + 10 * h AS complaint_severity,
-       (churn_risk_score > 60 OR engagement_health_score < 40 OR high_inactivity = 1)::INT AS overall_risk_flag
+       (churn_risk_score > 60 OR engagement_health_score < 40 OR high_inactivity = 1)::INT
+           AS overall_risk_flag
 FROM (SELECT *, total_transactions AS t, total_digital_sessions AS s, has_open_complaint AS o,
              has_high_priority_complaint AS h, nullif(tenure_days / 30 + 1, 0) AS span
       FROM customer_features)

@@ -5,6 +5,8 @@ To monitor a trained model, pass its stored predictions to the functions that th
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.history.point_in_time import features_on, month_ends
@@ -17,72 +19,78 @@ from holdfast.sources.lake import Lake
 from holdfast.warehouse.models import Warehouse
 
 
-def probability_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def probability_stats(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Summary statistics of the probabilities and their trend line against the rule score."""
-    return probabilities.statistics(_predictions(spark, data_dir))
+    return probabilities.statistics(_predictions(spark, data_dir, as_of))
 
 
-def probability_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def probability_histogram(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The probabilities in fifty bins."""
-    return probabilities.histogram(_predictions(spark, data_dir))
+    return probabilities.histogram(_predictions(spark, data_dir, as_of))
 
 
-def probability_cdf(spark: SparkSession, data_dir: str) -> DataFrame:
+def probability_cdf(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Every customer's place on the exact cumulative distribution of the probabilities."""
-    return probabilities.cumulative_shares(_predictions(spark, data_dir))
+    return probabilities.cumulative_shares(_predictions(spark, data_dir, as_of))
 
 
-def scoring_tier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def scoring_tier_summary(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Size, probabilities and rule scores of each risk tier."""
-    return probabilities.tier_summary(_predictions(spark, data_dir))
+    return probabilities.tier_summary(_predictions(spark, data_dir, as_of))
 
 
-def agreement_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def agreement_matrix(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Rule level against model level. The view ``disagreement_examples`` lists ten customers."""
-    predictions = _predictions(spark, data_dir)
+    predictions = _predictions(spark, data_dir, as_of)
     agreement.starkest_disagreements(predictions).createOrReplaceTempView("disagreement_examples")
     return agreement.agreement_matrix(predictions)
 
 
-def disagreement_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+def disagreement_examples(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The ten customers on whom model and rules disagree most."""
-    return agreement.starkest_disagreements(_predictions(spark, data_dir))
+    return agreement.starkest_disagreements(_predictions(spark, data_dir, as_of))
 
 
-def model_monitoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def model_monitoring(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
     """Add the day's monitoring report to the history and return it."""
-    return reports.monitor(_predictions(spark, data_dir), Lake(spark, output_dir), AS_OF)
+    return reports.monitor(_predictions(spark, data_dir, as_of), Lake(spark, output_dir), as_of)
 
 
-def monitoring_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def monitoring_alerts(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The day's report against the limits for alerts, warnings and recommendations."""
-    return reports.checks(reports.report(_predictions(spark, data_dir)))
+    return reports.checks(reports.report(_predictions(spark, data_dir, as_of)))
 
 
 def monitoring_history_trend(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Backfill the reports of twelve month ends and follow the last ten."""
-    features = features_on(Warehouse.open(spark, data_dir), month_ends(AS_OF))
+    features = features_on(Warehouse.open(spark, data_dir, as_of), month_ends(as_of))
     predictions = rule_predictions(features).withColumnRenamed("as_of_date", "report_date")
     history = reports.record(reports.report(predictions, ["report_date"]), Lake(spark, output_dir))
     return reports.trend(history)
 
 
-def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_drift(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """How seven features shift from one month end to the next."""
-    dates = month_ends(AS_OF)
-    return drift.feature_drift(features_on(Warehouse.open(spark, data_dir), dates), dates)
+    dates = month_ends(as_of)
+    return drift.feature_drift(features_on(Warehouse.open(spark, data_dir, as_of), dates), dates)
 
 
 def retrain_on_drift(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    output_dir: str | None = None,
+    as_of: date = AS_OF,
 ) -> DataFrame:
     """Retrain if agreement with the rule score is below the drift limit."""
     lake = Lake(spark, output_dir)
-    predicted = rule_predictions(model_inputs(Warehouse.open(spark, data_dir)))
-    return drift.retrain_on_drift(predicted, ModelStore.of(lake, model_dir), lake, AS_OF)
+    predicted = rule_predictions(model_inputs(Warehouse.open(spark, data_dir, as_of)))
+    return drift.retrain_on_drift(predicted, ModelStore.of(lake, model_dir), lake, as_of)
 
 
-def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rule_predictions(Warehouse.open(spark, data_dir).customer_features)
+def _predictions(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
+    return rule_predictions(Warehouse.open(spark, data_dir, as_of).customer_features)

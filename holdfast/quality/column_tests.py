@@ -81,8 +81,12 @@ def offending_values(warehouse: Warehouse, tests: Sequence[ColumnTest] = DECLARE
 
 def run_tests(warehouse: Warehouse, tests: Sequence[ColumnTest] = DECLARED_TESTS) -> DataFrame:
     """One row per test with its ``failures`` and a ``status`` of pass, warn or fail."""
-    failures = offending_values(warehouse, tests).groupBy(*TEST_KEY)
-    failures = failures.agg(*named(failures="sum(if(test = 'unique', 1, row_count))"))
+    return outcomes(offending_values(warehouse, tests), tests)
+
+
+def outcomes(offending: DataFrame, tests: Sequence[ColumnTest] = DECLARED_TESTS) -> DataFrame:
+    """The test results that follow from :func:`offending_values`."""
+    failures = offending.groupBy(*TEST_KEY).agg(*named(failures="sum(if(test = 'unique', 1, row_count))"))
     status = first_match([("failures IS NULL", "pass"), ("severity = 'warn'", "warn")], "fail")
     declared = fixed_rows(failures.sparkSession, (test._asdict() for test in tests))
     return declared.join(failures, TEST_KEY, "left").selectExpr(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.quality import column_tests, freshness, relationships
@@ -11,14 +13,16 @@ from holdfast.sources.lake import Lake
 from holdfast.warehouse.models import Warehouse
 
 
-def data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+def data_tests(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The outcome of every declared not-null and uniqueness test."""
-    return column_tests.run_tests(Warehouse.open(spark, data_dir))
+    return column_tests.run_tests(Warehouse.open(spark, data_dir, as_of))
 
 
-def store_test_failures(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def store_test_failures(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
     """Keep the rows that fail a test in audit tables and list the offending values."""
-    return column_tests.store_failures(Warehouse.open(spark, data_dir), Lake(spark, output_dir))
+    return column_tests.store_failures(Warehouse.open(spark, data_dir, as_of), Lake(spark, output_dir))
 
 
 def relationship_tests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +30,6 @@ def relationship_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return relationships.check_foreign_keys(Warehouse.open(spark, data_dir))
 
 
-def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_freshness(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The age of each source's newest record at the time of the daily load."""
-    return freshness.check_freshness(Extracts(spark, data_dir), freshness.load_time(AS_OF))
+    return freshness.check_freshness(Extracts(spark, data_dir), freshness.load_time(as_of))

@@ -100,8 +100,9 @@ def _land(extracts: Extracts, lake: Lake, table: RawTable, started: datetime) ->
             return Landing(table)
         written = Observation()
         counted = rows.observe(written, *named(row_count="count(*)"))
-        lake.overwrite("bronze", table.name, with_audit_columns(counted, table, started))
+        lake.swap_in("bronze", table.name, with_audit_columns(counted, table, started), "_source_system")
         return Landing(table, written.get["row_count"])
     except (PySparkException, Py4JJavaError, SchemaMismatch) as error:
-        log.error("Could not land %s: %s", table.name, error)
-        return Landing(table, error=str(error).splitlines()[0])
+        log.exception("Could not land %s.", table.name)
+        cause = error.java_exception if isinstance(error, Py4JJavaError) else error
+        return Landing(table, error=str(cause).splitlines()[0])

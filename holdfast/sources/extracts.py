@@ -7,6 +7,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.sources import files
 from holdfast.sources.formats import READERS
 from holdfast.sources.schemas import RAW_TABLES
 
@@ -45,7 +46,7 @@ class Extracts:
         """The table as a view's ``FROM`` clause names it. Text files must be landed first."""
         if self.file_format != "parquet":
             raise ValueError(f"Land the {self.file_format} extracts before creating views on them.")
-        return f"parquet.`{self.path(name)}`"
+        return f"parquet.`{files.qualified(self.spark, self.path(name))}`"
 
     def check(self, name: str) -> None:
         """Fail if a Parquet extract departs from its schema; text formats fail as they are read."""

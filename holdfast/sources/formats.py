@@ -36,11 +36,14 @@ def write_csv(rows: DataFrame, folder: str, records_per_file: int = RECORDS_PER_
 
 def read_csv(spark: SparkSession, path: str, table: RawTable) -> DataFrame:
     """Read CSV with the declared types, matching columns by name. Empty text reads as null."""
-    header = spark.read.options(**CSV_OPTIONS, **READ_OPTIONS).csv(path).columns
+    options = CSV_OPTIONS | READ_OPTIONS
+    header = spark.read.options(**options).csv(path).columns
+    if header and header[-1].endswith("\r"):
+        del options["lineSep"]
+        header = spark.read.options(**options).csv(path).columns
     types = table.types
-    schema = ", ".join(f"`{column}` {types.get(column, 'string')}" for column in header)
-    reader = spark.read.schema(schema).options(**CSV_OPTIONS, **READ_OPTIONS, enforceSchema=False)
-    return reader.csv(path).selectExpr(*types)
+    schema = ", ".join(f"`{column}` {types.get(column, 'string')}" for column in header or types)
+    return spark.read.schema(schema).options(**options, enforceSchema=False).csv(path).selectExpr(*types)
 
 
 def write_json(rows: DataFrame, folder: str, records_per_file: int = RECORDS_PER_FILE) -> None:

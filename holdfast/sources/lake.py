@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from holdfast.functions.expressions import literal
 from holdfast.session import scratch_folder
 from holdfast.sources import files
 
@@ -21,7 +22,7 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str | None = None, name: str | None = None):
         """Open the lake at ``root``, or a throwaway one in the shared scratch folder."""
         self.spark = spark
-        self.root = (root or scratch_folder(spark, "lake")).rstrip("/")
+        self.root = files.qualified(spark, root or scratch_folder(spark, "lake"))
         self.name = name or f"lake_{hashlib.sha256(self.root.encode()).hexdigest()[:10]}"
 
     def path(self, layer: str, table: str) -> str:
@@ -30,7 +31,8 @@ class Lake:
     def namespace(self, layer: str) -> str:
         """The layer's namespace, created if it is missing."""
         namespace = f"{self.name}_{layer}"
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{self.root}/{layer}'")
+        location = literal(f"{self.root}/{layer}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {location}")
         return namespace
 
     def has(self, layer: str, table: str) -> bool:
@@ -56,13 +58,26 @@ class Lake:
         writer.option("path", self.path(layer, table)).saveAsTable(f"{self.namespace(layer)}.{table}")
         return self.read(layer, table, rows.schema)
 
+    def swap_in(self, layer: str, table: str, rows: DataFrame, constant_column: str) -> None:
+        """Replace a table only once all new rows are written, so that a failure leaves it intact.
+
+        Spark does this for partitions, so the table is one partition of a column with one value.
+        """
+        self._replace_partitions(layer, table, rows, constant_column)
+        name = f"{self.namespace(layer)}.{table}"
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self.spark.sql(
+            f"CREATE TABLE {name} ({', '.join(' '.join(column) for column in rows.dtypes)}) USING parquet "
+            f"PARTITIONED BY ({constant_column}) LOCATION {literal(self.path(layer, table))}"
+        )
+        self.spark.catalog.recoverPartitions(name)
+
     def replace_dates(self, layer: str, table: str, rows: DataFrame, column: str) -> DataFrame:
         """Add ``rows`` to a history partitioned by a date, and return the whole history.
 
         Only the dates in ``rows`` are replaced, so repeating a run doubles nothing.
         """
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(column).parquet(self.path(layer, table))
+        self._replace_partitions(layer, table, rows, column)
         return self.read(layer, table, rows.schema).selectExpr(*rows.columns)
 
     def stored_dates(self, layer: str, table: str, column: str) -> set[date]:
@@ -76,3 +91,7 @@ class Lake:
         name = f"{self.namespace(layer)}.{view}"
         self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
         return self.spark.table(name)
+
+    def _replace_partitions(self, layer: str, table: str, rows: DataFrame, column: str) -> None:
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(column).parquet(self.path(layer, table))

@@ -14,17 +14,23 @@ from holdfast.sources.extracts import Extracts
 from holdfast.sources.lake import Lake
 
 
-def bronze_ingestion(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def bronze_ingestion(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Land the eleven extracts as bronze tables and report what was loaded."""
     return ingest(Extracts(spark, data_dir), Lake(spark, output_dir)).drop("error")
 
 
-def source_export_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def source_export_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Export every table as CSV and profile the columns of the files as read back."""
     return _export_and_profile(spark, data_dir, output_dir, "csv")
 
 
-def source_export_json(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def source_export_json(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Export every table as JSON arrays and profile the columns of the files as read back."""
     return _export_and_profile(spark, data_dir, output_dir, "json").drop("position")
 

@@ -23,4 +23,6 @@ WITH cells AS (
     UNION ALL SELECT 'gs_customer_notes', unnest([*COLUMNS(*)])
     FROM (SELECT (alias(COLUMNS(*)), typeof(COLUMNS(*)), COLUMNS(*)::VARCHAR) FROM gs_customer_notes)
 )
-SELECT table_name, cell[1] AS column_name, cell[2] = 'VARCHAR' AS is_text, cell[3] AS value FROM cells
+SELECT table_name, cell[1] AS column_name, cell[2] = 'VARCHAR' AS is_text,
+       if(cell[2] = 'DOUBLE' AND cell[3] = '-0.0', '0.0', cell[3]) AS value
+FROM cells

@@ -128,8 +128,7 @@ class LivePredictions:
 
 def _without_invoices(warehouse: Warehouse) -> DataFrame:
     """What the rule scores need to know about each customer, apart from their transactions."""
-    rows = profile.with_support(warehouse.resolved_customers, warehouse.support_cases, warehouse.as_of)
-    return rows.selectExpr(
+    return warehouse.customer_360.selectExpr(
         "unified_customer_id",
         "erp_customer_id",
         "tenure_days",

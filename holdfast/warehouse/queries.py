@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.settings import AS_OF
 from holdfast.sources.extracts import Extracts
 from holdfast.sources.lake import Lake
 from holdfast.warehouse import customers, dimensions, profile, risk, staging
@@ -16,9 +19,9 @@ def staging_views(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return staging.key_report(views)
 
 
-def dim_customer_unified(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_customer_unified(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """One master row per customer, resolved across the four systems by e-mail."""
-    return Warehouse.open(spark, data_dir).dim_customer_unified
+    return Warehouse.open(spark, data_dir, as_of).dim_customer_unified
 
 
 def bridge_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,48 +64,52 @@ def normalise_note_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.note_dates(Warehouse.open(spark, data_dir)["stg_customer_notes"])
 
 
-def customer_transaction_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_transaction_metrics(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF
+) -> DataFrame:
     """Lifetime and recent transaction counts, value and recency of each customer."""
-    warehouse = Warehouse.open(spark, data_dir)
-    rows = profile.with_transactions(warehouse.master_records, warehouse.transactions, warehouse.as_of)
+    warehouse = Warehouse.open(spark, data_dir, as_of)
+    rows = profile.with_transactions(warehouse.master_records, warehouse.transactions, as_of)
     return rows.selectExpr("unified_customer_id", *profile.TRANSACTION_COLUMNS)
 
 
-def customer_support_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_support_metrics(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Case counts, open and urgent complaints, resolution time and recency of each customer."""
-    warehouse = Warehouse.open(spark, data_dir)
-    rows = profile.with_support(warehouse.contacted_customers, warehouse.support_cases, warehouse.as_of)
+    warehouse = Warehouse.open(spark, data_dir, as_of)
+    rows = profile.with_support(warehouse.contacted_customers, warehouse.support_cases, as_of)
     return rows.selectExpr("unified_customer_id", *profile.SUPPORT_COLUMNS)
 
 
-def customer_engagement_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_engagement_metrics(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF
+) -> DataFrame:
     """Lifetime and recent app usage of each customer."""
-    warehouse = Warehouse.open(spark, data_dir)
-    rows = profile.with_engagement(warehouse.master_records, warehouse.daily_engagement, warehouse.as_of)
+    warehouse = Warehouse.open(spark, data_dir, as_of)
+    rows = profile.with_engagement(warehouse.master_records, warehouse.daily_engagement, as_of)
     return rows.selectExpr("unified_customer_id", *profile.ENGAGEMENT_COLUMNS)
 
 
-def customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_360(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Identity, tenure, transactions, support, app usage and notes of each customer in one row."""
-    return Warehouse.open(spark, data_dir).customer_360
+    return Warehouse.open(spark, data_dir, as_of).customer_360
 
 
-def customer_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_risk_scores(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each customer's rule-based churn risk with its four terms, health score and segment."""
-    scored = Warehouse.open(spark, data_dir).scored_customers
+    scored = Warehouse.open(spark, data_dir, as_of).scored_customers
     return scored.selectExpr("unified_customer_id", *risk.SCORE_COLUMNS)
 
 
-def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_features(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The numeric churn feature table."""
-    return Warehouse.open(spark, data_dir).customer_features
+    return Warehouse.open(spark, data_dir, as_of).customer_features
 
 
-def agg_churn_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+def agg_churn_by_segment(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Risk, engagement and value by five dimensions and overall."""
-    return Warehouse.open(spark, data_dir).agg_churn_by_segment
+    return Warehouse.open(spark, data_dir, as_of).agg_churn_by_segment
 
 
-def high_risk_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def high_risk_customers(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The retention worklist: at-risk customers with risk factors, an action and a priority."""
-    return Warehouse.open(spark, data_dir).high_risk_customers
+    return Warehouse.open(spark, data_dir, as_of).high_risk_customers

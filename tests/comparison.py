@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from operator import itemgetter
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -43,3 +45,18 @@ def _same(found: object, wanted: object) -> bool:
         both_nan = math.isnan(found) and math.isnan(wanted)
         return both_nan or math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9)
     return found == wanted
+
+
+def by_key(rows: DataFrame, *keys: str) -> dict:
+    """The rows as dicts under their key, which must be unique."""
+    records = rows.toArrow().to_pylist()
+    indexed = {itemgetter(*keys)(record): record for record in records}
+    assert len(indexed) == len(records)
+    return indexed
+
+
+def roc_auc(labels: Sequence[int], probabilities: Sequence[float]) -> float:
+    """The share of pairs of a churned and a retained customer that are in the right order."""
+    labels, probabilities = np.asarray(labels), np.asarray(probabilities)
+    gaps = probabilities[labels == 1][:, None] - probabilities[labels == 0]
+    return float((1 + np.sign(gaps)).mean() / 2)
