@@ -36,8 +36,9 @@ class Lake:
         return namespace
 
     def has(self, layer: str, table: str) -> bool:
-        """Whether the table exists and its last write finished."""
-        return files.is_complete(self.spark, self.path(layer, table))
+        """Whether a write of the table has finished. Partitions appear only once they are complete."""
+        names = files.children(self.spark, self.path(layer, table))
+        return any(name == "_SUCCESS" or "=" in name for name in names)
 
     def tables(self, layer: str) -> list[str]:
         """The complete tables of a layer."""
