@@ -27,7 +27,7 @@ from holdfast.sources import bronze, exports
 from holdfast.sources.extracts import Extracts
 from holdfast.sources.formats import READERS, WRITERS
 from holdfast.sources.lake import Lake
-from holdfast.streaming import arrivals, events, scores
+from holdfast.streaming import events, scores
 from holdfast.warehouse.models import Warehouse
 
 SHOWN_ROWS = 100
@@ -175,17 +175,16 @@ class Commands:
     def stream(self) -> None:
         """Run a streaming job on the files that arrive in a folder."""
         if self.options.job == "risk-scores":
-            job, table = scores.LiveRiskScores(self.warehouse, self.lake), "erp_sales_invoices"
+            job = scores.LiveRiskScores(self.warehouse, self.lake)
         elif self.options.job == "predictions":
             model = self.models.load() or scoring.train_fallback(model_inputs(self.warehouse), self.models)
-            job, table = scores.LivePredictions(self.warehouse, self.lake, model), "sb_app_sessions"
+            job = scores.LivePredictions(self.warehouse, self.lake, model)
         else:
-            job, table = EVENT_STREAMS[self.options.job](self.lake), "sb_app_events"
-        writer = job.writer(arrivals.arriving(self.spark, self.options.inbox, table))
+            job = EVENT_STREAMS[self.options.job](self.lake)
         if self.options.once:
-            arrivals.drain(writer)
+            job.drain(self.options.inbox)
         else:
-            writer.start().awaitTermination()
+            job.writer(self.options.inbox).start().awaitTermination()
 
     def export(self) -> None:
         """Write the extracts as CSV or JSON and show the control totals of the files."""

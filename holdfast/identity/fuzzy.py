@@ -2,7 +2,7 @@
 
 Names are never compared pair by pair. Each name yields a few signatures, chosen so that two names
 sharing one are alike by construction, and points at the first record that shares a signature and
-some further evidence with it. The work is linear in the length of the names.
+some further evidence with it. A name has about as many signatures as letters.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import unicodedata
 from pyspark.sql import DataFrame
 
 from holdfast.functions.expressions import aliased, derive, first_match, literal, literals, lookup
-from holdfast.identity.matching import cluster_ids, linkable_records
+from holdfast.identity.matching import identity_clusters, linkable_records
 from holdfast.operators.dedupe import first_per_key
 from holdfast.operators.joins import with_group_totals
 from holdfast.session import materialize
@@ -146,7 +146,7 @@ def review_list(
     CRM contacts take part as go-betweens: two customers count as linked if any chain of shared
     phone numbers and addresses connects them.
     """
-    clusters = cluster_ids(linkable_records(staged_customers, staged_contacts))
+    clusters = identity_clusters(linkable_records(staged_customers, staged_contacts))
     customers = derive(staged_customers, record_id="'erp:' || customer_id").join(clusters, "record_id")
     customers = customers.selectExpr(
         *aliased(
@@ -154,7 +154,8 @@ def review_list(
             entity="'customer'",
             record_id="customer_id",
             name="customer_name",
-            clues=f"map({literal(LINKED)}, cluster_id, {literal(SAME_TERRITORY)}, territory)",
+            clues=f"map({literal(LINKED)}, if(erp_records > 1, cluster_id, NULL), "
+            f"{literal(SAME_TERRITORY)}, territory)",
         )
     )
     sheet = branches(staged_branches).selectExpr(

@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from holdfast.operators.dedupe import first_per_key
+from holdfast.operators.joins import keep_matching
 from holdfast.sources import files
 from holdfast.sources.lake import Lake
 
 DELETED = "_deleted"
 BOOKKEEPING = [StructField("_batch", LongType()), StructField(DELETED, BooleanType())]
+# A keyed table is compacted when reading it would take more folders than this.
+MAX_FOLDERS = 50
 
 
 @dataclass(frozen=True)
@@ -41,7 +44,7 @@ class BatchedTable:
 
     def last_batch(self) -> int | None:
         """How far loading has come; None for a table that was never written."""
-        return next((n for n in reversed(self._numbers("batch")) if self.has(n)), None)
+        return max(self._complete("batch"), default=None)
 
     def next_batch(self) -> int:
         """The number for the next load; 0 is kept for a table's starting state."""
@@ -56,6 +59,8 @@ class BatchedTable:
             deleted = DELETED if DELETED in rows.columns else f"false AS {DELETED}"
             stamped = rows.selectExpr(*self.schema.names, f"bigint({batch}) AS _batch", deleted)
             stamped.write.mode("overwrite").parquet(self._folder("batch", batch))
+            if self.keys and len(self._folders()) > MAX_FOLDERS:
+                self.compact()
         return self.changes(batch)
 
     def changes(self, batch: int) -> DataFrame:
@@ -71,34 +76,32 @@ class BatchedTable:
         folders = self._folders(before)
         rows = self._scan(folders)
         if matching is not None:
-            rows = rows.join(matching.distinct(), matching.columns, "left_semi")
+            rows = keep_matching(rows, matching)
         if self.keys and len(folders) > 1:
             rows = first_per_key(rows, self.keys, "_batch DESC")
         return rows.where(f"NOT {DELETED}").selectExpr(*self.schema.names)
 
     def compact(self) -> None:
-        """Write the current state as one snapshot, from which later reads start."""
-        last = self.last_batch()
-        if last is not None and len(self._folders(None)) > 1:
+        """Write the current state as one snapshot, from which later reads start. Nothing is deleted."""
+        if len(self._folders()) > 1:
+            last = self.last_batch()
             state = self.read().selectExpr("*", f"bigint({last}) AS _batch", f"false AS {DELETED}")
             state.write.mode("overwrite").parquet(self._folder("snapshot", last))
 
     def _folder(self, kind: str, batch: int) -> str:
         return f"{self.path}/{kind}-{batch:010d}"
 
-    def _numbers(self, kind: str) -> list[int]:
+    def _complete(self, kind: str, after: int = -1, before: int | None = None) -> list[int]:
+        """The numbers of the finished batches or snapshots between two limits, in order."""
         names = (name.partition("-") for name in files.children(self.spark, self.path))
-        return [int(number) for prefix, _, number in names if prefix == kind]
+        numbers = (int(number) for prefix, _, number in names if prefix == kind)
+        wanted = (n for n in numbers if after < n and (before is None or n < before))
+        return [n for n in wanted if files.is_complete(self.spark, self._folder(kind, n))]
 
-    def _folders(self, before: int | None) -> list[str]:
+    def _folders(self, before: int | None = None) -> list[str]:
         """The newest complete snapshot, if any, and the complete batches after it."""
-
-        def complete(kind: str, after: int) -> list[int]:
-            wanted = (n for n in self._numbers(kind) if after < n and (before is None or n < before))
-            return [n for n in wanted if files.is_complete(self.spark, self._folder(kind, n))]
-
-        snapshot = complete("snapshot", after=-1)[-1:]
-        batches = complete("batch", after=max(snapshot, default=-1))
+        snapshot = self._complete("snapshot", before=before)[-1:]
+        batches = self._complete("batch", after=max(snapshot, default=-1), before=before)
         return [self._folder("snapshot", n) for n in snapshot] + [self._folder("batch", n) for n in batches]
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:

@@ -8,6 +8,7 @@ from holdfast.functions.expressions import derive, first_match
 from holdfast.functions.keys import person_key
 from holdfast.incremental.batched_table import DELETED, BatchedTable
 from holdfast.operators.dedupe import first_per_key
+from holdfast.operators.joins import keep_matching
 from holdfast.sources.lake import Lake
 from holdfast.sources.schemas import RAW_TABLES
 from holdfast.warehouse.models import Warehouse
@@ -84,8 +85,7 @@ class CustomerDimension:
         unified_id = f"md5({person_key('email_id', 'name')}) AS unified_customer_id"
         affected = changed.unionByName(former).where("NOT is_deleted").selectExpr(unified_id)
 
-        members = self.records.read().selectExpr("*", unified_id)
-        members = members.join(affected.distinct(), "unified_customer_id", "left_semi")
+        members = keep_matching(self.records.read().selectExpr("*", unified_id), affected)
         values = f"struct({', '.join(MERGED_COLUMNS)})"
         old = self.table.read(before=batch, matching=affected)
         new = _resolve(members, contacts)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from holdfast.functions.expressions import derive
 from holdfast.incremental.batched_table import BatchedTable
-from holdfast.session import concurrently
+from holdfast.session import side_by_side
 from holdfast.sources.lake import Lake
 from holdfast.warehouse import facts
 from holdfast.warehouse.facts import CUSTOMER_DAY
@@ -72,17 +72,15 @@ class EngagementFact:
     def __init__(self, lake: Lake):
         session_keys = [*CUSTOMER_DAY, "session_id"]
         self.sessions = BatchedTable.at(lake, "engagement_sessions", SESSION_SCHEMA, session_keys)
-        self.events = BatchedTable.at(lake, "engagement_events", EVENT_SCHEMA, ["session_id", "event_id"])
+        self.events = BatchedTable.at(lake, "engagement_events", EVENT_SCHEMA)
         self.table = BatchedTable.at(lake, "fct_digital_engagement", ENGAGEMENT_SCHEMA, CUSTOMER_DAY)
 
     def merge(self, load: int, sessions: DataFrame, events: DataFrame, customers: DataFrame) -> None:
         """Take in one load of staged sessions and events. Repeating it finishes a stopped merge."""
-        arrivals = [
-            (self.sessions, facts.session_days(sessions)),
-            (self.events, facts.session_events(events)),
-        ]
-        new_sessions, new_events = concurrently(
-            self.table.spark, lambda arrival: arrival[0].write(load, arrival[1]), arrivals
+        new_sessions, new_events = side_by_side(
+            self.table.spark,
+            lambda: self.sessions.write(load, facts.session_days(sessions)),
+            lambda: self.events.write(load, facts.session_events(events)),
         )
         revisited = self.sessions.read(before=load, matching=new_events.select("session_id"))
         touched = new_sessions.select(*CUSTOMER_DAY).unionByName(revisited.select(*CUSTOMER_DAY))

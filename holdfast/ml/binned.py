@@ -1,61 +1,80 @@
 """Training rows held on the executors as binned blocks, for learners that make many passes.
 
-A pass is one Spark job: every partition reduces its block to histograms, whose size depends on the
-model and not on the data, and Spark adds those up in a tree. Passes run on an RDD because hundreds
-of them would otherwise each be planned and compiled anew.
+A pass is one Spark job: every partition reduces its block to sums per candidate split, whose size
+depends on the model and not on the data, and Spark adds those up in a tree. Passes run on an RDD
+because hundreds of them would otherwise each be planned and compiled anew.
 """
 
 from __future__ import annotations
 
 import math
-import pickle
 import sys
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel, cloudpickle
+from pyspark.sql import Row
 
 from holdfast.functions.expressions import literals, named
 from holdfast.ml.dataset import TrainingRows
 from holdfast.ml.trees import Tree
 from holdfast.settings import SEED
 
+# Tasks carry this module with them, so executors need no installed copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_BINS = 64
-TREES_PER_CHECKPOINT = 20
-# How many partial histograms meet in one place.
+TREES_PER_CHECKPOINT = 15
+# How many partial sums meet in one place.
 FAN_IN = 16
 
-# One partition: each row's cells (bin numbers that run on across features), label, random lot and
-# the sum of all finished trees.
-Block = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
+@dataclass(frozen=True)
+class Block:
+    """The rows of one partition.
 
-def histograms(
-    cells: np.ndarray, slots: np.ndarray, shape: tuple[int, int], weights: Sequence[np.ndarray]
-) -> np.ndarray:
-    """Row counts and sums of each weight, per slot and cell. Rows in a negative slot are left out."""
-    counted = slots >= 0
-    index = (cells[counted] + (slots[counted] * shape[1])[:, None]).ravel()
-    repeated = (np.repeat(weight[counted], cells.shape[1]) for weight in weights)
-    sums = [np.bincount(index, each, shape[0] * shape[1]) for each in (None, *repeated)]
-    return np.reshape(sums, (len(sums), *shape))
+    ``bins`` has a column per feature, with as many bins as ``widths`` says. A row's ``lot`` is a
+    hash of its id, for repeatable draws, and its ``margin`` the sum of all finished trees.
+    """
+
+    widths: Sequence[int]
+    bins: np.ndarray
+    labels: np.ndarray
+    lots: np.ndarray
+    margins: np.ndarray
+
+    def left_sums(self, groups: np.ndarray, group_count: int, weights: Sequence[np.ndarray]) -> np.ndarray:
+        """What each candidate split would send left, indexed by measure, group and split.
+
+        The measures are the number of rows and the sum of each weight. The last split sends
+        everything left, and so gives the group's totals. Rows in a negative group are left out.
+        """
+        counted = np.flatnonzero(groups >= 0)
+        groups, measures = groups[counted], [None, *(weight[counted] for weight in weights)]
+        per_feature = []
+        for bins, width in zip(self.bins[counted].T, self.widths):
+            cells = groups * width + bins
+            histograms = np.array([np.bincount(cells, each, group_count * width) for each in measures])
+            per_feature.append(histograms.reshape(len(measures), group_count, width).cumsum(axis=-1))
+        return np.concatenate(per_feature, axis=-1)
 
 
 class BinnedRows:
-    """The rows of one boosting run. Use it in a ``with`` block, which releases the cache."""
+    """The rows of one boosting run. Use it in a ``with`` block, which releases the cache.
+
+    Candidate split ``n`` sends the bins up to ``split_bins[n]`` of ``split_features[n]`` left.
+    """
 
     def __init__(self, training: TrainingRows, prior: float = 0.0):
-        edges = _bin_edges(training)
-        self.upper_edges = np.concatenate(edges)
-        self.features = np.repeat(np.arange(len(edges)), [len(each) for each in edges])
+        self.edges = _bin_edges(training)
+        splits = [(feature, n) for feature, edges in enumerate(self.edges) for n in range(len(edges))]
+        self.split_features, self.split_bins = np.transpose(splits)
         self.finished: list[Tree] = []
         self._pending: list[Tree] = []
         self._cached: list[RDD] = []
-        self._hold(_blocks(training, edges, prior))
+        self._hold(_blocks(training, self.edges, prior))
 
     def __enter__(self) -> BinnedRows:
         return self
@@ -70,15 +89,10 @@ class BinnedRows:
         levels = max(1, math.ceil(math.log(measured.getNumPartitions(), FAN_IN)))
         return measured.treeReduce(lambda some, more: [a + b for a, b in zip(some, more)], levels)
 
-    def left_sums(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """From :func:`histograms`: what a split after each cell sends left, and each slot's total."""
-        running = np.cumsum(sums, axis=-1)
-        before_feature = (running - sums)[..., np.searchsorted(self.features, self.features)]
-        return running - before_feature, sums[..., self.features == 0].sum(axis=-1, keepdims=True)
-
     def finish(self, tree: Tree) -> None:
-        """Add a tree whose thresholds are cells to the model, and to every row's running sum."""
-        self.finished.append(replace(tree, threshold=self.upper_edges[tree.threshold]))
+        """Add a tree whose thresholds are bins to the model, and to every row's margin."""
+        edges = [self.edges[feature][n] for feature, n in zip(tree.feature, tree.threshold)]
+        self.finished.append(replace(tree, threshold=np.array(edges)))
         self._pending.append(tree)
         if len(self._pending) == TREES_PER_CHECKPOINT:
             self._hold(self._up_to_date())
@@ -88,8 +102,7 @@ class BinnedRows:
         pending = list(self._pending)
 
         def add_pending(block: Block) -> Block:
-            cells, labels, lots, margins = block
-            return cells, labels, lots, sum((tree.predict(cells) for tree in pending), margins)
+            return replace(block, margins=sum((tree.predict(block.bins) for tree in pending), block.margins))
 
         return self._cached[-1].map(add_pending)
 
@@ -110,16 +123,21 @@ def _bin_edges(training: TrainingRows) -> list[np.ndarray]:
 
 
 def _blocks(training: TrainingRows, edges: Sequence[np.ndarray], prior: float) -> RDD:
-    first_cells = np.cumsum([0, *map(len, edges[:-1])])
+    """Bin the rows as Arrow batches and hand each partition over as a few byte strings."""
+    widths = [len(each) for each in edges]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if batches := list(batches):
             features, labels, lots = pa.concat_batches(batches).columns
             inputs = features.flatten().to_numpy().reshape(len(features), -1)
             bins = np.column_stack([np.searchsorted(*pair) for pair in zip(edges, inputs.T)])
-            cells, margins = (bins + first_cells).astype(np.uint16), np.full(len(bins), prior)
-            block = cells, labels.to_numpy(), lots.to_numpy().astype(np.uint64), margins
-            yield pa.record_batch([[pickle.dumps(block)]], ["block"])
+            arrays = {"bins": bins.astype(np.uint8), "labels": labels.to_numpy(), "lots": lots.to_numpy()}
+            yield pa.record_batch({name: [array.tobytes()] for name, array in arrays.items()})
+
+    def unpack(row: Row) -> Block:
+        bins = np.frombuffer(row.bins, np.uint8).reshape(-1, len(widths))
+        labels, lots = np.frombuffer(row.labels, np.int8), np.frombuffer(row.lots, np.uint64)
+        return Block(widths, bins, labels, lots, np.full(len(bins), prior))
 
-    rows = training.rows.selectExpr("features", "churn_label", f"xxhash64(unified_customer_id, {SEED})")
-    return rows.mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row.block))
+    rows = training.rows.selectExpr("features", "tinyint(churn_label)", f"xxhash64(unified_customer_id, {SEED})")
+    return rows.mapInArrow(pack, "bins binary, labels binary, lots binary").rdd.map(unpack)

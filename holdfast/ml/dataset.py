@@ -18,7 +18,7 @@ from holdfast.warehouse.models import Warehouse
 
 # Learners pass over their rows hundreds of times, so tasks should be neither tiny nor too large to
 # hold in memory.
-MIN_TASK_ROWS = 2_000
+MIN_TASK_ROWS = 10_000
 MAX_TASK_ROWS = 250_000
 
 NO_LABELS = "There are no labelled customers to learn from."

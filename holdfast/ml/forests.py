@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import batched, chain
 
 import numpy as np
 import pandas as pd
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.functions.expressions import aliased
 from holdfast.ml.dataset import TrainingRows
 from holdfast.ml.trees import Tree, TreeEnsemble
-from holdfast.session import scratch_folder
+from holdfast.session import concurrently, scratch_folder
 from holdfast.settings import SEED
 
+# MLlib serialises all the trees of a fit for each of its passes, on one thread. Trees are
+# independent, so a forest is grown sooner as several small fits side by side.
+TREES_PER_FIT = 50
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -27,22 +34,26 @@ class Forest:
     bootstrap: bool = True
 
     def fit(self, training: TrainingRows) -> TreeEnsemble:
+        rows, fits = training.balanced(), batched(range(self.num_trees), TREES_PER_FIT)
+        trees = chain.from_iterable(concurrently(rows.sparkSession, partial(self._grow, rows), fits))
+        # MLlib has no limit on the rows needed for a split, so it is applied afterwards.
+        return TreeEnsemble(list(trees)).cut(self.num_trees, self.max_depth, self.min_split_rows)
+
+    def _grow(self, rows: DataFrame, tree_numbers: Sequence[int]) -> list[Tree]:
         learner = RandomForestClassifier(
-            numTrees=self.num_trees,
+            numTrees=len(tree_numbers),
             maxDepth=self.max_depth,
             minInstancesPerNode=self.min_leaf_rows,
             bootstrap=self.bootstrap,
             featureSubsetStrategy="sqrt",
             weightCol="weight",
             cacheNodeIds=True,
-            seed=SEED,
+            seed=SEED + tree_numbers[0],
         )
-        grown = _export(training.rows.sparkSession, learner.fit(training.balanced()))
-        # MLlib has no limit on the rows needed for a split, so it is applied afterwards.
-        return grown.cut(self.num_trees, self.max_depth, self.min_split_rows)
+        return _export(rows.sparkSession, learner.fit(rows))
 
 
-def _export(spark: SparkSession, model: RandomForestClassificationModel) -> TreeEnsemble:
+def _export(spark: SparkSession, model: RandomForestClassificationModel) -> list[Tree]:
     """Read the trees from the node table that MLlib saves, since Python cannot walk them."""
     folder = scratch_folder(spark, "forest")
     model.write().save(folder)
@@ -62,7 +73,7 @@ def _export(spark: SparkSession, model: RandomForestClassificationModel) -> Tree
         ),
     )
     table = nodes.toArrow().to_pandas().sort_values(["treeID", "id"])
-    return TreeEnsemble([_tree(one) for _, one in table.groupby("treeID")])
+    return [_tree(one) for _, one in table.groupby("treeID")]
 
 
 def _tree(nodes: pd.DataFrame) -> Tree:

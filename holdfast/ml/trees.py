@@ -7,10 +7,11 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, fields, replace
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,6 +37,15 @@ class Tree:
     size: np.ndarray
     depth: np.ndarray
 
+    @classmethod
+    def single_leaf(cls) -> Tree:
+        """A tree to grow on binned inputs, whose thresholds are whole numbers."""
+        return cls(*(np.zeros(1, float if part.name in ("value", "gain") else int) for part in fields(cls)))
+
+    @property
+    def node_count(self) -> int:
+        return len(self.value)
+
     def leaves(self, inputs: np.ndarray) -> np.ndarray:
         """The leaf that each row of ``inputs`` reaches; values up to a threshold go left."""
         flat, starts = inputs.ravel(), np.arange(len(inputs)) * inputs.shape[1]
@@ -48,6 +58,17 @@ class Tree:
     def predict(self, inputs: np.ndarray) -> np.ndarray:
         return self.value[self.leaves(inputs)]
 
+    def split(self, leaves: ArrayLike, features: ArrayLike, thresholds: ArrayLike, gains: ArrayLike) -> Tree:
+        """The tree with new nodes at its end: the left children of ``leaves``, then the right ones."""
+        children = self.node_count + np.arange(2 * len(leaves))
+        blank = np.zeros(len(children), int)
+        grown = Tree(*(np.append(getattr(self, part.name), blank) for part in fields(self)))
+        grown.left[children] = grown.right[children] = children
+        grown.depth[children] = np.tile(self.depth[leaves] + 1, 2)
+        grown.left[leaves], grown.right[leaves] = np.split(children, 2)
+        grown.feature[leaves], grown.threshold[leaves], grown.gain[leaves] = features, thresholds, gains
+        return grown
+
     def pruned(self, max_depth: int, min_split_rows: int) -> Tree:
         """The tree with every node that these limits forbid to split made a leaf."""
         splits = (self.depth < max_depth) & (self.size >= min_split_rows)

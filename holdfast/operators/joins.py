@@ -1,7 +1,7 @@
 """Joins against per-key aggregates.
 
 Adaptive execution splits a skewed join only when both sides come straight from a shuffle. A side
-that was just aggregated on the join key does not, so these joins spread hot keys themselves.
+that was just aggregated on the join key does not, so each of these joins sees to its hot keys.
 """
 
 from __future__ import annotations
@@ -22,6 +22,13 @@ def attach(rows: DataFrame, per_key: DataFrame, key: str, spread_by: str) -> Dat
     return rows.join(per_key.withColumnRenamed(key, "_key"), condition, "left").drop("_key")
 
 
+def keep_matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that agree with some row of ``wanted`` in all of its columns."""
+    # Made distinct as one struct, the keys are shuffled afresh for the join, which can then be split.
+    keys = wanted.selectExpr("struct(*) AS key").distinct().select("key.*")
+    return rows.join(keys, wanted.columns, "left_semi")
+
+
 def with_group_totals(
     rows: DataFrame, keys: Sequence[str], spread_by: str, **totals: tuple[str, str]
 ) -> DataFrame:
@@ -38,4 +45,4 @@ def with_group_totals(
     )
     group = f"OVER (PARTITION BY {', '.join(keys)})"
     merged = {name: f"{function}({name}) {group}" for name, (function, _) in totals.items()}
-    return salted.join(derive(partial, **merged), [*keys, "_salt"])
+    return salted.join(derive(partial, **merged), [*keys, "_salt"]).drop("_salt")

@@ -2,33 +2,48 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from holdfast.incremental.batched_table import BatchedTable
 from holdfast.sources.lake import Lake
 from holdfast.sources.schemas import RAW_TABLES
 
 
-def arriving(
-    spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The Parquet files that appear in ``folder``, as a stream with the raw table's schema."""
-    reader = spark.readStream.schema(RAW_TABLES[table].schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+class StreamJob(ABC):
+    """Keeps ``table`` current from the rows of the raw table ``source`` as their files arrive.
 
+    Progress is kept in the lake under the job's ``name``, so a new start carries on from the last.
+    """
 
-def for_each_batch(
-    stream: DataFrame, lake: Lake, job: str, merge: Callable[[int, DataFrame], None]
-) -> DataStreamWriter:
-    """A writer that calls ``merge`` with batch numbers from 1 and keeps its progress in the lake."""
-    writer = stream.writeStream.option("checkpointLocation", lake.path("_checkpoints", job))
-    return writer.foreachBatch(lambda rows, batch_id: merge(batch_id + 1, rows))
+    name: str
+    source: str
+    table: BatchedTable
 
+    def __init__(self, lake: Lake):
+        self.lake = lake
 
-def drain(writer: DataStreamWriter) -> None:
-    """Process everything that has arrived, then stop. Use ``writer.start()`` to keep running."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+    @abstractmethod
+    def merge(self, batch: int, rows: DataFrame) -> None:
+        """Take in a micro-batch, numbered from 1. After a stop the same batch comes again."""
+
+    def read(self) -> DataFrame:
+        """The job's result as it stands."""
+        return self.table.read()
+
+    def writer(self, inbox: str, files_per_batch: int | None = None) -> DataStreamWriter:
+        """The stream of the Parquet files that appear in ``inbox``, ready to be started."""
+        reader = self.lake.spark.readStream.schema(RAW_TABLES[self.source].schema)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        return (
+            reader.parquet(inbox)
+            .writeStream.option("checkpointLocation", self.lake.path("_checkpoints", self.name))
+            .foreachBatch(lambda rows, batch_id: self.merge(batch_id + 1, rows))
+        )
+
+    def drain(self, inbox: str, files_per_batch: int | None = None) -> None:
+        """Process everything that has arrived, then stop."""
+        self.writer(inbox, files_per_batch).trigger(availableNow=True).start().awaitTermination()

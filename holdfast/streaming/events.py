@@ -5,80 +5,83 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
-
-from holdfast.functions.dates import (
-    MICROS_PER_SECOND,
-    elapsed_micros,
-    midnight,
-    utc_date,
-    whole_seconds,
-)
-from holdfast.functions.expressions import derive, named
+
+from holdfast.functions.dates import MICROS_PER_SECOND, elapsed_micros, utc_date, whole_seconds
+from holdfast.functions.expressions import derive, literal, named
 from holdfast.functions.keys import email_key
 from holdfast.incremental.batched_table import DELETED, BatchedTable
 from holdfast.operators.dedupe import first_per_key
+from holdfast.operators.joins import keep_matching
 from holdfast.operators.ordered import EARLIER_ROWS, ROWS_SO_FAR
+from holdfast.session import side_by_side
 from holdfast.sources.bronze import with_audit_columns
 from holdfast.sources.lake import Lake
 from holdfast.sources.schemas import AUDIT_SCHEMA, RAW_TABLES
-from holdfast.streaming.arrivals import for_each_batch
+from holdfast.streaming.arrivals import StreamJob
 
 EVENTS = RAW_TABLES["sb_app_events"]
 LATE_AFTER_SECONDS = 48 * 3600
 SESSION_GAP_SECONDS = 30 * 60
-USER_DAY = ["customer_email", "activity_date"]
 
 
-def _days_of(events: DataFrame) -> str:
-    """A condition on ``event_timestamp`` that covers the whole days that ``events`` span.
+class SeenEvents:
+    """An append-only table that takes each event id once. ``schema`` names the columns to keep.
 
-    It reaches the Parquet scan, so a batch reads the stored events of those days, not all history.
+    Copies are exact, so they share their ``event_date``. A batch is compared only with the stored
+    events of its own days, a filter that reaches the Parquet statistics and skips older files.
     """
-    day = utc_date("event_timestamp")
-    first, last = events.selectExpr(f"min({day})", f"max({day})").first()
-    if first is None:
-        return "false"
-    return f"event_timestamp >= {midnight(first)} AND event_timestamp < {midnight(last, -1)}"
 
+    def __init__(self, lake: Lake, name: str, schema: str, layer: str = "live"):
+        self.table = BatchedTable.at(lake, name, f"{schema}, event_date date", layer=layer)
+
+    def add(self, batch: int, events: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Store the events not seen before. Returns them, and the earlier events of the same days."""
+        dated = derive(events, event_date=utc_date("event_timestamp"))
+        first, last = dated.selectExpr("min(event_date)", "max(event_date)").first()
+        same_days = f"event_date >= {literal(first)} AND event_date <= {literal(last)}"
+        seen = self.table.read(before=batch).where(same_days)
+        unseen = first_per_key(dated, ["id"], "event_date").join(seen, "id", "left_anti")
+        return self.table.write(batch, unseen).drop(DELETED), seen
 
-def _add_unseen(table: BatchedTable, batch: int, events: DataFrame, days: str) -> DataFrame:
-    """Store and return the events whose id is new. Copies are exact, so they share their day."""
-    seen = table.read(before=batch).where(days).select("id")
-    distinct = first_per_key(events, ["id"], "event_timestamp")
-    return table.write(batch, distinct.join(seen, "id", "left_anti"))
+    def read(self) -> DataFrame:
+        return self.table.read().drop("event_date")
 
 
-class EventLanding:
+class EventLanding(StreamJob):
     """Lands each event in a bronze table exactly once, however late it or a copy of it comes."""
 
+    name = "event_landing"
+    source = EVENTS.name
+
     def __init__(self, lake: Lake):
-        self.lake = lake
-        schema = f"{EVENTS.schema}, {AUDIT_SCHEMA}"
-        self.table = BatchedTable.at(lake, "sb_app_events_streamed", schema, layer="bronze")
+        super().__init__(lake)
+        self.landed = SeenEvents(lake, "sb_app_events_streamed", f"{EVENTS.schema}, {AUDIT_SCHEMA}", "bronze")
+        self.table = self.landed.table
 
-    def writer(self, events: DataFrame) -> DataStreamWriter:
-        return for_each_batch(events, self.lake, "event_landing", self.merge)
+    def merge(self, batch: int, rows: DataFrame) -> None:
+        self.landed.add(batch, with_audit_columns(rows, EVENTS, datetime.now(timezone.utc)))
 
-    def merge(self, batch: int, events: DataFrame) -> None:
-        stamped = with_audit_columns(events, EVENTS, datetime.now(timezone.utc))
-        _add_unseen(self.table, batch, stamped, _days_of(events))
+    def read(self) -> DataFrame:
+        return self.landed.read()
 
 
-class DailyActivity:
+class DailyActivity(StreamJob):
     """Exact event counts per user and day, with events stored over 48 hours late set aside.
 
     Lateness is read from the event itself, so the result does not depend on where batches end.
     """
 
+    name = "daily_activity"
+    source = EVENTS.name
+
     def __init__(self, lake: Lake):
-        self.lake = lake
-        self.late = BatchedTable.at(lake, "late_events", EVENTS.schema)
-        self.counted = BatchedTable.at(
+        super().__init__(lake)
+        self.late = SeenEvents(lake, "late_events", EVENTS.schema)
+        self.counted = SeenEvents(
             lake,
             "daily_activity_events",
             "id string, session_id string, event_type string, event_timestamp timestamp, "
-            "customer_email string, activity_date date",
+            "customer_email string",
         )
         self.table = BatchedTable.at(
             lake,
@@ -86,37 +89,35 @@ class DailyActivity:
             "customer_email string, activity_date date, event_count bigint, "
             "unique_event_types bigint, session_count bigint, first_event_at timestamp, "
             "last_event_at timestamp",
-            USER_DAY,
+            ["customer_email", "activity_date"],
         )
 
-    def writer(self, events: DataFrame) -> DataStreamWriter:
-        return for_each_batch(events, self.lake, "daily_activity", self.merge)
-
-    def merge(self, batch: int, events: DataFrame) -> None:
+    def merge(self, batch: int, rows: DataFrame) -> None:
         delay = elapsed_micros("event_timestamp", "created_at")
         is_late = f"({delay} > {LATE_AFTER_SECONDS * MICROS_PER_SECOND})"
-        late = events.where(is_late)
-        _add_unseen(self.late, batch, late, _days_of(late))
-
-        on_time = derive(
-            events.where(f"{is_late} IS NOT TRUE"),
-            customer_email=email_key("user_email"),
-            activity_date=utc_date("event_timestamp"),
+        side_by_side(
+            self.lake.spark,
+            lambda: self.late.add(batch, rows.where(is_late)),
+            lambda: self._count(batch, rows.where(f"{is_late} IS NOT TRUE")),
         )
-        days = _days_of(on_time)
-        touched = _add_unseen(self.counted, batch, on_time, days).select(*USER_DAY)
-        user_days = self.counted.read(matching=touched).where(days).groupBy(*USER_DAY)
-        measures = named(
-            event_count="count(*)",
-            unique_event_types="count(DISTINCT event_type)",
-            session_count="count(DISTINCT session_id)",
-            first_event_at="min(event_timestamp)",
-            last_event_at="max(event_timestamp)",
+
+    def _count(self, batch: int, on_time: DataFrame) -> None:
+        """Distinct counts cannot be added up, so each user day with a new event is counted afresh."""
+        unseen, earlier = self.counted.add(batch, derive(on_time, customer_email=email_key("user_email")))
+        touched = unseen.unionByName(keep_matching(earlier, unseen.select("customer_email", "event_date")))
+        days = touched.groupBy("customer_email", *named(activity_date="event_date")).agg(
+            *named(
+                event_count="count(*)",
+                unique_event_types="count(DISTINCT event_type)",
+                session_count="count(DISTINCT session_id)",
+                first_event_at="min(event_timestamp)",
+                last_event_at="max(event_timestamp)",
+            )
         )
-        self.table.write(batch, user_days.agg(*measures))
+        self.table.write(batch, days)
 
 
-class Sessions:
+class Sessions(StreamJob):
     """User sessions, split wherever more than 30 minutes pass between two events.
 
     Events of one user in the same half hour always share a session, so they are first reduced to
@@ -124,9 +125,12 @@ class Sessions:
     by the calendar, not by how many events the user sends.
     """
 
+    name = "sessions"
+    source = EVENTS.name
+
     def __init__(self, lake: Lake):
-        self.lake = lake
-        self.counted = BatchedTable.at(
+        super().__init__(lake)
+        self.counted = SeenEvents(
             lake, "session_events", "id string, event_timestamp timestamp, customer_email string"
         )
         self.table = BatchedTable.at(
@@ -137,12 +141,8 @@ class Sessions:
             ["customer_email", "session_start"],
         )
 
-    def writer(self, events: DataFrame) -> DataStreamWriter:
-        return for_each_batch(events, self.lake, "sessions", self.merge)
-
-    def merge(self, batch: int, events: DataFrame) -> None:
-        keyed = derive(events, customer_email=email_key("user_email"))
-        unseen = _add_unseen(self.counted, batch, keyed, _days_of(events))
+    def merge(self, batch: int, rows: DataFrame) -> None:
+        unseen, _ = self.counted.add(batch, derive(rows, customer_email=email_key("user_email")))
         slot = f"floor(unix_seconds(event_timestamp) / {SESSION_GAP_SECONDS})"
         spans = unseen.groupBy("customer_email", *named(slot=slot)).agg(
             *named(

@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from holdfast.functions.expressions import derive, literal, named
 from holdfast.incremental.batched_table import DELETED, BatchedTable
@@ -18,7 +17,7 @@ from holdfast.ml.predictions import with_prediction
 from holdfast.sources.extracts import no_rows_sql
 from holdfast.sources.lake import Lake
 from holdfast.sources.schemas import RAW_TABLES
-from holdfast.streaming.arrivals import for_each_batch
+from holdfast.streaming.arrivals import StreamJob
 from holdfast.warehouse import customers, facts, profile, risk
 from holdfast.warehouse.models import Warehouse
 from holdfast.warehouse.staging import stage
@@ -40,11 +39,15 @@ def _baseline(lake: Lake, name: str, build: Callable[[], DataFrame]) -> DataFram
     return lake.overwrite("live", name, build())
 
 
-class LiveRiskScores:
+class LiveRiskScores(StreamJob):
     """Every customer's rule-based scores, updated from a stream of raw invoices."""
 
+    name = "risk_scores"
+    source = "erp_sales_invoices"
+
     def __init__(self, warehouse: Warehouse, lake: Lake):
-        self.lake, self.as_of = lake, warehouse.as_of
+        super().__init__(lake)
+        self.as_of = warehouse.as_of
         # With the customer in the key, invoices can be looked up by id and by customer alike.
         self.invoices = BatchedTable.at(
             lake,
@@ -66,11 +69,8 @@ class LiveRiskScores:
         if not self.table.has(0):
             self.table.write(0, self._score(self.baseline, self.invoices.read(before=0)))
 
-    def writer(self, invoices: DataFrame) -> DataStreamWriter:
-        return for_each_batch(invoices, self.lake, "risk_scores", self.merge)
-
-    def merge(self, batch: int, invoices: DataFrame) -> None:
-        staged = stage({"erp_sales_invoices": invoices}, "stg_erp_transactions")
+    def merge(self, batch: int, rows: DataFrame) -> None:
+        staged = stage({self.source: rows}, "stg_erp_transactions")
         stored = self.invoices.read(before=batch, matching=staged.select("transaction_id")).selectExpr(
             "transaction_id", "erp_customer_id AS former_customer", "modified_at AS stored_at"
         )
@@ -90,11 +90,15 @@ class LiveRiskScores:
         return risk.with_scores(profile.with_transactions(baseline, transactions, self.as_of))
 
 
-class LivePredictions:
+class LivePredictions(StreamJob):
     """A log of model predictions, extended whenever a customer's app sessions arrive."""
 
+    name = "predictions"
+    source = "sb_app_sessions"
+
     def __init__(self, warehouse: Warehouse, lake: Lake, model: ChurnModel):
-        self.lake, self.as_of, self.model = lake, warehouse.as_of, model
+        super().__init__(lake)
+        self.as_of, self.model = warehouse.as_of, model
         totals = ", ".join(f"{name} {kind}" for name, (kind, _) in USAGE_TOTALS.items())
         self.usage = BatchedTable.at(lake, "app_usage", f"email_key string, {totals}", ["email_key"])
         # Every batch's scores stay in its own folder; reading the table gives the latest of each.
@@ -107,11 +111,8 @@ class LivePredictions:
         )
         self.baseline = _baseline(lake, "prediction_baseline", lambda: _without_app(warehouse, lake))
 
-    def writer(self, sessions: DataFrame) -> DataStreamWriter:
-        return for_each_batch(sessions, self.lake, "predictions", self.merge)
-
-    def merge(self, batch: int, sessions: DataFrame) -> None:
-        staged = stage({"sb_app_sessions": sessions}, "stg_app_sessions")
+    def merge(self, batch: int, rows: DataFrame) -> None:
+        staged = stage({self.source: rows}, "stg_app_sessions")
         arrived = customers.app_usage(staged, self.as_of)
         stored = self.usage.read(before=batch, matching=arrived.select("email_key"))
         combined = named(**{name: f"{merge}({name})" for name, (_, merge) in USAGE_TOTALS.items()})

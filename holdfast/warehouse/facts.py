@@ -105,9 +105,8 @@ def session_days(staged_sessions: DataFrame) -> DataFrame:
 
 
 def session_events(staged_events: DataFrame) -> DataFrame:
-    """Each event that names a session, once, without its payload."""
-    events = staged_events.where("session_id IS NOT NULL")
-    return events.selectExpr("event_id", "session_id", "event_type").distinct()
+    """The events that name a session, copies included, without their payload."""
+    return staged_events.where("session_id IS NOT NULL").selectExpr("event_id", "session_id", "event_type")
 
 
 def daily_engagement(sessions: DataFrame, events: DataFrame) -> DataFrame:
@@ -115,25 +114,35 @@ def daily_engagement(sessions: DataFrame, events: DataFrame) -> DataFrame:
 
     An event counts on the day its session starts, whatever its own time or address.
     """
-    per_session = sessions.groupBy(*CUSTOMER_DAY).agg(
-        *named(
-            session_count="count(*)",
-            total_session_duration_seconds="sum(duration_seconds)",
-            avg_session_duration_seconds="avg(duration_seconds)",
-            device_types_used="count(DISTINCT device_type)",
+    # Events are counted before they meet their session, so a runaway session is no hot join key.
+    event_counts = events.distinct().groupBy("session_id", "event_type").agg(*named(events="count(*)"))
+    dated_events = event_counts.join(sessions, "session_id").select(*CUSTOMER_DAY, "event_type", "events")
+    # A day gets one row per device and one per event type, which turns both distinct counts into
+    # plain counts.
+    per_kind = (
+        sessions.unionByName(dated_events, allowMissingColumns=True)
+        .groupBy(*CUSTOMER_DAY, "device_type", "event_type")
+        .agg(
+            *named(
+                sessions="count(session_id)",
+                ended_sessions="count(duration_seconds)",
+                seconds="sum(duration_seconds)",
+                events="sum(events)",
+            )
         )
     )
-    per_event = (
-        events.join(sessions, "session_id")
-        .groupBy(*CUSTOMER_DAY)
-        .agg(*named(event_count="count(*)", unique_event_types="count(DISTINCT event_type)"))
+    days = per_kind.groupBy(*CUSTOMER_DAY).agg(
+        *named(
+            session_count="sum(sessions)",
+            total_session_duration_seconds="sum(seconds)",
+            avg_session_duration_seconds="try_divide(sum(seconds), sum(ended_sessions))",
+            device_types_used="count(device_type)",
+            event_count="coalesce(sum(events), 0)",
+            unique_event_types="count(event_type)",
+        )
     )
-    days = per_session.join(per_event, CUSTOMER_DAY, "left")
     minutes = "coalesce(total_session_duration_seconds, 0) / 60"
-    return derive(
-        days.fillna(0, ["event_count", "unique_event_types"]),
-        engagement_score=f"10 * session_count + {minutes} + 2 * event_count",
-    )
+    return derive(days, engagement_score=f"10 * session_count + {minutes} + 2 * event_count")
 
 
 def link_engagement(unlinked: DataFrame, customers: DataFrame) -> DataFrame:

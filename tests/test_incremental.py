@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from holdfast.incremental import batched_table
 from holdfast.incremental.batched_table import BatchedTable
 from holdfast.incremental.customer_history import CustomerHistory
 from holdfast.incremental.customers import CustomerDimension, CustomerTable
@@ -66,6 +67,14 @@ class TestBatchedTable:
         assert dict(table.read().collect()) == {"a": 1, "c": 3}
         assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
+    def test_a_long_run_of_batches_compacts_itself(self, table, monkeypatch):
+        monkeypatch.setattr(batched_table, "MAX_FOLDERS", 2)
+        for batch in range(1, 6):
+            self.write(table, batch, f"('a', {batch}, false), ('k{batch}', 0, false)")
+            assert len({Path(file).parent for file in table.read().inputFiles()}) <= 2
+        assert dict(table.read().collect()) == {"a": 5} | {f"k{batch}": 0 for batch in range(1, 6)}
+        assert dict(table.read(before=3).collect()) == {"a": 2, "k1": 0, "k2": 0}
+
 
 def test_invoice_loads_in_any_order_give_the_transaction_fact(raw, lake):
     warehouse = Warehouse(raw)

@@ -11,7 +11,6 @@ from holdfast.ml.features import MODEL_INPUTS, Preparation
 from holdfast.ml.linear import LinearModel
 from holdfast.ml.model import ChurnModel
 from holdfast.ml.predictions import with_prediction
-from holdfast.streaming.arrivals import arriving, drain
 from holdfast.streaming.events import DailyActivity, EventLanding, Sessions
 from holdfast.streaming.scores import LivePredictions, LiveRiskScores
 from holdfast.warehouse.models import Warehouse
@@ -19,16 +18,16 @@ from tests.comparison import assert_same_rows, by_key
 
 
 @pytest.fixture
-def replay(spark, awkward_dir, tmp_path):
+def replay(awkward_dir, tmp_path):
     """Stream a table as three files. The second batch does its work, crashes and is run again."""
 
-    def run(job, table):
+    def run(job):
         inbox = tmp_path / "inbox"
         inbox.mkdir()
-        rows = pq.read_table(f"{awkward_dir}/{table}.parquet")
+        rows = pq.read_table(f"{awkward_dir}/{job.source}.parquet")
         for part in range(3):
             pq.write_table(rows[part::3], inbox / f"{part}.parquet")
-        stream, merge = arriving(spark, str(inbox), table, files_per_batch=1), job.merge
+        merge = job.merge
 
         def merge_then_crash(batch, arrived):
             merge(batch, arrived)
@@ -37,11 +36,11 @@ def replay(spark, awkward_dir, tmp_path):
 
         job.merge = merge_then_crash
         with pytest.raises(StreamingQueryException, match="crash for the test"):
-            drain(job.writer(stream))
+            job.drain(str(inbox), files_per_batch=1)
         job.merge = merge
-        drain(job.writer(stream))
+        job.drain(str(inbox), files_per_batch=1)
         assert job.table.last_batch() == 3
-        return job.table.read()
+        return job.read()
 
     return run
 
@@ -61,14 +60,14 @@ def is_late(event):
 
 
 def test_each_event_lands_once_and_unchanged(replay, lake, events):
-    landed = replay(EventLanding(lake), "sb_app_events")
+    landed = replay(EventLanding(lake))
     assert landed.where("_ingested_at IS NULL OR _source_system <> 'supabase'").isEmpty()
     assert by_key(landed.drop("_ingested_at", "_source_system"), "id") == events
 
 
 def test_daily_activity_is_exact_and_late_events_are_set_aside(replay, lake, events):
     job = DailyActivity(lake)
-    found = by_key(replay(job, "sb_app_events"), "customer_email", "activity_date")
+    found = by_key(replay(job), "customer_email", "activity_date")
     days = defaultdict(list)
     for event in events.values():
         if not is_late(event):
@@ -92,13 +91,13 @@ def test_late_events_extend_and_join_sessions(replay, lake, events):
         (user, times[0], times[-1], len(times), int((times[-1] - times[0]).total_seconds()))
         for user, times in sessions
     ]
-    found = replay(Sessions(lake), "sb_app_events").toArrow().to_pylist()
+    found = replay(Sessions(lake)).toArrow().to_pylist()
     assert sorted(tuple(row.values()) for row in found) == expected
 
 
 def test_streamed_risk_scores_equal_the_batch_scores(spark, replay, lake, awkward_dir):
     warehouse = Warehouse.open(spark, awkward_dir)
-    scores = replay(LiveRiskScores(warehouse, lake), "erp_sales_invoices")
+    scores = replay(LiveRiskScores(warehouse, lake))
     assert_same_rows(scores, warehouse.scored_customers.select(*scores.columns))
 
 
@@ -107,6 +106,6 @@ def test_streamed_predictions_equal_batch_scoring(spark, replay, lake, awkward_d
     weights = LinearModel(-0.5, [(n + 1) / 20_000 for n in range(len(MODEL_INPUTS))])
     model = ChurnModel("linear", Preparation({}, dict.fromkeys(MODEL_INPUTS, (0.0, 1.0))), weights)
     warehouse = Warehouse.open(spark, awkward_dir)
-    latest = replay(LivePredictions(warehouse, lake, model), "sb_app_sessions")
+    latest = replay(LivePredictions(warehouse, lake, model))
     batch = with_prediction(model.with_probability(warehouse.customer_features))
     assert_same_rows(latest, batch.where("total_digital_sessions > 0").select(*latest.columns))
