@@ -23,10 +23,16 @@ def attach(rows: DataFrame, per_key: DataFrame, key: str, spread_by: str) -> Dat
 
 
 def keep_matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows that agree with some row of ``wanted`` in all of its columns."""
-    # Made distinct as one struct, the keys are shuffled afresh for the join, which can then be split.
-    keys = wanted.selectExpr("struct(*) AS key").distinct().select("key.*")
-    return rows.join(keys, wanted.columns, "left_semi")
+    """The rows that agree with some row of ``wanted`` in all of its columns.
+
+    A hash of the key is joined on as well. No step before or after can then share the join's
+    partitioning, which leaves adaptive execution free to split a hot key.
+    """
+    keys = wanted.columns
+    key_hash = f"xxhash64({', '.join(keys)}) AS _hash"
+    hashed_keys = wanted.distinct().selectExpr(key_hash, "*")
+    matching = rows.selectExpr(key_hash, "*").join(hashed_keys, ["_hash", *keys], "left_semi")
+    return matching.selectExpr(*rows.columns)
 
 
 def with_group_totals(

@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from holdfast.functions.expressions import aliased, as_rows, first_match, literal, named
+from holdfast.operators.joins import keep_matching
 from holdfast.operators.sets import fixed_rows, union_all
 from holdfast.sources.lake import Lake
 from holdfast.warehouse.models import Warehouse
@@ -115,7 +116,7 @@ def store_failures(
             rows = rows.where(f"{column} IS NULL")
         else:
             own = values.where(f"model = {literal(model)} AND column_name = {literal(column)}")
-            rows = rows.join(own.selectExpr(f"failing_value AS {column}"), column, "left_semi")
+            rows = keep_matching(rows, own.selectExpr(f"failing_value AS {column}"))
         return rows.selectExpr(
             *aliased(model=literal(model), column_name=literal(column), test=literal(test)),
             "to_json(struct(*), map('ignoreNullFields', 'false')) AS failing_row",

@@ -7,6 +7,7 @@ from io import StringIO
 import pytest
 
 from holdfast.catalogue import all_queries
+from holdfast.operators.joins import keep_matching
 from holdfast.warehouse import facts
 from holdfast.warehouse.models import Warehouse
 
@@ -58,17 +59,32 @@ def test_no_nested_loops_forced_broadcasts_or_python(plan, name):
     assert not re.search("Cartesian|Broadcast|EvalPython|SinglePartition", plan(name))
 
 
-def test_a_hot_customer_is_split_when_transactions_are_linked(spark, sample_dir, configured):
+@pytest.fixture
+def skewed_invoices(spark, sample_dir, configured):
+    """Invoices of which half have one customer, with the limits for skew scaled down to match."""
     warehouse = Warehouse.open(spark, sample_dir)
     hot = warehouse.master_records.first().erp_customer_id
-    invoices = warehouse["stg_erp_transactions"].selectExpr(
-        "* EXCEPT (customer_id)", f"if(hash(transaction_id) > 0, '{hot}', customer_id) AS customer_id"
-    )
-    small_limits = {
+    settings = {
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
-    with configured(small_limits):
-        linked = facts.link_transactions(facts.transactions(invoices), warehouse.master_records)
-        linked.collect()
-        assert "skew=true" in plan_of(linked)
+    with configured(settings):
+        yield warehouse["stg_erp_transactions"].selectExpr(
+            "* EXCEPT (customer_id)", f"if(hash(transaction_id) > 0, '{hot}', customer_id) AS customer_id"
+        )
+
+
+def test_a_hot_customer_is_split_when_transactions_are_linked(spark, sample_dir, skewed_invoices):
+    customers = Warehouse.open(spark, sample_dir).master_records
+    linked = facts.link_transactions(facts.transactions(skewed_invoices), customers)
+    linked.collect()
+    assert "skew=true" in plan_of(linked)
+
+
+def test_a_hot_key_is_split_in_a_look_up_that_is_then_grouped_by_it(skewed_invoices):
+    wanted = skewed_invoices.selectExpr("customer_id AS erp_customer_id")
+    found = keep_matching(facts.transactions(skewed_invoices), wanted)
+    totals = found.groupBy("erp_customer_id").agg({"transaction_key": "max"})
+    totals.collect()
+    assert "skew=true" in plan_of(totals)
