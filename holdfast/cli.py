@@ -6,24 +6,25 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.catalogue import all_queries
 from holdfast.history import stores
 from holdfast.history.point_in_time import month_ends, month_to_date
+from holdfast.incremental.customer_history import CustomerHistory
+from holdfast.incremental.customers import CustomerDimension
 from holdfast.incremental.facts import EngagementFact, TransactionFact
 from holdfast.ml import scoring, training
 from holdfast.ml.dataset import Dataset, model_inputs
 from holdfast.ml.model import ModelStore
 from holdfast.monitoring import drift, reports
-from holdfast.plans.build import build_warehouse, stored_warehouse
+from holdfast.plans.build import build_warehouse
 from holdfast.plans.refresh import STAGES, DailyRefresh
 from holdfast.quality import column_tests, freshness, relationships
 from holdfast.session import build_session
-from holdfast.settings import AS_OF
-from holdfast.sources import bronze, exports
+from holdfast.sources import bronze, crm, exports
 from holdfast.sources.extracts import Extracts
 from holdfast.sources.formats import READERS, WRITERS
 from holdfast.sources.lake import Lake
@@ -31,6 +32,7 @@ from holdfast.streaming import events, scores
 from holdfast.warehouse.models import Warehouse
 
 SHOWN_ROWS = 100
+TODAY = datetime.now(timezone.utc).date()
 EVENT_STREAMS = {
     "land-events": events.EventLanding,
     "daily-activity": events.DailyActivity,
@@ -42,9 +44,12 @@ OPTIONS = {
     "--format": {"choices": READERS, "default": "parquet", "help": "file format of the extracts"},
     "--lake": {"required": True, "help": "root folder of the stored tables"},
     "--name": {"default": "bank", "help": "prefix of the lake's namespaces in the catalog"},
-    "--as-of": {"type": date.fromisoformat, "default": AS_OF, "help": "business date, YYYY-MM-DD"},
+    "--as-of": {"type": date.fromisoformat, "default": TODAY, "help": "business date; by default today"},
     "--models": {"help": "folder of the model versions; by default inside the lake"},
     "--predictions": {"help": "Parquet predictions table; by default the lake's"},
+    "--data": {"required": True, "help": "folder of Parquet extracts, or the root of a lake"},
+    "--output": {"help": "root folder for the tables that the query stores; by default a scratch folder"},
+    "--records": {"required": True, "help": "folder with Contact, Case and Task folders of JSON lines"},
     "--to": {"help": "new folder for the result, in place of printing its first rows"},
     "--strict": {"action": "store_true", "help": "build nothing on top of a model that fails a test"},
     "--until": {"choices": STAGES, "default": STAGES[-1], "help": "last stage to run"},
@@ -66,6 +71,7 @@ class Commands:
     ARGUMENTS = {
         "refresh": (*EXTRACTS, *LAKE, "--models", "--until"),
         "ingest": (*EXTRACTS, *LAKE),
+        "flatten": ("--records", *LAKE),
         "preview": LAKE,
         "build": (*LAKE, "--strict"),
         "test": LAKE,
@@ -75,9 +81,10 @@ class Commands:
         "retrain": (*LAKE, "--models", "--predictions"),
         "backfill": (*LAKE, "--recompute"),
         "merge": (*EXTRACTS, *LAKE),
+        "changes": (*EXTRACTS, *LAKE),
         "stream": ("job", *LAKE, "--inbox", "--models", "--once"),
         "export": ("export_format", "folder", *EXTRACTS),
-        "query": ("query", "--extracts", "--as-of", "--to"),
+        "query": ("query", "--data", "--as-of", "--output", "--models", "--predictions", "--to"),
         "queries": (),
     }
 
@@ -98,7 +105,7 @@ class Commands:
 
     @property
     def warehouse(self) -> Warehouse:
-        return stored_warehouse(self.lake, self.options.as_of)
+        return Warehouse.in_lake(self.lake, self.options.as_of)
 
     @property
     def models(self) -> ModelStore:
@@ -117,6 +124,12 @@ class Commands:
         audit = _show(bronze.ingest(self.extracts, self.lake))
         return not audit.where("error IS NOT NULL").isEmpty()
 
+    def flatten(self) -> None:
+        """Store saved CRM API records as typed contact, case and task tables."""
+        kinds = (entity.api_type for entity in crm.ENTITIES)
+        records = {kind: self.spark.read.text(f"{self.options.records}/{kind}") for kind in kinds}
+        _show(crm.land_records(records, self.lake).groupBy("entity").count())
+
     def preview(self) -> None:
         """List the bronze tables with their first rows."""
         for name, rows in bronze.BronzeTables(self.lake).preview().items():
@@ -172,6 +185,17 @@ class Commands:
         app_rows = load["stg_app_sessions"], load["stg_app_events"]
         engagement.merge(engagement.table.next_batch(), *app_rows, customers)
 
+    def changes(self) -> None:
+        """Merge a batch of the customer change feed into the live dimension and the history."""
+        landed, feed = bronze.BronzeTables(self.lake), self.extracts["erp_customer_changes"]
+        dimension, history = CustomerDimension(self.lake), CustomerHistory(self.lake)
+        history.start(landed["erp_customers"])
+        history.apply(history.table.next_batch(), feed)
+        dimension.start(landed["erp_customers"], landed["sf_contacts"])
+        batch = dimension.table.next_batch()
+        dimension.merge(batch, feed, landed["sf_contacts"])
+        _show(dimension.table.changes(batch).groupBy("merge_action").count())
+
     def stream(self) -> None:
         """Run a streaming job on the files that arrive in a folder."""
         if self.options.job == "risk-scores":
@@ -192,10 +216,16 @@ class Commands:
         _show(exports.column_profile(self.spark, exports.export_tables(self.spark, self.extracts, *target)))
 
     def query(self) -> None:
-        """Run one ready-made query straight on Parquet extracts."""
+        """Run one ready-made query; options that it has no use for are ignored."""
         query = all_queries()[self.options.query]
-        dated = {"as_of": self.options.as_of} if "as_of" in inspect.signature(query).parameters else {}
-        result = query(self.spark, self.options.extracts, **dated)
+        offered = {
+            "as_of": self.options.as_of,
+            "output_dir": self.options.output,
+            "model_dir": self.options.models,
+            "predictions_dir": self.options.predictions,
+        }
+        accepted = {name: offered[name] for name in inspect.signature(query).parameters if name in offered}
+        result = query(self.spark, self.options.data, **accepted)
         if self.options.to:
             result.write.parquet(self.options.to)
         else:

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.history import stores
+from holdfast.history import migration, stores
 from holdfast.history.point_in_time import month_ends, month_to_date
 from holdfast.settings import AS_OF
 from holdfast.sources.lake import Lake
@@ -21,6 +21,11 @@ def feature_history_backfill(
     return stores.backfill_features(warehouse, Lake(spark, output_dir), month_ends(as_of))
 
 
+def risk_segment_migration(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """How many customers, with how much value, moved between risk segments in each of eleven months."""
+    return migration.segment_moves(Warehouse.open(spark, data_dir, as_of), month_ends(as_of))
+
+
 def dashboard_daily_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:

@@ -13,8 +13,8 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 
 from holdfast.functions.expressions import aliased, derive, first_match, literal, named
-from holdfast.functions.keys import email_key
 from holdfast.history.point_in_time import scored_on
+from holdfast.insights.follow_up import tasks_per_person
 from holdfast.ml.labels import recorded_labels
 from holdfast.warehouse.models import Warehouse
 from holdfast.warehouse.rules import AT_RISK_SCORE
@@ -26,20 +26,14 @@ ALL_SEGMENTS = "All at risk"
 
 def study_groups(warehouse: Warehouse, start: date) -> DataFrame:
     """Customers at risk on ``start`` who have a recorded outcome, and whether they were reached."""
-    period = f"activity_date BETWEEN {literal(start)} AND {literal(warehouse.as_of)}"
-    contacted = warehouse["stg_sf_tasks"].where(f"task_status = 'Completed' AND {period}")
-    reached = (
-        warehouse["stg_sf_contacts"]
-        .join(contacted.select("contact_id").distinct(), "contact_id")
-        .selectExpr(f"md5({email_key('email')}) AS unified_customer_id", "true AS reached")
-        .distinct()
-    )
+    tasks = tasks_per_person(warehouse["stg_sf_tasks"], warehouse["stg_sf_contacts"], warehouse.as_of)
+    treated = f"(last_contact_date >= {literal(start)}) IS TRUE AS treated"
     return (
         scored_on(warehouse, [start])
         .where(f"churn_risk_score >= {AT_RISK_SCORE}")
         .join(recorded_labels(warehouse), "unified_customer_id")
-        .join(reached, "unified_customer_id", "left")
-        .selectExpr("unified_customer_id", "risk_segment", "reached IS TRUE AS treated", "churn_label")
+        .join(tasks, "unified_customer_id", "left")
+        .selectExpr("unified_customer_id", "risk_segment", treated, "churn_label")
     )
 
 

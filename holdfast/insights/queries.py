@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.insights import app_usage, outreach, signals, territories
+from holdfast.insights import app_usage, follow_up, outreach, signals, territories
 from holdfast.settings import AS_OF
 from holdfast.warehouse.models import Warehouse
 
@@ -38,6 +38,13 @@ def retention_ab_test(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -
     return outreach.outreach_effect(Warehouse.open(spark, data_dir, as_of))
 
 
+def worklist_follow_up(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Whether each worklist customer has been contacted, is due to be, or has been overlooked."""
+    warehouse = Warehouse.open(spark, data_dir, as_of)
+    tasks, contacts = warehouse["stg_sf_tasks"], warehouse["stg_sf_contacts"]
+    return follow_up.track(warehouse.high_risk_customers, tasks, contacts, as_of)
+
+
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated daily, 30-day and 90-day active app users."""
     return app_usage.active_users(Warehouse.open(spark, data_dir)["stg_app_sessions"])

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.functions.expressions import Bands, aliased, derive, flag, literals, lookup
 from holdfast.ml.labels import with_rule_label
+from holdfast.warehouse.models import Warehouse
 from holdfast.warehouse.risk import priority_score
 
 PREDICTS_CHURN = "churn_probability > 0.5"
@@ -62,6 +63,13 @@ def rule_predictions(features: DataFrame) -> DataFrame:
     return with_prediction(with_rule_label(features))
 
 
+def stored_or_baseline(spark: SparkSession, predictions_dir: str | None, warehouse: Warehouse) -> DataFrame:
+    """The predictions table at ``predictions_dir`` or, without one, :func:`rule_predictions`."""
+    if predictions_dir:
+        return spark.read.parquet(predictions_dir)
+    return rule_predictions(warehouse.customer_features)
+
+
 def publish_worklist(predicted_customers: DataFrame) -> DataFrame:
     """Create or replace the session's worklist view over predictions with 360-degree columns."""
     worklist = predicted_customers.where(ON_WORKLIST).selectExpr(*WORKLIST_COLUMNS)

@@ -1,7 +1,8 @@
-"""The steps of churn modelling, each run straight on a folder of extracts.
+"""The steps of churn modelling, each run on a folder of extracts or on a lake.
 
 Steps that store something take an ``output_dir`` or ``model_dir``; without one they write to a new
-folder in the session's shared scratch space.
+folder in the session's shared scratch space. Steps that judge predictions read the table at
+``predictions_dir``; without one they judge the behaviour rules, the baseline for any model.
 """
 
 from __future__ import annotations
@@ -185,15 +186,31 @@ def high_risk_ml_customers(spark: SparkSession, data_dir: str, as_of: date = AS_
     return predictions.publish_worklist(predicted)
 
 
-def classification_report(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """How well the behaviour rules predict the recorded outcomes."""
-    scored = labels.with_rule_label(_labelled_features(spark, data_dir, as_of))
-    return evaluation.classification_report(scored)
+def classification_report(
+    spark: SparkSession, data_dir: str, predictions_dir: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
+    """Confusion matrix, precision, recall, F1, accuracy and ROC AUC against recorded outcomes."""
+    return evaluation.classification_report(_judged(spark, data_dir, predictions_dir, as_of))
+
+
+def roc_pr_curve(
+    spark: SparkSession, data_dir: str, predictions_dir: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
+    """The ROC and precision-recall curves against recorded outcomes."""
+    return evaluation.curves(_judged(spark, data_dir, predictions_dir, as_of))
 
 
-def roc_pr_curve(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """The ROC and precision-recall curves of the behaviour rules."""
-    return evaluation.curves(labels.with_rule_label(_labelled_features(spark, data_dir, as_of)))
+def churn_lift_by_decile(
+    spark: SparkSession, data_dir: str, predictions_dir: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
+    """The share of recorded churn in each tenth of the ranking, for sizing a campaign."""
+    return evaluation.lift_by_decile(_judged(spark, data_dir, predictions_dir, as_of))
+
+
+def _judged(spark: SparkSession, data_dir: str, predictions_dir: str | None, as_of: date) -> DataFrame:
+    warehouse = Warehouse.open(spark, data_dir, as_of)
+    predicted = predictions.stored_or_baseline(spark, predictions_dir, warehouse)
+    return labels.with_recorded_label(predicted, warehouse)
 
 
 def _labelled_features(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 
 import pandas as pd
 
-from holdfast.ml import selection
+from holdfast.ml import evaluation, selection
 from holdfast.ml.dataset import Dataset
 from holdfast.ml.forests import Forest
 from holdfast.ml.linear import LinearModel
@@ -26,7 +26,7 @@ def train(
     grid: Sequence[Forest] = selection.FOREST_GRID,
     target_accuracy: float = TARGET_ACCURACY,
 ) -> ChurnModel:
-    """Let the learners compete, and save the winner with its test metrics and importances.
+    """Let the learners compete, and save the winner with its importances and all test metrics and curves.
 
     If none reaches ``target_accuracy``, a forest is tuned and stands in for the best. The vote of
     the best three wins if it is at least as accurate as every learner alone.
@@ -48,5 +48,7 @@ def train(
     model = ChurnModel(winner, dataset.preparation, classifiers[winner])
     # A linear winner has no impurity to measure; the trees that voted beside it speak for it.
     explained = classifiers[ENSEMBLE if isinstance(model.classifier, LinearModel) else winner]
-    store.save(model, {"candidates": report, "feature_importance": importance_ranking(explained)})
+    version = store.save(model, {"candidates": report, "feature_importance": importance_ranking(explained)})
+    tested = selection.scored_by_each(dataset.test, {name: classifiers[name] for name in (*learners, winner)})
+    evaluation.curves(tested, ["model"]).write.parquet(f"{version}/curves")
     return model

@@ -1,6 +1,7 @@
-"""Monitoring run straight on a folder of extracts, with the behaviour rules as the model.
+"""Monitoring run on a folder of extracts or on a lake.
 
-To monitor a trained model, pass its stored predictions to the functions that these call.
+The predictions are those stored at ``predictions_dir``. Without one they are those of the behaviour
+rules, the baseline for any model.
 """
 
 from __future__ import annotations
@@ -12,55 +13,74 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.history.point_in_time import features_on, month_ends
 from holdfast.ml.dataset import model_inputs
 from holdfast.ml.model import ModelStore
-from holdfast.ml.predictions import rule_predictions
+from holdfast.ml.predictions import rule_predictions, stored_or_baseline
 from holdfast.monitoring import agreement, drift, probabilities, reports
 from holdfast.settings import AS_OF
 from holdfast.sources.lake import Lake
 from holdfast.warehouse.models import Warehouse
 
 
-def probability_stats(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def probability_stats(
+    spark: SparkSession, data_dir: str, predictions_dir: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
     """Summary statistics of the probabilities and their trend line against the rule score."""
-    return probabilities.statistics(_predictions(spark, data_dir, as_of))
+    return probabilities.statistics(_predictions(spark, data_dir, predictions_dir, as_of))
 
 
-def probability_histogram(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def probability_histogram(
+    spark: SparkSession, data_dir: str, predictions_dir: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
     """The probabilities in fifty bins."""
-    return probabilities.histogram(_predictions(spark, data_dir, as_of))
+    return probabilities.histogram(_predictions(spark, data_dir, predictions_dir, as_of))
 
 
-def probability_cdf(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def probability_cdf(
+    spark: SparkSession, data_dir: str, predictions_dir: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
     """Every customer's place on the exact cumulative distribution of the probabilities."""
-    return probabilities.cumulative_shares(_predictions(spark, data_dir, as_of))
+    return probabilities.cumulative_shares(_predictions(spark, data_dir, predictions_dir, as_of))
 
 
-def scoring_tier_summary(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def scoring_tier_summary(
+    spark: SparkSession, data_dir: str, predictions_dir: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
     """Size, probabilities and rule scores of each risk tier."""
-    return probabilities.tier_summary(_predictions(spark, data_dir, as_of))
+    return probabilities.tier_summary(_predictions(spark, data_dir, predictions_dir, as_of))
 
 
-def agreement_matrix(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def agreement_matrix(
+    spark: SparkSession, data_dir: str, predictions_dir: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
     """Rule level against model level. The view ``disagreement_examples`` lists ten customers."""
-    predictions = _predictions(spark, data_dir, as_of)
+    predictions = _predictions(spark, data_dir, predictions_dir, as_of)
     agreement.starkest_disagreements(predictions).createOrReplaceTempView("disagreement_examples")
     return agreement.agreement_matrix(predictions)
 
 
-def disagreement_examples(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def disagreement_examples(
+    spark: SparkSession, data_dir: str, predictions_dir: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
     """The ten customers on whom model and rules disagree most."""
-    return agreement.starkest_disagreements(_predictions(spark, data_dir, as_of))
+    return agreement.starkest_disagreements(_predictions(spark, data_dir, predictions_dir, as_of))
 
 
 def model_monitoring(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    predictions_dir: str | None = None,
+    output_dir: str | None = None,
+    as_of: date = AS_OF,
 ) -> DataFrame:
     """Add the day's monitoring report to the history and return it."""
-    return reports.monitor(_predictions(spark, data_dir, as_of), Lake(spark, output_dir), as_of)
+    predictions = _predictions(spark, data_dir, predictions_dir, as_of)
+    return reports.monitor(predictions, Lake(spark, output_dir), as_of)
 
 
-def monitoring_alerts(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def monitoring_alerts(
+    spark: SparkSession, data_dir: str, predictions_dir: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
     """The day's report against the limits for alerts, warnings and recommendations."""
-    return reports.checks(reports.report(_predictions(spark, data_dir, as_of)))
+    return reports.checks(reports.report(_predictions(spark, data_dir, predictions_dir, as_of)))
 
 
 def monitoring_history_trend(
@@ -92,5 +112,5 @@ def retrain_on_drift(
     return drift.retrain_on_drift(predicted, ModelStore.of(lake, model_dir), lake, as_of)
 
 
-def _predictions(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
-    return rule_predictions(Warehouse.open(spark, data_dir, as_of).customer_features)
+def _predictions(spark: SparkSession, data_dir: str, predictions_dir: str | None, as_of: date) -> DataFrame:
+    return stored_or_baseline(spark, predictions_dir, Warehouse.open(spark, data_dir, as_of))

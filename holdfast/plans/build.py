@@ -14,10 +14,10 @@ from holdfast.operators.sets import union_all
 from holdfast.quality.column_tests import DECLARED_TESTS, failed_models, run_tests
 from holdfast.session import concurrently, materialize
 from holdfast.sources.bronze import BronzeTables
-from holdfast.sources.extracts import Extracts, RawTables
+from holdfast.sources.extracts import Extracts
 from holdfast.sources.lake import Lake
 from holdfast.warehouse import staging
-from holdfast.warehouse.models import Warehouse
+from holdfast.warehouse.models import BUILT_AT, LAYERS, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -48,9 +48,6 @@ STEPS = (
         "high_risk_customers": ("customer_360",),
     },
 )
-LAYERS = {
-    table: layer for layer, step in zip(("silver", "silver", "gold", "gold"), STEPS) for table in step
-}
 
 
 @dataclass(frozen=True)
@@ -96,8 +93,8 @@ def build_warehouse(raw: Extracts | BronzeTables, lake: Lake, as_of: date, stric
         return Warehouse(raw, as_of, dict(stored))
 
     def store(table: str) -> DataFrame:
-        stamped = derive(models()[table], built_at=built_at)
-        return lake.overwrite(LAYERS[table], table, stamped).drop("built_at")
+        stamped = derive(models()[table], **{BUILT_AT: built_at})
+        return lake.overwrite(LAYERS[table], table, stamped).drop(BUILT_AT)
 
     def gate(names: Iterable[str]) -> None:
         tests = [test for test in DECLARED_TESTS if test.model in names]
@@ -118,10 +115,3 @@ def build_warehouse(raw: Extracts | BronzeTables, lake: Lake, as_of: date, stric
         log.error("Failed tests stopped the build of %s.", ", ".join(skipped))
     test_results = lake.overwrite(*TEST_RESULTS, union_all(results) if strict else run_tests(models()))
     return Build(models(), test_results, skipped)
-
-
-def stored_warehouse(lake: Lake, as_of: date, raw: RawTables | None = None) -> Warehouse:
-    """The models over what the lake holds; anything not stored is computed from the raw tables."""
-    complete = (table for table, layer in LAYERS.items() if lake.has(layer, table))
-    stored = {table: lake.read(LAYERS[table], table).drop("built_at") for table in complete}
-    return Warehouse(raw or BronzeTables(lake), as_of, stored)

@@ -12,11 +12,12 @@ from holdfast.functions.expressions import derive, literal
 from holdfast.ml.model import ModelStore
 from holdfast.ml.scoring import PREDICTIONS, score_customers
 from holdfast.monitoring.reports import HISTORY, monitor
-from holdfast.plans.build import build_warehouse, stored_warehouse
+from holdfast.plans.build import build_warehouse
 from holdfast.sources import files
 from holdfast.sources.bronze import BronzeTables, ingest
 from holdfast.sources.extracts import Extracts
 from holdfast.sources.lake import Lake
+from holdfast.warehouse.models import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -70,7 +71,7 @@ class DailyRefresh:
         build_warehouse(BronzeTables(self.lake), self.lake, self.as_of)
 
     def _score(self) -> None:
-        score_customers(stored_warehouse(self.lake, self.as_of), self.models, self.lake)
+        score_customers(Warehouse.in_lake(self.lake, self.as_of), self.models, self.lake)
 
     def _monitor(self) -> None:
         monitor(self.lake.read(*PREDICTIONS), self.lake, self.as_of)

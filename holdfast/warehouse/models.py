@@ -10,9 +10,28 @@ from functools import cached_property, wraps
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.settings import AS_OF
+from holdfast.sources import files
+from holdfast.sources.bronze import BronzeTables
 from holdfast.sources.extracts import Extracts, RawTables
+from holdfast.sources.lake import Lake
 from holdfast.warehouse import customers, dimensions, facts, profile, risk, staging
 
+# The models that a build stores, with their layer in the lake.
+LAYERS = {
+    "dim_customer_unified": "silver",
+    "bridge_customer_ids": "silver",
+    "dim_geography": "silver",
+    "dim_product": "silver",
+    "fct_transactions": "silver",
+    "fct_support_cases": "silver",
+    "fct_digital_engagement": "silver",
+    "customer_360": "gold",
+    "customer_features": "gold",
+    "agg_churn_by_segment": "gold",
+    "high_risk_customers": "gold",
+}
+BUILT_AT = "built_at"
+
 Builder = Callable[["Warehouse"], DataFrame]
 
 
@@ -47,9 +66,18 @@ class Warehouse:
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Warehouse:
-        """The models over a folder of Parquet extracts."""
+        """The models over a folder of Parquet extracts, or over the lake with that root."""
+        if files.exists(spark, f"{data_dir}/bronze"):
+            return cls.in_lake(Lake(spark, data_dir), as_of)
         return cls(Extracts(spark, data_dir), as_of)
 
+    @classmethod
+    def in_lake(cls, lake: Lake, as_of: date) -> Warehouse:
+        """The models that the lake holds, built for ``as_of``; the rest come from its bronze tables."""
+        complete = {table: layer for table, layer in LAYERS.items() if lake.has(layer, table)}
+        stored = {table: lake.read(layer, table).drop(BUILT_AT) for table, layer in complete.items()}
+        return cls(BronzeTables(lake), as_of, stored)
+
     def __getitem__(self, name: str) -> DataFrame:
         """A staging view or model by name."""
         if name not in staging.VIEWS:

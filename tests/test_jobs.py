@@ -5,7 +5,9 @@ from datetime import timedelta
 
 import pytest
 
+from holdfast.catalogue import all_queries
 from holdfast.cli import main
+from holdfast.incremental.customer_history import CustomerHistory
 from holdfast.ml.model import ModelStore
 from holdfast.ml.scoring import PREDICTIONS
 from holdfast.monitoring.reports import HISTORY
@@ -17,7 +19,7 @@ from holdfast.sources.extracts import Extracts
 from holdfast.sources.lake import Lake
 from holdfast.sql_definitions import definition
 from holdfast.warehouse.models import Warehouse
-from tests.comparison import assert_same_rows, by_key, run_sql
+from tests.comparison import assert_same_rows, by_key, roc_auc, run_sql
 from tests.made_up_tables import MIDNIGHT, write_tables
 
 
@@ -41,8 +43,8 @@ def refreshed(spark, awkward_dir, tmp_path_factory):
     return run
 
 
-def command(run, *arguments) -> int:
-    return main([*arguments, "--lake", run.lake.root, "--name", run.lake.name])
+def command(run, *arguments, as_of=AS_OF) -> int:
+    return main([*arguments, "--lake", run.lake.root, "--name", run.lake.name, "--as-of", str(as_of)])
 
 
 @pytest.mark.parametrize("table", LAYERS)
@@ -52,6 +54,30 @@ def test_tables_built_layer_by_layer_match_their_definition(refreshed, awkward_d
     assert_same_rows(stored.drop("built_at"), run_sql(definition(table), awkward_dir))
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "executive_kpis",
+        "risk_by_dimension",
+        "worklist_follow_up",
+        "customer_engagement_metrics",
+        "complaint_login_risk_flag",
+        "customer_totals_via_bridge",
+        "feature_history_backfill",
+    ],
+)
+def test_queries_give_the_same_rows_on_the_stored_tables(spark, refreshed, awkward_dir, name):
+    assert_same_rows(all_queries()[name](spark, refreshed.lake.root), run_sql(definition(name), awkward_dir))
+
+
+def test_stored_predictions_can_be_judged(spark, refreshed, awkward_dir):
+    stored = by_key(refreshed.lake.read(*PREDICTIONS), "unified_customer_id")
+    labels = run_sql(definition("recorded_labels"), awkward_dir).drop_null().to_pylist()
+    pairs = [(row["churn_label"], stored[row["unified_customer_id"]]["churn_probability"]) for row in labels]
+    report = all_queries()["classification_report"](spark, awkward_dir, refreshed.lake.path(*PREDICTIONS))
+    assert report.first().roc_auc == pytest.approx(roc_auc(*zip(*pairs)))
+
+
 def test_restarts_double_no_row_and_no_report(refreshed, awkward_dir):
     assert refreshed.run() == []
     outcome = by_key(refreshed.outcome(), "unified_customer_id")
@@ -77,7 +103,7 @@ def test_scoring_again_loads_the_model_and_repeats_its_probabilities(refreshed):
 
 def test_monitoring_another_day_keeps_the_earlier_report(refreshed):
     next_day = AS_OF + timedelta(1)
-    assert command(refreshed, "monitor", "--as-of", str(next_day)) == 0
+    assert command(refreshed, "monitor", as_of=next_day) == 0
     assert refreshed.lake.stored_dates(*HISTORY, "report_date") == {AS_OF, next_day}
 
 
@@ -86,8 +112,15 @@ def test_the_test_command_fails_on_dirty_data(refreshed, capsys):
     assert "stg_erp_transactions" in capsys.readouterr().out
 
 
+def test_the_changes_command_extends_the_history(refreshed, awkward_dir, capsys):
+    assert command(refreshed, "changes", "--extracts", awkward_dir) == 0
+    assert "inserted" in capsys.readouterr().out
+    expected = run_sql(definition("customer_history_scd2"), awkward_dir)
+    assert_same_rows(CustomerHistory(refreshed.lake).table.read(), expected)
+
+
 def test_the_query_command_writes_its_result(spark, awkward_dir, tmp_path):
-    assert main(["query", "dim_product", "--extracts", awkward_dir, "--to", str(tmp_path / "out")]) == 0
+    assert main(["query", "dim_product", "--data", awkward_dir, "--to", str(tmp_path / "out")]) == 0
     assert spark.read.parquet(str(tmp_path / "out")).count() == 9
 
 

@@ -150,6 +150,8 @@ def test_training_tunes_only_below_the_target_and_saves_its_reports(dataset, sto
     assert store.load().name == model.name
     assert json.loads((version / "features.json").read_text()) == list(MODEL_INPUTS)
     assert pd.read_csv(version / "feature_importance.csv")["importance"].sum() == pytest.approx(1)
+    reached = pd.read_parquet(version / "curves").groupby("model")["recall"].max()
+    assert reached.to_dict() == dict.fromkeys([*SMALL_LEARNERS, model.name], 1)
 
 
 def test_nothing_is_retrained_while_model_and_rules_agree(inputs, store, lake):
