@@ -35,9 +35,7 @@ ACTIVITY_BANDS = Bands(
     ],
     "Inactive (90+ days)",
 )
-SCATTER_COLOURS = Bands(
-    ">=", [(HIGH_RISK_SCORE, "High Risk"), (AT_RISK_SCORE, "Medium Risk")], "Low Risk"
-)
+SCATTER_COLOURS = Bands(">=", [(HIGH_RISK_SCORE, "High Risk"), (AT_RISK_SCORE, "Medium Risk")], "Low Risk")
 
 
 def score_histograms(features: DataFrame) -> DataFrame:

@@ -46,9 +46,7 @@ def _next_of(dates: Iterable[date], day: str) -> str:
     return Bands("<", [(each, each) for each in sorted(dates)], None).label(day)
 
 
-def _periods(
-    rows: DataFrame, key: str, name: str, groups: dict[str, str], **measures: str
-) -> DataFrame:
+def _periods(rows: DataFrame, key: str, name: str, groups: dict[str, str], **measures: str) -> DataFrame:
     """One row per ``key`` with the array ``name`` of its measures per group."""
     sums = rows.groupBy(key, *named(**groups)).agg(*named(**measures))
     fields = ", ".join([*groups, *measures])

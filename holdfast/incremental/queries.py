@@ -13,9 +13,7 @@ from holdfast.sources.extracts import Extracts
 from holdfast.sources.lake import Lake
 
 
-def customer_changes_apply(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def customer_changes_apply(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The customer table after the feed's inserts, updates and deletes."""
     raw, customers = Extracts(spark, data_dir), CustomerTable(Lake(spark, output_dir))
     customers.start(raw["erp_customers"])
@@ -23,9 +21,7 @@ def customer_changes_apply(
     return customers.read()
 
 
-def customer_history_scd2(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def customer_history_scd2(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every state that a customer record has had, with its validity interval."""
     raw, history = Extracts(spark, data_dir), CustomerHistory(Lake(spark, output_dir))
     history.start(raw["erp_customers"])
@@ -33,9 +29,7 @@ def customer_history_scd2(
     return history.table.read()
 
 
-def dim_customer_merge(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def dim_customer_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the feed into the unified dimension and report what became of each customer."""
     raw, dimension = Extracts(spark, data_dir), CustomerDimension(Lake(spark, output_dir))
     dimension.start(raw["erp_customers"], raw["sf_contacts"])

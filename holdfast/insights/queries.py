@@ -25,9 +25,7 @@ def complaint_login_risk_flag(spark: SparkSession, data_dir: str, as_of: date =
     )
 
 
-def territory_hierarchy_rollup(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF
-) -> DataFrame:
+def territory_hierarchy_rollup(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Customers, risk and value of each territory and everything below it."""
     warehouse = Warehouse.open(spark, data_dir, as_of)
     return territories.roll_up(warehouse.raw["erp_territories"], warehouse.scored_customers)

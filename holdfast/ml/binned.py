@@ -28,7 +28,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MAX_BINS = 64
 TREES_PER_CHECKPOINT = 15
 # How many partial sums meet in one place.
-FAN_IN = 16
+FAN_IN = 8
 
 
 @dataclass(frozen=True)
@@ -139,5 +139,6 @@ def _blocks(training: TrainingRows, edges: Sequence[np.ndarray], prior: float) -
         labels, lots = np.frombuffer(row.labels, np.int8), np.frombuffer(row.lots, np.uint64)
         return Block(widths, bins, labels, lots, np.full(len(bins), prior))
 
-    rows = training.rows.selectExpr("features", "tinyint(churn_label)", f"xxhash64(unified_customer_id, {SEED})")
+    lot = f"xxhash64(unified_customer_id, {SEED})"
+    rows = training.rows.selectExpr("features", "tinyint(churn_label)", lot)
     return rows.mapInArrow(pack, "bins binary, labels binary, lots binary").rdd.map(unpack)

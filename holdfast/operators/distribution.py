@@ -53,6 +53,4 @@ def percentile(fraction: float) -> str:
 
 def quartiles(ranked: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``q1``, ``median`` and ``q3`` of each group of a :func:`distribution`."""
-    return ranked.groupBy(*keys).agg(
-        *named(q1=percentile(0.25), median=percentile(0.5), q3=percentile(0.75))
-    )
+    return ranked.groupBy(*keys).agg(*named(q1=percentile(0.25), median=percentile(0.5), q3=percentile(0.75)))

@@ -25,9 +25,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
-    return links.selectExpr(
-        as_rows([{"node": "high", "other": "low"}, {"node": "low", "other": "high"}])
-    )
+    return links.selectExpr(as_rows([{"node": "high", "other": "low"}, {"node": "low", "other": "high"}]))
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -85,8 +85,6 @@ class OrderedRows:
         return f"OVER (PARTITION BY {partition} ORDER BY {', '.join(self.order)} {frame})"
 
 
-def running_totals(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *columns: str
-) -> DataFrame:
+def running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *columns: str) -> DataFrame:
     """Add ``<column>_so_far`` and ``<column>_total`` per group; see :class:`OrderedRows`."""
     return OrderedRows.of(rows, keys, order).running_totals(*columns).rows

@@ -55,9 +55,7 @@ class BronzeTables:
 
 
 def with_audit_columns(rows: DataFrame, table: RawTable, ingested_at: datetime) -> DataFrame:
-    return derive(
-        rows, _ingested_at=literal(ingested_at), _source_system=literal(table.source_system)
-    )
+    return derive(rows, _ingested_at=literal(ingested_at), _source_system=literal(table.source_system))
 
 
 def ingest(extracts: Extracts, lake: Lake) -> DataFrame:

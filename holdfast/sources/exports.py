@@ -14,9 +14,7 @@ from holdfast.sources.formats import WRITERS
 from holdfast.sources.schemas import EXTRACTS, RAW_TABLES
 
 
-def export_tables(
-    spark: SparkSession, raw: RawTables, folder: str, file_format: str
-) -> dict[str, DataFrame]:
+def export_tables(spark: SparkSession, raw: RawTables, folder: str, file_format: str) -> dict[str, DataFrame]:
     """Write every raw table that has rows to a new folder and return the tables as read back.
 
     The result is itself a folder of extracts. Existing exports are never overwritten.

@@ -64,9 +64,7 @@ def normalise_note_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.note_dates(Warehouse.open(spark, data_dir)["stg_customer_notes"])
 
 
-def customer_transaction_metrics(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF
-) -> DataFrame:
+def customer_transaction_metrics(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Lifetime and recent transaction counts, value and recency of each customer."""
     warehouse = Warehouse.open(spark, data_dir, as_of)
     rows = profile.with_transactions(warehouse.master_records, warehouse.transactions, as_of)
@@ -80,9 +78,7 @@ def customer_support_metrics(spark: SparkSession, data_dir: str, as_of: date = A
     return rows.selectExpr("unified_customer_id", *profile.SUPPORT_COLUMNS)
 
 
-def customer_engagement_metrics(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF
-) -> DataFrame:
+def customer_engagement_metrics(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Lifetime and recent app usage of each customer."""
     warehouse = Warehouse.open(spark, data_dir, as_of)
     rows = profile.with_engagement(warehouse.master_records, warehouse.daily_engagement, as_of)

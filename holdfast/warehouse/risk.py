@@ -115,9 +115,7 @@ def feature_table(scored: DataFrame, *carried: str) -> DataFrame:
 
 def segment_totals(scored: DataFrame) -> DataFrame:
     """Risk, engagement and value by each of ``SEGMENT_DIMENSIONS`` and overall."""
-    customers = derive(
-        scored, digital_status="if(is_digitally_active, 'Digitally Active', 'Not Active')"
-    )
+    customers = derive(scored, digital_status="if(is_digitally_active, 'Digitally Active', 'Not Active')")
     # One all-null row, which no measure counts, keeps the overall row when there are no customers.
     blank = scored.sparkSession.sql("SELECT int(NULL) AS churn_risk_score")
     totals = group_each_way(

@@ -10,9 +10,7 @@ NEVER = 999
 CASE_PRIORITY_SCORES = {"High": 3, "Medium": 2, "Low": 1}
 
 NEW_CUSTOMER_DAYS = 90
-TENURE_SEGMENTS = Bands(
-    "<=", [(NEW_CUSTOMER_DAYS, "New"), (365, "Established"), (730, "Loyal")], "Long-term"
-)
+TENURE_SEGMENTS = Bands("<=", [(NEW_CUSTOMER_DAYS, "New"), (365, "Established"), (730, "Loyal")], "Long-term")
 
 HIGH_RISK_SCORE = 60
 AT_RISK_SCORE = 40
@@ -64,9 +62,7 @@ REGIONS = {
     "western": ("USA", "UK", "Canada"),
     "south_asia": ("India", "Pakistan"),
 }
-REGION_CODES = {
-    territory: code for code, members in enumerate(REGIONS.values(), 1) for territory in members
-}
+REGION_CODES = {territory: code for code, members in enumerate(REGIONS.values(), 1) for territory in members}
 
 TENURE_RISK = Bands("<=", [(90, 4), (180, 3), (365, 2)], 1)
 INACTIVITY_RISK = Bands(">", [(90, 4), (60, 3), (30, 2)], 1)

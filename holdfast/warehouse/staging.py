@@ -160,9 +160,7 @@ VIEWS = {
         ],
     ),
     "stg_branches": StagingView("gs_branches", list(RAW_TABLES["gs_branches"].types)),
-    "stg_customer_notes": StagingView(
-        "gs_customer_notes", list(RAW_TABLES["gs_customer_notes"].types)
-    ),
+    "stg_customer_notes": StagingView("gs_customer_notes", list(RAW_TABLES["gs_customer_notes"].types)),
 }
 
 
