@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.expressions import derive, literal
 from holdfast.ml import features
 from holdfast.ml.labels import with_recorded_label, with_split
-from holdfast.session import materialize
+from holdfast.session import materialize, side_by_side
 from holdfast.warehouse.models import Warehouse
 
 # Learners pass over their rows hundreds of times, so tasks should be neither tiny nor too large to
@@ -70,8 +70,11 @@ class Dataset:
         ``hold_out`` every labelled customer is a training row.
         """
         labelled = inputs.where("churn_label IS NOT NULL")
-        rows = with_split(labelled) if hold_out else derive(labelled, split="'train'", fold="int(NULL)")
-        fences = features.fit_fences(inputs)
+        rows, fences = side_by_side(
+            inputs.sparkSession,
+            lambda: with_split(labelled) if hold_out else derive(labelled, split="'train'", fold="int(NULL)"),
+            lambda: features.fit_fences(inputs),
+        )
         training = features.fill_gaps(features.cap_outliers(rows.where("split = 'train'"), fences))
         preparation = features.Preparation(fences, features.fit_scaling(training))
         if not preparation.scaling:

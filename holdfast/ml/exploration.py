@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from holdfast.functions.expressions import aliased, derive, literals, named
+from holdfast.functions.expressions import derive, literals, named
 from holdfast.functions.numbers import TOLERANCE, percent
 from holdfast.ml.features import FENCE_FACTOR
 from holdfast.operators import distribution as stats
+from holdfast.operators.correlation import pairwise_correlations
 from holdfast.operators.sets import fixed_rows
 from holdfast.session import materialize
 
@@ -116,53 +115,6 @@ def boxplots(labelled: DataFrame) -> DataFrame:
 
 
 def correlations(rows: DataFrame) -> DataFrame:
-    """Pearson's coefficient of every two numeric columns, over the rows that hold both.
-
-    Each Arrow batch is reduced to centred moments by a matrix product, which is far cheaper than
-    hundreds of separate aggregates. Spark then combines the moments pair by pair.
-    """
-    names = sorted(numeric_columns(rows))
-    first, second = np.triu_indices(len(names), 1)
-
-    def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            matrix = np.column_stack([column.to_numpy(zero_copy_only=False) for column in batch])
-            gaps = np.isnan(matrix)
-            _, pattern = np.unique(gaps[:, gaps.any(axis=0)], axis=0, return_inverse=True)
-            # Rows with the same gaps hold the same pairs, so each such group is a dense matrix.
-            for dense in (matrix[pattern == each] for each in np.unique(pattern)):
-                # Measured from its first row, a constant column has exactly no spread.
-                shifted = dense - dense[0]
-                centred = shifted - shifted.mean(axis=0)
-                products, mean = centred.T @ centred, dense[0] + shifted.mean(axis=0)
-                held = ~np.isnan(mean[first] + mean[second])
-                a, b = first[held], second[held]
-                columns = a, b, np.full(len(a), len(dense)), mean[a], mean[b]
-                spreads = products[a, a], products[b, b], products[a, b]
-                yield pa.record_batch([*columns, *spreads], "a b n mean_a mean_b aa bb ab".split())
-
-    partial = rows.selectExpr(*(f"double({name})" for name in names)).mapInArrow(
-        moments, "a long, b long, n long, mean_a double, mean_b double, aa double, bb double, ab double"
-    )
-    # Sums of squares split into a part within the batches and a part between their means.
-    between = "sum(n * mean_{0} * mean_{1}) - sum(n * mean_{0}) * sum(n * mean_{1}) / sum(n)"
-    varies = "(sum({0}{0}) > 0 OR min(mean_{0}) < max(mean_{0}))"
-    pooled = partial.groupBy("a", "b").agg(
-        *named(
-            pair_count="sum(n)",
-            both_vary=f"{varies.format('a')} AND {varies.format('b')}",
-            **{pair: f"sum({pair}) + ({between.format(*pair)})" for pair in ("aa", "bb", "ab")},
-        )
-    )
-    name_list = f"array({literals(names)})"
-    pairs = rows.sparkSession.range(0, len(names) - 1, 1, 1).selectExpr(
-        "id AS a", f"explode(sequence(id + 1, {len(names) - 1})) AS b"
-    )
-    return pairs.join(pooled, ["a", "b"], "left").selectExpr(
-        *aliased(
-            feature_a=f"{name_list}[int(a)]",
-            feature_b=f"{name_list}[int(b)]",
-            pair_count="coalesce(pair_count, 0)",
-            correlation="if(both_vary, greatest(least(ab / sqrt(aa) / sqrt(bb), 1), -1), NULL)",
-        )
-    )
+    """Pearson's coefficient of every two numeric columns, over the rows that hold both."""
+    pairs = pairwise_correlations(rows, sorted(numeric_columns(rows)))
+    return pairs.withColumnsRenamed({"column_a": "feature_a", "column_b": "feature_b"})

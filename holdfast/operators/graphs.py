@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 
 from holdfast.functions.expressions import as_rows, named
 from holdfast.operators.joins import with_group_totals
@@ -66,8 +66,6 @@ def ancestor_closure(nodes: DataFrame) -> DataFrame:
         onward = furthest.join(paths, "node").selectExpr(
             "origin AS node", "ancestor", f"hops + {reach} AS hops"
         )
-        shortest = paths.unionByName(onward).groupBy("node", "ancestor").agg(*named(hops="min(hops)"))
-        seen = Observation()
-        paths = spill(shortest.observe(seen, *named(longest="max(hops)")))
-        reach, longest = 2 * reach, seen.get["longest"]
+        paths = spill(paths.unionByName(onward).groupBy("node", "ancestor").agg(*named(hops="min(hops)")))
+        reach, longest = 2 * reach, paths.selectExpr("max(hops)").first()[0]
     return paths.drop("hops")

@@ -8,9 +8,9 @@ from datetime import datetime, timezone
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 
-from holdfast.functions.expressions import as_rows, derive, literal, named
+from holdfast.functions.expressions import as_rows, derive, literal
 from holdfast.session import concurrently
 from holdfast.sources.extracts import Extracts, SchemaMismatch, no_rows_sql
 from holdfast.sources.lake import Lake
@@ -88,10 +88,9 @@ def _land(extracts: Extracts, lake: Lake, table: RawTable, started: datetime) ->
         rows = extracts[table.name]
         if rows.isEmpty():
             return Landing(table)
-        written = Observation()
-        counted = rows.observe(written, *named(row_count="count(*)"))
-        lake.swap_in("bronze", table.name, with_audit_columns(counted, table, started), "_source_system")
-        return Landing(table, written.get["row_count"])
+        lake.swap_in("bronze", table.name, with_audit_columns(rows, table, started), "_source_system")
+        # Counting what was stored reads only the Parquet footers.
+        return Landing(table, BronzeTables(lake)[table.name].count())
     except (PySparkException, Py4JJavaError, SchemaMismatch) as error:
         log.exception("Could not land %s.", table.name)
         cause = error.java_exception if isinstance(error, Py4JJavaError) else error

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -16,10 +17,12 @@ class StreamJob(ABC):
     """Keeps ``table`` current from the rows of the raw table ``source`` as their files arrive.
 
     Progress is kept in the lake under the job's ``name``, so a new start carries on from the last.
+    Spark prunes no columns inside a micro-batch, so a job names the ``columns`` that it reads.
     """
 
     name: str
     source: str
+    columns: Sequence[str] = ("*",)
     table: BatchedTable
 
     def __init__(self, lake: Lake):
@@ -40,6 +43,7 @@ class StreamJob(ABC):
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return (
             reader.parquet(inbox)
+            .select(*self.columns)
             .writeStream.option("checkpointLocation", self.lake.path("_checkpoints", self.name))
             .foreachBatch(lambda rows, batch_id: self.merge(batch_id + 1, rows))
         )

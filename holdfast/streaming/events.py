@@ -127,6 +127,7 @@ class Sessions(StreamJob):
 
     name = "sessions"
     source = EVENTS.name
+    columns = ("id", "user_email", "event_timestamp")
 
     def __init__(self, lake: Lake):
         super().__init__(lake)

@@ -2,6 +2,7 @@
 
 What the stream does not change about a customer is stored once as a baseline. Each micro-batch
 then rescores only the customers it touches, with the same functions as the batch models.
+Scores hold for one ``as_of`` date, so each date has its own tables and reads its inbox from the start.
 """
 
 from __future__ import annotations
@@ -42,30 +43,30 @@ def _baseline(lake: Lake, name: str, build: Callable[[], DataFrame]) -> DataFram
 class LiveRiskScores(StreamJob):
     """Every customer's rule-based scores, updated from a stream of raw invoices."""
 
-    name = "risk_scores"
     source = "erp_sales_invoices"
 
     def __init__(self, warehouse: Warehouse, lake: Lake):
         super().__init__(lake)
         self.as_of = warehouse.as_of
+        self.name = f"risk_scores_{self.as_of:%Y%m%d}"
         # With the customer in the key, invoices can be looked up by id and by customer alike.
         self.invoices = BatchedTable.at(
             lake,
-            "risk_score_invoices",
+            f"{self.name}_invoices",
             "transaction_id string, erp_customer_id string, transaction_date date, "
             "transaction_amount double, transaction_status string, modified_at timestamp",
             ["transaction_id", "erp_customer_id"],
         )
         self.table = BatchedTable.at(
             lake,
-            "risk_scores",
+            self.name,
             "unified_customer_id string, total_transactions bigint, "
             "total_transaction_amount double, transactions_last_30d bigint, "
             "last_transaction_date date, churn_risk_score int, engagement_health_score int, "
             "risk_segment string",
             ["unified_customer_id"],
         )
-        self.baseline = _baseline(lake, "risk_score_baseline", lambda: _without_invoices(warehouse))
+        self.baseline = _baseline(lake, f"{self.name}_baseline", lambda: _without_invoices(warehouse))
         if not self.table.has(0):
             self.table.write(0, self._score(self.baseline, self.invoices.read(before=0)))
 
@@ -93,23 +94,23 @@ class LiveRiskScores(StreamJob):
 class LivePredictions(StreamJob):
     """A log of model predictions, extended whenever a customer's app sessions arrive."""
 
-    name = "predictions"
     source = "sb_app_sessions"
 
     def __init__(self, warehouse: Warehouse, lake: Lake, model: ChurnModel):
         super().__init__(lake)
         self.as_of, self.model = warehouse.as_of, model
+        self.name = f"predictions_{self.as_of:%Y%m%d}"
         totals = ", ".join(f"{name} {kind}" for name, (kind, _) in USAGE_TOTALS.items())
-        self.usage = BatchedTable.at(lake, "app_usage", f"email_key string, {totals}", ["email_key"])
+        self.usage = BatchedTable.at(lake, f"{self.name}_usage", f"email_key string, {totals}", ["email_key"])
         # Every batch's scores stay in its own folder; reading the table gives the latest of each.
         self.table = BatchedTable.at(
             lake,
-            "prediction_log",
+            self.name,
             "unified_customer_id string, total_digital_sessions bigint, sessions_last_30d bigint, "
             "rule_based_risk_score int, churn_probability double, ml_risk_tier string",
             ["unified_customer_id"],
         )
-        self.baseline = _baseline(lake, "prediction_baseline", lambda: _without_app(warehouse, lake))
+        self.baseline = _baseline(lake, f"{self.name}_baseline", lambda: _without_app(warehouse, lake))
 
     def merge(self, batch: int, rows: DataFrame) -> None:
         staged = stage({self.source: rows}, "stg_app_sessions")
