@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import batched, chain
+from threading import BoundedSemaphore
 
 import numpy as np
 import pandas as pd
@@ -19,8 +20,12 @@ from holdfast.session import concurrently, scratch_folder
 from holdfast.settings import SEED
 
 # MLlib serialises all the trees of a fit for each of its passes, on one thread. Trees are
-# independent, so a forest is grown sooner as several small fits side by side.
-TREES_PER_FIT = 50
+# independent, so a forest is grown sooner as several small fits side by side. A tree has at most
+# one leaf per row, so the fewer the rows, the more trees one fit can take.
+MIN_TREES_PER_FIT = 50
+LEAVES_PER_FIT = 300_000
+# Each running fit caches its own copy of the rows, so all forests together share a few places.
+_fit_places = BoundedSemaphore(6)
 
 
 @dataclass(frozen=True)
@@ -34,7 +39,8 @@ class Forest:
     bootstrap: bool = True
 
     def fit(self, training: TrainingRows) -> TreeEnsemble:
-        rows, fits = training.balanced(), batched(range(self.num_trees), TREES_PER_FIT)
+        trees_per_fit = max(MIN_TREES_PER_FIT, LEAVES_PER_FIT // training.size)
+        rows, fits = training.balanced(), batched(range(self.num_trees), trees_per_fit)
         trees = chain.from_iterable(concurrently(rows.sparkSession, partial(self._grow, rows), fits))
         # MLlib has no limit on the rows needed for a split, so it is applied afterwards.
         return TreeEnsemble(list(trees)).cut(self.num_trees, self.max_depth, self.min_split_rows)
@@ -50,7 +56,9 @@ class Forest:
             cacheNodeIds=True,
             seed=SEED + tree_numbers[0],
         )
-        return _export(rows.sparkSession, learner.fit(rows))
+        with _fit_places:
+            grown = learner.fit(rows)
+        return _export(rows.sparkSession, grown)
 
 
 def _export(spark: SparkSession, model: RandomForestClassificationModel) -> list[Tree]:

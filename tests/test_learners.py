@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from holdfast.ml import forests
 from holdfast.ml.boosting import MIN_CURVATURE, AdaBoost, GradientBoosting
 from holdfast.ml.dataset import TrainingRows
 from holdfast.ml.forests import Forest
@@ -100,6 +101,14 @@ def test_adaboost_ends_early_when_faultless_or_no_better_than_chance(spark):
     assert hopeless.trees == [] and list(hopeless.predict(inputs)) == [0.5] * 4
 
 
+def test_a_forest_grown_in_several_fits_is_whole_varied_and_repeatable(training, monkeypatch):
+    monkeypatch.setattr(forests, "MIN_TREES_PER_FIT", 3)
+    monkeypatch.setattr(forests, "LEAVES_PER_FIT", 0)
+    first, again = (Forest(7, 4).fit(training) for _ in range(2))
+    assert len({tuple(tree.predict(INPUTS)) for tree in first.trees}) == len(first.trees) == 7
+    assert list(first.predict(INPUTS)) == list(again.predict(INPUTS))
+
+
 def test_a_forest_cut_back_splits_no_deep_or_small_node(training):
     cut = Forest(10, 12, bootstrap=False).fit(training).cut(num_trees=4, max_depth=5, min_split_rows=40)
     assert len(cut.trees) == 4
