@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -28,12 +28,17 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MAX_BINS = 64
 TREES_PER_CHECKPOINT = 15
 # How many partial sums meet in one place.
-FAN_IN = 8
+FAN_IN = 4
+# The fold to leave out for a model of all rows.
+NO_FOLD = -1
+
+# The arrays that a pass measures for each model, by the fold that the model leaves out.
+Sums = dict[int, list[np.ndarray]]
 
 
 @dataclass(frozen=True)
 class Block:
-    """The rows of one partition.
+    """The rows of one partition that one model learns from.
 
     ``bins`` has a column per feature, with as many bins as ``widths`` says. A row's ``lot`` is a
     hash of its id, for repeatable draws, and its ``margin`` the sum of all finished trees.
@@ -62,19 +67,21 @@ class Block:
 
 
 class BinnedRows:
-    """The rows of one boosting run. Use it in a ``with`` block, which releases the cache.
+    """The rows of a boosting run. Use it in a ``with`` block, which releases the cache.
 
-    Candidate split ``n`` sends the bins up to ``split_bins[n]`` of ``split_features[n]`` left.
+    A run fits one model for each of ``folds``, on the rows outside that fold, and the models share
+    its passes. Candidate split ``n`` sends the bins up to ``split_bins[n]`` of ``split_features[n]``
+    left.
     """
 
-    def __init__(self, training: TrainingRows, prior: float = 0.0):
+    def __init__(self, training: TrainingRows, folds: Sequence[int], prior: float = 0.0):
         self.edges = _bin_edges(training)
         splits = [(feature, n) for feature, edges in enumerate(self.edges) for n in range(len(edges))]
         self.split_features, self.split_bins = np.transpose(splits)
-        self.finished: list[Tree] = []
-        self._pending: list[Tree] = []
+        self.finished: dict[int, list[Tree]] = {fold: [] for fold in folds}
+        self._pending: list[tuple[int, Tree]] = []
         self._cached: list[RDD] = []
-        self._hold(_blocks(training, self.edges, prior))
+        self._hold(_blocks(training, folds, self.edges, prior))
 
     def __enter__(self) -> BinnedRows:
         return self
@@ -83,26 +90,35 @@ class BinnedRows:
         for blocks in self._cached:
             blocks.unpersist()
 
-    def total(self, measure: Callable[[Block], list[np.ndarray]]) -> list[np.ndarray]:
-        """The sums over all partitions of the arrays that ``measure`` gives for a block."""
+    def total(self, measures: Mapping[int, Callable[[Block], list[np.ndarray]]]) -> Sums:
+        """One pass: what each model's measure gives for its blocks, summed over all partitions."""
+
+        def measure(blocks: Mapping[int, Block]) -> Sums:
+            return {fold: each(blocks[fold]) for fold, each in measures.items()}
+
+        def add(some: Sums, more: Sums) -> Sums:
+            return {fold: [a + b for a, b in zip(some[fold], more[fold])] for fold in some}
+
         measured = self._up_to_date().map(measure)
-        levels = max(1, math.ceil(math.log(measured.getNumPartitions(), FAN_IN)))
-        return measured.treeReduce(lambda some, more: [a + b for a, b in zip(some, more)], levels)
+        return measured.treeReduce(add, max(1, math.ceil(math.log(measured.getNumPartitions(), FAN_IN))))
 
-    def finish(self, tree: Tree) -> None:
-        """Add a tree whose thresholds are bins to the model, and to every row's margin."""
+    def finish(self, fold: int, tree: Tree) -> None:
+        """Add a tree whose thresholds are bins to a model, and to the margins of that model's rows."""
         edges = [self.edges[feature][n] for feature, n in zip(tree.feature, tree.threshold)]
-        self.finished.append(replace(tree, threshold=np.array(edges)))
-        self._pending.append(tree)
-        if len(self._pending) == TREES_PER_CHECKPOINT:
+        self.finished[fold].append(replace(tree, threshold=np.array(edges)))
+        self._pending.append((fold, tree))
+        if len(self._pending) == TREES_PER_CHECKPOINT * len(self.finished):
             self._hold(self._up_to_date())
             self._pending = []
 
     def _up_to_date(self) -> RDD:
         pending = list(self._pending)
 
-        def add_pending(block: Block) -> Block:
-            return replace(block, margins=sum((tree.predict(block.bins) for tree in pending), block.margins))
+        def add_pending(blocks: Mapping[int, Block]) -> dict[int, Block]:
+            margins = {fold: block.margins for fold, block in blocks.items()}
+            for fold, tree in pending:
+                margins[fold] = margins[fold] + tree.predict(blocks[fold].bins)
+            return {fold: replace(block, margins=margins[fold]) for fold, block in blocks.items()}
 
         return self._cached[-1].map(add_pending)
 
@@ -122,23 +138,32 @@ def _bin_edges(training: TrainingRows) -> list[np.ndarray]:
     return [np.unique([*row.edges, np.inf]) for row in sorted(quantiles)]
 
 
-def _blocks(training: TrainingRows, edges: Sequence[np.ndarray], prior: float) -> RDD:
-    """Bin the rows as Arrow batches and hand each partition over as a few byte strings."""
+def _blocks(training: TrainingRows, folds: Sequence[int], edges: Sequence[np.ndarray], prior: float) -> RDD:
+    """Each partition's blocks by fold. Rows are binned as Arrow batches and handed over as bytes."""
     widths = [len(each) for each in edges]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if batches := list(batches):
-            features, labels, lots = pa.concat_batches(batches).columns
-            inputs = features.flatten().to_numpy().reshape(len(features), -1)
+            batch = pa.concat_batches(batches)
+            inputs = batch["features"].flatten().to_numpy().reshape(len(batch), -1)
             bins = np.column_stack([np.searchsorted(*pair) for pair in zip(edges, inputs.T)])
-            arrays = {"bins": bins.astype(np.uint8), "labels": labels.to_numpy(), "lots": lots.to_numpy()}
+            arrays = {name: batch[name].to_numpy() for name in ("labels", "lots", "folds")}
+            arrays["bins"] = bins.astype(np.uint8)
             yield pa.record_batch({name: [array.tobytes()] for name, array in arrays.items()})
 
-    def unpack(row: Row) -> Block:
+    def unpack(row: Row) -> dict[int, Block]:
         bins = np.frombuffer(row.bins, np.uint8).reshape(-1, len(widths))
         labels, lots = np.frombuffer(row.labels, np.int8), np.frombuffer(row.lots, np.uint64)
-        return Block(widths, bins, labels, lots, np.full(len(bins), prior))
-
-    lot = f"xxhash64(unified_customer_id, {SEED})"
-    rows = training.rows.selectExpr("features", "tinyint(churn_label)", lot)
-    return rows.mapInArrow(pack, "bins binary, labels binary, lots binary").rdd.map(unpack)
+        outside = {fold: np.frombuffer(row.folds, np.int8) != fold for fold in folds}
+        return {
+            fold: Block(widths, bins[kept], labels[kept], lots[kept], np.full(kept.sum(), prior))
+            for fold, kept in outside.items()
+        }
+
+    rows = training.rows.selectExpr(
+        "features",
+        "tinyint(churn_label) AS labels",
+        f"xxhash64(unified_customer_id, {SEED}) AS lots",
+        "tinyint(coalesce(fold, 0)) AS folds",
+    )
+    return rows.mapInArrow(pack, "labels binary, lots binary, folds binary, bins binary").rdd.map(unpack)

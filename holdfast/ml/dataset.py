@@ -24,9 +24,17 @@ MAX_TASK_ROWS = 250_000
 NO_LABELS = "There are no labelled customers to learn from."
 
 
+def _label_counts(rows: DataFrame) -> tuple[int, int]:
+    """The number of rows, which must not be 0, and of churned customers among them."""
+    size, churned = rows.selectExpr("count(*)", "count_if(churn_label = 1)").first()
+    if size == 0:
+        raise ValueError(NO_LABELS)
+    return size, churned
+
+
 @dataclass(frozen=True)
 class TrainingRows:
-    """Rows of ``unified_customer_id``, ``churn_label`` and ``features`` to fit a classifier on."""
+    """Rows of ``unified_customer_id``, ``churn_label``, ``fold`` and ``features`` to learn from."""
 
     rows: DataFrame
     size: int
@@ -34,16 +42,19 @@ class TrainingRows:
 
     @classmethod
     def of(cls, prepared: DataFrame) -> TrainingRows:
-        size, churned = prepared.selectExpr("count(*)", "count_if(churn_label = 1)").first()
-        if size == 0:
-            raise ValueError(NO_LABELS)
+        size, churned = _label_counts(prepared)
         cores = prepared.sparkSession.sparkContext.defaultParallelism
         tasks = max(math.ceil(size / MAX_TASK_ROWS), min(cores, size // MIN_TASK_ROWS))
         # A fixed row order makes seeded learners repeatable, also when a lost task is rerun.
-        rows = prepared.select("unified_customer_id", "churn_label", "features")
+        rows = prepared.select("unified_customer_id", "churn_label", "fold", "features")
         rows = rows.repartition(tasks, "unified_customer_id").sortWithinPartitions("unified_customer_id")
         return cls(materialize(rows), size, churned)
 
+    def without(self, fold: int) -> TrainingRows:
+        """The rows outside a fold."""
+        rows = self.rows.where(f"fold <> {fold}")
+        return TrainingRows(rows, *_label_counts(rows))
+
     def balanced(self) -> DataFrame:
         """The rows as MLlib takes them, with a ``weight`` that makes both labels count equally."""
         peers = f"if(churn_label = 1, {self.churned}, {self.size - self.churned})"
@@ -92,9 +103,8 @@ class Dataset:
     def test(self) -> DataFrame:
         return self.rows.where("split = 'test'")
 
-    def fold(self, number: int) -> tuple[TrainingRows, DataFrame]:
-        """The training rows outside a fold, and those inside it."""
-        return TrainingRows.of(self.rows.where(f"fold <> {number}")), self.rows.where(f"fold = {number}")
+    def fold(self, number: int) -> DataFrame:
+        return self.rows.where(f"fold = {number}")
 
 
 def model_inputs(warehouse: Warehouse) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.functions.expressions import aliased
 from holdfast.ml.dataset import TrainingRows
+from holdfast.ml.learner import Learner
 from holdfast.ml.trees import Tree, TreeEnsemble
 from holdfast.session import concurrently, scratch_folder
 from holdfast.settings import SEED
@@ -29,7 +30,7 @@ _fit_places = BoundedSemaphore(6)
 
 
 @dataclass(frozen=True)
-class Forest:
+class Forest(Learner):
     """Settings of a forest. Without ``bootstrap`` every tree sees all rows."""
 
     num_trees: int = 300

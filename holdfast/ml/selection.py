@@ -19,6 +19,7 @@ from holdfast.ml.dataset import Dataset, TrainingRows
 from holdfast.ml.evaluation import metrics
 from holdfast.ml.forests import Forest
 from holdfast.ml.labels import FOLDS
+from holdfast.ml.learner import Learner
 from holdfast.ml.linear import Logistic
 from holdfast.ml.model import Classifier, SoftVote
 from holdfast.ml.predictions import PREDICTS_CHURN
@@ -26,8 +27,6 @@ from holdfast.ml.trees import TreeEnsemble, over_features
 from holdfast.operators.sets import fixed_rows, union_all
 from holdfast.session import concurrently
 
-Learner = Forest | GradientBoosting | AdaBoost | Logistic
-
 CANDIDATES: Mapping[str, Learner] = {
     "Random Forest": Forest(num_trees=300, max_depth=15, min_split_rows=5, min_leaf_rows=2),
     "HistGradientBoosting": GradientBoosting(num_trees=300, max_depth=10, min_leaf_rows=20),
@@ -37,6 +36,7 @@ CANDIDATES: Mapping[str, Learner] = {
     "Logistic Regression": Logistic(),
 }
 FOREST_GRID = tuple(Forest(*setting) for setting in product((300, 400), (15, 20), (3, 5)))
+FOLD_NUMBERS = range(1, FOLDS + 1)
 VOTE_WEIGHTS = (3, 2, 1)
 VOTERS = ("first", "second", "third")
 
@@ -97,12 +97,14 @@ def vote_in_detail(dataset: Dataset, classifiers: Mapping[str, Classifier]) -> D
 
 def cross_validate(dataset: Dataset, learners: Mapping[str, Learner] = CANDIDATES) -> DataFrame:
     """Each learner's accuracy on every fold of the training rows, with mean and spread."""
-
-    def held_out_scores(number: int) -> DataFrame:
-        training, held_out = dataset.fold(number)
-        return scored_by_each(held_out, fit_all(training, learners))
-
-    scored = union_all(concurrently(dataset.rows.sparkSession, held_out_scores, range(1, FOLDS + 1)))
+    training = dataset.training
+    by_learner = concurrently(
+        dataset.rows.sparkSession, lambda each: each.fit_without(training, FOLD_NUMBERS), learners.values()
+    )
+    scored = union_all(
+        scored_by_each(dataset.fold(number), dict(zip(learners, classifiers)))
+        for number, *classifiers in zip(FOLD_NUMBERS, *by_learner)
+    )
     folds = scored.groupBy("model", "fold").agg(
         *named(
             fold_rows="count(*)",
@@ -137,10 +139,10 @@ class GridSearch:
         generous = replace(
             grid[0], num_trees=max(trees), max_depth=max(depths), min_split_rows=min(split_rows)
         )
+        training = dataset.training
 
-        def fold_accuracies(number: int) -> list[float | None]:
-            training, held_out = dataset.fold(number)
-            grown = generous.fit(training)
+        def fold_accuracies(number: int) -> list[float]:
+            grown, held_out = generous.fit(training.without(number)), dataset.fold(number)
             by_setting = over_features(
                 lambda inputs: np.column_stack([grown.cut(*each).predict(inputs) for each in limits])
             )
@@ -148,10 +150,10 @@ class GridSearch:
             found = dict(scored.groupBy("n").agg(*named(accuracy=f"{CORRECT} / count(*)")).collect())
             return [found.get(n, np.nan) for n in range(len(grid))]
 
-        by_fold = concurrently(dataset.rows.sparkSession, fold_accuracies, range(1, FOLDS + 1))
+        by_fold = concurrently(dataset.rows.sparkSession, fold_accuracies, FOLD_NUMBERS)
         accuracies = dict(zip(grid, np.nanmean(by_fold, axis=0).tolist()))
         best = max(grid, key=accuracies.get)
-        return cls(accuracies, best, best.fit(dataset.training))
+        return cls(accuracies, best, best.fit(training))
 
     def report(self, dataset: Dataset) -> DataFrame:
         """One row per setting; only the chosen one is judged on the test rows."""

@@ -10,6 +10,7 @@ import pandas as pd
 from holdfast.ml import evaluation, selection
 from holdfast.ml.dataset import Dataset
 from holdfast.ml.forests import Forest
+from holdfast.ml.learner import Learner
 from holdfast.ml.linear import LinearModel
 from holdfast.ml.model import ChurnModel, ModelStore, importance_ranking
 
@@ -22,7 +23,7 @@ ENSEMBLE, TUNED_FOREST = "Voting Ensemble", "Tuned Random Forest"
 def train(
     dataset: Dataset,
     store: ModelStore,
-    learners: Mapping[str, selection.Learner] = selection.CANDIDATES,
+    learners: Mapping[str, Learner] = selection.CANDIDATES,
     grid: Sequence[Forest] = selection.FOREST_GRID,
     target_accuracy: float = TARGET_ACCURACY,
 ) -> ChurnModel:

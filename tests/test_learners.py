@@ -22,9 +22,13 @@ def problem(size, seed):
 
 
 def training_rows(spark, inputs, labels, tasks=1):
-    ids = [f"c{n}" for n in range(len(labels))]
-    table = pa.table({"unified_customer_id": ids, "churn_label": labels, "features": inputs.tolist()})
-    rows = TrainingRows.of(spark.createDataFrame(table))
+    columns = {
+        "unified_customer_id": [f"c{n}" for n in range(len(labels))],
+        "churn_label": labels,
+        "fold": np.arange(len(labels)) % 3 + 1,
+        "features": inputs.tolist(),
+    }
+    rows = TrainingRows.of(spark.createDataFrame(pa.table(columns)))
     return TrainingRows(rows.rows.repartition(tasks), rows.size, rows.churned)
 
 
@@ -73,6 +77,16 @@ def test_boosting_gives_the_same_model_on_many_partitions(spark, training):
     assert spread.predict(INPUTS) == pytest.approx(learner.fit(training).predict(INPUTS))
 
 
+@pytest.mark.parametrize("learner", [GradientBoosting(17, 3, min_leaf_rows=10), AdaBoost(6)], ids=str)
+def test_folds_that_share_their_passes_equal_separate_fits(spark, learner):
+    # Equally many of each label, in order, so that every fold has the same odds of churn.
+    chosen = np.concatenate([np.flatnonzero(LABELS == label)[:180] for label in (0, 1)])
+    training = training_rows(spark, INPUTS[chosen], LABELS[chosen], tasks=2)
+    first, last = (model.predict(UNSEEN) for model in learner.fit_without(training, [1, 3]))
+    assert last == pytest.approx(learner.fit(training.without(3)).predict(UNSEEN))
+    assert first != pytest.approx(last)
+
+
 def test_adaboost_equals_the_textbook_loop(spark):
     signs, weights, votes = 2 * LABELS - 1, np.full(len(LABELS), 1 / len(LABELS)), np.zeros(len(LABELS))
     splits = [column <= limit for column in INPUTS.T for limit in np.unique(column)[:-1]]
