@@ -182,25 +182,24 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     A null text, a text without a letter, and any text if nothing was learned, is ``und`` with score 0. Ties
     go to the first language in alphabetical order. Every row is judged on its own, repeated or not.
     """
-    found = _prediction(documents, model)
+    found = _prediction(model)
     return documents.withColumns({name: found[name] for name in ("lang_pred", "score")})
 
 
 def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
     """The rows in a language that the model is sure enough of. A missing ``lang`` is filled in."""
-    found = _prediction(documents, model, once=True)
+    found = _prediction(model, once=True)
     rows = documents.select(F.struct("*").alias("row"), found.alias("found"))
     rows = rows.where(f"found.lang_pred <> '{UNDETERMINED}'").where(F.col("found.score") >= min_score)
     filled = F.col("row").withField("lang", F.coalesce("row.lang", "found.lang_pred"))
     return rows.select(filled.alias("row")).select("row.*")
 
 
-def _prediction(documents: DataFrame, model: LanguageModel, once: bool = False) -> Column:
+def _prediction(model: LanguageModel, once: bool = False) -> Column:
     """With ``once``, Spark does not copy the call into a filter on its result."""
-    shared = documents.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("lang_pred string, score double")
     def predict(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([shared.value.predict(texts[rows]) for rows in slices_by_size(texts)])
+        return pa.concat_arrays([model.predict(texts[rows]) for rows in slices_by_size(texts)])
 
     return (predict.asNondeterministic() if once else predict)(text_bytes())

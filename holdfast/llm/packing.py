@@ -40,11 +40,11 @@ def cut_into_pieces(
     has no id: a mixture repeats documents on purpose. Other columns are ignored. The tokenizer file is read
     where the job is submitted.
     """
-    tokenizer = documents.sparkSession.sparkContext.broadcast(ByteBpe.from_file(tokenizer_path))
+    tokenizer = ByteBpe.from_file(tokenizer_path)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, BATCH_BYTES):
-            found = tokenizer.value.encode(batch["text"])
+            found = tokenizer.encode(batch["text"])
             ids, totals = np.insert(found.values, found.offsets[1:], end_id), found.lengths + 1
             counts = -(-totals // capacity)
             owner = np.repeat(np.arange(len(found)), counts)

@@ -166,7 +166,7 @@ def grade_documents(documents: DataFrame, model: QualityModel, min_grade: int) -
     blank text has the lowest grade. A model that saw one grade gives it to all, and one that saw no
     rating gives null.
     """
-    found = _grading(documents, model, min_grade)
+    found = _grading(model, min_grade)
     return documents.withColumns({name: found[name] for name in ("expected_grade", "tail_probability")})
 
 
@@ -179,20 +179,19 @@ def keep_good(
     documents: DataFrame, model: QualityModel, min_grade: int, min_probability: float = 0.5
 ) -> DataFrame:
     """The rows that reach ``min_grade`` with at least ``min_probability``."""
-    tail = _grading(documents, model, min_grade)["tail_probability"]
+    tail = _grading(model, min_grade)["tail_probability"]
     return documents.where(is_selected(tail, min_probability))
 
 
-def _grading(documents: DataFrame, model: QualityModel, min_grade: int) -> Column:
+def _grading(model: QualityModel, min_grade: int) -> Column:
     schema = "struct<expected_grade: double, tail_probability: double>"
     if not len(model.grades):
         return F.lit(None).cast(schema)
-    shared = documents.sparkSession.sparkContext.broadcast(model)
     rises, wanted = np.diff(model.grades, prepend=0), model.grades >= min_grade
 
     @F.arrow_udf(schema)
     def grade(texts: pa.Array) -> pa.Array:
-        reach = np.concatenate([shared.value.reach(texts[rows]) for rows in slices_by_size(texts)])
+        reach = np.concatenate([model.reach(texts[rows]) for rows in slices_by_size(texts)])
         columns = [reach @ rises, reach[:, wanted].max(axis=1, initial=0)]
         return pa.StructArray.from_arrays(columns, ["expected_grade", "tail_probability"])
 
