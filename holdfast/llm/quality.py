@@ -20,8 +20,12 @@ from holdfast.llm.corpus import text_bytes
 from holdfast.llm.samples import Sample, SampleBound, draw_sample
 
 BUCKETS = 1 << 20
-# Tokens longer than this have one shape.
-LONGEST_SHAPE = 16
+# The leading bytes of a word that stand for its family.
+STEM_LENGTHS = (4, 6)
+# Added to every text's feature count, so that the few words of a very short one do not look dominant.
+LENGTH_PRIOR = 100
+# The weight, in documents, of the assumption that a feature is equally common in all grades.
+EVIDENCE_PRIOR = 5
 # How many past steps shape the search direction, and the relative gain at which the search ends.
 REMEMBERED_STEPS = 8
 CONVERGED = 1e-5
@@ -39,23 +43,26 @@ KINDS = np.array([_kind(bytes([byte])) for byte in range(256)], np.uint8)
 
 
 def token_counts(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
-    """Two hashed features of each run of letters, digits or symbols: its lower case, and its shape.
+    """Hashed features of each run of letters, digits or symbols: its lower case, its stems and its shape.
 
-    The shape is its kind and length, and whether it starts and ends with a capital.
+    The shape is its kind, whether it starts and ends with a capital, and whether it repeats the run before.
     """
     data = Ragged.of_bytes(texts)
     kinds, lower = KINDS.take(data.values), ASCII_LOWER.take(data.values)
     tokens, lengths = runs_of(Ragged(kinds, data.offsets))
     starts, capital = tokens.values, lower != data.values
-    shapes = np.minimum(lengths, LONGEST_SHAPE) * 4 + kinds[starts]
-    shapes = shapes * 4 + capital[starts] * 2 + capital[starts + lengths - 1]
-    hashes = np.column_stack([hash_spans(lower, starts, lengths), scramble(shapes.astype(np.uint64))])
-    return Ragged((hashes.ravel() % BUCKETS).astype(np.int32), 2 * tokens.offsets).counted()
+    wholes = hash_spans(lower, starts, lengths)
+    stems = [hash_spans(lower, starts, np.minimum(lengths, length)) for length in STEM_LENGTHS]
+    repeats = wholes == np.roll(wholes, 1)
+    repeats[tokens.offsets[:-1][tokens.lengths > 0]] = False
+    shapes = kinds[starts] * 8 + capital[starts] * 4 + capital[starts + lengths - 1] * 2 + repeats
+    hashes = np.column_stack([wholes, *stems, scramble(shapes.astype(np.uint64))])
+    return Ragged((hashes.ravel() % BUCKETS).astype(np.int32), hashes.shape[1] * tokens.offsets).counted()
 
 
 def _feature_values(buckets: Ragged, counts: np.ndarray) -> np.ndarray:
-    """The square roots of relative frequencies: length 1 for any text, and rare tokens still count."""
-    return np.sqrt(counts / buckets.spread(buckets.row_sums(counts)), dtype=np.float32)
+    """The square roots of relative frequencies: alike for texts of any length, and rare tokens count."""
+    return np.sqrt(counts / buckets.spread(buckets.row_sums(counts) + LENGTH_PRIOR), dtype=np.float32)
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -83,7 +90,7 @@ def fit_quality_model(
     ratings: DataFrame,
     bound: SampleBound = SampleBound(),
     l2: float = 1e-3,
-    max_steps: int = 200,
+    max_steps: int = 60,
 ) -> QualityModel:
     """Learn from ``ratings`` (``doc_id`` and a whole ``grade``, higher is better) of some documents.
 
@@ -106,8 +113,8 @@ def fit_cumulative_link(sample: Sample, l2: float, max_steps: int) -> QualityMod
     # A feature of a single document could only be learned by heart.
     in_use = np.bincount(sample.buckets.values, minlength=BUCKETS) > 1
     kept = in_use[sample.buckets.values]
-    values = _feature_values(sample.buckets, sample.counts)[kept]
-    rows = sample.buckets.where(kept)
+    rows, evidence = sample.buckets.where(kept), _evidence(sample.buckets, labels)
+    values = _feature_values(sample.buckets, sample.counts)[kept] * evidence[rows.values]
     features, width = (np.cumsum(in_use) - 1)[rows.values], in_use.sum()
 
     def thresholds_of(point: np.ndarray) -> np.ndarray:
@@ -129,7 +136,20 @@ def fit_cumulative_link(sample: Sample, l2: float, max_steps: int) -> QualityMod
     point = minimise(loss, np.zeros(cuts + width), max_steps)
     weights = np.zeros(BUCKETS)
     weights[in_use] = point[cuts:]
-    return QualityModel(grades, thresholds_of(point), weights)
+    return QualityModel(grades, thresholds_of(point), weights * evidence)
+
+
+def _evidence(buckets: Ragged, labels: np.ndarray) -> np.ndarray:
+    """How far any grade's share of documents with a feature departs from the top grade's, as a log ratio.
+
+    Features are scaled by it while fitting (Wang and Manning, 2012), so that the penalty lets a few
+    telling words outweigh the many that are common everywhere.
+    """
+    owners = buckets.spread(labels.astype(np.uint8))
+    holders = np.array([np.bincount(buckets.values[owners == n], minlength=BUCKETS) for n in np.unique(labels)])
+    shares = (holders.sum(axis=1, keepdims=True) + 1) / (holders.sum() + len(holders))
+    rates = np.log(holders / shares + EVIDENCE_PRIOR, dtype=np.float32)
+    return np.abs(rates - rates[-1]).max(axis=0)
 
 
 def minimise(
