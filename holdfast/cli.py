@@ -15,13 +15,15 @@ from holdfast.history import stores
 from holdfast.history.point_in_time import month_ends, month_to_date
 from holdfast.incremental.customer_history import CustomerHistory
 from holdfast.incremental.customers import CustomerDimension
-from holdfast.incremental.facts import EngagementFact, TransactionFact
+from holdfast.incremental.journal import Journal, Load
 from holdfast.ml import scoring, training
 from holdfast.ml.dataset import Dataset, model_inputs
 from holdfast.ml.model import ModelStore
 from holdfast.monitoring import drift, reports
+from holdfast.monitoring.runs import ScoringRuns
 from holdfast.plans.build import build_warehouse
-from holdfast.plans.refresh import STAGES, DailyRefresh
+from holdfast.plans.loads import apply_load
+from holdfast.plans.refresh import STAGES, DailyRefresh, IngestionFailed
 from holdfast.quality import column_tests, freshness, relationships
 from holdfast.session import build_session
 from holdfast.sources import bronze, crm, exports
@@ -31,6 +33,8 @@ from holdfast.sources.lake import Lake
 from holdfast.streaming import events, scores
 from holdfast.warehouse.models import Warehouse
 
+log = logging.getLogger(__name__)
+
 SHOWN_ROWS = 100
 TODAY = datetime.now(timezone.utc).date()
 EVENT_STREAMS = {
@@ -44,7 +48,7 @@ OPTIONS = {
     "--format": {"choices": READERS, "default": "parquet", "help": "file format of the extracts"},
     "--lake": {"required": True, "help": "root folder of the stored tables"},
     "--name": {"default": "bank", "help": "prefix of the lake's namespaces in the catalog"},
-    "--as-of": {"type": date.fromisoformat, "default": TODAY, "help": "business date; by default today"},
+    "--as-of": {"type": date.fromisoformat, "help": "business date; by default today or the lake's"},
     "--models": {"help": "folder of the model versions; by default inside the lake"},
     "--predictions": {"help": "Parquet predictions table; by default the lake's"},
     "--data": {"required": True, "help": "folder of Parquet extracts, or the root of a lake"},
@@ -78,6 +82,7 @@ class Commands:
         "train": (*LAKE, "--models"),
         "score": (*LAKE, "--models"),
         "monitor": (*LAKE, "--predictions"),
+        "trend": LAKE,
         "retrain": (*LAKE, "--models", "--predictions"),
         "backfill": (*LAKE, "--recompute"),
         "merge": (*EXTRACTS, *LAKE),
@@ -95,6 +100,10 @@ class Commands:
     def spark(self) -> SparkSession:
         return SparkSession.getActiveSession() or build_session()
 
+    @property
+    def as_of(self) -> date:
+        return self.options.as_of or TODAY
+
     @property
     def extracts(self) -> Extracts:
         return Extracts(self.spark, self.options.extracts, self.options.format)
@@ -105,7 +114,7 @@ class Commands:
 
     @property
     def warehouse(self) -> Warehouse:
-        return Warehouse.in_lake(self.lake, self.options.as_of)
+        return Warehouse.in_lake(self.lake, self.as_of)
 
     @property
     def models(self) -> ModelStore:
@@ -113,16 +122,20 @@ class Commands:
 
     @property
     def predictions(self) -> DataFrame:
-        return self.spark.read.parquet(self.options.predictions or self.lake.path(*scoring.PREDICTIONS))
+        return self.spark.read.parquet(self.options.predictions or self.lake.location(*scoring.PREDICTIONS))
 
-    def refresh(self) -> None:
-        """Ingest, build, score and monitor; resumes a run that was stopped."""
-        DailyRefresh(self.extracts, self.lake, self.models, self.options.as_of).run(self.options.until)
+    def refresh(self) -> bool:
+        """Ingest, build, score (retraining after drift) and monitor; resumes a run that was stopped."""
+        try:
+            DailyRefresh(self.extracts, self.lake, self.models, self.as_of).run(self.options.until)
+        except IngestionFailed as error:
+            log.error("Nothing was built, since extracts could not be landed. %s", error)
+            return True
+        return False
 
     def ingest(self) -> bool:
         """Land the extracts as bronze tables."""
-        audit = _show(bronze.ingest(self.extracts, self.lake))
-        return not audit.where("error IS NOT NULL").isEmpty()
+        return bool(bronze.failures(_show(bronze.ingest(self.extracts, self.lake, self.as_of))))
 
     def flatten(self) -> None:
         """Store saved CRM API records as typed contact, case and task tables."""
@@ -139,7 +152,7 @@ class Commands:
     def build(self) -> bool:
         """Build and test the silver and gold tables from bronze."""
         lake = self.lake
-        outcome = build_warehouse(bronze.BronzeTables(lake), lake, self.options.as_of, self.options.strict)
+        outcome = build_warehouse(bronze.BronzeTables(lake), lake, self.as_of, self.options.strict)
         _show(outcome.test_results.where("status <> 'pass'"))
         return bool(outcome.skipped)
 
@@ -161,40 +174,44 @@ class Commands:
 
     def monitor(self) -> None:
         """Add a report on the predictions to the history, and show its checks and the trend."""
-        _show(reports.checks(reports.monitor(self.predictions, self.lake, self.options.as_of)))
+        _show(reports.checks(reports.monitor(self.predictions, self.lake, self.as_of)))
         _show(reports.trend(self.lake.read(*reports.HISTORY)))
 
+    def trend(self) -> None:
+        """Show the mean probability and the size of each risk tier on every scored date."""
+        _show(ScoringRuns(self.lake, ModelStore.of(self.lake)).trend().orderBy("score_date", ascending=False))
+
     def retrain(self) -> None:
         """Save a new model if the predictions have drifted from the rule scores."""
         current = self.predictions.select("unified_customer_id", "churn_probability", "rule_based_risk_score")
         inputs = model_inputs(self.warehouse).join(current, "unified_customer_id")
-        drift.retrain_on_drift(inputs, self.models, self.lake, self.options.as_of)
+        drift.retrain_on_drift(inputs, self.models, self.lake, self.as_of)
         _show(self.lake.read(*drift.DECISIONS))
 
     def backfill(self) -> None:
         """Fill the feature store for twelve month ends and the dashboard history for this month."""
-        warehouse = Warehouse(bronze.BronzeTables(self.lake), self.options.as_of)
+        warehouse = Warehouse(self.warehouse.raw, self.as_of)
         stores.backfill_features(warehouse, self.lake, month_ends(warehouse.as_of), self.options.recompute)
         stores.record_daily_metrics(warehouse, self.lake, month_to_date(warehouse.as_of))
 
     def merge(self) -> None:
-        """Merge a load of new invoices, sessions and events into the live facts."""
-        load, customers = Warehouse(self.extracts), self.warehouse.master_records
-        transactions, engagement = TransactionFact(self.lake), EngagementFact(self.lake)
-        transactions.merge(transactions.table.next_batch(), load["stg_erp_transactions"], customers)
-        app_rows = load["stg_app_sessions"], load["stg_app_events"]
-        engagement.merge(engagement.table.next_batch(), *app_rows, customers)
+        """Merge a load of any raw tables, the change feed included, and bring the gold tables up to date."""
+        apply_load(self.lake, self.extracts.present(), self.as_of)
 
     def changes(self) -> None:
-        """Merge a batch of the customer change feed into the live dimension and the history."""
+        """Add a batch of the change feed to the history, and report what it does to each identity."""
         landed, feed = bronze.BronzeTables(self.lake), self.extracts["erp_customer_changes"]
         dimension, history = CustomerDimension(self.lake), CustomerHistory(self.lake)
         history.start(landed["erp_customers"])
-        history.apply(history.table.next_batch(), feed)
         dimension.start(landed["erp_customers"], landed["sf_contacts"])
-        batch = dimension.table.next_batch()
-        dimension.merge(batch, feed, landed["sf_contacts"])
-        _show(dimension.table.changes(batch).groupBy("merge_action").count())
+
+        def merge(load: Load) -> None:
+            (changes,) = load.tables.values()
+            history.take(changes)
+            batch = dimension.take(changes, landed["sf_contacts"])
+            _show(dimension.table.changes(batch).groupBy("merge_action").count())
+
+        Journal.at(self.lake, "change_feed").take({"erp_customer_changes": feed}, merge)
 
     def stream(self) -> None:
         """Run a streaming job on the files that arrive in a folder."""
@@ -218,8 +235,9 @@ class Commands:
     def query(self) -> None:
         """Run one ready-made query; options that it has no use for are ignored."""
         query = all_queries()[self.options.query]
+        stored_date = Lake(self.spark, self.options.data).business_date("gold", "customer_360")
         offered = {
-            "as_of": self.options.as_of,
+            "as_of": self.options.as_of or stored_date or TODAY,
             "output_dir": self.options.output,
             "model_dir": self.options.models,
             "predictions_dir": self.options.predictions,

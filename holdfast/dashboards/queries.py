@@ -1,4 +1,7 @@
-"""The dashboard queries, each computed straight from a folder of extracts."""
+"""The dashboard queries, on a lake's gold tables or straight on a folder of extracts.
+
+Without ``as_of`` they show a lake as of the date that its gold tables were built for.
+"""
 
 from __future__ import annotations
 
@@ -7,61 +10,60 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.dashboards import engagement, executive, worklist
-from holdfast.settings import AS_OF
 from holdfast.warehouse.models import Warehouse
 
 
-def executive_kpis(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def executive_kpis(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """The six headline figures with their card texts."""
     return executive.headline_figures(Warehouse.open(spark, data_dir, as_of).scored_customers)
 
 
-def risk_distribution(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def risk_distribution(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """A dated snapshot of customers and value per risk segment."""
     warehouse = Warehouse.open(spark, data_dir, as_of)
-    return executive.risk_distribution(warehouse.scored_customers, as_of)
+    return executive.risk_distribution(warehouse.scored_customers, warehouse.as_of)
 
 
-def risk_by_dimension(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def risk_by_dimension(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Risk by territory, customer group, tenure and digital status."""
     return executive.risk_by_dimension(Warehouse.open(spark, data_dir, as_of).agg_churn_by_segment)
 
 
-def bi_measures_cube(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def bi_measures_cube(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """The report measures for every combination of territory, group and risk segment."""
     return executive.measures_cube(Warehouse.open(spark, data_dir, as_of).scored_customers)
 
 
-def worklist_top50(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def worklist_top50(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """The fifty customers to call first."""
     return worklist.call_list(Warehouse.open(spark, data_dir, as_of).high_risk_customers)
 
 
-def worklist_summary(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def worklist_summary(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """The retention workload by risk category and by recommended action."""
     return worklist.workload(Warehouse.open(spark, data_dir, as_of).high_risk_customers)
 
 
-def open_complaints_top20(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def open_complaints_top20(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """The twenty most urgent worklist customers with a complaint."""
     return worklist.urgent_complaints(Warehouse.open(spark, data_dir, as_of).high_risk_customers)
 
 
-def score_band_histograms(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def score_band_histograms(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Customers per band of the risk score and of the engagement health score."""
     return engagement.score_histograms(Warehouse.open(spark, data_dir, as_of).customer_features)
 
 
-def digital_vs_not(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def digital_vs_not(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Risk and engagement of recent app users against everyone else."""
     return engagement.app_users_compared(Warehouse.open(spark, data_dir, as_of).customer_features)
 
 
-def activity_status(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def activity_status(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Customers by how long ago they last transacted."""
     return engagement.activity_bands(Warehouse.open(spark, data_dir, as_of).customer_features)
 
 
-def risk_vs_engagement(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def risk_vs_engagement(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """One chart point per customer."""
     return engagement.scatter_points(Warehouse.open(spark, data_dir, as_of).customer_features)

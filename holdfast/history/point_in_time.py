@@ -18,15 +18,27 @@ from holdfast.functions.expressions import Bands, derive, flag, literal, literal
 from holdfast.functions.keys import email_key
 from holdfast.operators.dedupe import first_per_key
 from holdfast.operators.ordered import EARLIER_ROWS
-from holdfast.warehouse.customers import join_by_email, with_person_key
+from holdfast.warehouse.customers import join_by_email, with_notes, with_person_key
 from holdfast.warehouse.models import Warehouse
-from holdfast.warehouse.risk import DAYS_INACTIVE, with_scores
+from holdfast.warehouse.profile import with_tenure
+from holdfast.warehouse.risk import DAYS_INACTIVE, feature_table, with_scores
 from holdfast.warehouse.rules import ACTIVE_DAYS, RECENT_DAYS
 
 # Conditions on a period `p`, which ends just before the day `p.until`.
 PAST = "p.until <= as_of_date"
 RECENT = f"{PAST} AND p.until > date_sub(as_of_date, {RECENT_DAYS})"
 
+# Measures of the customer row that are not worked out for past dates.
+UNTRACKED_MEASURES = (
+    "avg_transaction_amount",
+    "amount_last_30d",
+    "avg_case_priority",
+    "total_digital_events",
+    "avg_engagement_score",
+    "engagement_days",
+    "events_last_30d",
+)
+
 
 def month_ends(last: date, count: int = 12) -> list[date]:
     """``last`` and the month ends before its month, ``count`` dates in ascending order."""
@@ -71,8 +83,8 @@ def _sum(periods: str, measure: str, condition: str = PAST, zero: str = "0L") ->
     return f"coalesce(aggregate({periods}, {zero}, {step}), {zero})"
 
 
-def _latest(periods: str) -> str:
-    return f"array_max(filter({periods}, p -> {PAST}).latest)"
+def _latest(periods: str, measure: str = "latest") -> str:
+    return f"array_max(filter({periods}, p -> {PAST}).{measure})"
 
 
 def _timelines(warehouse: Warehouse, dates: Sequence[date]) -> DataFrame:
@@ -96,6 +108,7 @@ def _timelines(warehouse: Warehouse, dates: Sequence[date]) -> DataFrame:
         {"until": _next_of(dates, "case_date"), "closed_by": _next_of(dates, "closed_on")},
         items="count(*)",
         urgent="count_if(case_priority = 'High')",
+        resolution_days="sum(resolution_days)",
     )
     sessions = _periods(
         derive(
@@ -108,6 +121,7 @@ def _timelines(warehouse: Warehouse, dates: Sequence[date]) -> DataFrame:
         {"until": _next_of(cuts, "day")},
         items="count(*)",
         latest="max(session_end_at)",
+        last_day="max(day)",
     )
 
     contacts = (
@@ -122,7 +136,7 @@ def _timelines(warehouse: Warehouse, dates: Sequence[date]) -> DataFrame:
         .agg(*named(contacts="collect_list(struct(since, displaced, created_at, cases))"))
     )
     records = warehouse["stg_erp_customers"].selectExpr(
-        "customer_id AS erp_customer_id", "email", "created_at"
+        "customer_id AS erp_customer_id", "email", "created_at", "gender", "customer_type", "territory"
     )
     records = with_person_key(records.join(invoices, "erp_customer_id", "left"))
     customers = _leaders(records, "person_key", "erp_customer_id", dates)
@@ -157,6 +171,23 @@ def scored_on(warehouse: Warehouse, dates: Iterable[date]) -> DataFrame:
     return with_scores(measured)
 
 
+def feature_table_on(warehouse: Warehouse, dates: Iterable[date]) -> DataFrame:
+    """The feature table on each ``as_of_date``. Columns that no model reads are null.
+
+    A case counts towards the resolution time once it is closed. Branch notes are taken as they stand.
+    """
+    closed = f"{PAST} AND p.closed_by <= as_of_date"
+    resolved = (_sum("contact.cases", measure, closed) for measure in ("resolution_days", "items"))
+    rows = derive(
+        with_notes(with_tenure(scored_on(warehouse, dates)), warehouse["stg_customer_notes"]),
+        avg_resolution_days=f"try_divide({', '.join(resolved)})",
+        days_since_last_engagement=f"datediff(as_of_date, {_latest('sessions', 'last_day')})",
+        rm_note_count="note_count",
+        **dict.fromkeys(UNTRACKED_MEASURES, "double(NULL)"),
+    )
+    return feature_table(rows, "as_of_date")
+
+
 def features_on(warehouse: Warehouse, dates: Iterable[date]) -> DataFrame:
     """The columns of the feature store, defined as in the feature table."""
     return scored_on(warehouse, dates).selectExpr(

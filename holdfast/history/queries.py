@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.history import migration, stores
+from holdfast.history import churn, migration, stores
 from holdfast.history.point_in_time import month_ends, month_to_date
 from holdfast.settings import AS_OF
 from holdfast.sources.lake import Lake
@@ -26,6 +26,11 @@ def risk_segment_migration(spark: SparkSession, data_dir: str, as_of: date = AS_
     return migration.segment_moves(Warehouse.open(spark, data_dir, as_of), month_ends(as_of))
 
 
+def monthly_churn_report(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Customers and value lost in each of eleven months, overall and by territory, group and risk."""
+    return churn.monthly_report(Warehouse.open(spark, data_dir, as_of), month_ends(as_of)[:-1])
+
+
 def dashboard_daily_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +15,23 @@ from holdfast.sources.lake import Lake
 
 DELETED = "_deleted"
 BOOKKEEPING = [StructField("_batch", LongType()), StructField(DELETED, BooleanType())]
-# A keyed table is compacted when reading it would take more folders than this.
-MAX_FOLDERS = 50
+PARTITION_PREFIX = "_part="
+# So many folders of like span are merged into one, so a row is rewritten a logarithmic number of times.
+FOLDERS_PER_MERGE = 10
+ID_BUCKETS = 1024
+
+# The first and the last batch that a folder holds.
+Span = tuple[int, int]
+
+
+def by_month(day: str) -> str:
+    """Partitions for rows that are looked up by their date."""
+    return f"(year({day}) * 100 + month({day}))"
+
+
+def by_serial(record_id: str) -> str:
+    """Partitions for serial ids: 100,000 neighbours stay together, so a day's records touch few."""
+    return f"pmod(hash(left({record_id}, length({record_id}) - 5)), {ID_BUCKETS})"
 
 
 @dataclass(frozen=True)
@@ -25,30 +40,34 @@ class BatchedTable:
 
     A batch writes just the rows that it changes, and counts once its folder is complete. A stop
     therefore leaves the previous state readable, and a batch that is replayed is not written again.
+    ``partition`` is a whole number that follows from a row's keys; a look-up opens only those it needs.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     keys: Sequence[str] = ()
+    partition: str | None = None
 
     @classmethod
     def at(
-        cls, lake: Lake, name: str, schema: str, keys: Sequence[str] = (), layer: str = "live"
+        cls,
+        lake: Lake,
+        name: str,
+        schema: str,
+        keys: Sequence[str] = (),
+        partition: str | None = None,
+        layer: str = "live",
     ) -> BatchedTable:
         """A table of the lake. The ``live`` layer keeps these apart from fully rebuilt tables."""
-        return cls(lake.spark, lake.path(layer, name), StructType.fromDDL(schema), keys)
+        return cls(lake.spark, lake.path(layer, name), StructType.fromDDL(schema), keys, partition)
 
     def has(self, batch: int) -> bool:
-        return files.is_complete(self.spark, self._folder("batch", batch))
+        return files.is_complete(self.spark, self._folder((batch, batch)))
 
     def last_batch(self) -> int | None:
         """How far loading has come; None for a table that was never written."""
-        return max(self._complete("batch"), default=None)
-
-    def next_batch(self) -> int:
-        """The number for the next load; 0 is kept for a table's starting state."""
-        return (self.last_batch() or 0) + 1
+        return next((last for _, last in self._spans()), None)
 
     def write(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store the rows that ``batch`` changes, and return them. A true ``_deleted`` removes a key."""
@@ -56,55 +75,84 @@ class BatchedTable:
             last = self.last_batch()
             if last is not None and batch < last:
                 raise ValueError(f"Batch {batch} cannot follow batch {last} in {self.path}.")
+            self._merge_folders()
             deleted = DELETED if DELETED in rows.columns else f"false AS {DELETED}"
-            stamped = rows.selectExpr(*self.schema.names, f"bigint({batch}) AS _batch", deleted)
-            stamped.write.mode("overwrite").parquet(self._folder("batch", batch))
-            if self.keys and len(self._folders()) > MAX_FOLDERS:
-                self.compact()
+            self._store((batch, batch), rows.selectExpr(*self.schema.names, f"{batch}L AS _batch", deleted))
         return self.changes(batch)
 
     def changes(self, batch: int) -> DataFrame:
         """The rows that one batch wrote, with ``_deleted``."""
-        return self._scan([self._folder("batch", batch)]).drop("_batch")
-
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The table as it is, or as it was ``before`` a batch.
+        return self._scan([self._folder((batch, batch))]).drop("_batch")
+
+    def partitions_of(self, rows: DataFrame) -> set[int]:
+        """The partitions in which ``rows``, or other versions of them, would be stored."""
+        return {number for (number,) in rows.selectExpr(self.partition).distinct().collect()}
+
+    def look_up(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows that agree with one of ``wanted``, whose columns are keys that decide the partition."""
+        if next(self._spans(before), None) is None:
+            return self.read(before)
+        return self.read(before, self.partitions_of(wanted), wanted)
+
+    def read(
+        self,
+        before: int | None = None,
+        partitions: Collection[int] | None = None,
+        matching: DataFrame | None = None,
+    ) -> DataFrame:
+        """The table or some of its ``partitions``, as it is or as it was ``before`` a batch.
 
         ``matching`` keeps the rows that agree with one of its rows. Its columns must be among the
         keys, which lets it apply at the scan, before the versions of a key are compared.
         """
-        folders = self._folders(before)
-        rows = self._scan(folders)
+        rows = self.versions(before, partitions)
         if matching is not None:
             rows = keep_matching(rows, matching)
-        if self.keys and len(folders) > 1:
-            rows = first_per_key(rows, self.keys, "_batch DESC")
+        if len([*self._spans(before)]) > 1:
+            rows = self._newest(rows)
         return rows.where(f"NOT {DELETED}").selectExpr(*self.schema.names)
 
-    def compact(self) -> None:
-        """Write the current state as one snapshot, from which later reads start. Nothing is deleted."""
-        if len(self._folders()) > 1:
-            last = self.last_batch()
-            state = self.read().selectExpr("*", f"bigint({last}) AS _batch", f"false AS {DELETED}")
-            state.write.mode("overwrite").parquet(self._folder("snapshot", last))
-
-    def _folder(self, kind: str, batch: int) -> str:
-        return f"{self.path}/{kind}-{batch:010d}"
-
-    def _complete(self, kind: str, after: int = -1, before: int | None = None) -> list[int]:
-        """The numbers of the finished batches or snapshots between two limits, in order."""
-        names = (name.partition("-") for name in files.children(self.spark, self.path))
-        numbers = (int(number) for prefix, _, number in names if prefix == kind)
-        wanted = (n for n in numbers if after < n and (before is None or n < before))
-        return [n for n in wanted if files.is_complete(self.spark, self._folder(kind, n))]
-
-    def _folders(self, before: int | None = None) -> list[str]:
-        """The newest complete snapshot, if any, and the complete batches after it."""
-        snapshot = self._complete("snapshot", before=before)[-1:]
-        batches = self._complete("batch", after=max(snapshot, default=-1), before=before)
-        return [self._folder("snapshot", n) for n in snapshot] + [self._folder("batch", n) for n in batches]
+    def versions(self, before: int | None = None, partitions: Collection[int] | None = None) -> DataFrame:
+        """The stored rows without any shuffle: the current version of each key and maybe older ones."""
+        folders = [self._folder(span) for span in self._spans(before)]
+        if partitions is not None:
+            wanted = {f"{PARTITION_PREFIX}{number}" for number in partitions}
+            listed = ((folder, name) for folder in folders for name in files.children(self.spark, folder))
+            folders = [f"{folder}/{name}" for folder, name in listed if name in wanted]
+        return self._scan(folders)
+
+    def _merge_folders(self) -> None:
+        """Write the newest folders as one once enough of them are of like span. Nothing is deleted."""
+        spans = [*self._spans()][:FOLDERS_PER_MERGE]
+        widths = [last - first + 1 for first, last in spans]
+        if len(spans) == FOLDERS_PER_MERGE and max(widths) < FOLDERS_PER_MERGE * min(widths):
+            self._store((spans[-1][0], spans[0][1]), self._newest(self._scan([*map(self._folder, spans)])))
+            self._merge_folders()
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, self.keys, "_batch DESC") if self.keys else rows
+
+    def _store(self, span: Span, rows: DataFrame) -> None:
+        writer = rows.write
+        if self.partition:
+            rows = rows.selectExpr("*", f"{self.partition} AS _part").hint("rebalance", "_part")
+            writer = rows.write.partitionBy("_part")
+        writer.mode("overwrite").parquet(self._folder(span))
+
+    def _folder(self, span: Span) -> str:
+        return f"{self.path}/batches-{span[0]:010d}-{span[1]:010d}"
+
+    def _spans(self, before: int | None = None) -> Iterator[Span]:
+        """The fewest complete folders that hold all batches ``before`` one, newest first."""
+        names = (name.split("-") for name in files.children(self.spark, self.path))
+        spans = [(int(name[1]), int(name[2])) for name in names if name[0] == "batches"]
+        for span in sorted(spans, key=lambda span: (-span[1], span[0])):
+            if (before is None or span[1] < before) and files.is_complete(self.spark, self._folder(span)):
+                yield span
+                before = span[0]
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
-        rows = self.spark.read.schema(StructType([*self.schema, *BOOKKEEPING])).parquet(*folders)
+        reader = self.spark.read.schema(StructType([*self.schema, *BOOKKEEPING]))
+        rows = reader.option("recursiveFileLookup", True).parquet(*folders)
         # A limit of 0 lets the optimiser drop every join against a table that is still empty.
         return rows if folders else rows.limit(0)

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from holdfast.functions.expressions import derive
-from holdfast.incremental.batched_table import BatchedTable
+from holdfast.incremental.batched_table import BatchedTable, by_serial
+from holdfast.incremental.customers import FEED
+from holdfast.incremental.journal import Journal
 from holdfast.operators.ordered import OrderedRows
 from holdfast.sources.lake import Lake
 
@@ -58,8 +60,10 @@ class CustomerHistory:
     """
 
     def __init__(self, lake: Lake):
-        self.versions = BatchedTable.at(lake, "customer_versions", VERSION_SCHEMA, ["name", "change_id"])
+        keys = ["name", "change_id"]
+        self.versions = BatchedTable.at(lake, "customer_versions", VERSION_SCHEMA, keys, by_serial("name"))
         self.table = BatchedTable.at(lake, "customer_history", HISTORY_SCHEMA, ["name", "version_no"])
+        self.journal = Journal.at(lake, "customer_history")
 
     def start(self, extract: DataFrame) -> None:
         """Open one interval per record as batch 0, unless the history has been started already."""
@@ -69,6 +73,10 @@ class CustomerHistory:
         )
         self.table.write(0, opened)
 
+    def take(self, changes: DataFrame) -> None:
+        """Apply a delivery of the feed, after finishing any that was stopped."""
+        self.journal.take({FEED: changes}, lambda load: self.apply(load.number, load.tables[FEED]))
+
     def apply(self, batch: int, changes: DataFrame) -> None:
         """Close and open intervals for a batch of changes, numbered from 1."""
         if self.table.has(batch):
@@ -76,4 +84,4 @@ class CustomerHistory:
         versions = derive(changes, alive="int(change_type <> 'delete')")
         added = self.versions.write(batch, versions.select(*self.versions.schema.names).distinct())
         # A further version never lowers a record's number of intervals, so none needs deleting.
-        self.table.write(batch, intervals(self.versions.read(matching=added.select("name"))))
+        self.table.write(batch, intervals(self.versions.look_up(added.select("name"))))

@@ -6,14 +6,21 @@ from pyspark.sql import DataFrame
 
 from holdfast.functions.expressions import derive, first_match
 from holdfast.functions.keys import person_key
-from holdfast.incremental.batched_table import DELETED, BatchedTable
+from holdfast.incremental.batched_table import DELETED, BatchedTable, by_serial
+from holdfast.incremental.journal import Journal
 from holdfast.operators.dedupe import first_per_key
 from holdfast.operators.joins import keep_matching
+from holdfast.operators.sets import union_all
+from holdfast.session import spill
+from holdfast.settings import AS_OF
 from holdfast.sources.lake import Lake
 from holdfast.sources.schemas import RAW_TABLES
-from holdfast.warehouse.models import Warehouse
+from holdfast.warehouse.customers import master_records, with_contact
+from holdfast.warehouse.staging import stage
 
 CUSTOMERS = RAW_TABLES["erp_customers"]
+FEED = "erp_customer_changes"
+FROM_EXTRACT = {"last_change_id": "bigint(NULL)", "is_deleted": "false"}
 MERGED_COLUMNS = (
     "erp_customer_id",
     "sf_contact_id",
@@ -33,30 +40,33 @@ class CustomerTable:
 
     def __init__(self, lake: Lake, name: str = "erp_customers"):
         schema = f"{CUSTOMERS.schema}, last_change_id bigint, is_deleted boolean"
-        self.table = BatchedTable.at(lake, name, schema, ["name"])
+        self.table = BatchedTable.at(lake, name, schema, ["name"], by_serial("name"))
 
     def start(self, extract: DataFrame) -> None:
         """Store the extract as batch 0, unless the table has been started already."""
-        self.table.write(0, derive(extract, last_change_id="bigint(NULL)", is_deleted="false"))
+        self.table.write(0, derive(extract, **FROM_EXTRACT))
 
-    def apply(self, batch: int, changes: DataFrame) -> DataFrame:
-        """Merge a batch of changes, numbered from 1, and return the records that it changed.
+    def apply(self, batch: int, changes: DataFrame | None, extract: DataFrame | None = None) -> DataFrame:
+        """Merge a batch of changes and of rows of an extract, numbered from 1. Returns the changed records.
 
-        The latest ``modified`` wins; on a tie a change beats the extract, and a higher id a lower.
+        The latest ``modified`` wins; on a tie a change beats an extract, and a higher id a lower.
         """
-        latest = first_per_key(changes, ["name"], "modified DESC, change_id DESC")
-        stored = self.table.read(before=batch, matching=changes.select("name")).selectExpr(
-            "name", "struct(modified, last_change_id AS change_id) AS stored"
-        )
-        newer = latest.join(stored, "name", "left").where(
-            "stored IS NULL OR struct(modified, change_id) > stored"
-        )
-        return self.table.write(
-            batch, derive(newer, last_change_id="change_id", is_deleted="change_type = 'delete'")
+        sources = [
+            (changes, {"last_change_id": "change_id", "is_deleted": "change_type = 'delete'"}),
+            (extract, FROM_EXTRACT),
+        ]
+        names = self.table.schema.names
+        versions = union_all(
+            derive(rows, **marks).select(*names) for rows, marks in sources if rows is not None
         )
+        latest = first_per_key(versions, ["name"], "modified DESC, last_change_id DESC")
+        version = "struct(modified, last_change_id)"
+        stored = self.table.look_up(versions.select("name"), batch).selectExpr("name", f"{version} AS stored")
+        newer = latest.join(stored, "name", "left").where(f"stored IS NULL OR {version} > stored")
+        return self.table.write(batch, newer)
 
-    def read(self) -> DataFrame:
-        return self.table.read().where("NOT is_deleted").drop("is_deleted")
+    def read(self, before: int | None = None) -> DataFrame:
+        return self.table.read(before).where("NOT is_deleted").drop("is_deleted")
 
 
 class CustomerDimension:
@@ -72,20 +82,30 @@ class CustomerDimension:
         schema = ", ".join(f"{column} string" for column in columns)
         self.records = CustomerTable(lake, "dim_customer_records")
         self.table = BatchedTable.at(lake, "dim_customer_unified", schema, ["unified_customer_id"])
+        self.journal = Journal.at(lake, "dim_customer_unified")
 
     def start(self, extract: DataFrame, contacts: DataFrame) -> None:
         """Store the dimension of the raw customers and contacts as batch 0."""
         self.records.start(extract)
         self.table.write(0, derive(_resolve(extract, contacts), merge_action="'inserted'"))
 
+    def take(self, changes: DataFrame, contacts: DataFrame) -> int:
+        """Merge a delivery of the feed, after finishing any that was stopped. Returns its batch number."""
+        return self.journal.take(
+            {FEED: changes}, lambda load: self.merge(load.number, load.tables[FEED], contacts)
+        )
+
     def merge(self, batch: int, changes: DataFrame, contacts: DataFrame) -> None:
         """Insert, update and delete the rows that a batch of changes, numbered from 1, affects."""
         changed = self.records.apply(batch, changes).drop(DELETED)
-        former = self.records.table.read(before=batch, matching=changed.select("name"))
+        former = self.records.table.look_up(changed.select("name"), before=batch)
         unified_id = f"md5({person_key('email_id', 'name')}) AS unified_customer_id"
         affected = changed.unionByName(former).where("NOT is_deleted").selectExpr(unified_id)
 
-        members = keep_matching(self.records.read().selectExpr("*", unified_id), affected)
+        # Only the ids and addresses of all records are scanned; whole rows are read of the few that match.
+        ever_members = keep_matching(self.records.table.versions().selectExpr("name", unified_id), affected)
+        members = self.records.table.look_up(spill(ever_members.select("name"))).where("NOT is_deleted")
+        members = keep_matching(members.selectExpr("*", unified_id), affected)
         values = f"struct({', '.join(MERGED_COLUMNS)})"
         old = self.table.read(before=batch, matching=affected)
         new = _resolve(members, contacts)
@@ -111,6 +131,8 @@ class CustomerDimension:
         return changed.unionByName(derive(others, merge_action="'unchanged'"))
 
 
-def _resolve(customers: DataFrame, contacts: DataFrame) -> DataFrame:
-    resolved = Warehouse({"erp_customers": customers, "sf_contacts": contacts}).contacted_customers
+def _resolve(records: DataFrame, contacts: DataFrame) -> DataFrame:
+    raw = {"erp_customers": records, "sf_contacts": contacts}
+    masters = master_records(stage(raw, "stg_erp_customers"))
+    resolved = with_contact(masters, stage(raw, "stg_sf_contacts"), AS_OF)
     return resolved.selectExpr("unified_customer_id", *MERGED_COLUMNS)

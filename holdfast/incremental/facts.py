@@ -1,4 +1,8 @@
-"""Merging loads of invoices, sessions and events into the stored facts."""
+"""Merging loads of invoices, sessions and events into the stored facts.
+
+Facts are stored under their source's own customer key and linked to the unified customer as they are
+read. A merge therefore never reads the customer dimension, and old rows follow a customer's new identity.
+"""
 
 from __future__ import annotations
 
@@ -6,85 +10,115 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from holdfast.functions.dates import utc_date
 from holdfast.functions.expressions import derive
-from holdfast.incremental.batched_table import BatchedTable
-from holdfast.session import side_by_side
+from holdfast.incremental.batched_table import DELETED, BatchedTable, by_month, by_serial
+from holdfast.operators.joins import keep_matching
+from holdfast.session import side_by_side, spill
 from holdfast.sources.lake import Lake
 from holdfast.warehouse import facts
 from holdfast.warehouse.facts import CUSTOMER_DAY
 
 TRANSACTION_SCHEMA = (
-    "transaction_id string, transaction_key string, unified_customer_id string, "
-    "erp_customer_id string, transaction_date date, transaction_amount double, "
-    "transaction_status string, modified_at timestamp, inserted_in_load int, "
-    "last_changed_in_load int"
+    "transaction_id string, transaction_key string, erp_customer_id string, territory string, "
+    "transaction_date date, due_date date, transaction_amount double, transaction_status string, "
+    "created_at timestamp, modified_at timestamp, inserted_in_load int, last_changed_in_load int"
 )
+TRACKING_COLUMNS = ("modified_at", "inserted_in_load", "last_changed_in_load")
 SESSION_SCHEMA = (
-    "session_id string, device_type string, customer_email string, engagement_date date, "
-    "duration_seconds bigint"
+    "session_id string, customer_email string, session_start_at timestamp, session_end_at timestamp, "
+    "device_type string"
 )
 EVENT_SCHEMA = "event_id string, session_id string, event_type string"
 ENGAGEMENT_SCHEMA = (
-    "engagement_key string, unified_customer_id string, customer_email string, "
-    "engagement_date date, engagement_year int, engagement_month int, engagement_day_of_week int, "
-    "session_count bigint, total_session_duration_seconds bigint, "
-    "avg_session_duration_seconds double, device_types_used bigint, event_count bigint, "
-    "unique_event_types bigint, engagement_score double"
+    "customer_email string, engagement_date date, session_count bigint, "
+    "total_session_duration_seconds bigint, avg_session_duration_seconds double, device_types_used bigint, "
+    "event_count bigint, unique_event_types bigint, engagement_score double"
 )
+SESSION_MONTH = by_month(utc_date("session_start_at"))
 
 
 class TransactionFact:
     """The transaction fact, kept current from numbered loads of staged invoices."""
 
-    def __init__(self, lake: Lake):
-        self.table = BatchedTable.at(lake, "fct_transactions", TRANSACTION_SCHEMA, ["transaction_key"])
-
-    def merge(self, load: int, invoices: DataFrame, customers: DataFrame) -> None:
-        """Insert new invoices and replace stored ones by later versions; ignore all other rows."""
-        arrived = facts.transactions(invoices)
-        keys = invoices.selectExpr("md5(transaction_id) AS transaction_key")
-        stored = self.table.read(before=load, matching=keys).selectExpr(
-            "transaction_key", "modified_at AS stored_at", "inserted_in_load"
-        )
+    def __init__(self, lake: Lake, name: str = "fct_transactions"):
+        partition = by_serial("transaction_id")
+        self.table = BatchedTable.at(lake, name, TRANSACTION_SCHEMA, ["transaction_id"], partition)
+
+    def merge(self, load: int, invoices: DataFrame) -> DataFrame:
+        """Store and return the new invoices and later versions of stored ones; ignore all other rows."""
+        stored = self.table.look_up(invoices.select("transaction_id"), before=load)
+        stored = stored.selectExpr("transaction_id", "modified_at AS stored_at", "inserted_in_load")
+        compared = facts.transactions(invoices).join(stored, "transaction_id", "left")
         changed = derive(
-            arrived.join(stored, "transaction_key", "left").where(
-                "stored_at IS NULL OR modified_at > stored_at"
-            ),
+            compared.where("stored_at IS NULL OR modified_at > stored_at"),
             inserted_in_load=f"coalesce(inserted_in_load, {load})",
             last_changed_in_load=str(load),
         )
-        tracking = "modified_at", "inserted_in_load", "last_changed_in_load"
-        self.table.write(load, facts.link_transactions(changed, customers, *tracking))
+        return self.table.write(load, changed)
+
+    def read(self, customers: DataFrame) -> DataFrame:
+        """The fact linked to ``customers``, with the ``TRACKING_COLUMNS``."""
+        return facts.link_transactions(self.table.read(), customers, *TRACKING_COLUMNS)
 
     def loaded_until(self) -> datetime | None:
         """The newest ``modified_at`` merged so far, from which the next load can be requested."""
-        return self.table.read().selectExpr("max(modified_at)").toArrow()[0][0].as_py()
+        return self.table.versions().selectExpr("max(modified_at)").toArrow()[0][0].as_py()
 
 
 class EngagementFact:
     """The daily engagement fact, kept current from numbered loads of sessions and events.
 
-    Distinct counts cannot be added up, and an event may come before its session. So the few columns
-    that matter are kept of every session and event, and each load works out afresh just the
-    customer days that it touches, however old they are.
+    Distinct counts cannot be added up, so the few columns that matter are kept of every session and
+    event, both under the month of the session. Each load works out afresh just the customer days that it
+    touches, however old they are, and opens only their months. An event that comes before its session
+    waits in a table of its own.
     """
 
     def __init__(self, lake: Lake):
-        session_keys = [*CUSTOMER_DAY, "session_id"]
-        self.sessions = BatchedTable.at(lake, "engagement_sessions", SESSION_SCHEMA, session_keys)
-        self.events = BatchedTable.at(lake, "engagement_events", EVENT_SCHEMA)
+        self.sessions = BatchedTable.at(lake, "engagement_sessions", SESSION_SCHEMA, partition=SESSION_MONTH)
+        self.events = BatchedTable.at(lake, "engagement_events", f"{EVENT_SCHEMA}, month int", (), "month")
+        self.waiting = BatchedTable.at(lake, "engagement_waiting_events", EVENT_SCHEMA)
         self.table = BatchedTable.at(lake, "fct_digital_engagement", ENGAGEMENT_SCHEMA, CUSTOMER_DAY)
 
-    def merge(self, load: int, sessions: DataFrame, events: DataFrame, customers: DataFrame) -> None:
+    def merge(self, load: int, sessions: DataFrame, events: DataFrame) -> None:
         """Take in one load of staged sessions and events. Repeating it finishes a stopped merge."""
-        new_sessions, new_events = side_by_side(
+        known = self.sessions.read(load, self.sessions.partitions_of(sessions))
+        new_sessions = self.sessions.write(load, sessions.join(known, "session_id", "left_anti"))
+        placed = self._with_month(load, events.where("session_id IS NOT NULL"), new_sessions)
+        released = self.waiting.read(before=load).join(_months(new_sessions), "session_id")
+        new_events, _ = side_by_side(
             self.table.spark,
-            lambda: self.sessions.write(load, facts.session_days(sessions)),
-            lambda: self.events.write(load, facts.session_events(events)),
+            lambda: self.events.write(load, placed.where("month IS NOT NULL").unionByName(released)),
+            lambda: self.waiting.write(load, placed.where("month IS NULL")),
         )
-        revisited = self.sessions.read(before=load, matching=new_events.select("session_id"))
-        touched = new_sessions.select(*CUSTOMER_DAY).unionByName(revisited.select(*CUSTOMER_DAY))
-        day_sessions = self.sessions.read(matching=touched)
-        day_events = self.events.read(matching=day_sessions.select("session_id"))
-        days = facts.daily_engagement(day_sessions, day_events)
-        self.table.write(load, facts.link_engagement(days, customers))
+
+        touched = _months(new_sessions).unionByName(new_events.select("session_id", "month"))
+        months = self.events.partitions_of(touched)
+        all_sessions = facts.session_days(self.sessions.read(load + 1, months))
+        days = all_sessions.join(touched.select("session_id").distinct(), "session_id").select(*CUSTOMER_DAY)
+        day_events = self.events.read(load + 1, months).drop("month")
+        self.table.write(load, facts.daily_engagement(keep_matching(all_sessions, days), day_events))
+
+    def read(self, customers: DataFrame) -> DataFrame:
+        """The fact linked to ``customers``."""
+        return facts.link_engagement(self.table.read(), customers)
+
+    def _with_month(self, load: int, events: DataFrame, new_sessions: DataFrame) -> DataFrame:
+        """The events with the ``month`` of their session; null where that is unknown.
+
+        A session is nearly always in the same load or in the event's own month. Only for an event whose
+        session is not are the ids of all stored sessions searched.
+        """
+        likely = self.sessions.partitions_of(events.selectExpr("event_at AS session_start_at"))
+        nearby = self.sessions.read(load, likely).unionByName(new_sessions.drop(DELETED))
+        placed = spill(facts.session_events(events).join(_months(nearby), "session_id", "left"))
+        strays = placed.where("month IS NULL").drop("month")
+        if strays.isEmpty():
+            return placed
+        found = strays.join(_months(self.sessions.read(load)), "session_id", "left")
+        return placed.where("month IS NOT NULL").unionByName(spill(found))
+
+
+def _months(sessions: DataFrame) -> DataFrame:
+    return sessions.selectExpr("session_id", f"{SESSION_MONTH} AS month")

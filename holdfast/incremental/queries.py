@@ -1,6 +1,6 @@
 """The change feed jobs over a folder of extracts that also holds ``erp_customer_changes``.
 
-Run again on the same ``output_dir``, each merges the feed as a further batch.
+Run again on the same ``output_dir``, each merges a new feed as a further batch.
 """
 
 from __future__ import annotations
@@ -8,16 +8,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.incremental.customer_history import CustomerHistory
-from holdfast.incremental.customers import CustomerDimension, CustomerTable
+from holdfast.incremental.customers import FEED, CustomerDimension, CustomerTable
+from holdfast.incremental.journal import Journal
 from holdfast.sources.extracts import Extracts
 from holdfast.sources.lake import Lake
 
 
 def customer_changes_apply(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The customer table after the feed's inserts, updates and deletes."""
-    raw, customers = Extracts(spark, data_dir), CustomerTable(Lake(spark, output_dir))
+    raw, lake = Extracts(spark, data_dir), Lake(spark, output_dir)
+    customers, journal = CustomerTable(lake), Journal.at(lake, "customer_table")
     customers.start(raw["erp_customers"])
-    customers.apply(customers.table.next_batch(), raw["erp_customer_changes"])
+    journal.take({FEED: raw[FEED]}, lambda load: customers.apply(load.number, load.tables[FEED]))
     return customers.read()
 
 
@@ -25,7 +27,7 @@ def customer_history_scd2(spark: SparkSession, data_dir: str, output_dir: str |
     """Every state that a customer record has had, with its validity interval."""
     raw, history = Extracts(spark, data_dir), CustomerHistory(Lake(spark, output_dir))
     history.start(raw["erp_customers"])
-    history.apply(history.table.next_batch(), raw["erp_customer_changes"])
+    history.take(raw[FEED])
     return history.table.read()
 
 
@@ -33,6 +35,4 @@ def dim_customer_merge(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Merge the feed into the unified dimension and report what became of each customer."""
     raw, dimension = Extracts(spark, data_dir), CustomerDimension(Lake(spark, output_dir))
     dimension.start(raw["erp_customers"], raw["sf_contacts"])
-    batch = dimension.table.next_batch()
-    dimension.merge(batch, raw["erp_customer_changes"], raw["sf_contacts"])
-    return dimension.merge_report(batch)
+    return dimension.merge_report(dimension.take(raw[FEED], raw["sf_contacts"]))

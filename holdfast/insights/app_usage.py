@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from holdfast.functions.dates import utc_date
 from holdfast.functions.expressions import aliased, derive, literal, named
 from holdfast.functions.keys import email_key
+from holdfast.operators.joins import attach
 from holdfast.warehouse.customers import by_email
 from holdfast.warehouse.rules import ACTIVE_DAYS, RECENT_DAYS
 
@@ -62,15 +63,18 @@ def favourite_features(staged_events: DataFrame, customers: DataFrame) -> DataFr
 
 def with_payload_source(staged_events: DataFrame) -> DataFrame:
     """Add the string under the payload's top-level key "source"; null for anything else."""
-    # The JSON parser stops after the first value and keeps partial results. A marker behind the
-    # payload is reached only if the payload is one well-formed document.
-    wrapped = f"""concat('{{"payload":', event_data, ',"complete":true}}')"""
-    schema = literal("payload struct<source: variant>, complete boolean")
-    parsed = derive(
-        staged_events, parsed=f"from_json({wrapped}, {schema}, map('allowSingleQuotes', 'false'))"
-    )
-    is_text = "parsed.complete AND schema_of_variant(parsed.payload.source) = 'STRING'"
-    return derive(parsed, source=f"if({is_text}, string(parsed.payload.source), NULL)").drop("parsed")
+    # The JSON parser stops after the first value and keeps partial results. So the payload goes into an
+    # array with a seal behind it, which is the second and last element only if the payload is exactly
+    # one well-formed value. A payload cannot forge the seal, since that is its own hash.
+    seal = "xxhash64(event_data)"
+    wrapped = f"""concat('[', event_data, ',{{"seal":', {seal}, '}}]')"""
+    schema = literal("array<struct<source: variant, seal: variant>>")
+    strict = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+    parsed = derive(staged_events, parsed=f"from_json({wrapped}, {schema}, {strict})")
+    is_whole = f"size(parsed) = 2 AND try_cast(get(parsed, 1).seal AS bigint) = {seal}"
+    source = "get(parsed, 0).source"
+    is_text = f"{is_whole} AND schema_of_variant({source}) = 'STRING'"
+    return derive(parsed, source=f"if({is_text}, string({source}), NULL)").drop("parsed")
 
 
 def monthly_feature_usage(staged_events: DataFrame, staged_sessions: DataFrame) -> DataFrame:
@@ -86,9 +90,10 @@ def monthly_feature_usage(staged_events: DataFrame, staged_sessions: DataFrame)
             usage_month=f"trunc({utc_date('event_at')}, 'month')",
         ),
     )
+    # Events are counted before they meet their session, and those without one are scattered by user.
+    counts = events.distinct().groupBy(*events.columns[1:]).agg(*named(events="count(*)"))
     return (
-        events.distinct()
-        .join(staged_sessions.selectExpr("session_id", "platform"), "session_id", "left")
+        attach(counts, staged_sessions.select("session_id", "platform"), "session_id", spread_by="user_key")
         .groupBy("usage_month", "event_type", "platform", "source")
-        .agg(*named(event_count="count(*)", user_count="count(DISTINCT user_key)"))
+        .agg(*named(event_count="sum(events)", user_count="count(DISTINCT user_key)"))
     )

@@ -1,9 +1,13 @@
 """Whether retention outreach lowers churn.
 
-Customers who were at risk when the campaign began are split into those whom the bank then reached,
-by a completed CRM task, and a control group of the rest. Risk is taken as it stood at the start, so
-the outreach cannot have influenced who is compared. The groups are not randomised: comparing within
-risk segments removes the bias of calling riskier customers first, but no other.
+Who has CRM tasks at all differs greatly from who has none, so only customers whom the bank meant to reach
+are compared: those at risk when the campaign began, with a task due during it. They count as treated if
+their first such task was completed, and as controls if it was not. Risk is taken as it stood at the start,
+and customers are compared within risk segments.
+
+The groups are still not randomised, so the same comparison is also made where no effect is possible:
+among the controls, between tasks that were never started and the others. If that placebo shows a
+difference, the verdict is withheld. ``campaigns`` evaluates the campaigns that were randomised.
 """
 
 from __future__ import annotations
@@ -13,36 +17,47 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 
 from holdfast.functions.expressions import aliased, derive, first_match, literal, named
+from holdfast.functions.keys import email_key
 from holdfast.history.point_in_time import scored_on
-from holdfast.insights.follow_up import tasks_per_person
+from holdfast.insights.follow_up import DONE
 from holdfast.ml.labels import recorded_labels
+from holdfast.operators.dedupe import first_per_key
+from holdfast.session import materialize
 from holdfast.warehouse.models import Warehouse
 from holdfast.warehouse.rules import AT_RISK_SCORE
 
 CAMPAIGN_DAYS = 90
 Z_95 = 1.959964
 ALL_SEGMENTS = "All at risk"
+WITHHELD = "withheld: the placebo differs too"
 
 
 def study_groups(warehouse: Warehouse, start: date) -> DataFrame:
-    """Customers at risk on ``start`` who have a recorded outcome, and whether they were reached."""
-    tasks = tasks_per_person(warehouse["stg_sf_tasks"], warehouse["stg_sf_contacts"], warehouse.as_of)
-    treated = f"(last_contact_date >= {literal(start)}) IS TRUE AS treated"
+    """Customers at risk on ``start`` with a recorded outcome, and the status of their first task since."""
+    earliest = "activity_date, task_id"
+    due = warehouse["stg_sf_tasks"].where(
+        f"activity_date BETWEEN {literal(start)} AND {literal(warehouse.as_of)}"
+    )
+    people = warehouse["stg_sf_contacts"].where("email IS NOT NULL")
+    people = people.selectExpr("contact_id", f"md5({email_key('email')}) AS unified_customer_id")
+    tasks = first_per_key(due, ["contact_id"], earliest).join(people, "contact_id")
     return (
         scored_on(warehouse, [start])
         .where(f"churn_risk_score >= {AT_RISK_SCORE}")
         .join(recorded_labels(warehouse), "unified_customer_id")
-        .join(tasks, "unified_customer_id", "left")
-        .selectExpr("unified_customer_id", "risk_segment", treated, "churn_label")
+        .join(first_per_key(tasks, ["unified_customer_id"], earliest), "unified_customer_id")
+        .selectExpr("unified_customer_id", "risk_segment", "task_status", "churn_label")
     )
 
 
-def compare_groups(groups: DataFrame) -> DataFrame:
-    """Churn of treated minus control customers, with a 95% interval, per segment and pooled.
+def compare_groups(
+    groups: DataFrame, stratum: str = "risk_segment", pooled_name: str = ALL_SEGMENTS, **differences: str
+) -> DataFrame:
+    """Churn of treated minus control customers, with a 95% interval, per ``stratum`` and pooled.
 
-    The pooled difference weighs the segments as Mantel and Haenszel do. Variances add one churned
-    and one retained customer to each group (Agresti and Caffo), so that a small group in which
-    nobody churned does not look certain.
+    The pooled difference weighs the strata as Mantel and Haenszel do, and so do any further aggregates
+    in ``differences``. Variances add one churned and one retained customer to each group (Agresti and
+    Caffo), so that a small group in which nobody churned does not look certain.
     """
     counts = {
         "treated_customers": "count_if(treated)",
@@ -59,14 +74,15 @@ def compare_groups(groups: DataFrame) -> DataFrame:
         return f"{adjusted} * (1 - {adjusted}) / ({arm}_customers + 2)"
 
     segments = derive(
-        groups.groupBy("risk_segment").agg(*named(**counts)),
+        groups.groupBy(stratum).agg(*named(**counts, **differences)),
         weight="treated_customers / (treated_customers + control_customers) * control_customers",
         gap=f"{rate('treated')} - {rate('control')}",
         variance=f"{variance('treated')} + {variance('control')}",
     )
-    pooled = segments.rollup("risk_segment").agg(
+    pooled = segments.rollup(stratum).agg(
         *named(
             **{name: f"sum({name})" for name in counts},
+            **{name: f"try_divide(sum(weight * {name}), sum(weight))" for name in differences},
             churn_difference="try_divide(sum(weight * gap), sum(weight))",
             standard_error="try_divide(sqrt(sum(weight * weight * variance)), sum(weight))",
         )
@@ -78,7 +94,7 @@ def compare_groups(groups: DataFrame) -> DataFrame:
         (f"{low} > 0", "higher churn"),
     ]
     return pooled.selectExpr(
-        f"coalesce(risk_segment, {literal(ALL_SEGMENTS)}) AS risk_segment",
+        f"coalesce({stratum}, {literal(pooled_name)}) AS {stratum}",
         *counts,
         *aliased(
             treated_churn_rate=rate("treated"),
@@ -89,9 +105,23 @@ def compare_groups(groups: DataFrame) -> DataFrame:
             z_score="churn_difference / standard_error",
             verdict=first_match(verdicts, "no clear effect"),
         ),
+        *differences,
+    )
+
+
+def checked_comparison(groups: DataFrame) -> DataFrame:
+    """Completed against other first tasks, with the placebo's difference and a verdict only if that holds."""
+    placebo = derive(groups.where(f"NOT {DONE}"), treated="task_status <=> 'Not Started'")
+    placebo = compare_groups(placebo).selectExpr(
+        "risk_segment", "churn_difference AS placebo_difference", "z_score AS placebo_z_score"
+    )
+    compared = compare_groups(derive(groups, treated=DONE)).join(placebo, "risk_segment", "left")
+    return derive(
+        compared, verdict=f"if(abs(placebo_z_score) > {literal(Z_95)}, {literal(WITHHELD)}, verdict)"
     )
 
 
 def outreach_effect(warehouse: Warehouse, campaign_days: int = CAMPAIGN_DAYS) -> DataFrame:
     """The effect of the outreach of the last ``campaign_days`` days."""
-    return compare_groups(study_groups(warehouse, warehouse.as_of - timedelta(campaign_days)))
+    start = warehouse.as_of - timedelta(campaign_days)
+    return checked_comparison(materialize(study_groups(warehouse, start)))

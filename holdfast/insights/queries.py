@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.insights import app_usage, follow_up, outreach, signals, territories
+from holdfast.insights import app_usage, campaigns, follow_up, outreach, signals, territories
 from holdfast.settings import AS_OF
 from holdfast.warehouse.models import Warehouse
 
@@ -32,10 +32,17 @@ def territory_hierarchy_rollup(spark: SparkSession, data_dir: str, as_of: date =
 
 
 def retention_ab_test(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Churn of at-risk customers who were contacted against that of those who were not."""
+    """Churn of at-risk customers whose planned contact took place against those whose did not."""
     return outreach.outreach_effect(Warehouse.open(spark, data_dir, as_of))
 
 
+def campaign_effects(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Closures within 90 days in the treatment and control arms of each randomised campaign."""
+    raw = Warehouse.open(spark, data_dir, as_of).raw
+    tables = raw["erp_campaign_assignments"], raw["erp_account_closures"], raw["erp_customers"]
+    return campaigns.campaign_effects(*tables, as_of)
+
+
 def worklist_follow_up(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Whether each worklist customer has been contacted, is due to be, or has been overlooked."""
     warehouse = Warehouse.open(spark, data_dir, as_of)

@@ -3,66 +3,85 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.expressions import derive, literal
+from holdfast.functions.expressions import derive, literals
 from holdfast.ml import features
 from holdfast.ml.labels import with_recorded_label, with_split
 from holdfast.session import materialize, side_by_side
 from holdfast.warehouse.models import Warehouse
 
-# Learners pass over their rows hundreds of times, so tasks should be neither tiny nor too large to
-# hold in memory.
-MIN_TASK_ROWS = 10_000
-MAX_TASK_ROWS = 250_000
+# Learners hold a partition's rows in memory and pass over them hundreds of times.
+PARTITION_ROWS = 100_000
+# The fold to leave out for a model of all rows.
+NO_FOLD = -1
 
 NO_LABELS = "There are no labelled customers to learn from."
 
 
-def _label_counts(rows: DataFrame) -> tuple[int, int]:
-    """The number of rows, which must not be 0, and of churned customers among them."""
-    size, churned = rows.selectExpr("count(*)", "count_if(churn_label = 1)").first()
-    if size == 0:
-        raise ValueError(NO_LABELS)
-    return size, churned
-
-
 @dataclass(frozen=True)
 class TrainingRows:
-    """Rows of ``unified_customer_id``, ``churn_label``, ``fold`` and ``features`` to learn from."""
+    """Rows of ``unified_customer_id``, ``churn_label``, ``fold`` and ``width`` ``features`` to learn from.
+
+    A tree's node with up to ``task_rows`` rows is grown in one task, a larger one by passes over all
+    partitions. Neither this limit nor the partitioning has any effect on a fitted tree.
+    """
 
     rows: DataFrame
-    size: int
-    churned: int
+    #: The number of rows by fold and label.
+    counts: Mapping[tuple[int | None, int], int]
+    width: int
+    task_rows: int = 50_000
+
+    def __post_init__(self) -> None:
+        if not self.counts:
+            raise ValueError(NO_LABELS)
 
     @classmethod
     def of(cls, prepared: DataFrame) -> TrainingRows:
-        size, churned = _label_counts(prepared)
-        cores = prepared.sparkSession.sparkContext.defaultParallelism
-        tasks = max(math.ceil(size / MAX_TASK_ROWS), min(cores, size // MIN_TASK_ROWS))
-        # A fixed row order makes seeded learners repeatable, also when a lost task is rerun.
         rows = prepared.select("unified_customer_id", "churn_label", "fold", "features")
-        rows = rows.repartition(tasks, "unified_customer_id").sortWithinPartitions("unified_customer_id")
-        return cls(materialize(rows), size, churned)
+        groups = rows.groupBy("fold", "churn_label", F.size("features")).count().collect()
+        counts = {(fold, label): count for fold, label, _, count in groups}
+        return cls(rows, counts, max((width for _, _, width, _ in groups), default=0))
+
+    @property
+    def size(self) -> int:
+        return sum(self.counts.values())
+
+    @property
+    def churned(self) -> int:
+        return sum(count for (_, label), count in self.counts.items() if label == 1)
+
+    @property
+    def folds(self) -> list[int]:
+        return sorted({fold for fold, _ in self.counts if fold is not None})
+
+    @property
+    def class_weights(self) -> tuple[float, float]:
+        """The weights of a retained and of a churned customer that make both labels count equally."""
+        return self.size / 2 / max(self.size - self.churned, 1), self.size / 2 / max(self.churned, 1)
+
+    def fold(self, fold: int) -> DataFrame:
+        return self.rows.where(f"fold = {fold}")
 
     def without(self, fold: int) -> TrainingRows:
         """The rows outside a fold."""
-        rows = self.rows.where(f"fold <> {fold}")
-        return TrainingRows(rows, *_label_counts(rows))
+        counts = {group: count for group, count in self.counts.items() if group[0] != fold}
+        return replace(self, rows=self.rows.where(f"NOT fold <=> {fold}"), counts=counts)
 
     def balanced(self) -> DataFrame:
         """The rows as MLlib takes them, with a ``weight`` that makes both labels count equally."""
-        peers = f"if(churn_label = 1, {self.churned}, {self.size - self.churned})"
         two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
         return self.rows.select(
             array_to_vector("features").alias("features"),
             F.expr("double(churn_label)").alias("label", metadata=two_classes),
-            F.expr(f"{literal(self.size / 2)} / {peers}").alias("weight"),
+            F.expr(f"array({literals(self.class_weights)})[churn_label]").alias("weight"),
         )
 
 
@@ -81,10 +100,11 @@ class Dataset:
         ``hold_out`` every labelled customer is a training row.
         """
         labelled = inputs.where("churn_label IS NOT NULL")
-        rows, fences = side_by_side(
+        rows, fences, size = side_by_side(
             inputs.sparkSession,
             lambda: with_split(labelled) if hold_out else derive(labelled, split="'train'", fold="int(NULL)"),
             lambda: features.fit_fences(inputs),
+            labelled.count,
         )
         training = features.fill_gaps(features.cap_outliers(rows.where("split = 'train'"), fences))
         preparation = features.Preparation(fences, features.fit_scaling(training))
@@ -93,7 +113,8 @@ class Dataset:
         prepared = rows.selectExpr(
             "unified_customer_id", "churn_label", "split", "fold", f"{preparation.vector()} AS features"
         )
-        return cls(materialize(prepared), preparation)
+        partitions = math.ceil(size / PARTITION_ROWS)
+        return cls(materialize(prepared.repartition(partitions, "unified_customer_id")), preparation)
 
     @cached_property
     def training(self) -> TrainingRows:
@@ -103,12 +124,13 @@ class Dataset:
     def test(self) -> DataFrame:
         return self.rows.where("split = 'test'")
 
-    def fold(self, number: int) -> DataFrame:
-        return self.rows.where(f"fold = {number}")
 
+def model_inputs(warehouse: Warehouse, feature_rows: DataFrame | None = None) -> DataFrame:
+    """Every customer's ids, recorded label and unprepared model inputs, computed once.
 
-def model_inputs(warehouse: Warehouse) -> DataFrame:
-    """Every customer's ids, recorded label and unprepared model inputs, computed once."""
-    rows = features.with_engineered(with_recorded_label(warehouse.customer_features, warehouse))
+    The inputs come from ``feature_rows``, by default the warehouse's feature table.
+    """
+    table = warehouse.customer_features if feature_rows is None else feature_rows
+    rows = features.with_engineered(with_recorded_label(table, warehouse))
     ids = "unified_customer_id", "erp_customer_id", "email"
     return materialize(rows.selectExpr(*ids, "churn_label", *features.MODEL_INPUTS))

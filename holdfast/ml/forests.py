@@ -1,96 +1,228 @@
-"""Class-balanced random forests, grown by MLlib."""
+"""Class-balanced random forests and extremely randomised trees.
+
+MLlib's learner has no random thresholds and no least size for a split, and its bootstrap depends on how
+the rows are partitioned. So the trees are grown here, and the executors write them as an MLlib model,
+which does all scoring, saving and loading in the JVM.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import partial
-from itertools import batched, chain
-from threading import BoundedSemaphore
+import json
+import math
+import sys
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
+from operator import add
 
 import numpy as np
-import pandas as pd
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark import RDD, StorageLevel, cloudpickle
+from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.functions.expressions import aliased
-from holdfast.ml.dataset import TrainingRows
+from holdfast.functions.expressions import literal
+from holdfast.ml.blocks import bin_edges, load_blocks
+from holdfast.ml.dataset import NO_FOLD, TrainingRows
+from holdfast.ml.growing import Grower, TreeKey
 from holdfast.ml.learner import Learner
-from holdfast.ml.trees import Tree, TreeEnsemble
-from holdfast.session import concurrently, scratch_folder
-from holdfast.settings import SEED
+from holdfast.ml.trees import NEGLIGIBLE, NO_SPLIT, ROW_DRAW, Block, Criterion, Growth, Tree, uniform
+from holdfast.session import concurrently, scratch_folder, side_by_side
+from holdfast.sources import files
+
+# Tasks carry this module with them, so executors need no installed copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# MLlib serialises all the trees of a fit for each of its passes, on one thread. Trees are
-# independent, so a forest is grown sooner as several small fits side by side. A tree has at most
-# one leaf per row, so the fewer the rows, the more trees one fit can take.
-MIN_TREES_PER_FIT = 50
-LEAVES_PER_FIT = 300_000
-# Each running fit caches its own copy of the rows, so all forests together share a few places.
-_fit_places = BoundedSemaphore(6)
+# The chances that a bootstrap sample holds a row at most 0, 1, 2, ... times.
+POISSON_STEPS = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(16)])
+# Held-out rows meet so many trees at a time.
+TREES_PER_TILE = 50
+MLLIB_CLASSES = "org.apache.spark.ml.classification"
+
+
+@dataclass(frozen=True)
+class BalancedGini(Criterion):
+    """Measures: distinct rows, and draws of retained and of churned customers, which count by ``weights``."""
+
+    weights: tuple[float, float]
+    bootstrap: bool
+
+    def measures(self, block: Block, number: int) -> np.ndarray:
+        draws = np.ones(len(block.labels))
+        if self.bootstrap:
+            draws *= np.searchsorted(POISSON_STEPS, uniform(ROW_DRAW, number, block.lots))
+        return np.array([draws > 0, draws * (1 - block.labels), draws * block.labels])
+
+    def merit(self, sums: np.ndarray) -> np.ndarray:
+        retained, churned = sums[1] * self.weights[0], sums[2] * self.weights[1]
+        return -2 * retained * churned / np.maximum(retained + churned, NEGLIGIBLE)
+
+    def is_mixed(self, sums: np.ndarray) -> np.ndarray:
+        return (sums[1] > 0) & (sums[2] > 0)
+
+
+@dataclass(frozen=True)
+class ForestModel:
+    """A fitted forest. Its probability is the mean of its leaves' weighted churn shares."""
+
+    trees: RandomForestClassificationModel
+
+    @classmethod
+    def load(cls, folder: str) -> ForestModel:
+        trees = RandomForestClassificationModel.load(folder).setFeaturesCol("_vector")
+        return cls(trees.setProbabilityCol("_chances").setPredictionCol("").setRawPredictionCol(""))
+
+    def save(self, folder: str) -> None:
+        self.trees.save(folder)
+
+    def score(self, rows: DataFrame, name: str = "churn_probability") -> DataFrame:
+        """Add the churn probability for the column ``features``."""
+        scored = self.trees.transform(rows.withColumn("_vector", array_to_vector("features")))
+        return scored.withColumn(name, vector_to_array("_chances")[1]).drop("_vector", "_chances")
+
+    def importances(self) -> np.ndarray:
+        """Each feature's share of a tree's impurity decrease, averaged over the trees that split."""
+        return self.trees.featureImportances.toArray()
 
 
 @dataclass(frozen=True)
 class Forest(Learner):
-    """Settings of a forest. Without ``bootstrap`` every tree sees all rows."""
+    """Settings of a forest. Each node considers the square root of the number of features.
+
+    With ``bins`` it is a random forest: each tree learns from a bootstrap sample, and each feature offers
+    the edges of that many quantile bins as thresholds. With ``None`` the trees are extremely randomised
+    (Geurts et al., 2006): they learn from all rows, and each feature offers one random threshold.
+    """
 
     num_trees: int = 300
     max_depth: int = 15
     min_split_rows: int = 2
     min_leaf_rows: int = 1
-    bootstrap: bool = True
-
-    def fit(self, training: TrainingRows) -> TreeEnsemble:
-        trees_per_fit = max(MIN_TREES_PER_FIT, LEAVES_PER_FIT // training.size)
-        rows, fits = training.balanced(), batched(range(self.num_trees), trees_per_fit)
-        trees = chain.from_iterable(concurrently(rows.sparkSession, partial(self._grow, rows), fits))
-        # MLlib has no limit on the rows needed for a split, so it is applied afterwards.
-        return TreeEnsemble(list(trees)).cut(self.num_trees, self.max_depth, self.min_split_rows)
-
-    def _grow(self, rows: DataFrame, tree_numbers: Sequence[int]) -> list[Tree]:
-        learner = RandomForestClassifier(
-            numTrees=len(tree_numbers),
-            maxDepth=self.max_depth,
-            minInstancesPerNode=self.min_leaf_rows,
-            bootstrap=self.bootstrap,
-            featureSubsetStrategy="sqrt",
-            weightCol="weight",
-            cacheNodeIds=True,
-            seed=SEED + tree_numbers[0],
-        )
-        with _fit_places:
-            grown = learner.fit(rows)
-        return _export(rows.sparkSession, grown)
-
-
-def _export(spark: SparkSession, model: RandomForestClassificationModel) -> list[Tree]:
-    """Read the trees from the node table that MLlib saves, since Python cannot walk them."""
-    folder = scratch_folder(spark, "forest")
-    model.write().save(folder)
-    weight = "(impurityStats[0] + impurityStats[1])"
-    nodes = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
-    nodes = nodes.selectExpr(
+    bins: int | None = 32
+
+    def fit(self, training: TrainingRows) -> ForestModel:
+        spark = training.rows.sparkSession
+        folder = scratch_folder(spark, "forest")
+        with self.grown(training) as trees:
+            _write_as_mllib_model(spark, trees, self.num_trees, training.width, folder)
+        return ForestModel.load(folder)
+
+    @contextmanager
+    def grown(self, training: TrainingRows) -> Iterator[RDD]:
+        """Pairs of number and tree, whose sums are rows and the weights of both labels."""
+        all_edges = self.bins and bin_edges(training, [NO_FOLD], self.bins)
+        edges, weights = all_edges and all_edges[NO_FOLD], training.class_weights
+        limits = math.isqrt(training.width), self.min_split_rows, self.min_leaf_rows
+        growth = Growth(BalancedGini(weights, bootstrap=bool(self.bins)), self.max_depth, self.bins, *limits)
+
+        def in_true_units(pair: tuple[TreeKey, Tree]) -> tuple[int, Tree]:
+            (_, number), tree = pair
+            return number, replace(tree.unbinned(edges) if edges else tree, sums=tree.sums * (1, *weights))
+
+        blocks = load_blocks(training, [NO_FOLD], all_edges).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            grower = Grower(blocks, growth, {NO_FOLD: training.size}, training.width, training.task_rows)
+            yield grower.grow([(NO_FOLD, number) for number in range(self.num_trees)]).map(in_true_units)
+        finally:
+            blocks.unpersist()
+
+    def correct_by_fold(self, training: TrainingRows, folds: Sequence[int]) -> list[int]:
+        return [each for (each,) in correct_by_setting(training, folds, [self])]
+
+
+def correct_by_setting(
+    training: TrainingRows, folds: Sequence[int], grid: Sequence[Forest]
+) -> list[list[int]]:
+    """For each fold and setting, how many of the fold's rows a forest of the other folds gets right.
+
+    The settings may differ in trees, depth and rows to split. No split depends on those below it, so each
+    setting's forest is a part of the most generous one, and only that is grown. It is scored in tiles of
+    some trees and one block of rows, and never gathered.
+    """
+    limits = [(each.num_trees, each.max_depth, each.min_split_rows) for each in grid]
+    counts, depths, split_rows = zip(*limits)
+    generous = replace(grid[0], num_trees=max(counts), max_depth=max(depths), min_split_rows=min(split_rows))
+    cuts = set(zip(depths, split_rows))
+    groves = range(math.ceil(generous.num_trees / TREES_PER_TILE))
+
+    def vote(tile: tuple[tuple[int, int], tuple[Iterable, Iterable]]) -> Iterator[tuple[int, np.ndarray]]:
+        """The part of each setting's probability that a tile adds, and as a last row the labels' part."""
+        (block_number, grove), (trees, blocks) = tile
+        for block in blocks:
+            shares = np.zeros((len(limits), len(block.labels)))
+            for number, tree in sorted(trees, key=lambda pair: pair[0]):
+                by_cut = {cut: _churn_shares(tree.pruned(*cut), block) for cut in cuts}
+                shares += [by_cut[depth, rows] * (number < count) / count for count, depth, rows in limits]
+            yield block_number, np.vstack([shares, block.labels * (grove == 0)])
+
+    def correct(fold: int) -> list[int]:
+        held_out = load_blocks(replace(training, rows=training.fold(fold)), [NO_FOLD], None)
+        numbers = range(held_out.getNumPartitions())
+
+        def to_each_grove(number: int, found: Iterable[Mapping[int, Block]]) -> Iterator[tuple]:
+            return (((number, grove), blocks[NO_FOLD]) for blocks in found for grove in groves)
+
+        with generous.grown(training.without(fold)) as trees:
+            trees = trees.flatMap(lambda pair: [((n, pair[0] // TREES_PER_TILE), pair) for n in numbers])
+            tiles = trees.cogroup(held_out.mapPartitionsWithIndex(to_each_grove), len(numbers) * len(groves))
+            votes = tiles.flatMap(vote).reduceByKey(add, len(numbers)).values()
+            hits = votes.map(lambda rows: ((rows[:-1] > 0.5) == rows[-1]).sum(axis=1))
+            return hits.fold(np.zeros(len(limits), np.int64), add).tolist()
+
+    return concurrently(training.rows.sparkSession, correct, folds)
+
+
+def _churn_shares(tree: Tree, block: Block) -> np.ndarray:
+    _, retained, churned = tree.sums[tree.leaves(block.inputs)].T
+    return churned / np.maximum(retained + churned, NEGLIGIBLE)
+
+
+def _write_as_mllib_model(spark: SparkSession, trees: RDD, count: int, width: int, folder: str) -> None:
+    """Write the trees in MLlib's persistence format, which Spark keeps readable across releases."""
+
+    def metadata(kind: str, settings: dict, **more: int) -> str:
+        header = {"class": f"{MLLIB_CLASSES}.{kind}", "timestamp": 0, "sparkVersion": spark.version}
+        return json.dumps({**header, "uid": kind, "paramMap": settings, "defaultParamMap": {}, **more})
+
+    def as_lists(pair: tuple[int, Tree]) -> tuple:
+        number, tree = pair
+        columns = tree.feature, tree.threshold, tree.left, tree.gain, *tree.sums.T
+        return number, [*zip(*(column.tolist() for column in columns))]
+
+    schema = (
+        "treeID int, nodes array<struct<feature int, threshold double, left int, gain double, "
+        "size double, retained double, churned double>>"
+    )
+    nodes = spark.createDataFrame(trees.map(as_lists), schema, verifySchema=False)
+    weight, is_leaf = f"greatest(node.retained + node.churned, {NEGLIGIBLE})", f"node.feature = {NO_SPLIT}"
+    nodes = nodes.selectExpr("treeID", "posexplode(nodes) AS (id, node)").selectExpr(
         "treeID",
-        "id",
-        *aliased(
-            feature="smallint(greatest(split.featureIndex, 0))",
-            threshold="coalesce(get(split.leftCategoriesOrThreshold, 0), 0)",
-            left="if(leftChild < 0, id, leftChild)",
-            right="if(rightChild < 0, id, rightChild)",
-            value=f"coalesce(try_divide(impurityStats[1], {weight}), 0.5)",
-            gain=f"greatest(gain, 0) * {weight}",
-            size="rawCount",
-        ),
+        f"""struct(
+            id,
+            double(node.churned > node.retained) AS prediction,
+            2 * node.retained * node.churned / pow({weight}, 2) AS impurity,
+            array(node.retained, node.churned) AS impurityStats,
+            bigint(node.size) AS rawCount,
+            if({is_leaf}, -1, node.gain / {weight}) AS gain,
+            if({is_leaf}, -1, node.left) AS leftChild,
+            if({is_leaf}, -1, node.left + 1) AS rightChild,
+            struct(
+                node.feature AS featureIndex,
+                array(node.threshold) AS leftCategoriesOrThreshold,
+                -1 AS numCategories
+            ) AS split
+        ) AS nodeData""",
+    )
+    of_trees = spark.range(0, count, 1, 1).selectExpr(
+        "int(id) AS treeID",
+        f"{literal(metadata('DecisionTreeClassificationModel', {}))} AS metadata",
+        "1D AS weights",
+    )
+    side_by_side(
+        spark,
+        lambda: nodes.write.parquet(f"{folder}/data"),
+        lambda: of_trees.write.parquet(f"{folder}/treesMetadata"),
     )
-    table = nodes.toArrow().to_pandas().sort_values(["treeID", "id"])
-    return [_tree(one) for _, one in table.groupby("treeID")]
-
-
-def _tree(nodes: pd.DataFrame) -> Tree:
-    arrays = {name: nodes[name].to_numpy() for name in nodes.columns.drop(["treeID", "id"])}
-    left, right = arrays["left"], arrays["right"]
-    depth, level, nodes_at_level = np.zeros(len(nodes), np.int8), 0, np.array([0])
-    while len(nodes_at_level):
-        depth[nodes_at_level] = level
-        parents = nodes_at_level[left[nodes_at_level] != nodes_at_level]
-        level, nodes_at_level = level + 1, np.concatenate([left[parents], right[parents]])
-    return Tree(**arrays, depth=depth)
+    sizes = {"numFeatures": width, "numClasses": 2, "numTrees": count}
+    of_forest = metadata("RandomForestClassificationModel", {"numTrees": count, "impurity": "gini"}, **sizes)
+    files.write_text(spark, f"{folder}/metadata/part-00000", of_forest)

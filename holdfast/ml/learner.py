@@ -4,13 +4,19 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from typing import TYPE_CHECKING
+from typing import Protocol
 
+from pyspark.sql import DataFrame
+
+from holdfast.functions.expressions import flag
 from holdfast.ml.dataset import TrainingRows
+from holdfast.ml.predictions import PREDICTS_CHURN
 from holdfast.session import concurrently
 
-if TYPE_CHECKING:
-    from holdfast.ml.model import Classifier
+
+class Classifier(Protocol):
+    def score(self, rows: DataFrame, name: str = "churn_probability") -> DataFrame:
+        """Add the churn probability for the column ``features``."""
 
 
 class Learner(ABC):
@@ -23,3 +29,14 @@ class Learner(ABC):
     def fit_without(self, training: TrainingRows, folds: Sequence[int]) -> list[Classifier]:
         """For each of ``folds``, a classifier fitted on the rows outside it."""
         return concurrently(training.rows.sparkSession, lambda fold: self.fit(training.without(fold)), folds)
+
+    def correct_by_fold(self, training: TrainingRows, folds: Sequence[int]) -> list[int]:
+        """How many rows of each fold a classifier of the other folds gets right."""
+
+        def correct(pair: tuple[int, Classifier]) -> int:
+            fold, classifier = pair
+            scored = classifier.score(training.fold(fold))
+            return scored.where(f"{flag(PREDICTS_CHURN)} = churn_label").count()
+
+        classifiers = self.fit_without(training, folds)
+        return concurrently(training.rows.sparkSession, correct, zip(folds, classifiers))

@@ -12,8 +12,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.functions.expressions import derive, literal
+from holdfast.history.point_in_time import month_ends
 from holdfast.ml import evaluation, exploration, features, labels, predictions, scoring, selection
 from holdfast.ml.dataset import Dataset, model_inputs
+from holdfast.ml.early_warning import early_warning
 from holdfast.ml.model import ModelStore, importance_ranking
 from holdfast.ml.training import train
 from holdfast.operators.sets import fixed_rows
@@ -103,24 +105,24 @@ def scaled_feature_matrix(
 
 def logistic_regression_churn(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Predictions of the class-balanced logistic regression for training and test customers."""
-    dataset = _dataset(spark, data_dir, as_of)
-    fitted = selection.CANDIDATES["Logistic Regression"].fit(dataset.training)
-    return selection.predictions(dataset, fitted.probability())
+    return _fit_and_predict(_dataset(spark, data_dir, as_of), "Logistic Regression")
 
 
 def gradient_boosting_churn(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Predictions of gradient-boosted trees for training and test customers."""
-    dataset = _dataset(spark, data_dir, as_of)
-    fitted = selection.CANDIDATES["Gradient Boosting"].fit(dataset.training)
-    return selection.predictions(dataset, fitted.probability())
+    return _fit_and_predict(_dataset(spark, data_dir, as_of), "Gradient Boosting")
+
+
+def extra_trees_churn(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Predictions of extremely randomised trees for training and test customers."""
+    return _fit_and_predict(_dataset(spark, data_dir, as_of), "Extra Trees")
 
 
 def adaboost_churn(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Predictions of AdaBoost for training and test customers."""
     dataset = _dataset(spark, data_dir, as_of)
     fitted = selection.CANDIDATES["AdaBoost"].fit(dataset.training)
-    predicted = selection.predictions(dataset, fitted.probability())
-    return derive(predicted, rounds_used=literal(len(fitted.trees)))
+    return derive(selection.predictions(fitted.score(dataset.rows)), rounds_used=literal(len(fitted.trees)))
 
 
 def model_comparison(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -162,7 +164,7 @@ def train_churn_model(
     """Train, choose and save the churn model, and return its predictions for labelled customers."""
     dataset = _dataset(spark, data_dir, as_of)
     model = train(dataset, ModelStore(spark, model_dir or scratch_folder(spark, "models")))
-    predicted = selection.predictions(dataset, model.classifier.probability())
+    predicted = selection.predictions(model.classifier.score(dataset.rows))
     return derive(predicted, model_name=literal(model.name))
 
 
@@ -179,6 +181,15 @@ def score_customers(
     return scoring.score_customers(Warehouse.open(spark, data_dir, as_of), store, lake).drop("scored_at")
 
 
+def churn_early_warning(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
+    """Learn closures within 90 days from six months ago, and test the warning on three months ago."""
+    store = ModelStore(spark, model_dir or scratch_folder(spark, "models"))
+    train_on, test_on = month_ends(as_of, 7)[0], month_ends(as_of, 4)[0]
+    return early_warning(Warehouse.open(spark, data_dir, as_of), store, train_on, test_on)
+
+
 def high_risk_ml_customers(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The worklist by churn probability, here that of the behaviour rules."""
     scored = Warehouse.open(spark, data_dir, as_of).scored_customers
@@ -207,6 +218,10 @@ def churn_lift_by_decile(
     return evaluation.lift_by_decile(_judged(spark, data_dir, predictions_dir, as_of))
 
 
+def _fit_and_predict(dataset: Dataset, name: str) -> DataFrame:
+    return selection.predictions(selection.CANDIDATES[name].fit(dataset.training).score(dataset.rows))
+
+
 def _judged(spark: SparkSession, data_dir: str, predictions_dir: str | None, as_of: date) -> DataFrame:
     warehouse = Warehouse.open(spark, data_dir, as_of)
     predicted = predictions.stored_or_baseline(spark, predictions_dir, warehouse)

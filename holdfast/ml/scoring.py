@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
-from holdfast.functions.expressions import aliased, literal
+from holdfast.functions.expressions import aliased, derive, literal
 from holdfast.ml import predictions
 from holdfast.ml.dataset import Dataset, model_inputs
 from holdfast.ml.model import ChurnModel, ModelStore
@@ -13,6 +15,7 @@ from holdfast.sources.lake import Lake
 from holdfast.warehouse.models import Warehouse
 
 PREDICTIONS = ("ml", "churn_predictions")
+PREDICTION_HISTORY = ("ml", "churn_prediction_history")
 FOREST = "Random Forest"
 
 
@@ -29,26 +32,39 @@ def train_fallback(inputs: DataFrame, store: ModelStore) -> ChurnModel:
 
 
 def score_customers(warehouse: Warehouse, store: ModelStore, lake: Lake) -> DataFrame:
-    """Replace the predictions table and the worklist view over it, and return the table.
+    """Store everyone's predictions, replace the worklist view over them, and return them.
 
     If the store holds no model that loads, a fallback is trained and saved first.
     """
-    features, model, source = warehouse.customer_features, store.load(), "Loaded from file"
-    if model is None:
+    features, model = warehouse.customer_features, store.load()
+    if newly_trained := model is None:
         features = model_inputs(warehouse)
-        model, source = train_fallback(features, store), "Newly trained"
+        model = train_fallback(features, store)
+    stored = store_predictions(model, features, lake, warehouse.as_of, newly_trained)
+    publish_worklist(warehouse, lake)
+    return stored
+
 
+def store_predictions(
+    model: ChurnModel, features: DataFrame, lake: Lake, as_of: date, newly_trained: bool
+) -> DataFrame:
+    """Replace the predictions table, and that date's part of their history. Returns the table."""
+    source = "Newly trained" if newly_trained else "Loaded from file"
     scored = predictions.with_prediction(model.with_probability(features)).selectExpr(
         *predictions.PREDICTION_COLUMNS,
         *aliased(model_name=literal(model.name), model_source=literal(source), scored_at="now()"),
     )
-    stored = lake.overwrite(*PREDICTIONS, scored)
+    stored = lake.overwrite(*PREDICTIONS, scored, as_of)
+    lake.replace_dates(*PREDICTION_HISTORY, derive(stored, score_date=literal(as_of)), "score_date")
+    return stored
+
 
+def publish_worklist(warehouse: Warehouse, lake: Lake) -> None:
+    """Replace the view of the current predictions with contact details, in the session and in the lake."""
     details = warehouse.customer_360.selectExpr(
         "unified_customer_id", *predictions.CONTACT_COLUMNS, "total_transaction_amount"
     )
-    predictions.publish_worklist(stored.join(details, "unified_customer_id", "left"))
+    predictions.publish_worklist(lake.read(*PREDICTIONS).join(details, "unified_customer_id", "left"))
     if lake.has("gold", "customer_360"):
         query = predictions.worklist_sql(lake.relation(*PREDICTIONS), lake.relation("gold", "customer_360"))
         lake.replace_view("ml", predictions.WORKLIST_VIEW, query)
-    return stored

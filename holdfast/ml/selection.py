@@ -6,60 +6,58 @@ Independent fits are submitted side by side, so that they share the cluster.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from itertools import product
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from holdfast.functions.expressions import derive, flag, named
+from holdfast.functions.expressions import derive, flag, literal
 from holdfast.ml.boosting import AdaBoost, GradientBoosting
 from holdfast.ml.dataset import Dataset, TrainingRows
 from holdfast.ml.evaluation import metrics
-from holdfast.ml.forests import Forest
-from holdfast.ml.labels import FOLDS
-from holdfast.ml.learner import Learner
+from holdfast.ml.forests import Forest, ForestModel, correct_by_setting
+from holdfast.ml.learner import Classifier, Learner
 from holdfast.ml.linear import Logistic
-from holdfast.ml.model import Classifier, SoftVote
+from holdfast.ml.model import SoftVote
 from holdfast.ml.predictions import PREDICTS_CHURN
-from holdfast.ml.trees import TreeEnsemble, over_features
 from holdfast.operators.sets import fixed_rows, union_all
-from holdfast.session import concurrently
+from holdfast.session import concurrently, spill
 
 CANDIDATES: Mapping[str, Learner] = {
     "Random Forest": Forest(num_trees=300, max_depth=15, min_split_rows=5, min_leaf_rows=2),
     "HistGradientBoosting": GradientBoosting(num_trees=300, max_depth=10, min_leaf_rows=20),
     "Gradient Boosting": GradientBoosting(num_trees=200, max_depth=6, subsample=0.8),
-    "Extra Trees": Forest(num_trees=300, max_depth=15, min_split_rows=5, bootstrap=False),
+    "Extra Trees": Forest(num_trees=300, max_depth=15, min_split_rows=5, bins=None),
     "AdaBoost": AdaBoost(num_trees=200),
     "Logistic Regression": Logistic(),
 }
 FOREST_GRID = tuple(Forest(*setting) for setting in product((300, 400), (15, 20), (3, 5)))
-FOLD_NUMBERS = range(1, FOLDS + 1)
 VOTE_WEIGHTS = (3, 2, 1)
 VOTERS = ("first", "second", "third")
 
-CORRECT = f"count_if({flag(PREDICTS_CHURN)} = churn_label)"
-
 
 def fit_all(training: TrainingRows, learners: Mapping[str, Learner]) -> dict[str, Classifier]:
     spark = training.rows.sparkSession
     return dict(zip(learners, concurrently(spark, lambda each: each.fit(training), learners.values())))
 
 
-def predictions(dataset: Dataset, probability: Column, *details: Column) -> DataFrame:
-    """Every labelled customer, training and test alike, with a probability and a prediction."""
+def predictions(scored: DataFrame, *details: str) -> DataFrame:
+    """Scored rows of a dataset, training and test alike, with their probability and a prediction."""
     ids = "unified_customer_id", "churn_label", "split"
-    scored = dataset.rows.select(*ids, *details, probability.alias("churn_probability"))
-    return derive(scored, churn_prediction=flag(PREDICTS_CHURN))
+    return derive(
+        scored.selectExpr(*ids, *details, "churn_probability"), churn_prediction=flag(PREDICTS_CHURN)
+    )
 
 
 def scored_by_each(rows: DataFrame, classifiers: Mapping[str, Classifier]) -> DataFrame:
     """One row per customer and ``model``."""
-    columns = (classifier.probability().alias(name) for name, classifier in classifiers.items())
-    wide = rows.select("churn_label", "fold", *columns)
-    return wide.unpivot(["churn_label", "fold"], list(classifiers), "model", "churn_probability")
+
+    def score(name: str) -> DataFrame:
+        scored = classifiers[name].score(rows)
+        return spill(scored.selectExpr("churn_label", f"{literal(name)} AS model", "churn_probability"))
+
+    return union_all(concurrently(rows.sparkSession, score, classifiers))
 
 
 def compare(dataset: Dataset, classifiers: Mapping[str, Classifier]) -> DataFrame:
@@ -85,36 +83,31 @@ def vote_of(classifiers: Mapping[str, Classifier], ranked_names: Sequence[str])
 def vote_in_detail(dataset: Dataset, classifiers: Mapping[str, Classifier]) -> DataFrame:
     """The predictions of the best classifiers' vote, with each voter's name and probability."""
     names = [row["model"] for row in leaderboard(dataset, classifiers)]
-    vote = vote_of(classifiers, names)
-    ballots = [member.probability() for member in vote.members]
-    return predictions(
-        dataset,
-        vote.combine(ballots),
-        *(F.lit(name).alias(f"{voter}_model") for voter, name in zip(VOTERS, names)),
-        *(ballot.alias(f"{voter}_probability") for voter, ballot in zip(VOTERS, ballots)),
-    )
+    ballots = [f"{voter}_probability" for voter in VOTERS]
+    scored = vote_of(classifiers, names).score_openly(dataset.rows, "churn_probability", ballots)
+    voters = (f"{literal(name)} AS {voter}_model" for voter, name in zip(VOTERS, names))
+    return predictions(scored, *voters, *ballots)
 
 
 def cross_validate(dataset: Dataset, learners: Mapping[str, Learner] = CANDIDATES) -> DataFrame:
     """Each learner's accuracy on every fold of the training rows, with mean and spread."""
-    training = dataset.training
-    by_learner = concurrently(
-        dataset.rows.sparkSession, lambda each: each.fit_without(training, FOLD_NUMBERS), learners.values()
-    )
-    scored = union_all(
-        scored_by_each(dataset.fold(number), dict(zip(learners, classifiers)))
-        for number, *classifiers in zip(FOLD_NUMBERS, *by_learner)
-    )
-    folds = scored.groupBy("model", "fold").agg(
-        *named(
-            fold_rows="count(*)",
-            fold_churned="count_if(churn_label = 1)",
-            correct=CORRECT,
-            accuracy=f"{CORRECT} / count(*)",
-        )
+    spark, training = dataset.rows.sparkSession, dataset.training
+    rests = {fold: training.without(fold) for fold in training.folds}
+    hits = concurrently(spark, lambda each: each.correct_by_fold(training, training.folds), learners.values())
+    lines = (
+        {
+            "model": name,
+            "fold": fold,
+            "fold_rows": training.size - rest.size,
+            "fold_churned": training.churned - rest.churned,
+            "correct": correct,
+        }
+        for name, by_fold in zip(learners, hits)
+        for (fold, rest), correct in zip(rests.items(), by_fold)
     )
+    counts = {name: f"bigint({name})" for name in ("fold_rows", "fold_churned", "correct")}
     return derive(
-        folds,
+        derive(fixed_rows(spark, lines), **counts, accuracy="correct / fold_rows"),
         cv_mean="avg(accuracy) OVER (PARTITION BY model)",
         cv_std="stddev_pop(accuracy) OVER (PARTITION BY model)",
     )
@@ -126,32 +119,15 @@ class GridSearch:
 
     accuracies: Mapping[Forest, float]
     best: Forest
-    classifier: TreeEnsemble
+    classifier: ForestModel
 
     @classmethod
     def run(cls, dataset: Dataset, grid: Sequence[Forest] = FOREST_GRID) -> GridSearch:
-        """Search settings that differ in trees, depth and rows to split.
-
-        Each fold grows only the most generous forest, and every setting is cut from that one.
-        """
-        limits = [(each.num_trees, each.max_depth, each.min_split_rows) for each in grid]
-        trees, depths, split_rows = zip(*limits)
-        generous = replace(
-            grid[0], num_trees=max(trees), max_depth=max(depths), min_split_rows=min(split_rows)
-        )
+        """Search settings that differ in trees, depth and rows to split."""
         training = dataset.training
-
-        def fold_accuracies(number: int) -> list[float]:
-            grown, held_out = generous.fit(training.without(number)), dataset.fold(number)
-            by_setting = over_features(
-                lambda inputs: np.column_stack([grown.cut(*each).predict(inputs) for each in limits])
-            )
-            scored = held_out.select("churn_label", F.posexplode(by_setting).alias("n", "churn_probability"))
-            found = dict(scored.groupBy("n").agg(*named(accuracy=f"{CORRECT} / count(*)")).collect())
-            return [found.get(n, np.nan) for n in range(len(grid))]
-
-        by_fold = concurrently(dataset.rows.sparkSession, fold_accuracies, FOLD_NUMBERS)
-        accuracies = dict(zip(grid, np.nanmean(by_fold, axis=0).tolist()))
+        sizes = [[training.size - training.without(fold).size] for fold in training.folds]
+        by_fold = np.divide(correct_by_setting(training, training.folds, grid), sizes)
+        accuracies = dict(zip(grid, by_fold.mean(axis=0).tolist()))
         best = max(grid, key=accuracies.get)
         return cls(accuracies, best, best.fit(training))
 

@@ -1,122 +1,244 @@
-"""Fitted decision trees as plain arrays, applied to Arrow batches inside Spark tasks.
+"""Decision trees as plain arrays, and the rules by which they grow.
 
-Forests and boosted trees share this form, so that they are scored, combined and stored alike.
+Everything a split depends on is a sum of whole or fixed-point numbers, and every random draw is a hash
+of the seed, the tree and the row or node. A tree is therefore the same however its rows are divided.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, fields, replace
+from functools import cached_property
 
 import numpy as np
-import pyarrow as pa
 from numpy.typing import ArrayLike
 from pyspark import cloudpickle
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+
+from holdfast.settings import SEED
 
 # Tasks carry this module with them, so executors need no installed copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+ROOT = 1
+NO_SPLIT = -1
+NEGLIGIBLE = 1e-12
+# What a random number is drawn for.
+ROW_DRAW, FEATURE_DRAW, THRESHOLD_DRAW = range(3)
+
 
 def sigmoid(margin: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margin))
 
 
+def uniform(*names: ArrayLike) -> np.ndarray:
+    """A number in [0, 1) for each combination of the broadcast ``names``, by SplitMix64's finaliser."""
+    state = np.array([SEED], np.uint64)
+    for name in names:
+        state = (state + 0x9E3779B97F4A7C15) ^ np.asarray(name).astype(np.uint64)
+        state = (state ^ state >> 30) * 0xBF58476D1CE4E5B9
+        state = (state ^ state >> 27) * 0x94D049BB133111EB
+        state ^= state >> 31
+    return (state >> 11) / 2.0**53
+
+
+@dataclass(frozen=True)
+class Block:
+    """Training rows. A row's lot is a hash of its id, and its margin the sum of all finished trees."""
+
+    inputs: np.ndarray
+    labels: np.ndarray
+    lots: np.ndarray
+    margins: np.ndarray
+
+    @classmethod
+    def joined(cls, blocks: Iterable[Block]) -> Block:
+        return cls(*map(np.concatenate, zip(*(vars(block).values() for block in blocks))))
+
+    def take(self, rows: np.ndarray) -> Block:
+        return Block(*(column[rows] for column in vars(self).values()))
+
+
 @dataclass(frozen=True)
 class Tree:
-    """One entry per node, the root first. A leaf is its own left and right child."""
+    """A tree or a part of one, as one entry per node in the order of ``ids``.
+
+    The children of node ``n`` are ``2n``, for values up to the threshold, and ``2n + 1``. ``sums`` has
+    a column for each measure of the :class:`Criterion`.
+    """
 
+    ids: np.ndarray
     feature: np.ndarray
     threshold: np.ndarray
-    left: np.ndarray
-    right: np.ndarray
-    value: np.ndarray
     gain: np.ndarray
-    size: np.ndarray
-    depth: np.ndarray
+    sums: np.ndarray
 
     @classmethod
-    def single_leaf(cls) -> Tree:
-        """A tree to grow on binned inputs, whose thresholds are whole numbers."""
-        return cls(*(np.zeros(1, float if part.name in ("value", "gain") else int) for part in fields(cls)))
+    def of_leaves(cls, ids: np.ndarray, sums: np.ndarray) -> Tree:
+        return cls(ids, np.full(len(ids), NO_SPLIT), np.zeros(len(ids)), np.zeros(len(ids)), sums)
+
+    @classmethod
+    def joined(cls, parts: Iterable[Tree]) -> Tree:
+        """The nodes of all parts; a node that one part leaves and another splits is split."""
+        columns = zip(*([getattr(part, field.name) for field in fields(cls)] for part in parts))
+        ids, feature, *rest = map(np.concatenate, columns)
+        order = np.lexsort((-feature, ids))
+        order = order[np.diff(ids[order], prepend=0) > 0]
+        return cls(*(column[order] for column in (ids, feature, *rest)))
+
+    @property
+    def depth(self) -> np.ndarray:
+        return np.frexp(self.ids)[1] - 1
 
     @property
-    def node_count(self) -> int:
-        return len(self.value)
+    def size(self) -> np.ndarray:
+        """How many rows each node learned from."""
+        return self.sums[:, 0]
+
+    @cached_property
+    def left(self) -> np.ndarray:
+        """The position of each node's left child, which its right child follows; a leaf's own position."""
+        children = np.searchsorted(self.ids, 2 * self.ids)
+        return np.where(self.feature == NO_SPLIT, np.arange(len(self.ids)), children)
 
     def leaves(self, inputs: np.ndarray) -> np.ndarray:
-        """The leaf that each row of ``inputs`` reaches; values up to a threshold go left."""
+        """The position of the leaf that each row of ``inputs`` reaches."""
         flat, starts = inputs.ravel(), np.arange(len(inputs)) * inputs.shape[1]
+        threshold = np.where(self.feature == NO_SPLIT, np.inf, self.threshold)
         node = np.zeros(len(inputs), np.intp)
-        for _ in range(self.depth.max()):
-            goes_left = flat[starts + self.feature[node]] <= self.threshold[node]
-            node = np.where(goes_left, self.left[node], self.right[node])
+        for _ in range(self.depth[-1] - self.depth[0]):
+            node = self.left[node] + (flat[starts + self.feature[node]] > threshold[node])
         return node
 
-    def predict(self, inputs: np.ndarray) -> np.ndarray:
-        return self.value[self.leaves(inputs)]
-
-    def split(self, leaves: ArrayLike, features: ArrayLike, thresholds: ArrayLike, gains: ArrayLike) -> Tree:
-        """The tree with new nodes at its end: the left children of ``leaves``, then the right ones."""
-        children = self.node_count + np.arange(2 * len(leaves))
-        blank = np.zeros(len(children), int)
-        grown = Tree(*(np.append(getattr(self, part.name), blank) for part in fields(self)))
-        grown.left[children] = grown.right[children] = children
-        grown.depth[children] = np.tile(self.depth[leaves] + 1, 2)
-        grown.left[leaves], grown.right[leaves] = np.split(children, 2)
-        grown.feature[leaves], grown.threshold[leaves], grown.gain[leaves] = features, thresholds, gains
-        return grown
+    def unbinned(self, edges: Sequence[np.ndarray]) -> Tree:
+        """The tree with each threshold, a bin's number, replaced by the bin's upper edge."""
+        bins = zip(self.feature.tolist(), self.threshold.astype(int).tolist())
+        return replace(self, threshold=np.array([edges[feature][number] for feature, number in bins]))
 
     def pruned(self, max_depth: int, min_split_rows: int) -> Tree:
         """The tree with every node that these limits forbid to split made a leaf."""
         splits = (self.depth < max_depth) & (self.size >= min_split_rows)
-        nodes = np.arange(len(splits), dtype=self.left.dtype)
-        return replace(
-            self,
-            left=np.where(splits, self.left, nodes),
-            right=np.where(splits, self.right, nodes),
-            gain=np.where(splits, self.gain, 0.0),
-        )
+        return replace(self, feature=np.where(splits, self.feature, NO_SPLIT), gain=self.gain * splits)
 
 
-@dataclass(frozen=True)
-class TreeEnsemble:
-    """Trees whose values are probabilities to average or, if ``boosted``, log odds to add up."""
-
-    trees: Sequence[Tree]
-    boosted: bool = False
-    prior: float = 0.0
-
-    def predict(self, inputs: np.ndarray) -> np.ndarray:
-        total = sum((tree.predict(inputs) for tree in self.trees), np.full(len(inputs), self.prior))
-        return sigmoid(total) if self.boosted else total / len(self.trees)
+class Criterion(ABC):
+    """What is summed over a node's rows, and what a split gains. Measures are the first axis of sums."""
 
-    def probability(self) -> Column:
-        """The churn probability for the column ``features``."""
-        return over_features(lambda inputs: self.predict(inputs)[:, None])[0]
+    @abstractmethod
+    def measures(self, block: Block, number: int) -> np.ndarray:
+        """Three numbers per row. The first is 1 if tree ``number`` learns from the row, else 0."""
 
-    def cut(self, num_trees: int, max_depth: int, min_split_rows: int) -> TreeEnsemble:
-        """The forest that growing would have given with fewer trees or under stricter limits.
+    @abstractmethod
+    def merit(self, sums: np.ndarray) -> np.ndarray:
+        """A split gains the merit of both children less that of their parent."""
 
-        A forest's trees are independent and no split depends on those below it, so this is exact.
-        """
-        return TreeEnsemble([tree.pruned(max_depth, min_split_rows) for tree in self.trees[:num_trees]])
+    def is_mixed(self, sums: np.ndarray) -> np.ndarray:
+        """Whether a node still has anything to separate."""
+        return sums[0] > 1
 
-    def importances(self, width: int) -> np.ndarray:
-        """Each feature's share of a tree's impurity decrease, averaged over the trees that split."""
-        gains = [np.bincount(tree.feature, tree.gain, width) for tree in self.trees]
-        shares = [gain / gain.sum() for gain in gains if gain.sum() > 0]
-        return np.mean(shares, axis=0) if shares else np.zeros(width)
 
+@dataclass(frozen=True)
+class Candidates:
+    """The ``features`` that each of some ``nodes`` may split on, and their ``thresholds`` unless binned."""
 
-def over_features(function: Callable[[np.ndarray], np.ndarray]) -> Column:
-    """Apply a function from matrix to matrix to the array column ``features``, batch by batch."""
+    nodes: np.ndarray
+    features: np.ndarray
+    thresholds: np.ndarray | None
 
-    def apply(features: pa.Array) -> pa.Array:
-        outputs = function(features.flatten().to_numpy().reshape(len(features), -1))
-        offsets = np.arange(len(outputs) + 1, dtype=np.int32) * outputs.shape[1]
-        return pa.ListArray.from_arrays(offsets, outputs.ravel())
 
-    return F.arrow_udf(apply, "array<double>")("features")
+@dataclass(frozen=True)
+class Growth:
+    """The rules for splitting nodes.
+
+    With ``bins``, inputs are bin numbers below that and each is a possible threshold. Without, a node
+    considers only features that vary within it, each at one threshold drawn uniformly from its range.
+    In the methods, ``groups`` gives each row the position of its node.
+    """
+
+    criterion: Criterion
+    max_depth: int
+    bins: int | None
+    features_per_node: int | None = None
+    min_split_rows: int = 2
+    min_leaf_rows: int = 1
+
+    def ranges(self, inputs: np.ndarray, groups: np.ndarray, count: int) -> np.ndarray:
+        """Each node's least and negated greatest inputs; ranges of several blocks merge by their minimum."""
+        sizes = np.bincount(groups, minlength=count)
+        ordered, firsts = inputs[np.argsort(groups, kind="stable")], (np.cumsum(sizes) - sizes)[sizes > 0]
+        found = np.full((2, count, inputs.shape[1]), np.inf)
+        found[:, sizes > 0] = np.minimum.reduceat(ordered, firsts), -np.maximum.reduceat(ordered, firsts)
+        return found
+
+    def candidates(self, number: int, nodes: np.ndarray, width: int, ranges: np.ndarray | None) -> Candidates:
+        """What ``nodes`` of tree ``number`` may split on, among ``width`` features."""
+        if self.features_per_node is None:
+            return Candidates(nodes, np.tile(np.arange(width), (len(nodes), 1)), None)
+        lots = uniform(FEATURE_DRAW, number, nodes[:, None], np.arange(width))
+        if ranges is None:
+            return Candidates(nodes, np.argsort(lots)[:, : self.features_per_node], None)
+        features = np.argsort(lots + (ranges[0] == -ranges[1]))[:, : self.features_per_node]
+        least, greatest = (np.take_along_axis(end, features, 1) for end in (ranges[0], -ranges[1]))
+        drawn = least + uniform(THRESHOLD_DRAW, number, nodes[:, None], features) * (greatest - least)
+        return Candidates(nodes, features, np.where(drawn < greatest, drawn, least))
+
+    def histograms(
+        self, inputs: np.ndarray, measures: np.ndarray, groups: np.ndarray, candidates: Candidates
+    ) -> np.ndarray:
+        """The measures' sums by node, candidate feature and bin (or side of the threshold)."""
+        shape = (*candidates.features.shape, self.bins or 2)
+        if self.features_per_node is not None:
+            inputs = np.take_along_axis(inputs, candidates.features[groups], 1)
+        codes = inputs if self.bins else inputs > candidates.thresholds[groups]
+        cells = ((groups[:, None] * shape[1] + np.arange(shape[1])) * shape[2] + codes).ravel()
+        sums = [np.bincount(cells, np.repeat(measure, shape[1]), np.prod(shape)) for measure in measures]
+        return np.reshape(sums, (len(measures), *shape))
+
+    def split(self, candidates: Candidates, histograms: np.ndarray) -> Tree:
+        """The nodes, each with its best split if it has one, and their children."""
+        nodes, merit = candidates.nodes, self.criterion.merit
+        left = histograms.cumsum(axis=-1).reshape(len(histograms), len(nodes), -1)
+        whole = left[..., -1:]
+        right = whole - left
+        gains = merit(left) + merit(right) - merit(whole)
+        allowed = (np.minimum(left[0], right[0]) >= self.min_leaf_rows) & self._may_split(whole)
+        # A random threshold is taken even if it gains nothing by itself.
+        gains[~allowed | (gains <= NEGLIGIBLE if self.bins else False)] = -np.inf
+        chosen = np.flatnonzero(gains.max(axis=1) > -np.inf)
+        best = gains[chosen].argmax(axis=1)
+        column, code = np.divmod(best, histograms.shape[-1])
+
+        parents = Tree.of_leaves(nodes, whole[..., 0].T)
+        parents.feature[chosen] = candidates.features[chosen, column]
+        parents.threshold[chosen] = code if self.bins else candidates.thresholds[chosen, column]
+        parents.gain[chosen] = np.maximum(gains[chosen, best], 0)
+        sides = enumerate([left[:, chosen, best].T, right[:, chosen, best].T])
+        children = (Tree.of_leaves(2 * nodes[chosen] + side, sums) for side, sums in sides)
+        return Tree.joined([parents, *children])
+
+    def open_leaves(self, tree: Tree) -> np.ndarray:
+        """Which nodes are leaves that the limits allow to split."""
+        return (tree.feature == NO_SPLIT) & (tree.depth < self.max_depth) & self._may_split(tree.sums.T)
+
+    def subtree(self, block: Block, number: int, root: int) -> Tree:
+        """Grow tree ``number`` from the node ``root``, whose rows are all in ``block``, to its leaves."""
+        measures = self.criterion.measures(block, number)
+        rows = np.flatnonzero(measures[0])
+        nodes, groups, levels = np.array([root]), np.zeros(len(rows), np.intp), []
+        while len(nodes):
+            inputs = block.inputs[rows]
+            ranges = None if self.bins else self.ranges(inputs, groups, len(nodes))
+            candidates = self.candidates(number, nodes, inputs.shape[1], ranges)
+            level = self.split(candidates, self.histograms(inputs, measures[:, rows], groups, candidates))
+            levels.append(level)
+            is_open = self.open_leaves(level) & (level.ids > nodes[-1])
+            splits = level.feature[groups] != NO_SPLIT
+            goes_right = splits & (block.inputs[rows, level.feature[groups]] > level.threshold[groups])
+            reached = level.left[groups] + goes_right
+            rows, reached = rows[is_open[reached]], reached[is_open[reached]]
+            nodes, groups = level.ids[is_open], (np.cumsum(is_open) - 1)[reached]
+        return Tree.joined(levels)
+
+    def _may_split(self, sums: np.ndarray) -> np.ndarray:
+        return (sums[0] >= max(self.min_split_rows, 2 * self.min_leaf_rows)) & self.criterion.is_mixed(sums)

@@ -9,6 +9,7 @@ from holdfast.functions.numbers import percent, round_half_up
 from holdfast.ml.predictions import PREDICTS_CHURN, RISK_TIERS
 from holdfast.monitoring.agreement import RULE_LEVELS, with_levels
 from holdfast.operators import distribution as stats
+from holdfast.operators.joins import salted_join
 from holdfast.session import materialize
 
 PERCENTILES = (25, 50, 75, 90, 95)
@@ -70,7 +71,7 @@ def histogram(predictions: DataFrame, bins: int = 50) -> DataFrame:
 def cumulative_shares(predictions: DataFrame) -> DataFrame:
     """Each customer with the number and share of customers at or below their probability."""
     values = materialize(predictions.selectExpr("unified_customer_id", "churn_probability AS value"))
-    return values.join(stats.distribution(values, []), "value").selectExpr(
+    return salted_join(values, stats.distribution(values, []), ["value"], "unified_customer_id").selectExpr(
         "unified_customer_id",
         "value AS churn_probability",
         "weight_so_far AS customers_at_or_below",

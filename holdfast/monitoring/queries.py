@@ -6,15 +6,19 @@ rules, the baseline for any model.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.history.point_in_time import features_on, month_ends
+from holdfast.functions.expressions import literal
+from holdfast.history.point_in_time import feature_table_on, features_on, month_ends
 from holdfast.ml.dataset import model_inputs
 from holdfast.ml.model import ModelStore
 from holdfast.ml.predictions import rule_predictions, stored_or_baseline
 from holdfast.monitoring import agreement, drift, probabilities, reports
+from holdfast.monitoring.runs import ScoringRuns
+from holdfast.session import spill
 from holdfast.settings import AS_OF
 from holdfast.sources.lake import Lake
 from holdfast.warehouse.models import Warehouse
@@ -112,5 +116,22 @@ def retrain_on_drift(
     return drift.retrain_on_drift(predicted, ModelStore.of(lake, model_dir), lake, as_of)
 
 
+def scoring_with_retraining(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    output_dir: str | None = None,
+    as_of: date = AS_OF,
+) -> DataFrame:
+    """Score the last four month ends in turn, retraining after any drift, and return the whole history."""
+    lake, warehouse = Lake(spark, output_dir), Warehouse.open(spark, data_dir, as_of)
+    runs, dates = ScoringRuns(lake, ModelStore.of(lake, model_dir)), month_ends(as_of, 4)
+    features = spill(feature_table_on(warehouse, dates))
+    for day in dates:
+        runs.score(replace(warehouse, as_of=day), features.where(f"as_of_date = {literal(day)}"))
+        runs.monitor(day)
+    return runs.history()
+
+
 def _predictions(spark: SparkSession, data_dir: str, predictions_dir: str | None, as_of: date) -> DataFrame:
     return stored_or_baseline(spark, predictions_dir, Warehouse.open(spark, data_dir, as_of))

@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.expressions import derive, named
+from holdfast.session import shuffle_width
 
 SALTS = 4096
+MIN_SALTS = 64
 
 
 def attach(rows: DataFrame, per_key: DataFrame, key: str, spread_by: str) -> DataFrame:
@@ -35,6 +37,20 @@ def keep_matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return matching.selectExpr(*rows.columns)
 
 
+def salted_join(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join where one key may hold most of ``rows``, which is read twice.
+
+    A key's rows are dealt over salts by ``spread_by``, and its entry of ``per_key`` is copied only to
+    the salts in use, so a rare key costs no more than in a plain join.
+    """
+    salts = max(MIN_SALTS, shuffle_width(rows.sparkSession))
+    salted = rows.selectExpr("*", f"pmod(xxhash64({spread_by}), {salts}) AS _salt")
+    copies = salted.select(*keys, "_salt").distinct().join(per_key, list(keys))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def with_group_totals(
     rows: DataFrame, keys: Sequence[str], spread_by: str, **totals: tuple[str, str]
 ) -> DataFrame:

@@ -22,15 +22,16 @@ def fixed_rows(spark: SparkSession, rows: Iterable[Mapping[str, Value]]) -> Data
 
 
 def group_each_way(
-    rows: DataFrame, dimensions: Sequence[str], overall: bool = False, **measures: str
+    rows: DataFrame, dimensions: Sequence[str], overall: bool = False, within: Sequence[str] = (), **measures: str
 ) -> DataFrame:
     """Aggregate by each text column on its own, and optionally overall, in one scan and shuffle.
 
     ``dimension`` names the column, or is 'overall', and ``dimension_value`` holds its value. A null
-    value is a group like any other.
+    value is a group like any other. The columns ``within`` are part of every group.
     """
     sets = [[name] for name in dimensions] + ([[]] if overall else [])
     dimension = first_match(((f"grouping({name}) = 0", name) for name in dimensions), "overall")
-    groups = rows.groupingSets(sets, *dimensions).agg(*named(dimension=dimension, **measures))
+    groups = rows.groupingSets([[*within, *names] for names in sets], *within, *dimensions)
+    groups = groups.agg(*named(dimension=dimension, **measures))
     value = f"coalesce({', '.join(dimensions)}) AS dimension_value"
-    return groups.selectExpr("dimension", value, *measures)
+    return groups.selectExpr(*within, "dimension", value, *measures)

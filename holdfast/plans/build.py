@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
 
@@ -81,25 +81,17 @@ def build_warehouse(raw: Extracts | BronzeTables, lake: Lake, as_of: date, stric
     """Create the staging views, replace every silver and gold table, and store the test results.
 
     Failed tests are only recorded, unless ``strict`` is set: then nothing that depends on a model
-    with an error-level failure is built, and its earlier table stays. Every table is written in
-    full, so running again after a stop leaves them all complete.
+    with an error-level failure is built, and its earlier table stays. A table is replaced only
+    once its new rows are all written, so a stop leaves them all complete.
     """
-    built_at = literal(datetime.now(timezone.utc))
-    stored: dict[str, DataFrame] = {}
+    warehouse = Warehouse(raw, as_of)
     results: list[DataFrame] = []
     blocked: set[str] = set()
 
-    def models() -> Warehouse:
-        return Warehouse(raw, as_of, dict(stored))
-
-    def store(table: str) -> DataFrame:
-        stamped = derive(models()[table], **{BUILT_AT: built_at})
-        return lake.overwrite(LAYERS[table], table, stamped).drop(BUILT_AT)
-
     def gate(names: Iterable[str]) -> None:
         tests = [test for test in DECLARED_TESTS if test.model in names]
         if strict and tests:
-            results.append(materialize(run_tests(models(), tests)))
+            results.append(materialize(run_tests(warehouse, tests)))
             blocked.update(failed_models(results[-1]))
 
     staging.create_views(raw, lake)
@@ -107,11 +99,22 @@ def build_warehouse(raw: Extracts | BronzeTables, lake: Lake, as_of: date, stric
     for step in STEPS:
         blocked.update([table for table, inputs in step.items() if blocked.intersection(inputs)])
         tables = [table for table in step if table not in blocked]
-        stored.update(zip(tables, concurrently(lake.spark, store, tables)))
+        warehouse = publish(warehouse, lake, tables)
         gate(tables)
 
-    skipped = [table for table in LAYERS if table not in stored]
+    skipped = [table for table in LAYERS if table not in warehouse.stored]
     if skipped:
         log.error("Failed tests stopped the build of %s.", ", ".join(skipped))
-    test_results = lake.overwrite(*TEST_RESULTS, union_all(results) if strict else run_tests(models()))
-    return Build(models(), test_results, skipped)
+    test_results = lake.overwrite(*TEST_RESULTS, union_all(results) if strict else run_tests(warehouse))
+    return Build(warehouse, test_results, skipped)
+
+
+def publish(warehouse: Warehouse, lake: Lake, tables: Sequence[str]) -> Warehouse:
+    """Store ``tables`` side by side under the business date, and return the models that read them."""
+    built_at = literal(datetime.now(timezone.utc))
+
+    def store(table: str) -> DataFrame:
+        stamped = derive(warehouse[table], **{BUILT_AT: built_at})
+        return lake.overwrite(LAYERS[table], table, stamped, warehouse.as_of).drop(BUILT_AT)
+
+    return warehouse.with_stored(dict(zip(tables, concurrently(lake.spark, store, tables))))

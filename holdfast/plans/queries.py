@@ -24,13 +24,8 @@ def warehouse_build(
 def daily_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
-    """The daily run as two separate starts: the first stops after the warehouse, the second resumes."""
+    """Run or resume the daily run, and return each customer's scores, action and prediction."""
     lake = Lake(spark, output_dir)
-
-    def start() -> DailyRefresh:
-        return DailyRefresh(Extracts(spark, data_dir), lake, ModelStore.of(lake), as_of)
-
-    start().run(until="warehouse")
-    resumed = start()
-    resumed.run()
-    return resumed.outcome()
+    refresh = DailyRefresh(Extracts(spark, data_dir), lake, ModelStore.of(lake), as_of)
+    refresh.run()
+    return refresh.outcome()

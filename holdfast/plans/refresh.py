@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame
 
 from holdfast.functions.expressions import derive, literal
 from holdfast.ml.model import ModelStore
-from holdfast.ml.scoring import PREDICTIONS, score_customers
-from holdfast.monitoring.reports import HISTORY, monitor
+from holdfast.ml.scoring import PREDICTIONS, publish_worklist
+from holdfast.monitoring.reports import HISTORY
+from holdfast.monitoring.runs import ScoringRuns
 from holdfast.plans.build import build_warehouse
 from holdfast.sources import files
-from holdfast.sources.bronze import BronzeTables, ingest
+from holdfast.sources.bronze import BronzeTables, failures, ingest
 from holdfast.sources.extracts import Extracts
 from holdfast.sources.lake import Lake
 from holdfast.warehouse.models import Warehouse
@@ -22,12 +23,19 @@ from holdfast.warehouse.models import Warehouse
 log = logging.getLogger(__name__)
 
 STAGES = ("ingestion", "warehouse", "scoring", "monitoring")
-INGESTION_AUDIT = ("audit", "ingestion")
+
+
+class IngestionFailed(RuntimeError):
+    """An extract could not be landed. The others were, and the next start tries the stage again."""
 
 
 @dataclass(frozen=True)
 class DailyRefresh:
-    """One day's run. Each stage reads only what earlier stages stored and can safely be repeated."""
+    """One day's run. Each stage reads only what earlier stages stored and can safely be repeated.
+
+    A stage that fails stays unfinished, and nothing after it runs. Scoring first retrains the model if
+    the last report showed drift.
+    """
 
     extracts: Extracts
     lake: Lake
@@ -64,14 +72,16 @@ class DailyRefresh:
         return self.lake.path("_runs", f"{self.as_of}/{stage}")
 
     def _ingest(self) -> None:
-        audit = derive(ingest(self.extracts, self.lake), run_date=literal(self.as_of))
-        self.lake.replace_dates(*INGESTION_AUDIT, audit, "run_date")
+        if failed := failures(ingest(self.extracts, self.lake, self.as_of)):
+            raise IngestionFailed("; ".join(f"{table}: {cause}" for table, cause in failed.items()))
 
     def _build(self) -> None:
         build_warehouse(BronzeTables(self.lake), self.lake, self.as_of)
 
     def _score(self) -> None:
-        score_customers(Warehouse.in_lake(self.lake, self.as_of), self.models, self.lake)
+        warehouse = Warehouse.in_lake(self.lake, self.as_of)
+        ScoringRuns(self.lake, self.models).score(warehouse)
+        publish_worklist(warehouse, self.lake)
 
     def _monitor(self) -> None:
-        monitor(self.lake.read(*PREDICTIONS), self.lake, self.as_of)
+        ScoringRuns(self.lake, self.models).monitor(self.as_of)

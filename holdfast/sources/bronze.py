@@ -4,20 +4,24 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from holdfast.functions.expressions import as_rows, derive, literal
+from holdfast.incremental.batched_table import BatchedTable, by_month
 from holdfast.session import concurrently
+from holdfast.sources import files
 from holdfast.sources.extracts import Extracts, SchemaMismatch, no_rows_sql
 from holdfast.sources.lake import Lake
-from holdfast.sources.schemas import AUDIT_SCHEMA, EXTRACTS, RAW_TABLES, RawTable
+from holdfast.sources.schemas import AUDIT_SCHEMA, EXTRACTS, OUTCOMES, RAW_TABLES, RawTable
 
 log = logging.getLogger(__name__)
 
+INGESTION_AUDIT = ("audit", "ingestion")
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -28,45 +32,82 @@ class Landing:
     error: str | None = None
 
 
+class MissingSource(LookupError):
+    """A raw table has never been landed, so anything built on it would be incomplete."""
+
+
 @dataclass(frozen=True)
 class BronzeTables:
-    """The landed raw tables. One that has never had any rows reads as empty."""
+    """The landed raw tables, including events from the landing stream.
+
+    A table that has only ever been delivered empty reads as empty. One that was never delivered is an error.
+    """
 
     lake: Lake
 
     def __getitem__(self, name: str) -> DataFrame:
-        if self.lake.has("bronze", name):
-            return self.lake.read("bronze", name, self._schema(name))
-        return self.lake.spark.sql(no_rows_sql(self._schema(name)))
+        if self._has_rows(name):
+            rows = self.lake.read("bronze", name, self._schema(name))
+        else:
+            rows = self.lake.spark.sql(no_rows_sql(self._schema(name)))
+        if name == "sb_app_events" and (streamed := streamed_events(self.lake)).last_batch() is not None:
+            return rows.unionByName(streamed.read().select(*rows.columns))
+        return rows
 
     def relation(self, name: str) -> str:
         """The table as a view's ``FROM`` clause names it."""
-        if self.lake.has("bronze", name):
+        if self._has_rows(name):
             return self.lake.relation("bronze", name)
         return f"({no_rows_sql(self._schema(name))})"
 
+    def landed(self) -> list[str]:
+        """The names of the tables that have rows."""
+        return self.lake.tables("bronze")
+
     def preview(self, rows: int = 5) -> dict[str, DataFrame]:
         """The first rows of every landed table, by name."""
-        return {name: self.lake.read("bronze", name).limit(rows) for name in self.lake.tables("bronze")}
+        return {name: self.lake.read("bronze", name).limit(rows) for name in self.landed()}
+
+    def _has_rows(self, name: str) -> bool:
+        if self.lake.has("bronze", name):
+            return True
+        if files.exists(self.lake.spark, _empty_marker(self.lake, name)):
+            return False
+        raise MissingSource(f"{name} has not been landed in {self.lake.root}.")
 
     @staticmethod
     def _schema(name: str) -> str:
         return f"{RAW_TABLES[name].schema}, {AUDIT_SCHEMA}"
 
 
+def _empty_marker(lake: Lake, name: str) -> str:
+    return lake.path("bronze", f"_delivered_empty/{name}")
+
+
+def streamed_events(lake: Lake) -> BatchedTable:
+    """Where the landing stream keeps the events that arrive between extracts."""
+    schema = f"{RAW_TABLES['sb_app_events'].schema}, {AUDIT_SCHEMA}, event_date date"
+    return BatchedTable.at(lake, "sb_app_events_streamed", schema, (), by_month("event_date"), "bronze")
+
+
 def with_audit_columns(rows: DataFrame, table: RawTable, ingested_at: datetime) -> DataFrame:
     return derive(rows, _ingested_at=literal(ingested_at), _source_system=literal(table.source_system))
 
 
-def ingest(extracts: Extracts, lake: Lake) -> DataFrame:
-    """Replace each bronze table with its extract and return the audit, one row per table.
+def ingest(extracts: Extracts, lake: Lake, run_date: date | None = None, outcomes: bool = True) -> DataFrame:
+    """Replace each bronze table with its extract, and store and return the audit, one row per table.
 
     An extract that is empty, missing or of the wrong shape leaves the earlier table in place. A
-    failure does not stop the other tables; its cause is in the audit's ``error`` column.
+    failure does not stop the other tables; its cause is in the audit's ``error`` column. With
+    ``outcomes``, closures and campaign assignments are landed too where the folder has them.
     """
     started = datetime.now(timezone.utc)
     lake.namespace("bronze")
-    landings = concurrently(lake.spark, lambda table: _land(extracts, lake, table, started), EXTRACTS)
+    offered = (
+        table for table in OUTCOMES if outcomes and files.exists(lake.spark, extracts.path(table.name))
+    )
+    tables = [*EXTRACTS, *offered]
+    landings = concurrently(lake.spark, lambda table: _land(extracts, lake, table, started), tables)
     audit = (
         {
             "table_name": literal(landing.table.name),
@@ -79,7 +120,15 @@ def ingest(extracts: Extracts, lake: Lake) -> DataFrame:
         }
         for landing in landings
     )
-    return lake.spark.sql(f"SELECT {as_rows(audit)}")
+    audit = lake.spark.sql(f"SELECT {as_rows(audit)}")
+    dated = derive(audit, run_date=literal(run_date or started.date()))
+    lake.replace_dates(*INGESTION_AUDIT, dated, "run_date")
+    return audit
+
+
+def failures(audit: DataFrame) -> dict[str, str]:
+    """The cause of each failed landing, by table."""
+    return dict(audit.where("error IS NOT NULL").select("table_name", "error").collect())
 
 
 def _land(extracts: Extracts, lake: Lake, table: RawTable, started: datetime) -> Landing:
@@ -87,10 +136,12 @@ def _land(extracts: Extracts, lake: Lake, table: RawTable, started: datetime) ->
         extracts.check(table.name)
         rows = extracts[table.name]
         if rows.isEmpty():
+            if not files.exists(lake.spark, _empty_marker(lake, table.name)):
+                files.write_text(lake.spark, _empty_marker(lake, table.name), started.isoformat())
             return Landing(table)
         lake.swap_in("bronze", table.name, with_audit_columns(rows, table, started), "_source_system")
         # Counting what was stored reads only the Parquet footers.
-        return Landing(table, BronzeTables(lake)[table.name].count())
+        return Landing(table, lake.read("bronze", table.name, table.schema).count())
     except (PySparkException, Py4JJavaError, SchemaMismatch) as error:
         log.exception("Could not land %s.", table.name)
         cause = error.java_exception if isinstance(error, Py4JJavaError) else error

@@ -42,6 +42,13 @@ class Extracts:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.{self.file_format}"
 
+    def present(self) -> dict[str, DataFrame]:
+        """The raw tables that the folder holds, each checked against its schema."""
+        names = [name for name in RAW_TABLES if files.exists(self.spark, self.path(name))]
+        for name in names:
+            self.check(name)
+        return {name: self[name] for name in names}
+
     def relation(self, name: str) -> str:
         """The table as a view's ``FROM`` clause names it. Text files must be landed first."""
         if self.file_format != "parquet":

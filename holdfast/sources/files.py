@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -43,6 +44,15 @@ def write_text(spark: SparkSession, location: str, text: str) -> None:
         stream.write(bytearray(text.encode()))
 
 
+def publish_text(spark: SparkSession, location: str, text: str) -> None:
+    """Like :func:`write_text`, but the file appears only once it is complete."""
+    draft = f"{location}.{uuid.uuid4().hex}"
+    write_text(spark, draft, text)
+    file_system, path = _resolve(spark, location)
+    if file_system.exists(path) or not file_system.rename(_resolve(spark, draft)[1], path):
+        raise FileExistsError(location)
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     file_system, path = _resolve(spark, location)
     with closing(file_system.open(path)) as stream:

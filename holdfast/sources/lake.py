@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ from holdfast.functions.expressions import literal
 from holdfast.session import scratch_folder
 from holdfast.sources import files
 
+VERSION = re.compile(r"v(?P<number>\d+)(?:-(?P<day>[\d-]+))?")
+
 
 class Lake:
     """Tables under one root folder. Each layer is also the namespace ``<name>_<layer>``.
@@ -35,10 +38,25 @@ class Lake:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {location}")
         return namespace
 
+    def location(self, layer: str, table: str) -> str:
+        """The folder with the table's current files."""
+        current = self._current(layer, table)
+        return f"{self.path(layer, table)}/{current[0]}" if current else self.path(layer, table)
+
+    def version(self, layer: str, table: str) -> int:
+        """The number of the table's current version; 0 if it was never overwritten."""
+        current = self._current(layer, table)
+        return int(current["number"]) if current else 0
+
+    def business_date(self, layer: str, table: str) -> date | None:
+        """The date that the table's current version was built for, if any."""
+        current = self._current(layer, table)
+        return date.fromisoformat(current["day"]) if current and current["day"] else None
+
     def has(self, layer: str, table: str) -> bool:
         """Whether a write of the table has finished. Partitions appear only once they are complete."""
         names = files.children(self.spark, self.path(layer, table))
-        return any(name == "_SUCCESS" or "=" in name for name in names)
+        return any("=" in name for name in names) or self._current(layer, table) is not None
 
     def tables(self, layer: str) -> list[str]:
         """The complete tables of a layer."""
@@ -47,17 +65,26 @@ class Lake:
 
     def read(self, layer: str, table: str, schema: StructType | str | None = None) -> DataFrame:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(self.path(layer, table))
+        return reader.parquet(self.location(layer, table))
 
     def relation(self, layer: str, table: str) -> str:
         """The table as a view's ``FROM`` clause names it."""
-        return f"parquet.`{self.path(layer, table)}`"
+        return f"parquet.`{self.location(layer, table)}`"
+
+    def overwrite(self, layer: str, table: str, rows: DataFrame, as_of: date | None = None) -> DataFrame:
+        """Replace a table, schema included, and return what was stored.
 
-    def overwrite(self, layer: str, table: str, rows: DataFrame) -> DataFrame:
-        """Replace a table, schema included, and return what was stored."""
-        writer = rows.write.format("parquet").mode("overwrite")
-        writer.option("path", self.path(layer, table)).saveAsTable(f"{self.namespace(layer)}.{table}")
-        return self.read(layer, table, rows.schema)
+        The rows go to a new version's folder, which counts once it is complete. Until then, and if the
+        write fails, the previous version stays in use. No version is ever deleted.
+        """
+        number = max((int(version["number"]) for version in self._versions(layer, table)), default=0) + 1
+        folder = f"{self.path(layer, table)}/v{number:06d}" + (f"-{as_of}" if as_of else "")
+        rows.write.parquet(folder)
+        name = f"{self.namespace(layer)}.{table}"
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        columns = rows.schema.toNullable().toDDL()
+        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {literal(folder)}")
+        return self.spark.read.schema(rows.schema).parquet(folder)
 
     def swap_in(self, layer: str, table: str, rows: DataFrame, constant_column: str) -> None:
         """Replace a table only once all new rows are written, so that a failure leaves it intact.
@@ -93,6 +120,15 @@ class Lake:
         self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
         return self.spark.table(name)
 
+    def _versions(self, layer: str, table: str) -> list[re.Match]:
+        return [*filter(None, map(VERSION.fullmatch, files.children(self.spark, self.path(layer, table))))]
+
+    def _current(self, layer: str, table: str) -> re.Match | None:
+        for version in reversed(self._versions(layer, table)):
+            if files.is_complete(self.spark, f"{self.path(layer, table)}/{version[0]}"):
+                return version
+        return None
+
     def _replace_partitions(self, layer: str, table: str, rows: DataFrame, column: str) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(column).parquet(self.path(layer, table))

@@ -15,8 +15,11 @@ from holdfast.sources.lake import Lake
 
 
 def bronze_ingestion(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Land the eleven extracts as bronze tables and report what was loaded."""
-    return ingest(Extracts(spark, data_dir), Lake(spark, output_dir)).drop("error")
+    """Land the eleven extracts as bronze tables and report what was loaded.
+
+    The stored table ``audit.ingestion`` also says why an extract that failed was not.
+    """
+    return ingest(Extracts(spark, data_dir), Lake(spark, output_dir), outcomes=False).drop("error")
 
 
 def source_export_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -92,4 +92,17 @@ CUSTOMER_CHANGES = RawTable(
     f"change_id bigint, change_type string, {_CUSTOMER_FIELDS}, received_at timestamp",
 )
 
-RAW_TABLES = {table.name: table for table in (*EXTRACTS, CUSTOMER_CHANGES)}
+# Who left, and who was enrolled in which campaign. They are landed where a delivery includes them.
+OUTCOMES = (
+    RawTable(
+        "erp_account_closures",
+        "closure_id bigint, customer string, closed_date date, reason string, creation timestamp",
+    ),
+    RawTable(
+        "erp_campaign_assignments",
+        "assignment_id bigint, campaign string, customer string, arm string, assigned_date date, "
+        "contacted_date date",
+    ),
+)
+
+RAW_TABLES = {table.name: table for table in (*EXTRACTS, CUSTOMER_CHANGES, *OUTCOMES)}

@@ -7,39 +7,48 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 
 from holdfast.functions.dates import MICROS_PER_SECOND, elapsed_micros, utc_date, whole_seconds
-from holdfast.functions.expressions import derive, literal, named
+from holdfast.functions.expressions import derive, literals, named
 from holdfast.functions.keys import email_key
-from holdfast.incremental.batched_table import DELETED, BatchedTable
+from holdfast.incremental.batched_table import DELETED, BatchedTable, by_month
 from holdfast.operators.dedupe import first_per_key
 from holdfast.operators.joins import keep_matching
 from holdfast.operators.ordered import EARLIER_ROWS, ROWS_SO_FAR
 from holdfast.session import side_by_side
-from holdfast.sources.bronze import with_audit_columns
+from holdfast.sources.bronze import streamed_events, with_audit_columns
 from holdfast.sources.lake import Lake
-from holdfast.sources.schemas import AUDIT_SCHEMA, RAW_TABLES
+from holdfast.sources.schemas import RAW_TABLES
 from holdfast.streaming.arrivals import StreamJob
 
 EVENTS = RAW_TABLES["sb_app_events"]
 LATE_AFTER_SECONDS = 48 * 3600
 SESSION_GAP_SECONDS = 30 * 60
+# The partition of the few sessions that run from one month into another.
+SEVERAL_MONTHS = 0
 
 
 class SeenEvents:
-    """An append-only table that takes each event id once. ``schema`` names the columns to keep.
+    """An append-only table that takes each event id once.
 
     Copies are exact, so they share their ``event_date``. A batch is compared only with the stored
-    events of its own days, a filter that reaches the Parquet statistics and skips older files.
+    events of its own days, and opens only their months.
     """
 
-    def __init__(self, lake: Lake, name: str, schema: str, layer: str = "live"):
-        self.table = BatchedTable.at(lake, name, f"{schema}, event_date date", layer=layer)
+    def __init__(self, table: BatchedTable):
+        self.table = table
+
+    @classmethod
+    def at(cls, lake: Lake, name: str, schema: str) -> SeenEvents:
+        """The table that keeps the columns of ``schema``."""
+        return cls(
+            BatchedTable.at(lake, name, f"{schema}, event_date date", partition=by_month("event_date"))
+        )
 
     def add(self, batch: int, events: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Store the events not seen before. Returns them, and the earlier events of the same days."""
         dated = derive(events, event_date=utc_date("event_timestamp"))
-        first, last = dated.selectExpr("min(event_date)", "max(event_date)").first()
-        same_days = f"event_date >= {literal(first)} AND event_date <= {literal(last)}"
-        seen = self.table.read(before=batch).where(same_days)
+        months = dict(dated.selectExpr("event_date", self.table.partition).distinct().collect())
+        same_days = f"event_date IN ({literals(months or [None])})"
+        seen = self.table.read(batch, set(months.values())).where(same_days)
         unseen = first_per_key(dated, ["id"], "event_date").join(seen, "id", "left_anti")
         return self.table.write(batch, unseen).drop(DELETED), seen
 
@@ -55,7 +64,7 @@ class EventLanding(StreamJob):
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
-        self.landed = SeenEvents(lake, "sb_app_events_streamed", f"{EVENTS.schema}, {AUDIT_SCHEMA}", "bronze")
+        self.landed = SeenEvents(streamed_events(lake))
         self.table = self.landed.table
 
     def merge(self, batch: int, rows: DataFrame) -> None:
@@ -76,8 +85,8 @@ class DailyActivity(StreamJob):
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
-        self.late = SeenEvents(lake, "late_events", EVENTS.schema)
-        self.counted = SeenEvents(
+        self.late = SeenEvents.at(lake, "late_events", EVENTS.schema)
+        self.counted = SeenEvents.at(
             lake,
             "daily_activity_events",
             "id string, session_id string, event_type string, event_timestamp timestamp, "
@@ -121,8 +130,8 @@ class Sessions(StreamJob):
     """User sessions, split wherever more than 30 minutes pass between two events.
 
     Events of one user in the same half hour always share a session, so they are first reduced to
-    one span per half hour. The spans and sessions that a user's window then has to order are bounded
-    by the calendar, not by how many events the user sends.
+    one span per half hour. A user's window then orders these spans and the stored sessions of the days
+    that they come near, however many events and older sessions the user has.
     """
 
     name = "sessions"
@@ -131,17 +140,21 @@ class Sessions(StreamJob):
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
-        self.counted = SeenEvents(
+        self.counted = SeenEvents.at(
             lake, "session_events", "id string, event_timestamp timestamp, customer_email string"
         )
         self.table = BatchedTable.at(
             lake,
             "sessions",
             "customer_email string, session_start timestamp, session_end timestamp, "
-            "event_count bigint, duration_seconds bigint",
-            ["customer_email", "session_start"],
+            "event_count bigint, duration_seconds bigint, month int",
+            ["customer_email", "session_start", "month"],
+            partition="month",
         )
 
+    def read(self) -> DataFrame:
+        return self.table.read().drop("month")
+
     def merge(self, batch: int, rows: DataFrame) -> None:
         unseen, _ = self.counted.add(batch, derive(rows, customer_email=email_key("user_email")))
         slot = f"floor(unix_seconds(event_timestamp) / {SESSION_GAP_SECONDS})"
@@ -152,10 +165,18 @@ class Sessions(StreamJob):
                 event_count="count(*)",
             )
         )
-        stored = self.table.read(before=batch, matching=unseen.select("customer_email"))
-        pieces = spans.unionByName(stored, allowMissingColumns=True)
+        pieces = spans.unionByName(self._stored_near(batch, unseen), allowMissingColumns=True)
         self.table.write(batch, _join_pieces(derive(pieces, is_stored="slot IS NULL")))
 
+    def _stored_near(self, batch: int, events: DataFrame) -> DataFrame:
+        """The stored sessions that touch a day within the gap of one of their user's ``events``."""
+        ends = (utc_date(f"event_timestamp {sign} INTERVAL {SESSION_GAP_SECONDS} SECONDS") for sign in "-+")
+        days = events.selectExpr("customer_email", f"explode(array({', '.join(ends)})) AS day")
+        months = self.table.partitions_of(derive(days, month=by_month("day"))) | {SEVERAL_MONTHS}
+        users = days.groupBy("customer_email").agg(*named(days="collect_set(day)"))
+        near = f"exists(days, day -> day BETWEEN {utc_date('session_start')} AND {utc_date('session_end')})"
+        return self.table.read(batch, months).join(users, "customer_email").where(near).drop("days")
+
 
 def _join_pieces(pieces: DataFrame) -> DataFrame:
     """The sessions that gain a new span, and deletions for the stored ones that they absorb."""
@@ -168,15 +189,15 @@ def _join_pieces(pieces: DataFrame) -> DataFrame:
             first_event="min(session_start)",
             session_end="max(session_end)",
             event_count="sum(event_count)",
-            stored_starts="collect_list(session_start) FILTER (WHERE is_stored)",
+            stored_keys="collect_list(struct(session_start, month)) FILTER (WHERE is_stored)",
             is_unchanged="bool_and(is_stored)",
         )
     )
-    starts = sessions.where("NOT is_unchanged").selectExpr(
-        "*", "explode(array_union(array(first_event), stored_starts)) AS session_start"
-    )
-    return starts.selectExpr(
+    first, last = (by_month(utc_date(end)) for end in ("first_event", "session_end"))
+    key = f"struct(first_event AS session_start, if({first} = {last}, {first}, {SEVERAL_MONTHS}) AS month)"
+    keyed = derive(sessions.where("NOT is_unchanged"), key=key)
+    return keyed.selectExpr("*", "inline(array_union(array(key), stored_keys))").selectExpr(
         "*",
         f"{whole_seconds('first_event', 'session_end')} AS duration_seconds",
-        f"session_start <> first_event AS {DELETED}",
+        f"struct(session_start, month) <> key AS {DELETED}",
     )

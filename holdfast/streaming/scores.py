@@ -2,7 +2,9 @@
 
 What the stream does not change about a customer is stored once as a baseline. Each micro-batch
 then rescores only the customers it touches, with the same functions as the batch models.
-Scores hold for one ``as_of`` date, so each date has its own tables and reads its inbox from the start.
+
+Scores hold for one ``as_of`` date, so each date has its own baseline and scores. What has arrived is kept
+in a form that holds for any date: a new date starts from that and does not read the inbox again.
 """
 
 from __future__ import annotations
@@ -11,27 +13,31 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from holdfast.functions.dates import days_before, utc_date
 from holdfast.functions.expressions import derive, literal, named
-from holdfast.incremental.batched_table import DELETED, BatchedTable
+from holdfast.functions.keys import email_key
+from holdfast.incremental.batched_table import DELETED, BatchedTable, by_serial
+from holdfast.incremental.facts import TransactionFact
 from holdfast.ml.model import ChurnModel
 from holdfast.ml.predictions import with_prediction
 from holdfast.sources.extracts import no_rows_sql
 from holdfast.sources.lake import Lake
 from holdfast.sources.schemas import RAW_TABLES
 from holdfast.streaming.arrivals import StreamJob
-from holdfast.warehouse import customers, facts, profile, risk
+from holdfast.warehouse import customers, profile, risk
 from holdfast.warehouse.models import Warehouse
+from holdfast.warehouse.rules import RECENT_DAYS
 from holdfast.warehouse.staging import stage
 
-# How the session totals of two sets of sessions combine.
-USAGE_TOTALS = {
-    "app_customer_email": ("string", "min"),
-    "total_app_sessions": ("bigint", "sum"),
-    "sessions_last_30d": ("bigint", "sum"),
-    "first_app_session": ("timestamp", "min"),
-    "last_app_login": ("timestamp", "max"),
-    "last_app_session": ("timestamp", "max"),
+# Each measure of a user's sessions on one day: its type, its SQL, and how several days combine.
+DAILY_USAGE = {
+    "app_customer_email": ("string", "min(customer_email)", "min"),
+    "total_app_sessions": ("bigint", "count(*)", "sum"),
+    "first_app_session": ("timestamp", "min(session_start_at)", "min"),
+    "last_app_login": ("timestamp", "max(session_start_at)", "max"),
+    "last_app_session": ("timestamp", "max(session_end_at)", "max"),
 }
+USER_BUCKETS = 32
 
 
 def _baseline(lake: Lake, name: str, build: Callable[[], DataFrame]) -> DataFrame:
@@ -40,52 +46,55 @@ def _baseline(lake: Lake, name: str, build: Callable[[], DataFrame]) -> DataFram
     return lake.overwrite("live", name, build())
 
 
+def _catch_up(scores: BatchedTable, arrived: BatchedTable, score_all: Callable[[], DataFrame]) -> None:
+    """Score everyone if batches came in while another date was being scored, or before any was."""
+    scored, batch = scores.last_batch(), arrived.last_batch() or 0
+    if scored is None or scored < batch:
+        scores.write(batch, score_all())
+
+
 class LiveRiskScores(StreamJob):
     """Every customer's rule-based scores, updated from a stream of raw invoices."""
 
+    name = "risk_scores"
     source = "erp_sales_invoices"
 
     def __init__(self, warehouse: Warehouse, lake: Lake):
         super().__init__(lake)
         self.as_of = warehouse.as_of
-        self.name = f"risk_scores_{self.as_of:%Y%m%d}"
-        # With the customer in the key, invoices can be looked up by id and by customer alike.
-        self.invoices = BatchedTable.at(
+        dated = f"{self.name}_{self.as_of:%Y%m%d}"
+        # Invoices are looked up by their id and by their customer, so they are kept both ways.
+        self.invoices = TransactionFact(lake, f"{self.name}_invoices")
+        self.by_customer = BatchedTable.at(
             lake,
-            f"{self.name}_invoices",
+            f"{self.name}_invoices_by_customer",
             "transaction_id string, erp_customer_id string, transaction_date date, "
-            "transaction_amount double, transaction_status string, modified_at timestamp",
+            "transaction_amount double, transaction_status string",
             ["transaction_id", "erp_customer_id"],
+            by_serial("erp_customer_id"),
         )
         self.table = BatchedTable.at(
             lake,
-            self.name,
+            dated,
             "unified_customer_id string, total_transactions bigint, "
             "total_transaction_amount double, transactions_last_30d bigint, "
             "last_transaction_date date, churn_risk_score int, engagement_health_score int, "
             "risk_segment string",
             ["unified_customer_id"],
         )
-        self.baseline = _baseline(lake, f"{self.name}_baseline", lambda: _without_invoices(warehouse))
-        if not self.table.has(0):
-            self.table.write(0, self._score(self.baseline, self.invoices.read(before=0)))
+        self.baseline = _baseline(lake, f"{dated}_baseline", lambda: _without_invoices(warehouse))
+        _catch_up(self.table, self.by_customer, lambda: self._score(self.baseline, self.by_customer.read()))
 
     def merge(self, batch: int, rows: DataFrame) -> None:
-        staged = stage({self.source: rows}, "stg_erp_transactions")
-        stored = self.invoices.read(before=batch, matching=staged.select("transaction_id")).selectExpr(
-            "transaction_id", "erp_customer_id AS former_customer", "modified_at AS stored_at"
-        )
-        newer = facts.transactions(staged).join(stored, "transaction_id", "left")
+        changed = self.invoices.merge(batch, stage({self.source: rows}, "stg_erp_transactions"))
+        former = self.invoices.table.look_up(changed.select("transaction_id"), before=batch)
         # An invoice that moves to another customer also leaves its former one.
-        moved = "stored_at IS NOT NULL AND NOT former_customer <=> erp_customer_id"
-        changes = newer.where("stored_at IS NULL OR modified_at > stored_at").selectExpr(
-            "*", f"explode(if({moved}, array(false, true), array(false))) AS {DELETED}"
-        )
-        changes = derive(changes, erp_customer_id=f"if({DELETED}, former_customer, erp_customer_id)")
+        left = former.join(changed, ["transaction_id", "erp_customer_id"], "left_anti")
+        changes = changed.unionByName(derive(left, **{DELETED: "true"})).where("erp_customer_id IS NOT NULL")
 
-        affected = self.invoices.write(batch, changes).select("erp_customer_id")
+        affected = self.by_customer.write(batch, changes).select("erp_customer_id")
         touched = self.baseline.join(affected.distinct(), "erp_customer_id", "left_semi")
-        self.table.write(batch, self._score(touched, self.invoices.read(matching=affected)))
+        self.table.write(batch, self._score(touched, self.by_customer.look_up(affected)))
 
     def _score(self, baseline: DataFrame, transactions: DataFrame) -> DataFrame:
         return risk.with_scores(profile.with_transactions(baseline, transactions, self.as_of))
@@ -94,38 +103,47 @@ class LiveRiskScores(StreamJob):
 class LivePredictions(StreamJob):
     """A log of model predictions, extended whenever a customer's app sessions arrive."""
 
+    name = "predictions"
     source = "sb_app_sessions"
 
     def __init__(self, warehouse: Warehouse, lake: Lake, model: ChurnModel):
         super().__init__(lake)
         self.as_of, self.model = warehouse.as_of, model
-        self.name = f"predictions_{self.as_of:%Y%m%d}"
-        totals = ", ".join(f"{name} {kind}" for name, (kind, _) in USAGE_TOTALS.items())
-        self.usage = BatchedTable.at(lake, f"{self.name}_usage", f"email_key string, {totals}", ["email_key"])
+        dated = f"{self.name}_{self.as_of:%Y%m%d}"
+        measures = ", ".join(f"{name} {kind}" for name, (kind, _, _) in DAILY_USAGE.items())
+        self.usage = BatchedTable.at(
+            lake,
+            f"{self.name}_usage",
+            f"email_key string, day date, {measures}",
+            partition=f"pmod(hash(email_key), {USER_BUCKETS})",
+        )
         # Every batch's scores stay in its own folder; reading the table gives the latest of each.
         self.table = BatchedTable.at(
             lake,
-            self.name,
+            dated,
             "unified_customer_id string, total_digital_sessions bigint, sessions_last_30d bigint, "
             "rule_based_risk_score int, churn_probability double, ml_risk_tier string",
             ["unified_customer_id"],
         )
-        self.baseline = _baseline(lake, f"{self.name}_baseline", lambda: _without_app(warehouse, lake))
+        self.baseline = _baseline(lake, f"{dated}_baseline", lambda: _without_app(warehouse, lake))
+        _catch_up(self.table, self.usage, lambda: self._score(self.usage.read()))
 
     def merge(self, batch: int, rows: DataFrame) -> None:
         staged = stage({self.source: rows}, "stg_app_sessions")
-        arrived = customers.app_usage(staged, self.as_of)
-        stored = self.usage.read(before=batch, matching=arrived.select("email_key"))
-        combined = named(**{name: f"{merge}({name})" for name, (_, merge) in USAGE_TOTALS.items()})
-        usage = self.usage.write(batch, arrived.unionByName(stored).groupBy("email_key").agg(*combined))
-
-        touched = customers.with_app_usage(self.baseline, usage, self.as_of)
+        days = staged.groupBy(*named(email_key=email_key("customer_email"), day=utc_date("session_start_at")))
+        days = days.agg(*named(**{name: sql for name, (_, sql, _) in DAILY_USAGE.items()}))
+        users = self.usage.write(batch, days).select("email_key")
+        self.table.write(batch, self._score(self.usage.look_up(users)))
+
+    def _score(self, days: DataFrame) -> DataFrame:
+        recent = f"sum(total_app_sessions) FILTER (WHERE day >= {days_before(self.as_of, RECENT_DAYS)})"
+        combined = {name: f"{combine}({name})" for name, (_, _, combine) in DAILY_USAGE.items()}
+        usage = days.groupBy("email_key").agg(*named(**combined, sessions_last_30d=recent))
         rows = derive(
-            touched.where("first_app_session IS NOT NULL"),
+            customers.with_app_usage(self.baseline, usage, self.as_of).where("first_app_session IS NOT NULL"),
             days_since_last_engagement=f"datediff({literal(self.as_of)}, last_engagement_date)",
         )
-        features = risk.feature_table(risk.with_scores(rows))
-        self.table.write(batch, with_prediction(self.model.with_probability(features)))
+        return with_prediction(self.model.with_probability(risk.feature_table(risk.with_scores(rows))))
 
 
 def _without_invoices(warehouse: Warehouse) -> DataFrame:
@@ -149,4 +167,5 @@ def _without_app(warehouse: Warehouse, lake: Lake) -> DataFrame:
     raw = {name: warehouse.raw[name] for name in kept}
     for name in ("sb_app_sessions", "sb_app_events"):
         raw[name] = lake.spark.sql(no_rows_sql(RAW_TABLES[name].schema))
-    return customers.with_person_key(Warehouse(raw, warehouse.as_of).customer_360).drop(*USAGE_TOTALS)
+    rows = customers.with_person_key(Warehouse(raw, warehouse.as_of).customer_360)
+    return rows.drop(*DAILY_USAGE, "sessions_last_30d")

@@ -9,6 +9,7 @@ from functools import cached_property, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.incremental.merged import MergedTables
 from holdfast.settings import AS_OF
 from holdfast.sources import files
 from holdfast.sources.bronze import BronzeTables
@@ -30,17 +31,21 @@ LAYERS = {
     "agg_churn_by_segment": "gold",
     "high_risk_customers": "gold",
 }
+# The models whose rows change with the business date.
+DATED_MODELS = ("dim_customer_unified", *(table for table, layer in LAYERS.items() if layer == "gold"))
 BUILT_AT = "built_at"
 
 Builder = Callable[["Warehouse"], DataFrame]
 
 
 def stored_in(table: str, adapt: Callable[[DataFrame], DataFrame] = lambda rows: rows):
-    """A cached property that reads the stored ``table`` if there is one, and is computed if not."""
+    """A cached property that is read if it or ``table`` is stored, and is computed if not."""
 
     def decorate(build: Builder) -> cached_property:
         @wraps(build)
         def read_or_build(warehouse: Warehouse) -> DataFrame:
+            if build.__name__ in warehouse.stored:
+                return warehouse.stored[build.__name__]
             if table in warehouse.stored:
                 return adapt(warehouse.stored[table])
             return build(warehouse)
@@ -65,18 +70,45 @@ class Warehouse:
     _staged: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
 
     @classmethod
-    def open(cls, spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Warehouse:
-        """The models over a folder of Parquet extracts, or over the lake with that root."""
-        if files.exists(spark, f"{data_dir}/bronze"):
-            return cls.in_lake(Lake(spark, data_dir), as_of)
-        return cls(Extracts(spark, data_dir), as_of)
+    def open(cls, spark: SparkSession, data_dir: str, as_of: date | None = None) -> Warehouse:
+        """The models over a folder of Parquet extracts, or over the lake with that root.
+
+        Without ``as_of``, a lake is opened for the date that its gold tables were built for.
+        """
+        if not any(files.exists(spark, f"{data_dir}/{layer}") for layer in ("bronze", "gold")):
+            return cls(Extracts(spark, data_dir), as_of or AS_OF)
+        lake = Lake(spark, data_dir)
+        return cls.in_lake(lake, as_of or lake.business_date("gold", "customer_360") or AS_OF)
 
     @classmethod
     def in_lake(cls, lake: Lake, as_of: date) -> Warehouse:
-        """The models that the lake holds, built for ``as_of``; the rest come from its bronze tables."""
-        complete = {table: layer for table, layer in LAYERS.items() if lake.has(layer, table)}
-        stored = {table: lake.read(layer, table).drop(BUILT_AT) for table, layer in complete.items()}
-        return cls(BronzeTables(lake), as_of, stored)
+        """The models that the lake holds; the rest come from its merged loads or its bronze tables.
+
+        A stored table that depends on the date but was built for another is not used, and so computed afresh.
+        """
+        has_loads = files.exists(lake.spark, lake.path("merged", "")) and not MergedTables(lake).is_empty
+        base = cls.over_merged(MergedTables(lake), as_of) if has_loads else cls(BronzeTables(lake), as_of)
+
+        def is_current(table: str) -> bool:
+            if table in DATED_MODELS:
+                return lake.business_date(LAYERS[table], table) == as_of
+            return not has_loads and lake.has(LAYERS[table], table)
+
+        current = filter(is_current, LAYERS)
+        return base.with_stored({table: lake.read(LAYERS[table], table).drop(BUILT_AT) for table in current})
+
+    @classmethod
+    def over_merged(cls, merged: MergedTables, as_of: date) -> Warehouse:
+        """The models over facts that are kept current load by load."""
+        stored = {
+            "transactions": merged.transactions.table.read(merged.before),
+            "daily_engagement": merged.engagement.table.read(merged.before),
+            "app_usage": customers.app_usage(merged.engagement.sessions.read(merged.before), as_of),
+        }
+        return cls(merged, as_of, stored)
+
+    def with_stored(self, tables: Mapping[str, DataFrame]) -> Warehouse:
+        return Warehouse(self.raw, self.as_of, {**self.stored, **tables})
 
     def __getitem__(self, name: str) -> DataFrame:
         """A staging view or model by name."""
@@ -96,7 +128,7 @@ class Warehouse:
         """The master records with their CRM contact."""
         return customers.with_contact(self.master_records, self["stg_sf_contacts"], self.as_of)
 
-    @cached_property
+    @stored_in("app_usage")
     def app_usage(self) -> DataFrame:
         """Session totals per e-mail key."""
         return customers.app_usage(self["stg_app_sessions"], self.as_of)

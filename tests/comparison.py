@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 from operator import itemgetter
 
 import duckdb
@@ -14,11 +16,11 @@ from pyspark.sql import DataFrame
 from holdfast.sources.schemas import RAW_TABLES
 
 
-def run_sql(sql: str, data_dir: str) -> pa.Table:
-    """The result of a statement over the raw tables in ``data_dir``."""
+def run_sql(sql: str, data_dir: str, tables: Iterable[str] = RAW_TABLES) -> pa.Table:
+    """The result of a statement over the ``tables`` in ``data_dir``."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for table in RAW_TABLES:
+        for table in tables:
             connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{data_dir}/{table}.parquet'")
         return pa.table(connection.sql(sql))
 
@@ -55,6 +57,12 @@ def by_key(rows: DataFrame, *keys: str) -> dict:
     return indexed
 
 
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def roc_auc(labels: Sequence[int], probabilities: Sequence[float]) -> float:
     """The share of pairs of a churned and a retained customer that are in the right order."""
     labels, probabilities = np.asarray(labels), np.asarray(probabilities)

@@ -8,11 +8,13 @@ from holdfast.incremental import batched_table
 from holdfast.incremental.batched_table import BatchedTable
 from holdfast.incremental.customer_history import CustomerHistory
 from holdfast.incremental.customers import CustomerDimension, CustomerTable
-from holdfast.incremental.facts import EngagementFact, TransactionFact
+from holdfast.incremental.facts import TRACKING_COLUMNS, EngagementFact, TransactionFact
 from holdfast.sources.extracts import Extracts
 from holdfast.sql_definitions import definition
+from holdfast.streaming.events import DailyActivity, EventLanding, Sessions
 from holdfast.warehouse import facts
 from holdfast.warehouse.models import Warehouse
+from holdfast.warehouse.staging import VIEWS, stage
 from tests.comparison import assert_same_rows, by_key, run_sql
 from tests.made_up_tables import arrow_table, days_ago
 
@@ -55,51 +57,98 @@ class TestBatchedTable:
         self.write(table, 1, "('a', 1, false)")
         self.write(table, 2, "('a', 2, false), ('b', 2, false)")
         max(Path(table.path.removeprefix("file:")).glob("*/_SUCCESS")).unlink()
-        assert dict(table.read().collect()) == {"a": 1} and table.next_batch() == 2
+        assert dict(table.read().collect()) == {"a": 1} and table.last_batch() == 1
         self.write(table, 2, "('a', 3, false)")
         assert dict(table.read().collect()) == {"a": 3}
 
-    def test_compaction_keeps_the_state_and_shortens_reads(self, table):
-        self.write(table, 1, "('a', 1, false), ('b', 1, false)")
-        self.write(table, 2, "('b', 0, true)")
-        table.compact()
-        self.write(table, 3, "('c', 3, false)")
-        assert dict(table.read().collect()) == {"a": 1, "c": 3}
-        assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+    @pytest.mark.parametrize("keys", [["key"], []])
+    def test_a_long_run_of_batches_is_read_from_few_folders(self, lake, monkeypatch, keys):
+        monkeypatch.setattr(batched_table, "FOLDERS_PER_MERGE", 2)
+        table = BatchedTable.at(lake, "example", "key string, n int", keys, partition="length(key)")
+        self.write(table, 1, "('gone', 0, false)" if keys else "('a', 1, false)")
+        for batch in range(2, 10):
+            self.write(table, batch, f"('a', {batch}, false), ('gone', 0, true)")
+        assert len({Path(file).parents[1] for file in table.read().inputFiles()}) == 2
+        assert sorted(table.read().collect()) == [("a", n) for n in range(9 if keys else 1, 10)]
+        assert sorted(table.read(before=4).collect()) == [("a", n) for n in range(3 if keys else 1, 4)]
+
+
+@pytest.fixture
+def opened(monkeypatch):
+    """Collects the table and partition of every folder that is read of a first batch."""
+    found, scan = set(), BatchedTable._scan
+
+    def recording(table, folders):
+        first_batch = (Path(folder) for folder in folders if "-0000000001" in folder)
+        found.update((Path(table.path).name, folder.name) for folder in first_batch)
+        return scan(table, folders)
 
-    def test_a_long_run_of_batches_compacts_itself(self, table, monkeypatch):
-        monkeypatch.setattr(batched_table, "MAX_FOLDERS", 2)
-        for batch in range(1, 6):
-            self.write(table, batch, f"('a', {batch}, false), ('k{batch}', 0, false)")
-            assert len({Path(file).parent for file in table.read().inputFiles()}) <= 2
-        assert dict(table.read().collect()) == {"a": 5} | {f"k{batch}": 0 for batch in range(1, 6)}
-        assert dict(table.read(before=3).collect()) == {"a": 2, "k1": 0, "k2": 0}
+    monkeypatch.setattr(BatchedTable, "_scan", recording)
+    return found
+
+
+def staged(spark, view, rows):
+    table = VIEWS[view].table
+    return stage({table: spark.createDataFrame(arrow_table(table, rows))}, view)
 
 
 def test_invoice_loads_in_any_order_give_the_transaction_fact(raw, lake):
     warehouse = Warehouse(raw)
     loads = halves(warehouse["stg_erp_transactions"])
     for number, load in enumerate([*loads, loads[0]], 1):
-        TransactionFact(lake).merge(number, load, warehouse.master_records)
+        TransactionFact(lake).merge(number, load)
     fact = TransactionFact(lake)
-    shared = [name for name in fact.table.schema.names if name in warehouse.fct_transactions.columns]
-    assert_same_rows(fact.table.read().select(*shared), warehouse.fct_transactions.select(*shared))
+    assert_same_rows(fact.read(warehouse.master_records).drop(*TRACKING_COLUMNS), warehouse.fct_transactions)
     assert fact.table.changes(3).isEmpty()
     assert fact.loaded_until() == max(raw["erp_sales_invoices"].toArrow()["modified"].to_pylist())
 
 
+def test_a_load_of_invoices_opens_only_the_partitions_of_their_ids(spark, lake, opened):
+    invoices = [{"name": f"INV-{number * 100_000:010d}", "modified": days_ago(9)} for number in range(12)]
+    TransactionFact(lake).merge(1, staged(spark, "stg_erp_transactions", invoices))
+    opened.clear()
+    changed = [invoices[number] | {"modified": days_ago(1)} for number in (0, -1)]
+    assert TransactionFact(lake).merge(2, staged(spark, "stg_erp_transactions", changed)).count() == 2
+    assert len(opened) == 2 and all(folder.startswith("_part=") for _, folder in opened)
+
+
 def test_the_engagement_fact_is_right_after_every_load(raw, lake):
     warehouse = Warehouse(raw)
     customers = warehouse.master_records
     sessions, events = halves(warehouse["stg_app_sessions"]), halves(warehouse["stg_app_events"])
 
-    EngagementFact(lake).merge(1, sessions[0], events[0], customers)
+    EngagementFact(lake).merge(1, sessions[0], events[0])
     so_far = facts.daily_engagement(facts.session_days(sessions[0]), facts.session_events(events[0]))
-    assert_same_rows(EngagementFact(lake).table.read(), facts.link_engagement(so_far, customers))
+    assert_same_rows(EngagementFact(lake).read(customers), facts.link_engagement(so_far, customers))
 
     for number, part in [(2, 1), (3, 0)]:
-        EngagementFact(lake).merge(number, sessions[part], events[part], customers)
-        assert_same_rows(EngagementFact(lake).table.read(), warehouse.fct_digital_engagement)
+        EngagementFact(lake).merge(number, sessions[part], events[part])
+        assert_same_rows(EngagementFact(lake).read(customers), warehouse.fct_digital_engagement)
+
+
+def test_a_batch_with_one_very_late_event_opens_only_the_months_that_it_touches(spark, lake, opened):
+    times = {f"s{age}": days_ago(age) for age in range(15, 400, 30)}
+    user = {"user_email": "a@mail.test"}
+
+    def merge(batch, session_ids):
+        sessions = [{"id": name, "session_start": times[name], **user} for name in session_ids if batch == 1]
+        events = [
+            {"id": f"{batch}{name}", "session_id": name, "event_timestamp": times[name]}
+            for name in session_ids
+        ]
+        events = [event | user | {"event_type": "login"} for event in events]
+        loads = staged(spark, "stg_app_sessions", sessions), staged(spark, "stg_app_events", events)
+        EngagementFact(lake).merge(batch, *loads)
+        for job in (EventLanding, DailyActivity, Sessions):
+            job(lake).merge(batch, spark.createDataFrame(arrow_table("sb_app_events", events)))
+
+    merge(1, times)
+    opened.clear()
+    merge(2, ["s15", "s375"])
+    history = {(table, folder) for table, folder in opened if table != "engagement_waiting_events"}
+    assert {folder for _, folder in history} == {"_part=202401", "_part=202301"} and len(history) == 12
+    for table in (EngagementFact(lake).table, DailyActivity(lake).table, Sessions(lake).table):
+        assert sorted(row.event_count for row in table.read().collect()) == [1] * 11 + [2] * 2
 
 
 def test_a_late_older_change_does_not_revive_a_deleted_customer(spark, lake):

@@ -9,7 +9,8 @@ import pytest
 from holdfast.history.point_in_time import month_ends
 from holdfast.history.stores import backfill_features
 from holdfast.insights import outreach
-from holdfast.insights.queries import approx_active_users
+from holdfast.insights.app_usage import with_payload_source
+from holdfast.insights.queries import approx_active_users, campaign_effects, retention_ab_test
 from holdfast.ml.queries import approx_feature_quantiles, feature_correlations, feature_summary
 from holdfast.settings import AS_OF
 from holdfast.sql_definitions import definition
@@ -63,9 +64,10 @@ def test_pooling_by_segment_is_not_fooled_by_calling_riskier_customers(spark):
     assert results["Never called"]["verdict"] == "no comparison"
 
 
-def test_only_completed_tasks_of_the_campaign_count_as_outreach(spark, tmp_path):
+def test_the_first_task_of_the_campaign_decides_the_group(spark, tmp_path):
     # Made-up customers who never transacted and so are at risk; the last joined mid-campaign.
-    tasks = [("Completed", 10), ("Completed", 200), ("Completed", -5), ("In Progress", 10), ("Completed", 10)]
+    tasks = [(0, "Completed", 10), (1, "Completed", 200), (2, "Completed", -5), (4, "Completed", 10)]
+    tasks += [(3, "In Progress", 30), (3, "Completed", 10)]
     outcomes = ["churned", "active", "active", "active", "churned"]
     folder = write_tables(
         tmp_path,
@@ -79,11 +81,101 @@ def test_only_completed_tasks_of_the_campaign_count_as_outreach(spark, tmp_path)
         ],
         sf_tasks=[
             {"sf_contact_id": f"k{n}", "status": status, "activity_date": days_ago(age).date()}
-            for n, (status, age) in enumerate(tasks)
+            for n, status, age in tasks
         ],
     )
     groups = outreach.study_groups(Warehouse.open(spark, folder), AS_OF - timedelta(90)).collect()
-    assert sorted((row.treated, row.churn_label) for row in groups) == [(False, 0)] * 3 + [(True, 1)]
+    assert sorted((row.task_status, row.churn_label) for row in groups) == [
+        ("Completed", 1), ("In Progress", 0)
+    ]
+
+
+@pytest.mark.parametrize(
+    "rates, verdict",
+    [
+        ((0.3, 0.5, 0.5), "lower churn"),
+        ((0.5, 0.5, 0.5), "no clear effect"),
+        ((0.3, 0.4, 0.6), outreach.WITHHELD),
+    ],
+)
+def test_a_planted_effect_is_found_unless_the_placebo_differs_too(spark, rates, verdict):
+    arms = zip(("Completed", "Not Started", "In Progress"), rates)
+    rows = [("High", status, int(n < 500 * rate)) for status, rate in arms for n in range(500)]
+    groups = spark.createDataFrame(rows, "risk_segment string, task_status string, churn_label int")
+    pooled = by_key(outreach.checked_comparison(groups), "risk_segment")[outreach.ALL_SEGMENTS]
+    assert pooled["verdict"] == verdict
+    assert (pooled["churn_difference"], pooled["placebo_difference"]) == pytest.approx(
+        (rates[0] - 0.5, rates[1] - rates[2])
+    )
+
+
+def test_having_tasks_is_not_mistaken_for_an_effect_of_contact(spark, sample_dir):
+    pooled = by_key(retention_ab_test(spark, sample_dir), "risk_segment")[outreach.ALL_SEGMENTS]
+    assert pooled["verdict"] == "no clear effect" and abs(pooled["placebo_z_score"]) < outreach.Z_95
+
+
+def test_campaigns_count_each_customer_once_in_the_arm_first_assigned(spark, tmp_path):
+    # Made-up enrolments: customer, arm, and days since the assignment, the contact and the closure.
+    enrolled = [
+        ("stays", "treatment", 200, 190, None),
+        ("leaves unreached", "treatment", 200, None, 150),
+        ("leaves", "control", 200, None, 111),
+        ("leaves", "treatment", 199, 190, 100),
+        ("leaves late", "treatment", 200, 190, 110),
+        ("had left", "control", 200, None, 201),
+        ("too recent", "control", 89, None, 10),
+        ("no arm", None, 200, None, None),
+        ("unknown", "control", 200, None, None),
+    ]
+
+    def day(age):
+        return age and days_ago(age).date()
+
+    folder = write_tables(
+        tmp_path,
+        erp_customers=[{"name": name} for name in {row[0] for row in enrolled[:-1]}],
+        erp_campaign_assignments=[
+            {"assignment_id": n, "campaign": "spring", "customer": name, "arm": arm}
+            | {"assigned_date": day(assigned), "contacted_date": day(contacted)}
+            for n, (name, arm, assigned, contacted, _) in enumerate(enrolled)
+        ],
+        erp_account_closures=[
+            {"customer": name, "closed_date": day(closed)} for name, *_, closed in enrolled
+        ],
+    )
+    found = by_key(campaign_effects(spark, folder), "campaign")["spring"]
+    assert [
+        found[f"{arm}_{count}"] for arm in ("treated", "control") for count in ("customers", "churned")
+    ] == [3, 1, 1, 1]
+    assert (found["churn_difference"], found["effect_on_reached"]) == pytest.approx((-2 / 3, -1))
+
+
+def test_a_source_is_read_only_from_exactly_one_strict_json_object(spark):
+    # All but the first three payloads are deliberately malformed or of another shape.
+    good = ['{"source":"a"}', ' {"x":[1,{"source":2}],"source":"a","seal":"x"}\n', '{"source":"\\u0061"}']
+    bad = [
+        '{"source":"a"},"x":1',
+        '{"source":"a"},"complete":true} junk',
+        '{"source":"a","n":NaN}',
+        '{"source":"a"},{"seal":1}] junk',
+        '{"source":"a"},{"source":"a"}',
+        '{"source":"a"}]',
+        '{"source":"a"} x',
+        '{"source":"a",}',
+        '{"source":"a","n":01}',
+        '{"source":"a","n":tru}',
+        '{"source":"a"',
+        "{'source':'a'}",
+        '[{"source":"a"}]',
+        '"{\\"source\\":\\"a\\"}"',
+        '{"source":1}',
+        '{"Source":"a"}',
+        "null",
+        "",
+        None,
+    ]
+    events = spark.createDataFrame([(payload,) for payload in good + bad], "event_data string")
+    assert dict(with_payload_source(events).collect()) == dict.fromkeys(good, "a") | dict.fromkeys(bad)
 
 
 def test_month_ends_know_leap_years():

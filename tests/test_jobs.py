@@ -10,13 +10,16 @@ from holdfast.cli import main
 from holdfast.incremental.customer_history import CustomerHistory
 from holdfast.ml.model import ModelStore
 from holdfast.ml.scoring import PREDICTIONS
+from holdfast.monitoring import reports
 from holdfast.monitoring.reports import HISTORY
 from holdfast.plans import refresh
 from holdfast.plans.build import LAYERS, build_warehouse
 from holdfast.quality import column_tests
 from holdfast.settings import AS_OF
+from holdfast.sources.bronze import INGESTION_AUDIT
 from holdfast.sources.extracts import Extracts
 from holdfast.sources.lake import Lake
+from holdfast.sources.schemas import EXTRACTS, OUTCOMES
 from holdfast.sql_definitions import definition
 from holdfast.warehouse.models import Warehouse
 from tests.comparison import assert_same_rows, by_key, roc_auc, run_sql
@@ -30,14 +33,14 @@ def refreshed(spark, awkward_dir, tmp_path_factory):
     run = refresh.DailyRefresh(Extracts(spark, awkward_dir), lake, ModelStore.of(lake), AS_OF)
     assert run.run(until="warehouse") == ["ingestion", "warehouse"]
 
-    monitor = refresh.monitor
+    monitor = reports.monitor
 
     def monitor_then_crash(*arguments):
         monitor(*arguments)
         raise ConnectionError
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(refresh, "monitor", monitor_then_crash)
+        patch.setattr(reports, "monitor", monitor_then_crash)
         run.run()
     assert run.run() == ["monitoring"]
     return run
@@ -64,17 +67,45 @@ def test_tables_built_layer_by_layer_match_their_definition(refreshed, awkward_d
         "complaint_login_risk_flag",
         "customer_totals_via_bridge",
         "feature_history_backfill",
+        "monthly_churn_report",
     ],
 )
 def test_queries_give_the_same_rows_on_the_stored_tables(spark, refreshed, awkward_dir, name):
     assert_same_rows(all_queries()[name](spark, refreshed.lake.root), run_sql(definition(name), awkward_dir))
 
 
+def test_another_date_than_the_stored_one_is_computed_afresh(spark, refreshed, awkward_dir):
+    distribution, later = all_queries()["risk_distribution"], AS_OF + timedelta(150)
+    expected = distribution(spark, awkward_dir, later)
+    assert_same_rows(distribution(spark, refreshed.lake.root, later), expected)
+    stored = distribution(spark, refreshed.lake.root).collect()
+    assert {row.snapshot_date for row in stored} == {AS_OF}
+    assert {row.customer_count for row in stored} != {row.customer_count for row in expected.collect()}
+
+
+def test_a_missing_extract_fails_the_run_and_is_tried_again(lake, tmp_path):
+    tables = {"erp_customers": [{"name": "c1"}], "erp_sales_invoices": [{"name": "i1", "customer": "c1"}]}
+    folder = write_tables(tmp_path / "extracts", **tables)
+    (tmp_path / "extracts" / "erp_sales_invoices.parquet").unlink()
+    arguments = [
+        "refresh", "--extracts", folder, "--lake", lake.root, "--name", lake.name, "--until", "warehouse"
+    ]
+
+    assert main(arguments) == 1
+    failed = lake.read(*INGESTION_AUDIT).where("error IS NOT NULL")
+    assert [row.table_name for row in failed.collect()] == ["erp_sales_invoices"]
+    assert lake.tables("bronze") == ["erp_customers"] and lake.tables("gold") == []
+
+    write_tables(tmp_path / "extracts", **tables)
+    assert main(arguments) == 0
+    assert lake.read("gold", "customer_360").first().total_transactions == 1
+
+
 def test_stored_predictions_can_be_judged(spark, refreshed, awkward_dir):
     stored = by_key(refreshed.lake.read(*PREDICTIONS), "unified_customer_id")
     labels = run_sql(definition("recorded_labels"), awkward_dir).drop_null().to_pylist()
     pairs = [(row["churn_label"], stored[row["unified_customer_id"]]["churn_probability"]) for row in labels]
-    report = all_queries()["classification_report"](spark, awkward_dir, refreshed.lake.path(*PREDICTIONS))
+    report = all_queries()["classification_report"](spark, awkward_dir, refreshed.lake.location(*PREDICTIONS))
     assert report.first().roc_auc == pytest.approx(roc_auc(*zip(*pairs)))
 
 
@@ -84,7 +115,7 @@ def test_restarts_double_no_row_and_no_report(refreshed, awkward_dir):
     assert len(outcome) == len(run_sql(definition("customer_360"), awkward_dir))
     assert {row["history_rows"] for row in outcome.values()} == {1}
     assert all(0 <= row["churn_probability"] <= 1 for row in outcome.values())
-    assert refreshed.lake.read(*refresh.INGESTION_AUDIT).count() == 11
+    assert refreshed.lake.read(*INGESTION_AUDIT).count() == len(EXTRACTS + OUTCOMES)
 
 
 def test_the_worklist_view_follows_the_stored_predictions(spark, refreshed):

@@ -1,16 +1,21 @@
 """Each learner on small synthetic problems, against brute force or held-out rows."""
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from holdfast.ml import forests
+from holdfast.ml import growing
+from holdfast.ml.blocks import bin_edges
 from holdfast.ml.boosting import MIN_CURVATURE, AdaBoost, GradientBoosting
-from holdfast.ml.dataset import TrainingRows
-from holdfast.ml.forests import Forest
+from holdfast.ml.dataset import NO_FOLD, TrainingRows
+from holdfast.ml.forests import Forest, correct_by_setting
+from holdfast.ml.learner import Learner
 from holdfast.ml.linear import Logistic
-from holdfast.ml.trees import sigmoid
-from tests.comparison import roc_auc
+from holdfast.ml.trees import NO_SPLIT, sigmoid
+from holdfast.session import materialize
+from tests.comparison import plan_of, roc_auc
 
 
 def problem(size, seed):
@@ -28,8 +33,17 @@ def training_rows(spark, inputs, labels, tasks=1):
         "fold": np.arange(len(labels)) % 3 + 1,
         "features": inputs.tolist(),
     }
-    rows = TrainingRows.of(spark.createDataFrame(pa.table(columns)))
-    return TrainingRows(rows.rows.repartition(tasks), rows.size, rows.churned)
+    return TrainingRows.of(materialize(spark.createDataFrame(pa.table(columns)).repartition(tasks)))
+
+
+def probabilities(spark, classifier, inputs):
+    rows = spark.createDataFrame(pa.table({"features": inputs.tolist()})).coalesce(1)
+    return classifier.score(rows).toArrow()["churn_probability"].to_numpy()
+
+
+def trees_of(forest, training):
+    with forest.grown(training) as trees:
+        return [tree for _, tree in trees.collect()]
 
 
 INPUTS, LABELS = problem(600, seed=1)
@@ -42,49 +56,83 @@ def training(spark):
 
 
 @pytest.mark.parametrize(
-    "learner",
-    [Forest(30, 8), Forest(30, 8, bootstrap=False), GradientBoosting(45, 4, subsample=0.8)],
-    ids=str,
+    "learner", [Forest(30, 8), Forest(30, 10, bins=None), GradientBoosting(45, 4, subsample=0.8)], ids=str
 )
-def test_trees_learn_an_interaction_and_ignore_a_constant(training, learner):
+def test_trees_learn_an_interaction_and_ignore_a_constant(spark, training, learner):
     fitted = learner.fit(training)
-    assert len(fitted.trees) == learner.num_trees
-    assert max(tree.depth.max() for tree in fitted.trees) == learner.max_depth
-    assert roc_auc(UNSEEN_LABELS, fitted.predict(UNSEEN)) > 0.88
-    importances = fitted.importances(5)
+    assert roc_auc(UNSEEN_LABELS, probabilities(spark, fitted, UNSEEN)) > 0.88
+    importances = fitted.importances()
     assert importances.sum() == pytest.approx(1) and importances[4] == 0
     assert importances[:3].min() > importances[3]
 
-    scored = training.rows.select("features", fitted.probability()).collect()
-    assert [p for _, p in scored] == pytest.approx(fitted.predict(np.array([x for x, _ in scored])))
 
+def test_a_forest_is_scored_in_the_jvm_as_the_mean_of_its_leaves(spark, training):
+    forest = Forest(12, 5, min_split_rows=30, min_leaf_rows=8)
+    trees, fitted = trees_of(forest, training), forest.fit(training)
+    assert len({tuple(tree.threshold) for tree in trees}) == fitted.trees.getNumTrees == 12
+    assert max(tree.depth.max() for tree in trees) == 5
+    assert all(tree.size.min() >= 8 and tree.size[tree.feature != NO_SPLIT].min() >= 30 for tree in trees)
+    leaves = [tree.sums[tree.leaves(UNSEEN)] for tree in trees]
+    by_hand = np.mean([sums[:, 2] / sums[:, 1:].sum(axis=1) for sums in leaves], axis=0)
+    assert probabilities(spark, fitted, UNSEEN) == pytest.approx(by_hand)
+    assert "Python" not in plan_of(fitted.score(training.rows))
+
+
+def test_extra_trees_draw_their_thresholds_and_split_every_mixed_node(training):
+    trees = trees_of(Forest(200, 30, min_split_rows=5, bins=None), training)
+    roots = np.array([tree.threshold[0] for tree in trees])
+    assert len(set(roots)) == 200 and -5 < roots.min() < -4 and 4 < roots.max() < 5
+    for tree in trees[:10]:
+        assert tree.sums[0] == pytest.approx([600, 300, 300])
+        reached = tree.leaves(INPUTS)
+        for rows in (reached == leaf for leaf in np.flatnonzero(tree.feature == NO_SPLIT)):
+            assert 0 < rows.sum() < 5 or np.ptp(LABELS[rows]) == 0 or not np.ptp(INPUTS[rows], axis=0).any()
+
+
+def test_gradient_boosting_equals_the_textbook_loop(training):
+    splits = [column <= limit for column in INPUTS.T for limit in np.unique(column)[:-1]]
+
+    def step(rows):
+        return gradient[rows].sum() / (curvature[rows].sum() + MIN_CURVATURE)
+
+    def tree(rows, depth):
+        halves = [(rows & side, rows & ~side) for side in splits]
+        choices = [(rows,)] + [pair for pair in halves if depth and min(map(np.sum, pair)) >= 10]
+        best = max(choices, key=lambda parts: sum(gradient[part].sum() * step(part) for part in parts))
+        return 0.1 * step(rows) * rows if len(best) == 1 else sum(tree(part, depth - 1) for part in best)
 
-def test_every_boosted_leaf_is_the_newton_step_after_all_earlier_trees(training):
-    fitted = GradientBoosting(25, 3, min_leaf_rows=10).fit(training)
+    fitted = GradientBoosting(18, 3, min_leaf_rows=10).fit(training)
     margins = np.full(len(LABELS), fitted.prior)
-    for tree in fitted.trees:
-        predicted, leaves = sigmoid(margins), tree.leaves(INPUTS)
-        for leaf in np.unique(leaves):
-            p, y = predicted[leaves == leaf], LABELS[leaves == leaf]
-            assert len(y) >= 10
-            assert tree.value[leaf] == pytest.approx(0.1 * (y - p).sum() / (p @ (1 - p) + MIN_CURVATURE))
-        margins += tree.value[leaves]
+    for _ in range(18):
+        gradient, curvature = LABELS - sigmoid(margins), sigmoid(margins) * sigmoid(-margins)
+        margins = margins + tree(np.ones(len(LABELS), bool), 3)
+    assert fitted.predict(INPUTS) == pytest.approx(sigmoid(margins), abs=1e-5)
 
 
-def test_boosting_gives_the_same_model_on_many_partitions(spark, training):
-    learner = GradientBoosting(4, 3, subsample=0.8, min_leaf_rows=10)
-    spread = learner.fit(training_rows(spark, INPUTS, LABELS, tasks=20))
-    assert spread.predict(INPUTS) == pytest.approx(learner.fit(training).predict(INPUTS))
+@pytest.mark.parametrize(
+    "learner", [
+        Forest(3, 5), Forest(3, 4, bins=None), GradientBoosting(2, 4, subsample=0.8), AdaBoost(2)
+    ], ids=str
+)
+def test_a_model_does_not_depend_on_how_rows_and_work_are_divided(spark, training, learner, monkeypatch):
+    monkeypatch.setattr(growing, "NODES_PER_KEY", 2)
+    spread = replace(training_rows(spark, INPUTS, LABELS, tasks=5), task_rows=130)
+    one, other = (probabilities(spark, learner.fit(rows), UNSEEN) for rows in (training, spread))
+    assert one.tolist() == other.tolist()
 
 
-@pytest.mark.parametrize("learner", [GradientBoosting(17, 3, min_leaf_rows=10), AdaBoost(6)], ids=str)
-def test_folds_that_share_their_passes_equal_separate_fits(spark, learner):
-    # Equally many of each label, in order, so that every fold has the same odds of churn.
-    chosen = np.concatenate([np.flatnonzero(LABELS == label)[:180] for label in (0, 1)])
-    training = training_rows(spark, INPUTS[chosen], LABELS[chosen], tasks=2)
-    first, last = (model.predict(UNSEEN) for model in learner.fit_without(training, [1, 3]))
-    assert last == pytest.approx(learner.fit(training.without(3)).predict(UNSEEN))
-    assert first != pytest.approx(last)
+@pytest.mark.parametrize("learner", [GradientBoosting(4, 3, bins=4), AdaBoost(4, bins=4)], ids=str)
+def test_a_fold_has_no_say_in_the_model_that_leaves_it_out(spark, training, learner):
+    held_out = np.arange(len(LABELS)) % 3 + 1 == 3
+    changed = training_rows(spark, INPUTS + 7.5 * held_out[:, None], np.where(held_out, 1, LABELS), tasks=2)
+    first, last = (model.predict(UNSEEN).tolist() for model in learner.fit_without(changed, [1, 3]))
+    assert last == learner.fit(training.without(3)).predict(UNSEEN).tolist() != first
+
+
+def test_bins_are_the_values_or_else_exact_quantiles(spark):
+    inputs = np.column_stack([np.arange(100.0), np.arange(100) // 97])
+    edges = bin_edges(training_rows(spark, inputs, LABELS[:100], tasks=3), [NO_FOLD], 4)[NO_FOLD]
+    assert [each.tolist() for each in edges] == [[24, 49, 74, np.inf], [0, np.inf]]
 
 
 def test_adaboost_equals_the_textbook_loop(spark):
@@ -115,21 +163,12 @@ def test_adaboost_ends_early_when_faultless_or_no_better_than_chance(spark):
     assert hopeless.trees == [] and list(hopeless.predict(inputs)) == [0.5] * 4
 
 
-def test_a_forest_grown_in_several_fits_is_whole_varied_and_repeatable(training, monkeypatch):
-    monkeypatch.setattr(forests, "MIN_TREES_PER_FIT", 3)
-    monkeypatch.setattr(forests, "LEAVES_PER_FIT", 0)
-    first, again = (Forest(7, 4).fit(training) for _ in range(2))
-    assert len({tuple(tree.predict(INPUTS)) for tree in first.trees}) == len(first.trees) == 7
-    assert list(first.predict(INPUTS)) == list(again.predict(INPUTS))
-
-
-def test_a_forest_cut_back_splits_no_deep_or_small_node(training):
-    cut = Forest(10, 12, bootstrap=False).fit(training).cut(num_trees=4, max_depth=5, min_split_rows=40)
-    assert len(cut.trees) == 4
-    for tree in cut.trees:
-        leaves, splits = tree.leaves(INPUTS), tree.left != np.arange(len(tree.left))
-        assert tree.depth[leaves].max() <= 5 and tree.size[splits].min() >= 40
-        assert all(tree.size[leaf] == (leaves == leaf).sum() for leaf in np.unique(leaves))
+def test_settings_cut_from_one_forest_score_like_forests_fitted_with_them(spark):
+    training = training_rows(spark, INPUTS, LABELS, tasks=2)
+    grid = [Forest(7, 2, 3), Forest(61, 6, 80), Forest(15, 6, 3)]
+    (cut,) = correct_by_setting(training, [2], grid)
+    assert cut == [Learner.correct_by_fold(setting, training, [2])[0] for setting in grid]
+    assert len(set(cut)) > 1
 
 
 def test_logistic_regression_reaches_the_minimum_of_its_objective(training):
@@ -147,5 +186,4 @@ def test_logistic_regression_reaches_the_minimum_of_its_objective(training):
 @pytest.mark.parametrize("learner", [Forest(3, 3), GradientBoosting(3, 2), AdaBoost(3), Logistic()], ids=str)
 def test_learners_cope_with_a_single_class(spark, learner):
     training = training_rows(spark, INPUTS[:30], np.zeros(30, np.int32))
-    probabilities = training.rows.select(learner.fit(training).probability()).collect()
-    assert all(0 <= probability < 0.5 for (probability,) in probabilities)
+    assert all(0 <= each < 0.5 for each in probabilities(spark, learner.fit(training), INPUTS[:30]))

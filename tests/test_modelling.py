@@ -106,7 +106,7 @@ def test_a_saved_vote_of_all_kinds_scores_the_feature_table_alike(warehouse, dat
     vote = selection.vote_of(classifiers, ["Random Forest", "Logistic Regression", "Gradient Boosting"])
     store.save(ChurnModel("vote", dataset.preparation, vote))
     columns = "unified_customer_id", "churn_probability"
-    before = selection.predictions(dataset, vote.probability()).select(*columns)
+    before = selection.predictions(vote.score(dataset.rows)).select(*columns)
     after = store.load().with_probability(warehouse.customer_features).select(*columns)
     assert_same_rows(after.join(before, columns[0], "left_semi"), before)
 

@@ -1,26 +1,24 @@
 """Properties of the physical plans that decide whether a query survives large, skewed data."""
 
 import re
-from contextlib import redirect_stdout
-from io import StringIO
 
 import pytest
 
 from holdfast.catalogue import all_queries
+from holdfast.functions.expressions import derive, literal
+from holdfast.insights.app_usage import monthly_feature_usage
+from holdfast.ml.predictions import rule_predictions
+from holdfast.monitoring.probabilities import cumulative_shares
 from holdfast.operators.joins import keep_matching
+from holdfast.session import materialize
 from holdfast.warehouse import facts
 from holdfast.warehouse.models import Warehouse
+from tests.comparison import plan_of
 
 QUERIES = all_queries()
 pytestmark = pytest.mark.usefixtures("cluster_plans")
 
 
-def plan_of(rows) -> str:
-    with redirect_stdout(StringIO()) as printed:
-        rows.explain()
-    return printed.getvalue()
-
-
 @pytest.fixture
 def plan(spark, sample_dir, configured):
     with configured({"spark.sql.maxMetadataStringLength": "2000"}):
@@ -60,31 +58,65 @@ def test_no_nested_loops_forced_broadcasts_or_python(plan, name):
 
 
 @pytest.fixture
-def skewed_invoices(spark, sample_dir, configured):
-    """Invoices of which half have one customer, with the limits for skew scaled down to match."""
-    warehouse = Warehouse.open(spark, sample_dir)
-    hot = warehouse.master_records.first().erp_customer_id
+def skewed(configured):
+    """Gives half of some rows one value in a column, with the limits for skew scaled down to match."""
     settings = {
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
     }
     with configured(settings):
-        yield warehouse["stg_erp_transactions"].selectExpr(
-            "* EXCEPT (customer_id)", f"if(hash(transaction_id) > 0, '{hot}', customer_id) AS customer_id"
+        yield lambda rows, column, hot: derive(
+            rows.repartition(8), **{column: f"if(hash(*) > 0, {literal(hot)}, {column})"}
         )
 
 
-def test_a_hot_customer_is_split_when_transactions_are_linked(spark, sample_dir, skewed_invoices):
-    customers = Warehouse.open(spark, sample_dir).master_records
-    linked = facts.link_transactions(facts.transactions(skewed_invoices), customers)
-    linked.collect()
-    assert "skew=true" in plan_of(linked)
+@pytest.fixture(scope="module")
+def warehouse(spark, sample_dir):
+    return Warehouse.open(spark, sample_dir)
+
+
+@pytest.fixture
+def skewed_invoices(warehouse, skewed):
+    return skewed(warehouse["stg_erp_transactions"], "customer_id", "hot")
+
+
+def splits_a_join(rows) -> bool:
+    rows.collect()
+    return "skew=true" in plan_of(rows)
+
+
+def test_a_hot_customer_is_split_when_transactions_are_linked(warehouse, skewed_invoices):
+    assert splits_a_join(
+        facts.link_transactions(facts.transactions(skewed_invoices), warehouse.master_records)
+    )
+
+
+def test_a_hot_contact_is_split_when_cases_are_linked(warehouse, skewed):
+    cases = skewed(warehouse.support_cases, "sf_contact_id", "hot")
+    assert splits_a_join(facts.link_support_cases(cases, warehouse.contacted_customers))
+
+
+def test_a_hot_user_is_split_when_engagement_is_linked(warehouse, skewed):
+    days = skewed(warehouse.daily_engagement, "customer_email", "hot")
+    assert splits_a_join(facts.link_engagement(days, materialize(warehouse.master_records.repartition(2))))
+
+
+def test_customers_with_one_probability_are_spread_over_the_tasks(warehouse, skewed):
+    predicted = skewed(rule_predictions(warehouse.customer_features), "churn_probability", 0.0)
+    tied = cumulative_shares(predicted).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert len({row.task for row in tied if row.churn_probability == 0}) == 8
+
+
+@pytest.mark.parametrize("session", ["hot", None])
+def test_events_of_a_hot_or_missing_session_leave_no_join_to_split(warehouse, skewed, session):
+    events = skewed(warehouse["stg_app_events"], "session_id", session)
+    events = derive(events, customer_email="if(session_id = 'hot', 'one@mail.test', customer_email)")
+    assert not splits_a_join(monthly_feature_usage(events, warehouse["stg_app_sessions"]))
 
 
 def test_a_hot_key_is_split_in_a_look_up_that_is_then_grouped_by_it(skewed_invoices):
     wanted = skewed_invoices.selectExpr("customer_id AS erp_customer_id")
     found = keep_matching(facts.transactions(skewed_invoices), wanted)
-    totals = found.groupBy("erp_customer_id").agg({"transaction_key": "max"})
-    totals.collect()
-    assert "skew=true" in plan_of(totals)
+    assert splits_a_join(found.groupBy("erp_customer_id").agg({"transaction_key": "max"}))

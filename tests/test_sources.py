@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from holdfast.sources import crm, formats
-from holdfast.sources.bronze import BronzeTables, ingest
+from holdfast.sources.bronze import BronzeTables, MissingSource, ingest
 from holdfast.sources.exports import column_profile, export_tables
 from holdfast.sources.extracts import Extracts, SchemaMismatch
 from holdfast.sources.schemas import EXTRACTS, RAW_TABLES
@@ -61,6 +61,29 @@ def test_a_file_that_breaks_half_way_keeps_the_earlier_table(spark, awkward_dir,
     assert BronzeTables(lake)["sf_tasks"].count() == 150
 
 
+def test_a_table_that_was_never_landed_is_an_error_and_an_empty_one_is_not(spark, lake, empty_dir):
+    with pytest.raises(MissingSource):
+        BronzeTables(lake)["sf_cases"]
+    ingest(Extracts(spark, empty_dir), lake)
+    assert BronzeTables(lake)["sf_cases"].isEmpty()
+
+
+def test_a_failed_write_leaves_the_previous_table_in_use(spark, lake):
+    lake.overwrite("gold", "numbers", spark.range(3), date(2024, 1, 1))
+    with pytest.raises(Exception, match="fails for the test"):
+        broken = spark.range(0, 100, 1, 4).selectExpr(
+            "if(id = 99, raise_error('fails for the test'), id) AS id"
+        )
+        lake.overwrite("gold", "numbers", broken, date(2024, 1, 2))
+    assert lake.read("gold", "numbers").count() == spark.table(f"{lake.name}_gold.numbers").count() == 3
+    assert lake.business_date("gold", "numbers") == date(2024, 1, 1)
+
+    lake.overwrite(
+        "gold", "numbers", lake.read("gold", "numbers").selectExpr("id + 1 AS next").where("next > 2")
+    )
+    assert spark.table(f"{lake.name}_gold.numbers").select("next").collect() == [(3,)]
+
+
 def test_staging_refuses_an_extract_of_the_wrong_shape(spark, lake, tmp_path):
     folder = write_tables(tmp_path / "extracts")
     pq.write_table(pa.table({"name": [1]}), f"{folder}/erp_items.parquet")

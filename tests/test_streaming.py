@@ -1,5 +1,6 @@
 """The streams, fed in shuffled order and crashed on the way, against the rules applied by hand."""
 
+import shutil
 from collections import defaultdict
 from datetime import timedelta
 
@@ -7,10 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from holdfast.cli import main
 from holdfast.ml.features import MODEL_INPUTS, Preparation
 from holdfast.ml.linear import LinearModel
 from holdfast.ml.model import ChurnModel
 from holdfast.ml.predictions import with_prediction
+from holdfast.settings import AS_OF
+from holdfast.sources.bronze import ingest
+from holdfast.sources.extracts import Extracts
 from holdfast.streaming.events import DailyActivity, EventLanding, Sessions
 from holdfast.streaming.scores import LivePredictions, LiveRiskScores
 from holdfast.warehouse.models import Warehouse
@@ -101,6 +106,29 @@ def test_streamed_risk_scores_equal_the_batch_scores(spark, replay, lake, awkwar
     assert_same_rows(scores, warehouse.scored_customers.select(*scores.columns))
 
 
+def test_a_new_date_starts_from_what_has_arrived_and_not_from_the_inbox(spark, lake, awkward_dir, tmp_path):
+    shutil.copy(f"{awkward_dir}/erp_sales_invoices.parquet", tmp_path)
+    inbox = str(tmp_path / "*.parquet")
+    LiveRiskScores(Warehouse.open(spark, awkward_dir), lake).drain(inbox)
+
+    later = Warehouse.open(spark, awkward_dir, AS_OF + timedelta(45))
+    job = LiveRiskScores(later, lake)
+    job.merge = lambda batch, rows: pytest.fail("the inbox was read again")
+    job.drain(inbox)
+    assert_same_rows(job.read(), later.scored_customers.select(*job.read().columns))
+
+
+def test_events_landed_by_the_stream_command_reach_the_warehouse(
+    spark, lake, awkward_dir, empty_dir, tmp_path, events
+):
+    ingest(Extracts(spark, empty_dir), lake)
+    shutil.copy(f"{awkward_dir}/sb_app_events.parquet", tmp_path)
+    assert main(
+        ["stream", "land-events", "--lake", lake.root, "--inbox", str(tmp_path / "*.parquet"), "--once"]
+    ) == 0
+    assert by_key(Warehouse.open(spark, lake.root)["stg_app_events"], "event_id").keys() == events.keys()
+
+
 def test_streamed_predictions_equal_batch_scoring(spark, replay, lake, awkward_dir):
     # A model that reacts to every input, so that any feature gone stale would show.
     weights = LinearModel(-0.5, [(n + 1) / 20_000 for n in range(len(MODEL_INPUTS))])
