@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from holdfast.functions.expressions import derive, literal, named
-from holdfast.llm.spread import salted_join
+from holdfast.operators.joins import salted_join
 from holdfast.session import spill
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
@@ -51,7 +51,9 @@ def rotate_perspectives(turns: DataFrame, speaker: str = "role", turns_per_part:
     )
     rows = _in_parts(rows, turns_per_part)
     participants = rows.where(f"speaker <> {literal(SYSTEM)}").selectExpr("conv_id", "speaker AS perspective")
-    views = salted_join(rows.select(*PART).distinct(), participants.distinct(), ["conv_id"], "first_turn, split")
+    views = salted_join(
+        rows.select(*PART).distinct(), participants.distinct(), ["conv_id"], "first_turn, split"
+    )
     parts = rows.groupBy(*PART).agg(*named(turns="sort_array(collect_set(struct(turn, speaker, text)))"))
     return _rendered(parts.join(views, PART))
 

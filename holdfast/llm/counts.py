@@ -30,7 +30,9 @@ def count_keys(documents: DataFrame, keys_of: KeysOf) -> DataFrame:
         table = pa.Table.from_batches(parts)
         numbers, keys = pd.factorize(table["key"].to_numpy())
         sums = {name: np.bincount(numbers, table[name], len(keys)) for name in ("occurrences", "learned")}
-        return pa.record_batch({"key": keys, **{name: total.astype(np.int64) for name, total in sums.items()}})
+        return pa.record_batch(
+            {"key": keys, **{name: total.astype(np.int64) for name, total in sums.items()}}
+        )
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = []

@@ -58,7 +58,7 @@ class Ftrl:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``weights`` has a row for each of the sorted ``buckets`` that kept a weight, and a column per language."""
+    """``weights`` has a row for each of the ``buckets`` that kept a weight, and a column per language."""
 
     languages: list[str]
     idf: np.ndarray

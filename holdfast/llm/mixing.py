@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.expressions import derive, first_match, literal, literals, lookup, named
 from holdfast.llm.corpus import one_per_id, words
-from holdfast.llm.spread import salted_join, with_sum_before
+from holdfast.llm.spread import with_sum_before
+from holdfast.operators.joins import salted_join
 from holdfast.session import spill
 from holdfast.settings import SEED
 
@@ -50,7 +51,9 @@ class Recipe:
 
     def domain(self) -> str:
         """A document's domain, as SQL."""
-        rules = [(f"source IN ({literals(names)})", domain) for domain, names in self.domains.items() if names]
+        rules = [
+            (f"source IN ({literals(names)})", domain) for domain, names in self.domains.items() if names
+        ]
         return first_match(rules, self.default_domain) if rules else literal(self.default_domain)
 
     def weight(self, level: str) -> str:

@@ -146,7 +146,9 @@ def _evidence(buckets: Ragged, labels: np.ndarray) -> np.ndarray:
     telling words outweigh the many that are common everywhere.
     """
     owners = buckets.spread(labels.astype(np.uint8))
-    holders = np.array([np.bincount(buckets.values[owners == n], minlength=BUCKETS) for n in np.unique(labels)])
+    holders = np.array(
+        [np.bincount(buckets.values[owners == n], minlength=BUCKETS) for n in np.unique(labels)]
+    )
     shares = (holders.sum(axis=1, keepdims=True) + 1) / (holders.sum() + len(holders))
     rates = np.log(holders / shares + EVIDENCE_PRIOR, dtype=np.float32)
     return np.abs(rates - rates[-1]).max(axis=0)

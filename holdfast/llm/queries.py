@@ -30,7 +30,9 @@ def _in_fold(number: int, folds: int) -> Column:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth embedding, the twenty others with the greatest inner product after quantising."""
     embeddings = read_table(spark, data_dir, "embeddings")
-    vectors = embeddings.select("vec_id", quantised(F.col("embedding"), settings.VECTOR_SCALE).alias("vector"))
+    vectors = embeddings.select(
+        "vec_id", quantised(F.col("embedding"), settings.VECTOR_SCALE).alias("vector")
+    )
     asking = vectors.where(f"vec_id % {settings.QUERY_STRIDE} = 0")
     return PivotIndex.of(vectors).search(asking, settings.NEIGHBOURS, exclude_own_id=True)
 

@@ -44,7 +44,9 @@ class Sample:
     counts: np.ndarray
 
 
-def draw_sample(documents: DataFrame, labels: DataFrame, features_of: FeaturesOf, bound: SampleBound) -> Sample:
+def draw_sample(
+    documents: DataFrame, labels: DataFrame, features_of: FeaturesOf, bound: SampleBound
+) -> Sample:
     """Collect the features of documents that ``labels`` (``doc_id``, ``label``) names.
 
     Every class gives about as many rows as any other, or all that it has. They are chosen by a hash of
@@ -55,7 +57,9 @@ def draw_sample(documents: DataFrame, labels: DataFrame, features_of: FeaturesOf
     sizes = dict(labels.groupBy("label").count().orderBy("label").limit(MAX_CLASSES + 1).collect())
     if len(sizes) > MAX_CLASSES:
         raise ValueError(f"there are more than {MAX_CLASSES} different labels")
-    chosen = small_table(documents.sparkSession, _choose(labels, sizes, bound.rows), ("doc_id", "label", "place"))
+    chosen = small_table(
+        documents.sparkSession, _choose(labels, sizes, bound.rows), ("doc_id", "label", "place")
+    )
 
     @F.arrow_udf("buckets array<int>, counts array<int>")
     def features(texts: pa.Array) -> pa.Array:
@@ -63,12 +67,16 @@ def draw_sample(documents: DataFrame, labels: DataFrame, features_of: FeaturesOf
         for rows in slices_by_size(texts):
             buckets, counts = features_of(texts[rows])
             fields = [Ragged(each.astype(np.int32), buckets.offsets) for each in (buckets.values, counts)]
-            parts.append(pa.StructArray.from_arrays([each.to_lists() for each in fields], ["buckets", "counts"]))
+            parts.append(
+                pa.StructArray.from_arrays([each.to_lists() for each in fields], ["buckets", "counts"])
+            )
         return pa.concat_arrays(parts)
 
     texts = documents.select("doc_id", text_bytes()).join(F.broadcast(chosen), "doc_id")
     texts = first_per_key(texts, ["doc_id"], "label, place, text DESC")
-    rows = spill(texts.select("place", "label", features("text").alias("of")).select("place", "label", "of.*"))
+    rows = spill(
+        texts.select("place", "label", features("text").alias("of")).select("place", "label", "of.*")
+    )
     weights = rows.selectExpr("place", "size(buckets) AS features").toArrow().sort_by("place")
     within = weights["place"].to_numpy()[np.cumsum(weights["features"].to_numpy()) <= bound.features]
     table = rows.where(f"place <= {within.max(initial=-1)}").toArrow().sort_by("place")

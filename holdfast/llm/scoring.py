@@ -14,7 +14,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
-from pyspark.sql import functions as F
 
 from holdfast.llm.arrays import Ragged, word_hashes
 from holdfast.llm.context_tree import Blend, Tally, grams_of, weigh

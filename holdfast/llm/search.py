@@ -153,7 +153,8 @@ class PivotIndex:
             batch=f"pmod(hash(query_id), {batches})",
             excluded="query_id" if exclude_own_id else "bigint(NULL)",
         )
-        at_home = spill(self._visit(derive(asking, block="0", floor="double('-inf')"), k, batches, "block = 0"))
+        first_visits = derive(asking, block="0", floor="double('-inf')")
+        at_home = spill(self._visit(first_visits, k, batches, "block = 0"))
         floors = at_home.groupBy("query_id").agg(*named(floor=f"if(count(*) = {k}, min(score), NULL)"))
         asking = derive(asking.join(floors, "query_id", "left"), floor="coalesce(floor, double('-inf'))")
         found = at_home.unionByName(self._visit(self._onward(asking), k, batches, "true"))
@@ -174,7 +175,8 @@ class PivotIndex:
             margin = ROUNDING * np.maximum(distances.max(axis=1), farthest.max()) ** 2
             is_open = np.zeros((len(distances), len(nearest)), bool)
             for cell in filled:
-                gaps = np.maximum(nearest[cell] - distances, distances - farthest[cell]).max(axis=1, initial=0)
+                outside = np.maximum(nearest[cell] - distances, distances - farthest[cell])
+                gaps = outside.max(axis=1, initial=0)
                 ceilings = (distances[:, 0] ** 2 + farthest[cell, 0] ** 2 - gaps**2) / 2 + margin
                 is_open[:, cell] = ceilings >= floors.to_numpy()
             return Ragged.of_lengths(is_open.nonzero()[1].astype(np.int32), is_open.sum(axis=1)).to_lists()
@@ -189,9 +191,8 @@ class PivotIndex:
         pivots, width = self.pivots.shape
 
         def search_tile(asking: pa.Table, block: pa.Table) -> pa.Table:
-            table = PivotTable(
-                block["vec_id"].to_numpy(), _matrix(block["vector"], width), _matrix(block["distances"], pivots)
-            )
+            vectors, distances = _matrix(block["vector"], width), _matrix(block["distances"], pivots)
+            table = PivotTable(block["vec_id"].to_numpy(), vectors, distances)
             arguments = zip(
                 _matrix(asking["vector"], width),
                 _matrix(asking["distances"], pivots),

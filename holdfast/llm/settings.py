@@ -40,7 +40,9 @@ JUNK, TOXIC, CLEAN = range(3)
 def ratings(labels: DataFrame) -> DataFrame:
     """Each document's ``grade`` from its flags ``quality`` and ``toxic``; null where they leave it open."""
     sound = f"CASE int(toxic) WHEN 1 THEN {TOXIC} WHEN 0 THEN {CLEAN} END"
-    return labels.selectExpr("doc_id", f"CASE int(quality) WHEN 0 THEN {JUNK} WHEN 1 THEN {sound} END AS grade")
+    return labels.selectExpr(
+        "doc_id", f"CASE int(quality) WHEN 0 THEN {JUNK} WHEN 1 THEN {sound} END AS grade"
+    )
 
 
 def tokenizer_path(folder: str | None = None) -> str:

@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from holdfast.functions.expressions import as_rows, derive, literals, named
-from holdfast.llm.spread import shuffle_width, small_table, with_sum_before
-from holdfast.operators.joins import with_group_totals
-from holdfast.session import spill
+from holdfast.llm.spread import small_table, with_sum_before
+from holdfast.operators.joins import salted_join
+from holdfast.session import shuffle_width, spill
 from holdfast.settings import SEED
 
 # Requests are granted in lots, told apart by both shards, the class of their gain and a hash. Only the
@@ -36,7 +36,8 @@ LINKED, LARGE, SMALL = range(3)
 def links_between_equals(rows: DataFrame, column: str) -> DataFrame:
     """Link each ``doc_id`` with the smallest that has its value of ``column``; null equals nothing."""
     valued = rows.selectExpr("doc_id", f"{column} AS value").dropna()
-    grouped = with_group_totals(valued, ["value"], "doc_id", first=("min", "doc_id"))
+    repeated = valued.groupBy("value").agg(*named(first="min(doc_id)", copies="count(*)")).where("copies > 1")
+    grouped = salted_join(valued, repeated, ["value"], "doc_id")
     return grouped.where("doc_id <> first").selectExpr("first AS a", "doc_id AS b")
 
 

@@ -25,9 +25,9 @@ from holdfast.llm.arrays import Ragged
 from holdfast.llm.corpus import one_per_id, text_bytes
 from holdfast.llm.shingles import shared_shingles, survey_sets
 from holdfast.llm.signature_tree import Traversal
-from holdfast.llm.spread import salted_join, spill_and_release
+from holdfast.llm.spread import spill_and_release
 from holdfast.operators.graphs import connected_components
-from holdfast.operators.joins import with_group_totals
+from holdfast.operators.joins import salted_join, with_group_totals
 
 # A tree holds about this many shingles, counting a small set as SET_LOAD.
 TREE_LOAD = 1 << 17

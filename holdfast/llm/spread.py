@@ -1,4 +1,4 @@
-"""Joins and prefix sums that deal a hot key over all tasks, and wide steps that clean up after them."""
+"""Prefix sums that deal a hot key over all tasks, and tables on their way to and from the executors."""
 
 from __future__ import annotations
 
@@ -9,35 +9,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.functions.expressions import derive, named
-from holdfast.session import spill
+from holdfast.session import shuffle_width, spill
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def shuffle_width(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def small_table(spark: SparkSession, rows: Sequence[Sequence[int]], columns: Sequence[str]) -> DataFrame:
     """A table of whole numbers, handed to the JVM at once so that reading it starts no Python worker."""
     numbers = np.array(rows, np.int64).reshape(-1, len(columns))
     return spark.createDataFrame(pa.table(dict(zip(columns, numbers.T))))
 
 
-def salted_join(
-    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
-) -> DataFrame:
-    """Join where one key may hold most of ``rows``, which is read twice.
-
-    A key's rows are dealt over salts by ``spread_by``, and its entry of ``per_key`` is copied only to
-    the salts in use, so a rare key costs no more than in a plain join.
-    """
-    salts = shuffle_width(rows.sparkSession)
-    salted = rows.selectExpr("*", f"pmod(xxhash64({spread_by}), {salts}) AS _salt")
-    copies = salted.select(*keys, "_salt").distinct().join(per_key, list(keys))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
-
-
 def with_sum_before(
     rows: DataFrame, name: str, value: str, keys: Sequence[str], shuffled_by: str
 ) -> DataFrame:

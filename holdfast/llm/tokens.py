@@ -49,13 +49,17 @@ class ByteBpe:
         others = [byte for byte in range(256) if byte not in PRINTABLE_BYTES]
         to_latin = dict(enumerate(others, 0x100))
         ordinary = ((token, number) for token, number in ids.items() if token not in special)
-        return cls({token.translate(to_latin).encode("latin-1"): number for token, number in ordinary}, special)
+        return cls(
+            {token.translate(to_latin).encode("latin-1"): number for token, number in ordinary}, special
+        )
 
     @cached_property
     def _encoding(self) -> tiktoken.Encoding:
         unused = max(*self.ranks.values(), *self.special.values()) + 1
         special = {**self.special, SEPARATOR: unused}
-        return tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens=special)
+        return tiktoken.Encoding(
+            "", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens=special
+        )
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The unsigned 32-bit ids of each UTF-8 text. Broken sequences count as U+FFFD."""
