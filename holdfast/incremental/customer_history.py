@@ -35,14 +35,10 @@ def intervals(versions: DataFrame) -> DataFrame:
     one. The versions of a record that changes very often are spread over many tasks.
     """
     state = f"struct(alive, if(alive = 1, array({', '.join(TRACKED_COLUMNS)}), NULL) AS tracked)"
-    turning_points = (
-        OrderedRows.of(versions, ["name"], ["modified", "change_id"])
-        .with_previous("previous_state", state)
-        .where(f"NOT previous_state <=> {state}")
-        .with_next("valid_to", "modified")
-        .running_totals("alive")
-    )
-    return turning_points.rows.where("alive = 1").selectExpr(
+    ordered = OrderedRows.of(versions, ["name"], ["modified", "change_id"])
+    turns = ordered.adding(ordered.previous("previous_state", state)).where(f"NOT previous_state <=> {state}")
+    numbered = turns.adding(turns.following("valid_to", "modified"), turns.total("alive"))
+    return numbered.rows.where("alive = 1").selectExpr(
         "name",
         "int(alive_so_far) AS version_no",
         *TRACKED_COLUMNS,

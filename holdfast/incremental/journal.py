@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
 
@@ -17,8 +17,11 @@ from holdfast.sources import files
 from holdfast.sources.lake import Lake
 from holdfast.sources.schemas import RAW_TABLES
 
-# Tells one delivery of a table from any other, whatever the order of its rows.
-FINGERPRINT = "count(*) || '-' || coalesce(sum(CAST(xxhash64(to_json(struct(*))) AS decimal(38))), 0)"
+
+def _fingerprint(columns: Iterable[str]) -> str:
+    """An aggregate that tells one delivery of a table from any other, whatever the order of its rows."""
+    row_hash = f"xxhash64({', '.join(f'{column}, {column} IS NULL' for column in columns)})"
+    return f"count(*) || '-' || coalesce(sum(CAST({row_hash} AS decimal(38))), 0)"
 
 
 @dataclass(frozen=True)
@@ -82,7 +85,8 @@ class Journal:
 
     def _copy(self, table: str, rows: DataFrame) -> dict[str, str]:
         folder, observed = f"{table}/{uuid.uuid4().hex}", Observation()
-        rows = rows.select(*RAW_TABLES[table].types).observe(observed, *named(fingerprint=FINGERPRINT))
+        columns = RAW_TABLES[table].types
+        rows = rows.select(*columns).observe(observed, *named(fingerprint=_fingerprint(columns)))
         rows.write.parquet(f"{self.folder}/{folder}")
         return {"folder": folder, **observed.get}
 

@@ -9,6 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -19,6 +22,14 @@ EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 ROWS_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 
 
+class Carry(NamedTuple):
+    """Columns by name: a summary of each range, what that passes on to other ranges, and the result."""
+
+    per_range: dict[str, str]
+    carried: dict[str, str]
+    within: dict[str, str]
+
+
 @dataclass(frozen=True)
 class OrderedRows:
     """Rows cut into ranges of ``keys`` and ``order``.
@@ -41,40 +52,36 @@ class OrderedRows:
     def rows(self) -> DataFrame:
         return self.sliced.drop("_slice")
 
-    def running_totals(self, *columns: str) -> OrderedRows:
-        """Add ``<column>_so_far``, which includes the row, and the group's ``<column>_total``."""
-        sums = self._per_slice(**{column: f"sum({column})" for column in columns})
-        carried, so_far = {}, {}
-        for column in columns:
-            total, name = f"sum({column})", f"{column}_so_far"
-            carried[name] = f"coalesce({total} {self._across('ORDER BY _slice', EARLIER_ROWS)}, 0)"
-            carried[f"{column}_total"] = f"{total} {self._across()}"
-            so_far[name] = f"{name} + {total} {self._within(ROWS_SO_FAR)}"
-        return replace(self, sliced=derive(self._carry(sums, **carried), **so_far))
-
-    def with_previous(self, name: str, value: str) -> OrderedRows:
-        """Add the previous row's ``value``, which must not be null; null for a group's first row."""
-        return self._with_neighbour(name, value, "lag", "max_by")
-
-    def with_next(self, name: str, value: str) -> OrderedRows:
-        """Add the next row's ``value``, which must not be null; null for a group's last row."""
-        return self._with_neighbour(name, value, "lead", "min_by")
+    def total(self, column: str) -> Carry:
+        """``<column>_so_far``, which includes the row, and the group's ``<column>_total``."""
+        total, name = f"sum({column})", f"{column}_so_far"
+        before = f"coalesce({total} {self._across('ORDER BY _slice', EARLIER_ROWS)}, 0)"
+        carried = {name: before, f"{column}_total": f"{total} {self._across()}"}
+        return Carry({column: total}, carried, {name: f"{name} + {total} {self._within(ROWS_SO_FAR)}"})
+
+    def previous(self, name: str, value: str) -> Carry:
+        """The previous row's ``value``, which must not be null; null for a group's first row."""
+        return self._neighbour(name, value, "lag", "max_by")
+
+    def following(self, name: str, value: str) -> Carry:
+        """The next row's ``value``, which must not be null; null for a group's last row."""
+        return self._neighbour(name, value, "lead", "min_by")
+
+    def adding(self, *carries: Carry) -> OrderedRows:
+        """Add the columns of all ``carries``, by one summary and one join."""
+        per_range, carried, within = (reduce(or_, parts) for parts in zip(*carries))
+        keys = [*self.keys, "_slice"]
+        summary = self.sliced.groupBy(*keys).agg(*named(**per_range)).selectExpr(*keys, *aliased(**carried))
+        return replace(self, sliced=derive(self.sliced.join(summary, keys), **within))
 
     def where(self, condition: str) -> OrderedRows:
         return replace(self, sliced=self.sliced.where(condition))
 
-    def _with_neighbour(self, name: str, value: str, shift: str, pick_edge: str) -> OrderedRows:
-        edges = self._per_slice(_edge=f"{pick_edge}({value}, struct({', '.join(self.order)}))")
-        carried = self._carry(edges, **{name: f"{shift}(_edge) {self._across('ORDER BY _slice')}"})
+    def _neighbour(self, name: str, value: str, shift: str, pick_edge: str) -> Carry:
+        edge = f"{pick_edge}({value}, struct({', '.join(self.order)}))"
+        carried = f"{shift}(_{name}) {self._across('ORDER BY _slice')}"
         neighbour = f"coalesce({shift}({value}) {self._within()}, {name})"
-        return replace(self, sliced=derive(carried, **{name: neighbour}))
-
-    def _per_slice(self, **aggregates: str) -> DataFrame:
-        return self.sliced.groupBy(*self.keys, "_slice").agg(*named(**aggregates))
-
-    def _carry(self, summary: DataFrame, /, **carried: str) -> DataFrame:
-        keys = [*self.keys, "_slice"]
-        return self.sliced.join(summary.selectExpr(*keys, *aliased(**carried)), keys)
+        return Carry({f"_{name}": edge}, {name: carried}, {name: neighbour})
 
     def _across(self, order: str = "", frame: str = "") -> str:
         partition = f"PARTITION BY {', '.join(self.keys)}" if self.keys else ""
@@ -87,4 +94,5 @@ class OrderedRows:
 
 def running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *columns: str) -> DataFrame:
     """Add ``<column>_so_far`` and ``<column>_total`` per group; see :class:`OrderedRows`."""
-    return OrderedRows.of(rows, keys, order).running_totals(*columns).rows
+    ordered = OrderedRows.of(rows, keys, order)
+    return ordered.adding(*map(ordered.total, columns)).rows

@@ -22,7 +22,11 @@ def fixed_rows(spark: SparkSession, rows: Iterable[Mapping[str, Value]]) -> Data
 
 
 def group_each_way(
-    rows: DataFrame, dimensions: Sequence[str], overall: bool = False, within: Sequence[str] = (), **measures: str
+    rows: DataFrame,
+    dimensions: Sequence[str],
+    overall: bool = False,
+    within: Sequence[str] = (),
+    **measures: str,
 ) -> DataFrame:
     """Aggregate by each text column on its own, and optionally overall, in one scan and shuffle.
 

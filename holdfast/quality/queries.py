@@ -15,14 +15,15 @@ from holdfast.warehouse.models import Warehouse
 
 def data_tests(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The outcome of every declared not-null and uniqueness test."""
-    return column_tests.run_tests(Warehouse.open(spark, data_dir, as_of))
+    return column_tests.run_tests(Warehouse.open(spark, data_dir, as_of).with_customers_resolved_once())
 
 
 def store_test_failures(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Keep the rows that fail a test in audit tables and list the offending values."""
-    return column_tests.store_failures(Warehouse.open(spark, data_dir, as_of), Lake(spark, output_dir))
+    warehouse = Warehouse.open(spark, data_dir, as_of).with_customers_resolved_once()
+    return column_tests.store_failures(warehouse, Lake(spark, output_dir))
 
 
 def relationship_tests(spark: SparkSession, data_dir: str) -> DataFrame:

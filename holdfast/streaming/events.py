@@ -175,7 +175,8 @@ class Sessions(StreamJob):
         months = self.table.partitions_of(derive(days, month=by_month("day"))) | {SEVERAL_MONTHS}
         users = days.groupBy("customer_email").agg(*named(days="collect_set(day)"))
         near = f"exists(days, day -> day BETWEEN {utc_date('session_start')} AND {utc_date('session_end')})"
-        return self.table.read(batch, months).join(users, "customer_email").where(near).drop("days")
+        stored = self.table.read(batch, months, matching=events.select("customer_email"))
+        return stored.join(users, "customer_email").where(near).drop("days")
 
 
 def _join_pieces(pieces: DataFrame) -> DataFrame:

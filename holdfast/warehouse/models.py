@@ -10,6 +10,7 @@ from functools import cached_property, wraps
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.incremental.merged import MergedTables
+from holdfast.session import spill
 from holdfast.settings import AS_OF
 from holdfast.sources import files
 from holdfast.sources.bronze import BronzeTables
@@ -110,6 +111,13 @@ class Warehouse:
     def with_stored(self, tables: Mapping[str, DataFrame]) -> Warehouse:
         return Warehouse(self.raw, self.as_of, {**self.stored, **tables})
 
+    def with_customers_resolved_once(self) -> Warehouse:
+        """The same models over a stored copy of who is who, for a job that reads many of them."""
+        if "dim_customer_unified" in self.stored:
+            return self
+        resolved = spill(self.contacted_customers)
+        return self.with_stored({"master_records": resolved, "contacted_customers": resolved})
+
     def __getitem__(self, name: str) -> DataFrame:
         """A staging view or model by name."""
         if name not in staging.VIEWS:

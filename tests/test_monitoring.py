@@ -4,7 +4,7 @@ import logging
 
 import pytest
 
-from holdfast.monitoring import probabilities, reports
+from holdfast.monitoring import agreement, probabilities, reports
 from holdfast.monitoring.queries import monitoring_alerts
 from holdfast.settings import AS_OF
 from holdfast.sql_definitions import definition
@@ -32,6 +32,17 @@ def test_a_limit_that_is_only_reached_does_not_fire(spark, lake, caplog):
     assert "RECOMMENDATION: critical_risk_pct" in caplog.text
 
 
+def test_a_report_and_its_agreement_worked_out_by_hand(spark):
+    # The rules put all five on the medium level, and so does the model with 0.3 and 0.4.
+    scored = predictions(spark, [0.1, 0.3, 0.4, 0.5, 0.7], score=40)
+    assert reports.report(scored).first() == pytest.approx((5, 0.4, 0.05**0.5, 0.4, 0.62, 1, 1, 2, 1, 0.4))
+    cells = by_key(agreement.agreement_matrix(scored), "rule_tier", "ml_tier")
+    counts = {levels: cell["customer_count"] for levels, cell in cells.items() if cell["customer_count"]}
+    assert len(cells) == 9 and counts == {
+        ("Medium", "Low"): 1, ("Medium", "Medium"): 2, ("Medium", "High"): 2
+    }
+
+
 def test_values_on_a_bin_edge_belong_to_the_bin_above(spark):
     bins = by_key(probabilities.histogram(predictions(spark, [n / 50 for n in range(51)])), "bin")
     assert [bins[n]["customer_count"] for n in range(50)] == [1] * 49 + [2]

@@ -23,7 +23,8 @@ def skewed(spark):
 
 def test_ordered_rows_equal_plain_windows(skewed):
     ordered = OrderedRows.of(skewed, ["key"], ["id"])
-    ordered = ordered.with_previous("before", "amount").with_next("after", "amount").running_totals("amount")
+    neighbours = ordered.previous("before", "amount"), ordered.following("after", "amount")
+    ordered = ordered.adding(*neighbours, ordered.total("amount"))
     window = "OVER (PARTITION BY key ORDER BY id)"
     expected = skewed.selectExpr(
         "*",

@@ -5,6 +5,7 @@ from hashlib import md5
 
 import pytest
 
+from holdfast.dashboards import queries as dashboards
 from holdfast.settings import AS_OF
 from holdfast.warehouse.models import Warehouse
 from tests.comparison import by_key
@@ -110,3 +111,35 @@ def test_another_as_of_date_moves_every_window(spark, data_dir):
     bo = by_key(Warehouse.open(spark, data_dir, AS_OF + timedelta(1)).customer_360, "erp_customer_id")["c3"]
     assert bo["tenure_segment"] == "Established"
     assert (bo["transactions_last_30d"], bo["sessions_last_30d"]) == (0, 0)
+
+
+def test_the_headline_figures(spark, data_dir):
+    # Ann scores 70, the customer without an address 45 and Bo 25; only Bo still uses the app.
+    assert dashboards.executive_kpis(spark, data_dir).collect() == [
+        (3, 1, 1, 46.7, 500, 33.3, "$500", "33.3%")
+    ]
+
+
+def test_the_charts(spark, data_dir):
+    assert sorted(dashboards.risk_distribution(spark, data_dir).collect()) == [
+        ("High Risk", "Current", AS_OF, 1, 33.3, 500, 70, 1),
+        ("Low Risk", "Current", AS_OF, 1, 33.3, 100, 25, 3),
+        ("Medium Risk", "Current", AS_OF, 1, 33.3, 0, 45, 2),
+    ]
+    assert sorted(dashboards.activity_status(spark, data_dir).collect()) == [
+        ("At Risk (60-90 days)", 4, 1, 70, 500),
+        ("Inactive (90+ days)", 5, 1, 45, 0),
+        ("Recent (7-30 days)", 2, 1, 25, 100),
+    ]
+    assert sorted(dashboards.digital_vs_not(spark, data_dir).collect()) == [
+        ("Digital Active", 1, 25, 57, 1, 1),
+        ("Not Digital Active", 2, 57.5, 5, 0, 0),
+    ]
+
+
+def test_the_call_list(spark, data_dir):
+    shown = "priority_rank", "priority_score", "lifetime_value_text", "days_inactive", "last_activity"
+    assert dashboards.worklist_top50(spark, data_dir).select(*shown).collect() == [
+        (1, 42.1, "$500", 61, "Dec 01, 2023"),
+        (2, 27, "$0", 999, "Never"),
+    ]
