@@ -67,16 +67,17 @@ def leaf_budgets(leaves: DataFrame, recipe: Recipe) -> DataFrame:
 
     Budgets are whole numbers. They add up to the recipe's, or to all that can be supplied if that is less.
     """
-    # The constant root lets the domains be treated like any other siblings.
-    nodes = derive(leaves, root="0", supply=f"floor(tokens * {literal(float(recipe.max_epochs))})")
-    path, levels = ["root", *LEVELS], []
-    while len(path) > 1:
-        nodes = derive(nodes, weight=recipe.weight(path.pop()))
-        levels.append((derive(nodes, supply="if(weight > 0, supply, 0)"), [*path]))
-        nodes = levels[-1][0].groupBy(*path).agg(*named(tokens="sum(tokens)", supply="sum(supply)"))
+    nodes, levels = derive(leaves, supply=f"floor(tokens * {literal(float(recipe.max_epochs))})"), []
+    for depth in reversed(range(len(LEVELS))):
+        weighed = derive(nodes, weight=recipe.weight(LEVELS[depth]))
+        levels.insert(0, derive(weighed, supply="if(weight > 0, supply, 0)"))
+        nodes = levels[0].groupBy(*LEVELS[:depth]).agg(*named(tokens="sum(tokens)", supply="sum(supply)"))
     wanted = "tokens" if recipe.tokens is None else f"{recipe.tokens}L"
-    nodes = derive(nodes, budget=f"least({wanted}, supply)")
-    for children, parent in reversed(levels):
+    total = nodes.selectExpr(f"coalesce(least({wanted}, supply), 0)").first()[0]
+
+    nodes = _share_out(derive(levels[0], available=f"{total}L"), parent=[])
+    for depth, children in enumerate(levels[1:], 1):
+        parent = list(LEVELS[:depth])
         nodes = _share_out(children.join(nodes.selectExpr(*parent, "budget AS available"), parent), parent)
     return nodes.select(*LEVELS, "tokens", "budget")
 
@@ -87,9 +88,9 @@ def _share_out(children: DataFrame, parent: Sequence[str]) -> DataFrame:
     Children run short in the order of their supply per weight. Supposing that all before some child do
     gives a rate for the others, and the true rate is the greatest of these.
     """
-    siblings = f"PARTITION BY {', '.join(parent)}"
-    scarce_first = f"{siblings} ORDER BY try_divide(supply, weight), {LEVELS[len(parent) - 1]}"
-    scarce_last = f"{siblings} ORDER BY try_divide(supply, weight) DESC, {LEVELS[len(parent) - 1]} DESC"
+    siblings = f"PARTITION BY {', '.join(parent)}" if parent else ""
+    scarce_first = f"{siblings} ORDER BY try_divide(supply, weight), {LEVELS[len(parent)]}"
+    scarce_last = f"{siblings} ORDER BY try_divide(supply, weight) DESC, {LEVELS[len(parent)]} DESC"
     left = f"available - (sum(supply) OVER ({scarce_first}) - supply)"
     rated = derive(children, rate=f"try_divide({left}, sum(weight) OVER ({scarce_last}))")
     shared = derive(rated, share=f"least(supply, weight * max(rate) OVER ({siblings}))")
