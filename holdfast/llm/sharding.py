@@ -1,7 +1,7 @@
 """Dealing documents into shards of even size that keep linked documents together.
 
 This is balanced label propagation (Ugander and Backstrom, 2013). Linked documents start in random shards
-of equal size. In each round every one of them asks to move to the shard that holds most of its
+of equal size. In each pass every one of them asks to move to the shard that holds most of its
 neighbours, and requests are granted as far as that shard's capacity allows. Documents without links
 have no preference; they come last and level the shards.
 """
@@ -27,7 +27,7 @@ LOT = ("shard", "target", "gain_class", "lot")
 GAIN_CLASSES = 4
 MAX_LOTS = 1 << 18
 MAX_SHARDS = 256
-# Propagation ends when two rounds in a row save less than this share of the links.
+# Propagation ends when two passes in a row save less than this share of the links.
 TOLERANCE = 0.001
 
 LINKED, LARGE, SMALL = range(3)
@@ -46,7 +46,7 @@ def assign_shards(
     links: DataFrame,
     shards: int,
     slack: float = 0.0,
-    max_rounds: int = 12,
+    max_passes: int = 12,
     seed: int = SEED,
 ) -> DataFrame:
     """Give each ``doc_id``, weighed by its ``size``, a ``shard`` and a gapless ``slot`` there, from 0.
@@ -73,7 +73,7 @@ def assign_shards(
     mass = defaultdict(int, nodes.groupBy("tier").sum("size").collect())
 
     linked = _cut(nodes.where(f"tier = {LINKED}"), mass[LINKED], [1.0] * shards)
-    placed = _propagate(linked, edges, shards, total / shards * (1 + slack), max_rounds, seed)
+    placed = _propagate(linked, edges, shards, total / shards * (1 + slack), max_passes, seed)
     # Small documents go last, so that the shards end no further apart than a small document's size.
     for tier, waiting in ((LARGE, mass[LARGE] + mass[SMALL]), (SMALL, mass[SMALL])):
         rooms = _rooms(_loads(placed, shards), waiting)
@@ -107,12 +107,12 @@ def _rooms(loads: Sequence[int], waiting: int) -> list[float]:
 
 
 def _propagate(
-    nodes: DataFrame, edges: DataFrame, shards: int, capacity: float, max_rounds: int, seed: int
+    nodes: DataFrame, edges: DataFrame, shards: int, capacity: float, max_passes: int, seed: int
 ) -> DataFrame:
     spark = nodes.sparkSession
     lots, negligible = MAX_LOTS // (shards * shards * GAIN_CLASSES), TOLERANCE * edges.count() / 2
     loads, gains = _loads(nodes, shards), []
-    for number in range(max_rounds):
+    for number in range(max_passes):
         asking = derive(
             nodes.join(_requests(nodes, edges, towards_smaller_ids=number % 2 == 0), "doc_id", "left"),
             gain_class=f"least(int(log2(gain)), {GAIN_CLASSES - 1})",
@@ -134,7 +134,7 @@ def _propagate(
 def _requests(nodes: DataFrame, edges: DataFrame, towards_smaller_ids: bool) -> DataFrame:
     """Each document's best ``target`` shard, and its ``gain``: neighbours there less neighbours at home.
 
-    Only shards that hold a neighbour with a smaller id (or, every other round, a greater one) qualify.
+    Only shards that hold a neighbour with a smaller id (or, every other pass, a greater one) qualify.
     Otherwise two linked documents would swap places for ever.
     """
     announced = nodes.selectExpr("doc_id AS neighbour", "shard", "explode(salts) AS salt")

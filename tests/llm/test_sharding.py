@@ -45,7 +45,7 @@ def test_the_sample_corpus_is_even_in_bytes_and_keeps_copies_together(spark, sam
 def test_communities_gather_although_every_shard_is_full(spark):
     draw = random.Random(1)
     links = [(node, node // 10 * 10 + draw.randrange(10)) for node in range(400) for _ in range(5)]
-    placed = sharded(spark, [(node, 1) for node in range(400)], links, 4, slack=0.05, max_rounds=5)
+    placed = sharded(spark, [(node, 1) for node in range(400)], links, 4, slack=0.05, max_passes=5)
     assert max(loads_of(placed)) <= 105
     assert sum(placed[a]["shard"] != placed[b]["shard"] for a, b in links) < 0.2 * len(links)
 
