@@ -39,9 +39,8 @@ class ScoringRuns:
             model, trained = self.models.load(up_to=run.model_version), run.trained
         else:
             agreement = self._agreement_before(day)
-            model = self._model_for(
-                day, inputs, drifted=agreement is not None and agreement < self.drift_limit
-            )
+            drifted = agreement is not None and agreement < self.drift_limit
+            model = self._model_for(day, inputs, drifted)
             trained = model.trained_for == day
             decision = {"score_date": day, "trained": trained, "model_version": len(self.models.saved())}
             decision = fixed_rows(self.lake.spark, [decision])
@@ -64,7 +63,8 @@ class ScoringRuns:
             "report_date AS score_date", "ml_rule_agreement_rate AS agreement_rate"
         )
         runs = self.lake.read(*RUNS).join(rates, "score_date", "left")
-        return self.lake.read(*PREDICTION_HISTORY).join(runs, "score_date").select(
+        predictions = self.lake.read(*PREDICTION_HISTORY)
+        return predictions.join(runs, "score_date").select(
             "score_date",
             "unified_customer_id",
             "churn_probability",
