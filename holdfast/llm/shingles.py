@@ -2,7 +2,7 @@
 
 Shingles are told apart by 64-bit hashes. Most occur in one document only and can add to no overlap, so
 one pass over all of them finds the shared ones, and the search for similar sets carries nothing else.
-Postings cross the shuffle as packed arrays, about ten bytes each, and not as a row each.
+Postings cross the shuffle as packed arrays, about nine bytes each, and not as a row each.
 """
 
 from __future__ import annotations
@@ -131,14 +131,25 @@ def _draws(ids: np.ndarray) -> np.ndarray:
 
 
 def _pack(shard: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
-    """One row per shard, with its part of each 64-bit column as bytes."""
+    """One row per shard, with its part of each 64-bit column as bytes.
+
+    Values are stored as differences, all lowest bytes first. Ids and counts then are mostly runs of zeros,
+    which the shuffle compresses to next to nothing however many shards there are.
+    """
     numbers, shards = pd.factorize(shard)
     # Narrow integers are sorted in linear time.
     order = np.argsort(numbers.astype(np.min_scalar_type(len(shards))), kind="stable")
-    sizes = np.bincount(numbers)
-    packed = {name: Ragged.of_lengths(values[order], sizes).to_bytes() for name, values in columns.items()}
+    sizes, packed = np.bincount(numbers), {}
+    for name, values in columns.items():
+        steps = (np.diff(cell, prepend=0) for cell in Ragged.of_lengths(values[order], sizes))
+        packed[name] = pa.array(
+            [cell.view(np.uint8).reshape(-1, 8).T.tobytes() for cell in steps], pa.binary()
+        )
     return pa.record_batch({"shard": shards, **packed})
 
 
 def _unpack(cells: pa.Table, *names: str) -> list[np.ndarray]:
-    return [np.frombuffer(b"".join(cells[name].to_pylist()), np.int64) for name in names]
+    def values(cell: bytes) -> np.ndarray:
+        return np.frombuffer(cell, np.uint8).reshape(8, -1).T.ravel().view(np.int64).cumsum()
+
+    return [np.concatenate([np.zeros(0, np.int64), *map(values, cells[name].to_pylist())]) for name in names]

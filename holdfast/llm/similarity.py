@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import chain, groupby, starmap
 from operator import itemgetter
 
 import numpy as np
@@ -28,10 +28,14 @@ from holdfast.llm.signature_tree import Traversal
 from holdfast.llm.spread import spill_and_release
 from holdfast.operators.graphs import connected_components
 from holdfast.operators.joins import salted_join, with_group_totals
+from holdfast.session import spill
 
 # A tree holds about this many shingles, counting a small set as SET_LOAD.
 TREE_LOAD = 1 << 17
 SET_LOAD = 128
+GUESTS_PER_HOST = 32
+# The lot of a gathering without guests.
+ALONE = -1
 OUTPUT_ROWS = 10_000
 
 # Turns a traversal, and the document ids of its sets, into columns of results.
@@ -64,10 +68,12 @@ class JaccardJoin:
         texts = one_per_id(documents.select("doc_id", "text"))
         texts = texts.select(F.col("doc_id").cast("long"), text_bytes())
         survey = survey_sets(texts, width)
-        sets = survey.select("doc_id", "size", "digest", "draw")
-        sets = with_group_totals(sets, ["digest"], "doc_id", first=("min", "doc_id"))
-        sets = sets.selectExpr("doc_id", "size", "draw", "if(size > 0, first, doc_id) AS class_id")
-        sets = spill_and_release(sets)
+        by_set = survey.where("size > 0").groupBy("digest")
+        copied = by_set.agg(*named(first="min(doc_id)", copies="count(*)")).where("copies > 1")
+        sets = salted_join(survey, copied, ["digest"], "doc_id", "left")
+        sets = spill_and_release(
+            sets.selectExpr("doc_id", "size", "draw", "coalesce(first, doc_id) AS class_id")
+        )
         distinct = sets.where("size > 0 AND doc_id = class_id")
         trees = spill_and_release(_plant(shared_shingles(texts, survey, distinct, width, percent), percent))
         classes = sets.selectExpr("doc_id", "size AS n_shingles", "class_id")
@@ -79,8 +85,8 @@ class JaccardJoin:
         A group of near copies has quadratically many; :meth:`components` does not list them.
         """
         entries = _per_tree(self.fronts.withColumn("label", F.col("doc_id")))
-        pairs = self._within_trees().unionByName(_meetings(entries, entries))
-        found = self._traverse(pairs, _all_links, "a long, b long, intersection long")
+        gatherings = self._alone().unionByName(self._gathered(spill(_meetings(entries, entries))))
+        found = self._traverse(gatherings, _all_links, "a long, b long, intersection long")
         for end, other in ("ab", "ba"):
             sizes = self.classes.selectExpr(f"doc_id AS {end}", f"n_shingles AS size_{end}")
             found = salted_join(found, sizes, [end], other)
@@ -93,29 +99,43 @@ class JaccardJoin:
         Trees first meet only the tree of the most central holder of each front shingle, which joins a
         group of near copies in linear work. Then all trees meet whose sets are still apart.
         """
-        near = _unordered(self.fronts.where("tree <> centre").selectExpr("tree AS a", "centre AS b"))
-        labels = connected_components(self._spanning_links(self._within_trees().unionByName(near)))
+        near = spill(_unordered(self.fronts.where("tree <> centre").selectExpr("tree AS a", "centre AS b")))
+        labels = connected_components(self._spanning_links(self._alone().unionByName(self._gathered(near))))
 
         fronts = _labelled(self.fronts, labels, "doc_id", "label")
         lead = ("max", "struct(centrality, doc_id, label)")
         strays = with_group_totals(fronts, ["shingle"], "tree", lead=lead).where("label <> lead.label")
         far = spill_and_release(_meetings(_per_tree(strays), _per_tree(fronts)).subtract(near))
         if not far.isEmpty():
-            labels = _merged(labels, self._spanning_links(far))
+            labels = _merged(labels, self._spanning_links(self._gathered(far)))
 
         labels = labels.withColumnRenamed("node", "class_id")
         return salted_join(self.classes, labels, ["class_id"], "doc_id", "left").selectExpr(
             "doc_id", "n_shingles", "coalesce(component, class_id) AS component_id", "class_id"
         )
 
-    def _within_trees(self) -> DataFrame:
-        return self.trees.where("size(sets.doc_id) > 1").selectExpr("tree AS a", "tree AS b")
+    def _spanning_links(self, gatherings: DataFrame) -> DataFrame:
+        return self._traverse(gatherings, _links_to_smallest, "a long, b long")
+
+    def _alone(self) -> DataFrame:
+        """Every tree of several sets as a gathering without guests."""
+        return self.trees.where("size(sets) > 1").selectExpr("tree AS host", f"{ALONE}L AS lot", "sets")
+
+    def _gathered(self, pairs: DataFrame) -> DataFrame:
+        """The trees of ``pairs``, in gatherings of one host ``a`` and then some of its guests ``b``.
 
-    def _spanning_links(self, pairs: DataFrame) -> DataFrame:
-        return self._traverse(pairs, _links_to_smallest, "a long, b long")
+        A tree is named after its smallest id, so the host tends to be the larger, and is sent less often.
+        """
+        parties = pairs.groupBy("a").agg(*named(lots=f"ceil(count(*) / {GUESTS_PER_HOST})"))
+        requests = salted_join(pairs, parties, ["a"], "b").selectExpr(
+            "a AS host", "pmod(hash(b), lots) AS lot", "explode(array(a, b)) AS tree"
+        )
+        fetched = salted_join(spill(requests.distinct()), self.trees, ["tree"], "host, lot")
+        ordered = fetched.repartition("host", "lot").sortWithinPartitions("host", "lot", "tree")
+        return ordered.select("host", "lot", "sets")
 
-    def _traverse(self, pairs: DataFrame, report: Report, schema: str) -> DataFrame:
-        """Bring the trees ``a`` and ``b`` of each pair together and traverse them."""
+    def _traverse(self, gatherings: DataFrame, report: Report, schema: str) -> DataFrame:
+        """Traverse each host against each of its guests, or against itself if it has none."""
         percent = self.percent
 
         def traverse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,10 +153,7 @@ class JaccardJoin:
             if held:
                 yield pa.concat_batches(held)
 
-        requests = pairs.selectExpr("a", "b", "explode(array_distinct(array(a, b))) AS tree")
-        fetched = salted_join(requests, self.trees, ["tree"], "a, b").select("a", "b", "sets")
-        paired = fetched.repartition("a", "b").sortWithinPartitions("a", "b")
-        return spill_and_release(paired.mapInArrow(traverse, schema))
+        return spill_and_release(gatherings.mapInArrow(traverse, schema))
 
 
 def drop_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
@@ -150,8 +167,10 @@ def _plant(sets: DataFrame, percent: int) -> DataFrame:
     """Group sets by the least hash of their common shingles, in as many trees as a group needs."""
     back = f"int(({percent} * size + 99) div 100)"
     homed = sets.selectExpr("*", f"array_min(slice(shared, -{back}, {back})) AS home")
-    loaded = with_group_totals(homed, ["home"], "doc_id", load=("sum", f"greatest(size(shared), {SET_LOAD})"))
-    trees = loaded.groupBy("home", F.expr(f"pmod(hash(doc_id), ceil(load / {TREE_LOAD}))"))
+    needed = f"ceil(sum(greatest(size(shared), {SET_LOAD})) / {TREE_LOAD})"
+    crowded = spill(homed.groupBy("home").agg(*named(needed=needed)).where("needed > 1"))
+    trees = salted_join(homed, crowded, ["home"], "doc_id", "left")
+    trees = trees.groupBy("home", F.expr("pmod(hash(doc_id), needed)"))
     trees = trees.agg(*named(tree="min(doc_id)", sets="collect_list(struct(doc_id, size, shared))"))
     return trees.select("tree", "sets")
 
@@ -215,10 +234,11 @@ def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _trees_by_pair(batches: Iterable[pa.RecordBatch]) -> Iterator[list[pa.Array]]:
-    rows = (
-        row for batch in batches for row in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), batch["sets"])
-    )
-    return ([sets.values for _, _, sets in trees] for _, trees in groupby(rows, itemgetter(0, 1)))
+    columns = ((batch["host"].to_pylist(), batch["lot"].to_pylist(), batch["sets"]) for batch in batches)
+    for (_, lot), rows in groupby(chain.from_iterable(starmap(zip, columns)), itemgetter(0, 1)):
+        trees = (sets.values for _, _, sets in rows)
+        host = next(trees)
+        yield from [[host]] if lot == ALONE else ([host, guest] for guest in trees)
 
 
 def _all_links(traversal: Traversal, ids: np.ndarray) -> Iterator[dict[str, np.ndarray]]:
