@@ -29,7 +29,7 @@ POSTINGS_PER_SHARD = 1_500_000
 NOTABLE_REPEATS = 3
 MAX_HOT_SHINGLES = 1 << 20
 
-SURVEY_SCHEMA = "doc_id long, size long, digest binary, draw long, notable array<long>, repeats array<long>"
+CENSUS_SCHEMA = "doc_id long, size long, digest binary, draw long, notable array<long>, repeats array<long>"
 POSTINGS_SCHEMA = "shard long, doc_id binary, shingle binary"
 
 
@@ -45,13 +45,13 @@ def shingle_sets(texts: pa.Array, width: int) -> Ragged:
     return Ragged(scramble(hashes).view(np.int64), found.offsets).where(ends_shingle).counted()[0]
 
 
-def survey_sets(texts: DataFrame, width: int) -> DataFrame:
+def take_census(texts: DataFrame, width: int) -> DataFrame:
     """Each ``doc_id`` with the ``size`` and a 128-bit ``digest`` of its set, and a hash ``draw`` of the id.
 
     The first row of each batch also lists the batch's ``notable`` shingles and their ``repeats``.
     """
 
-    def survey(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, BATCH_BYTES):
             sets = shingle_sets(batch["text"], width)
             shingles, repeats = np.unique(sets.values, return_counts=True)
@@ -68,21 +68,21 @@ def survey_sets(texts: DataFrame, width: int) -> DataFrame:
                 }
             )
 
-    return spill(texts.mapInArrow(survey, SURVEY_SCHEMA))
+    return spill(texts.mapInArrow(describe, CENSUS_SCHEMA))
 
 
 def shared_shingles(
-    texts: DataFrame, survey: DataFrame, wanted: DataFrame, width: int, percent: int
+    texts: DataFrame, census: DataFrame, wanted: DataFrame, width: int, percent: int
 ) -> DataFrame:
-    """The ``wanted`` rows of the survey whose sets are held by others to at least ``percent``.
+    """The ``wanted`` rows of the census whose sets are held by others to at least ``percent``.
 
     Returns ``doc_id``, ``size`` and ``shared``: the shingles that others hold too, rarest first. A hot
     shingle is known to be shared, so its postings are dealt by document and never meet in one task.
     """
     context = texts.sparkSession.sparkContext
-    postings = survey.selectExpr("coalesce(sum(size), 0)").first()[0]
+    postings = census.selectExpr("coalesce(sum(size), 0)").first()[0]
     shards = max(context.defaultParallelism, math.ceil(postings / POSTINGS_PER_SHARD))
-    hot = context.broadcast(_hot_shingles(survey))
+    hot = context.broadcast(_hot_shingles(census))
 
     def post(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, BATCH_BYTES):
@@ -94,9 +94,9 @@ def shared_shingles(
     def count_holders(cells: pa.Table) -> pa.Table:
         ids, shingles = _unpack(cells, "doc_id", "shingle")
         numbers, distinct = pd.factorize(shingles)
-        # Any order serves as long as it is one order, so a hot shingle keeps its surveyed count.
-        surveyed = hot.value.reindex(distinct, fill_value=0).to_numpy()
-        holders = np.where(surveyed > 0, surveyed, np.bincount(numbers))[numbers]
+        # Any order serves as long as it is one order, so a hot shingle keeps its count from the census.
+        counted = hot.value.reindex(distinct, fill_value=0).to_numpy()
+        holders = np.where(counted > 0, counted, np.bincount(numbers))[numbers]
         ids, shingles, holders = (column[holders > 1] for column in (ids, shingles, holders))
         return pa.table(_pack(_draws(ids) % shards, doc_id=ids, shingle=shingles, holders=holders))
 
@@ -119,8 +119,8 @@ def shared_shingles(
     return sets
 
 
-def _hot_shingles(survey: DataFrame) -> pd.Series:
-    repeats = survey.selectExpr("inline(arrays_zip(notable, repeats))")
+def _hot_shingles(census: DataFrame) -> pd.Series:
+    repeats = census.selectExpr("inline(arrays_zip(notable, repeats))")
     counts = spill(repeats.groupBy("notable").agg(F.sum("repeats").alias("occurrences")))
     hot = most_frequent(counts, MAX_HOT_SHINGLES)
     return pd.Series(hot["occurrences"].to_numpy(), hot["notable"].to_numpy())

@@ -20,10 +20,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.expressions import named
+from holdfast.functions.expressions import as_rows, named
 from holdfast.llm.arrays import Ragged
 from holdfast.llm.corpus import one_per_id, text_bytes
-from holdfast.llm.shingles import shared_shingles, survey_sets
+from holdfast.llm.shingles import shared_shingles, take_census
 from holdfast.llm.signature_tree import Traversal
 from holdfast.llm.spread import spill_and_release
 from holdfast.operators.graphs import connected_components
@@ -67,15 +67,15 @@ class JaccardJoin:
             raise ValueError("width must be positive and percent from 1 to 100")
         texts = one_per_id(documents.select("doc_id", "text"))
         texts = texts.select(F.col("doc_id").cast("long"), text_bytes())
-        survey = survey_sets(texts, width)
-        by_set = survey.where("size > 0").groupBy("digest")
+        census = take_census(texts, width)
+        by_set = census.where("size > 0").groupBy("digest")
         copied = by_set.agg(*named(first="min(doc_id)", copies="count(*)")).where("copies > 1")
-        sets = salted_join(survey, copied, ["digest"], "doc_id", "left")
+        sets = salted_join(census, copied, ["digest"], "doc_id", "left")
         sets = spill_and_release(
             sets.selectExpr("doc_id", "size", "draw", "coalesce(first, doc_id) AS class_id")
         )
         distinct = sets.where("size > 0 AND doc_id = class_id")
-        trees = spill_and_release(_plant(shared_shingles(texts, survey, distinct, width, percent), percent))
+        trees = spill_and_release(_plant(shared_shingles(texts, census, distinct, width, percent), percent))
         classes = sets.selectExpr("doc_id", "size AS n_shingles", "class_id")
         return cls(classes, trees, spill_and_release(_fronts(trees, percent)), percent)
 
@@ -93,6 +93,19 @@ class JaccardJoin:
         jaccard = "intersection / (size_a + size_b - intersection) AS jaccard"
         return found.selectExpr("a", "b", "intersection", jaccard)
 
+    def link_counts(self) -> DataFrame:
+        """Each ``doc_id`` with its ``class_id`` and ``n_links``, the number of documents linked with it."""
+        members = self.classes.groupBy("class_id").agg(*named(members="count(*)"))
+        ends = self.links().selectExpr(
+            as_rows([{"own": "a", "class_id": "b"}, {"own": "b", "class_id": "a"}])
+        )
+        abroad = salted_join(ends, members, ["class_id"], "own").selectExpr("own AS class_id", "members")
+        at_home = members.selectExpr("class_id", "members - 1 AS members")
+        counts = abroad.unionByName(at_home).groupBy("class_id").agg(*named(n_links="sum(members)"))
+        return salted_join(self.classes, counts, ["class_id"], "doc_id").select(
+            "doc_id", "class_id", "n_links"
+        )
+
     def components(self) -> DataFrame:
         """``doc_id``, ``n_shingles``, ``component_id`` (the smallest id reached by links) and ``class_id``.
 

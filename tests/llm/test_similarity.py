@@ -66,6 +66,13 @@ def test_links_and_components_equal_brute_force(spark, cluster_plans, monkeypatc
     )
 
 
+def test_links_are_counted_between_documents_and_not_between_classes(spark):
+    words = [f"w{number}" for number in range(130)]
+    first, middle, last = (" ".join(words[start : start + 104]) for start in (0, 13, 26))
+    counts = JaccardJoin.of(documents(spark, [first, first, first, middle, last, None, None])).link_counts()
+    assert [row.n_links for row in sorted(counts.collect())] == [3, 3, 3, 4, 1, 0, 0]
+
+
 def test_one_of_each_group_stays_whole_and_the_threshold_is_inclusive(spark):
     words = [f"w{number}" for number in range(104)]
     whole, three_quarters, just_less = (" ".join(part) for part in (words, words[:79], words[-78:]))
