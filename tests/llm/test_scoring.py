@@ -51,9 +51,10 @@ def log10_by_definition(text, training, depth):
 def unigram_by_definition(texts, is_training):
     tokens = {number: [*words_of(text), None] for number, text in texts.items()}
     counts = Counter(token for number in tokens if is_training(number) for token in tokens[number])
+    total = counts.total()
     for number, own in sorted(tokens.items()):
-        score = sum(math.log10((counts[token] + 1) / (counts.total() + len(counts) + 1)) for token in own)
-        yield number, len(own), sum(token in counts for token in own), counts.total(), pytest.approx(score)
+        score = sum(math.log10((counts[token] + 1) / (total + len(counts) + 1)) for token in own)
+        yield number, len(own), sum(token in counts for token in own), total, pytest.approx(score)
 
 
 @pytest.mark.parametrize("depth, broadcast_keys", [(2, 0), (4, 30), (6, 10_000)])
