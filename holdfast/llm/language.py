@@ -7,7 +7,8 @@ have not seen, then calibrates the probabilities (Guo et al., 2017).
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from collections import Counter
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from holdfast.llm.arrays import Ragged, slices_by_size
 from holdfast.llm.corpus import text_bytes
 from holdfast.llm.counts import count_keys
-from holdfast.llm.samples import SampleBound, draw_sample
+from holdfast.llm.samples import Parameters, Sample, SampleBound, fit_on_sample
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 3
@@ -64,7 +65,7 @@ class LanguageModel:
     idf: np.ndarray
     buckets: np.ndarray
     weights: np.ndarray
-    temperature: float = 1.0
+    temperature: float
 
     def logits(self, buckets: Ragged, counts: np.ndarray) -> np.ndarray:
         row_of = np.full(len(self.idf), -1, np.int32)
@@ -149,21 +150,35 @@ def fit_language_model(
     """
     labelled = documents.selectExpr("doc_id", "text", "string(lang) AS label").where("label IS NOT NULL")
     idf = _inverse_frequencies(labelled)
-    sample = draw_sample(labelled, labelled, ngram_counts, bound)
-    in_use = np.bincount(sample.buckets.values, minlength=len(idf)) > 0
-    features = Ragged(np.cumsum(in_use, dtype=np.int32)[sample.buckets.values] - 1, sample.buckets.offsets)
-    values = Ragged(tf_idf(sample.buckets, sample.counts, idf), features.offsets)
-    kept_back = np.zeros(len(features), bool)
-    for label in range(len(sample.classes)):
-        kept_back[np.flatnonzero(sample.labels == label)[CALIBRATION_STRIDE - 1 :: CALIBRATION_STRIDE]] = True
-    rows = [row for row, back in zip(zip(features, values, sample.labels), kept_back) if not back]
+    fitted = fit_on_sample(labelled, labelled, ngram_counts, bound, lambda sample: _fit(sample, idf, learner))
+    languages, temperature = fitted["languages"].tolist(), float(fitted["temperature"])
+    return LanguageModel(languages, idf, fitted["buckets"], fitted["weights"], temperature)
+
+
+def _fit(sample: Sample, idf: np.ndarray, learner: Ftrl) -> Parameters:
+    in_use = np.zeros(len(idf), bool)
+    for block in sample.blocks:
+        in_use[block.buckets.values] = True
+    feature_of = np.cumsum(in_use, dtype=np.int32) - 1
+
+    learning, kept_back, seen = [], [], Counter()
+    for block in sample.blocks:
+        values = Ragged(tf_idf(block.buckets, block.counts, idf), block.buckets.offsets)
+        for buckets, own_values, label in zip(block.buckets, values, block.labels):
+            seen[label] += 1
+            rows = learning if seen[label] % CALIBRATION_STRIDE else kept_back
+            rows.append((feature_of[buckets], own_values, label))
     # The sample ends with the most common languages; learning should end with all of them.
-    weights = learner.fit(rows[::-1], (in_use.sum(), len(sample.classes)))
+    weights = learner.fit(learning[::-1], (in_use.sum(), len(sample.classes)))
 
+    logits = np.array([values @ weights[features] for features, values, _ in kept_back])
     weighted = weights.any(axis=1)
-    model = LanguageModel(sample.classes, idf, np.flatnonzero(in_use)[weighted], weights[weighted])
-    logits = model.logits(sample.buckets, sample.counts)
-    return replace(model, temperature=fit_temperature(logits[kept_back], sample.labels[kept_back]))
+    return {
+        "languages": np.array(sample.classes, str),
+        "buckets": np.flatnonzero(in_use)[weighted],
+        "weights": weights[weighted],
+        "temperature": np.array(fit_temperature(logits, np.array([label for _, _, label in kept_back]))),
+    }
 
 
 def _inverse_frequencies(documents: DataFrame) -> np.ndarray:

@@ -23,8 +23,8 @@ from holdfast.llm.tokens import ByteBpe
 from holdfast.session import spill
 
 SEQUENCE_LENGTH = 2048
-# The larger a batch, the more of its words repeat and are merged only once.
-BATCH_BYTES = 12 << 20
+# The larger a batch, the more of its words repeat and are merged only once, and the more memory it takes.
+BATCH_BYTES = 4 << 20
 SLOT_COLUMNS = ("length", "first_rank", "end_rank", "first_sequence", "first_offset", "each")
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections import deque
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.arrays import ASCII_LOWER, Ragged, hash_spans, runs_of, scramble, slices_by_size
 from holdfast.llm.corpus import text_bytes
-from holdfast.llm.samples import Sample, SampleBound, draw_sample
+from holdfast.llm.samples import Parameters, Sample, SampleBound, fit_on_sample
 
 BUCKETS = 1 << 20
 # The leading bytes of a word that stand for its family.
@@ -98,31 +99,35 @@ def fit_quality_model(
     true shares. Null grades and unknown ids are ignored, and a document rated twice counts with the lower.
     """
     labels = ratings.selectExpr("doc_id", "int(grade) AS label")
-    return fit_cumulative_link(draw_sample(documents, labels, token_counts, bound), l2, max_steps)
+    fit = partial(fit_cumulative_link, l2=l2, max_steps=max_steps)
+    return QualityModel(**fit_on_sample(documents, labels, token_counts, bound, fit))
 
 
-def fit_cumulative_link(sample: Sample, l2: float, max_steps: int) -> QualityModel:
+def fit_cumulative_link(sample: Sample, l2: float, max_steps: int) -> Parameters:
     """Maximise the penalised likelihood. Thresholds are a start and positive gaps, so they stay in order."""
     present, labels, drawn = np.unique(sample.labels, return_inverse=True, return_counts=True)
     grades, cuts = np.array(sample.classes, np.int64)[present], max(len(present) - 1, 0)
+    by_bucket = np.zeros(BUCKETS, np.float32)
     if not cuts:
-        return QualityModel(grades, np.zeros(0), np.zeros(BUCKETS))
+        return {"grades": grades, "thresholds": np.zeros(0), "weights": by_bucket}
     importance = (sample.class_sizes[present] / drawn)[labels]
     importance /= importance.mean()
 
+    holders = np.zeros((len(present), BUCKETS), np.int32)
+    for block in sample.blocks:
+        owners = block.buckets.spread(np.searchsorted(present, block.labels))
+        np.add.at(holders, (owners, block.buckets.values), 1)
     # A feature of a single document could only be learned by heart.
-    in_use = np.bincount(sample.buckets.values, minlength=BUCKETS) > 1
-    kept = in_use[sample.buckets.values]
-    rows, evidence = sample.buckets.where(kept), _evidence(sample.buckets, labels)
-    values = _feature_values(sample.buckets, sample.counts)[kept] * evidence[rows.values]
-    features, width = (np.cumsum(in_use) - 1)[rows.values], in_use.sum()
+    in_use = holders.sum(axis=0, dtype=np.int32) > 1
+    evidence = _evidence(holders[:, in_use], holders.sum(axis=1, keepdims=True))
+    matrix = _Matrix.of(sample, in_use, evidence)
 
     def thresholds_of(point: np.ndarray) -> np.ndarray:
         return np.cumsum([point[0], *np.logaddexp(0, point[1:cuts])])
 
     def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights, bounds = point[cuts:], np.array([-np.inf, *thresholds_of(point), np.inf])
-        scores = rows.row_sums(weights.astype(np.float32)[features] * values)
+        scores = matrix.times(weights)
         over, under = scores - bounds[labels], bounds[labels + 1] - scores
         # The probability of a grade is sigmoid(over) * sigmoid(under) * (1 - exp(-gap)).
         in_gap = -np.expm1(-(over + under))
@@ -130,30 +135,54 @@ def fit_cumulative_link(sample: Sample, l2: float, max_steps: int) -> QualityMod
         up, down = (importance * (_sigmoid(-side) + 1 / in_gap - 1) for side in (over, under))
         by_threshold = np.bincount(labels, up)[1:] - np.bincount(labels, down)[:-1]
         by_gap = np.cumsum(by_threshold[::-1])[::-1] * [1, *_sigmoid(point[1:cuts])]
-        by_weight = np.bincount(features, rows.spread(down - up) * values, width) + l2 * weights
+        by_weight = matrix.transposed_times(down - up) + l2 * weights
         return importance @ misfit + l2 / 2 * weights @ weights, np.concatenate([by_gap, by_weight])
 
-    point = minimise(loss, np.zeros(cuts + width), max_steps)
-    weights = np.zeros(BUCKETS)
-    weights[in_use] = point[cuts:]
-    return QualityModel(grades, thresholds_of(point), weights * evidence)
+    point = minimise(loss, np.zeros(cuts + matrix.width), max_steps)
+    by_bucket[in_use] = point[cuts:] * evidence
+    return {"grades": grades, "thresholds": thresholds_of(point), "weights": by_bucket}
 
 
-def _evidence(buckets: Ragged, labels: np.ndarray) -> np.ndarray:
+def _evidence(holders: np.ndarray, totals: np.ndarray) -> np.ndarray:
     """How far any grade's share of documents with a feature departs from the top grade's, as a log ratio.
 
     Features are scaled by it while fitting (Wang and Manning, 2012), so that the penalty lets a few
     telling words outweigh the many that are common everywhere.
     """
-    owners = buckets.spread(labels.astype(np.uint8))
-    holders = np.array(
-        [np.bincount(buckets.values[owners == n], minlength=BUCKETS) for n in np.unique(labels)]
-    )
-    shares = (holders.sum(axis=1, keepdims=True) + 1) / (holders.sum() + len(holders))
-    rates = np.log(holders / shares + EVIDENCE_PRIOR, dtype=np.float32)
+    rates = np.log(holders / ((totals + 1) / (totals + 1).sum()) + EVIDENCE_PRIOR, dtype=np.float32)
     return np.abs(rates - rates[-1]).max(axis=0)
 
 
+@dataclass(frozen=True)
+class _Matrix:
+    """A sparse matrix of ``width`` columns, as blocks of rows with their columns and values."""
+
+    blocks: list[tuple[Ragged, np.ndarray]]
+    width: int
+
+    @classmethod
+    def of(cls, sample: Sample, in_use: np.ndarray, scales: np.ndarray) -> _Matrix:
+        """The scaled feature values of the buckets ``in_use``."""
+        column_of, blocks = np.cumsum(in_use, dtype=np.int32) - 1, []
+        for block in sample.blocks:
+            kept = in_use[block.buckets.values]
+            columns = Ragged(column_of[block.buckets.values], block.buckets.offsets).where(kept)
+            values = _feature_values(block.buckets, block.counts)[kept]
+            blocks.append((columns, values * scales[columns.values]))
+        return cls(blocks, len(scales))
+
+    def times(self, by_column: np.ndarray) -> np.ndarray:
+        sums = [columns.row_sums(by_column[columns.values] * values) for columns, values in self.blocks]
+        return np.concatenate(sums)
+
+    def transposed_times(self, by_row: np.ndarray) -> np.ndarray:
+        parts = Ragged.of_lengths(by_row, [len(columns) for columns, _ in self.blocks])
+        return sum(
+            np.bincount(columns.values, columns.spread(part) * values, self.width)
+            for (columns, values), part in zip(self.blocks, parts)
+        )
+
+
 def minimise(
     loss: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, max_steps: int
 ) -> np.ndarray:

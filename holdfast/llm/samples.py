@@ -1,9 +1,10 @@
-"""Hashed features of texts, and the bounded sample of them on which a classifier is fitted."""
+"""Fitting a classifier on the hashed features of a bounded sample of labelled documents."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from io import BytesIO
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.expressions import derive, literals
-from holdfast.llm.arrays import Ragged, slices_by_size
+from holdfast.llm.arrays import Ragged, small_batches
 from holdfast.llm.corpus import text_bytes
 from holdfast.llm.spread import small_table
 from holdfast.operators.dedupe import first_per_key
@@ -20,8 +21,12 @@ from holdfast.settings import SEED
 
 # Turns a column of UTF-8 texts into each one's distinct feature buckets and their counts.
 FeaturesOf = Callable[[pa.Array], tuple[Ragged, np.ndarray]]
+# The parameters of a fitted model, by name.
+Parameters = dict[str, np.ndarray]
 
 MAX_CLASSES = 256
+# Learners work through a sample in blocks of so many documents, which keeps their work arrays small.
+BLOCK_ROWS = 256
 
 
 @dataclass(frozen=True)
@@ -33,21 +38,35 @@ class SampleBound:
 
 
 @dataclass(frozen=True)
-class Sample:
-    """Documents in a random order. ``labels`` are positions in ``classes``, which is sorted."""
+class Block:
+    """Some documents of a sample. ``labels`` are positions in its classes."""
 
-    classes: list
-    #: How many labelled rows each class has in all.
-    class_sizes: np.ndarray
     labels: np.ndarray
     buckets: Ragged
     counts: np.ndarray
 
 
-def draw_sample(
-    documents: DataFrame, labels: DataFrame, features_of: FeaturesOf, bound: SampleBound
-) -> Sample:
-    """Collect the features of documents that ``labels`` (``doc_id``, ``label``) names.
+@dataclass(frozen=True)
+class Sample:
+    """Documents in a random order, with the sorted ``classes`` and how many labelled rows each has in all."""
+
+    classes: list
+    class_sizes: np.ndarray
+    blocks: list[Block]
+
+    @property
+    def labels(self) -> np.ndarray:
+        return np.concatenate([np.zeros(0, np.int64), *(block.labels for block in self.blocks)])
+
+
+def fit_on_sample(
+    documents: DataFrame,
+    labels: DataFrame,
+    features_of: FeaturesOf,
+    bound: SampleBound,
+    fit: Callable[[Sample], Parameters],
+) -> Parameters:
+    """Run ``fit`` in a task, on a sample of the documents that ``labels`` (``doc_id``, ``label``) names.
 
     Every class gives about as many rows as any other, or all that it has. They are chosen by a hash of
     the id, and only their ids are broadcast, so the corpus is not shuffled. Null labels are ignored, and
@@ -57,39 +76,52 @@ def draw_sample(
     sizes = dict(labels.groupBy("label").count().orderBy("label").limit(MAX_CLASSES + 1).collect())
     if len(sizes) > MAX_CLASSES:
         raise ValueError(f"there are more than {MAX_CLASSES} different labels")
-    chosen = small_table(
-        documents.sparkSession, _choose(labels, sizes, bound.rows), ("doc_id", "label", "place")
-    )
-
-    @F.arrow_udf("buckets array<int>, counts array<int>")
-    def features(texts: pa.Array) -> pa.Array:
-        parts = []
-        for rows in slices_by_size(texts):
-            buckets, counts = features_of(texts[rows])
-            fields = [Ragged(each.astype(np.int32), buckets.offsets) for each in (buckets.values, counts)]
-            parts.append(
-                pa.StructArray.from_arrays([each.to_lists() for each in fields], ["buckets", "counts"])
-            )
-        return pa.concat_arrays(parts)
 
-    texts = documents.select("doc_id", text_bytes()).join(F.broadcast(chosen), "doc_id")
-    texts = first_per_key(texts, ["doc_id"], "label, place, text DESC")
-    rows = spill(
-        texts.select("place", "label", features("text").alias("of")).select("place", "label", "of.*")
-    )
+    def fitted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        archive = BytesIO()
+        np.savez_compressed(archive, **fit(Sample([*sizes], np.array([*sizes.values()]), _blocks(batches))))
+        yield pa.record_batch({"archive": [archive.getvalue()]})
+
+    rows = _features(documents, _choose(labels, sizes, bound.rows), features_of)
     weights = rows.selectExpr("place", "size(buckets) AS features").toArrow().sort_by("place")
     within = weights["place"].to_numpy()[np.cumsum(weights["features"].to_numpy()) <= bound.features]
-    table = rows.where(f"place <= {within.max(initial=-1)}").toArrow().sort_by("place")
-    buckets, counts = (Ragged.of_lists(table[name].combine_chunks()) for name in ("buckets", "counts"))
-    return Sample([*sizes], np.array([*sizes.values()]), table["label"].to_numpy(), buckets, counts.values)
-
-
-def _choose(labels: DataFrame, sizes: dict, limit: int) -> list[tuple[int, int, int]]:
-    """The rows that come first in a random order of their class, as (id, class number, place)."""
-    if not sizes:
-        return []
-    numbered = derive(labels, label=f"int(array_position(array({literals(sizes)}), label)) - 1")
-    uniform = f"(xxhash64({SEED}, doc_id) / pow(2, 64) + 0.5)"
-    ranked = derive(numbered, rank=f"{uniform} * array({literals(sizes.values())})[label]")
-    first = ranked.where(f"rank <= {limit}").orderBy("rank", "doc_id", "label").limit(limit)
-    return [(row.doc_id, row.label, place) for place, row in enumerate(first.collect())]
+    if len(within):
+        sample = rows.where(f"place <= {within[-1]}").coalesce(1).sortWithinPartitions("place")
+        result = sample.mapInArrow(fitted, "archive binary").toArrow()
+    else:
+        result = next(fitted([]))
+    return dict(np.load(BytesIO(result["archive"][0].as_py())))
+
+
+def _choose(labels: DataFrame, sizes: dict, limit: int) -> DataFrame:
+    """The rows that come first in a random order of their class: ``doc_id``, class number and ``place``."""
+    first = []
+    if sizes:
+        numbered = derive(labels, label=f"int(array_position(array({literals(sizes)}), label)) - 1")
+        uniform = f"(xxhash64({SEED}, doc_id) / pow(2, 64) + 0.5)"
+        ranked = derive(numbered, rank=f"{uniform} * array({literals(sizes.values())})[label]")
+        first = ranked.where(f"rank <= {limit}").orderBy("rank", "doc_id", "label").limit(limit).collect()
+    chosen = [(row.doc_id, row.label, place) for place, row in enumerate(first)]
+    return small_table(labels.sparkSession, chosen, ("doc_id", "label", "place"))
+
+
+def _features(documents: DataFrame, chosen: DataFrame, features_of: FeaturesOf) -> DataFrame:
+    def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            buckets, counts = features_of(batch["text"])
+            for name, values in (("buckets", buckets.values), ("counts", counts)):
+                batch = batch.append_column(name, Ragged(values.astype(np.int32), buckets.offsets).to_lists())
+            yield batch.drop_columns("text")
+
+    texts = documents.select("doc_id", text_bytes()).join(F.broadcast(chosen), "doc_id")
+    texts = first_per_key(texts, ["doc_id"], "label, place, text DESC").select("place", "label", "text")
+    return spill(texts.mapInArrow(describe, "place long, label long, buckets array<int>, counts array<int>"))
+
+
+def _blocks(batches: Iterable[pa.RecordBatch]) -> list[Block]:
+    blocks = []
+    for batch in batches:
+        for rows in (batch.slice(first, BLOCK_ROWS) for first in range(0, len(batch), BLOCK_ROWS)):
+            buckets, counts = Ragged.of_lists(rows["buckets"]), Ragged.of_lists(rows["counts"])
+            blocks.append(Block(rows["label"].to_numpy(), buckets, counts.values))
+    return blocks

@@ -10,7 +10,7 @@ from holdfast.llm import settings
 from holdfast.llm.corpus import read_table
 from holdfast.llm.quality import fit_quality_model, grade_documents, keep_good, minimise, token_counts
 from holdfast.llm.queries import quality_grades
-from holdfast.llm.samples import SampleBound, draw_sample
+from holdfast.llm.samples import SampleBound, fit_on_sample
 from tests.comparison import by_key
 from tests.llm.made_up_texts import ODD_TEXTS, documents, frame, prose
 
@@ -68,10 +68,16 @@ def test_without_two_grades_there_is_nothing_to_tell_apart(spark, ratings, expec
 def test_a_sample_keeps_its_bounds_and_its_rare_class(spark):
     given = documents(spark, rated_texts(400, seed=3)[0])
     labels = given.selectExpr("doc_id", "int(doc_id < 8) AS label")
-    by_rows = draw_sample(given, labels, token_counts, SampleBound(rows=40))
-    assert len(by_rows.labels) <= 40 and by_rows.labels.sum() == 8
-    assert by_rows.class_sizes.tolist() == [392, 8]
-    assert 1500 < len(draw_sample(given, labels, token_counts, SampleBound(features=2000)).counts) <= 2000
+
+    def describe(sample):
+        features = sum(len(block.counts) for block in sample.blocks)
+        return {"labels": sample.labels, "sizes": sample.class_sizes, "features": features}
+
+    by_rows = fit_on_sample(given, labels, token_counts, SampleBound(rows=40), describe)
+    assert len(by_rows["labels"]) <= 40 and by_rows["labels"].sum() == 8
+    assert by_rows["sizes"].tolist() == [392, 8]
+    by_features = fit_on_sample(given, labels, token_counts, SampleBound(features=2000), describe)
+    assert 1500 < by_features["features"] <= 2000
 
 
 def test_the_minimiser_finds_the_bottom_of_a_narrow_valley():
