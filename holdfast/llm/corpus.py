@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.llm.spread import spill_and_release
 from holdfast.operators.dedupe import first_per_key
 
 WORD = r"[^\x20\x09-\x0D]+"
+MAX_BROADCAST_IDS = 2_000_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -35,3 +37,15 @@ def one_per_id(documents: DataFrame) -> DataFrame:
         return known
     rows = known.selectExpr("doc_id", "text", "struct(*) AS row")
     return first_per_key(rows, ["doc_id"], "text DESC, string(row)").select("row.*")
+
+
+def chosen_documents(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents with all their columns, each once for every time that ``ids`` names it.
+
+    Up to ``MAX_BROADCAST_IDS`` ids go to the texts, which then stay where they are read. With more, the
+    texts are shuffled once.
+    """
+    ids = spill_and_release(ids.select("doc_id"))
+    if ids.count() <= MAX_BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    return one_per_id(documents).join(ids, "doc_id").to(documents.schema)

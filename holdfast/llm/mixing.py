@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.expressions import derive, first_match, literal, literals, lookup, named
-from holdfast.llm.corpus import one_per_id, words
+from holdfast.llm.corpus import chosen_documents, one_per_id, words
 from holdfast.llm.spread import with_sum_before
 from holdfast.operators.joins import salted_join
 from holdfast.session import spill
@@ -137,5 +137,4 @@ def select_mixture(documents: DataFrame, recipe: Recipe) -> DataFrame:
 
 def mix(documents: DataFrame, recipe: Recipe) -> DataFrame:
     """The documents of :func:`select_mixture` with all their columns, each once per epoch that reads it."""
-    readings = spill(select_mixture(documents, recipe).select("doc_id"))
-    return one_per_id(documents).join(readings, "doc_id").to(documents.schema)
+    return chosen_documents(documents, select_mixture(documents, recipe))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.expressions import as_rows, named
 from holdfast.llm.arrays import Ragged
-from holdfast.llm.corpus import one_per_id, text_bytes
+from holdfast.llm.corpus import chosen_documents, one_per_id, text_bytes
 from holdfast.llm.shingles import shared_shingles, take_census
 from holdfast.llm.signature_tree import Traversal
 from holdfast.llm.spread import spill_and_release
@@ -172,8 +172,7 @@ class JaccardJoin:
 def drop_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
     """Keep the document with the smallest id of each component, with all its columns."""
     components = JaccardJoin.of(documents, width, percent).components()
-    kept = spill_and_release(components.where("doc_id = component_id").select("doc_id"))
-    return one_per_id(documents).join(kept, "doc_id", "left_semi").to(documents.schema)
+    return chosen_documents(documents, components.where("doc_id = component_id"))
 
 
 def _plant(sets: DataFrame, percent: int) -> DataFrame:

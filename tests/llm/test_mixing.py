@@ -72,7 +72,9 @@ def test_the_sample_corpus_reaches_the_target_shares(spark, sample_dir, corpus):
     )
 
 
-def test_odd_rows_are_mixed_with_their_columns_unchanged(spark):
+@pytest.mark.parametrize("broadcast_ids", [0, 100])
+def test_odd_rows_are_mixed_with_their_columns_unchanged(spark, monkeypatch, cluster_plans, broadcast_ids):
+    monkeypatch.setattr("holdfast.llm.corpus.MAX_BROADCAST_IDS", broadcast_ids)
     rows = [
         (1, "a b", None, None), (1, "a b", None, None), (2, None, "en", "s"), (3, " ", "en", "s"), (None, "c")
     ]
