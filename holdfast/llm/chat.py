@@ -23,7 +23,7 @@ SYSTEM = "system"
 ANONYMOUS = "anonymous"
 # Where turns without a number go.
 LAST_TURN = (1 << 63) - 1
-PART = ["conv_id", "first_turn", "split"]
+PART = ["conv_id", "part"]
 
 
 def rotate_perspectives(turns: DataFrame, speaker: str = "role", turns_per_part: int = 512) -> DataFrame:
@@ -49,11 +49,11 @@ def rotate_perspectives(turns: DataFrame, speaker: str = "role", turns_per_part:
         f"string(`{speaker}`) AS speaker",
         "coalesce(string(text), '') AS text",
     )
-    rows = _in_parts(rows, turns_per_part)
+    # As a key of its own, a constant ``split`` would leave the join's keys but not the grouping's, and the
+    # texts would be shuffled for each.
+    rows = derive(_in_parts(rows, turns_per_part), part="struct(first_turn, split)")
     participants = rows.where(f"speaker <> {literal(SYSTEM)}").selectExpr("conv_id", "speaker AS perspective")
-    views = salted_join(
-        rows.select(*PART).distinct(), participants.distinct(), ["conv_id"], "first_turn, split"
-    )
+    views = salted_join(rows.select(*PART).distinct(), participants.distinct(), ["conv_id"], "part")
     parts = rows.groupBy(*PART).agg(*named(turns="sort_array(collect_set(struct(turn, speaker, text)))"))
     return _rendered(parts.join(views, PART))
 
@@ -96,8 +96,7 @@ def _rendered(views: DataFrame) -> DataFrame:
     return derive(views, loss_spans=spans).selectExpr(
         "conv_id",
         "perspective",
-        "first_turn",
-        "split",
+        "part.*",
         "size(messages) AS n_turns",
         "array_join(transform(messages, m -> m.head || m.body || '\\n'), '') AS text",
         "loss_spans",

@@ -86,3 +86,9 @@ def test_the_sample_conversations_can_be_read_back_from_every_view(spark, sample
         assert [text for _, text in MESSAGE.findall(row["text"])] == [text for _, text in dialogues[number]]
         assert trained_on(row) == [text for role, text in dialogues[number] if role == speaker]
     assert "Python" not in plan_of(rendered)
+
+
+def test_the_texts_are_shuffled_once(spark, sample_dir, cluster_plans, capsys):
+    chat_perspectives(spark, sample_dir).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert sum(bool(re.search(r"\b(text|turns|buf)#", columns)) for columns in shuffled) == 1
