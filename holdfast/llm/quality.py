@@ -25,7 +25,7 @@ BUCKETS = 1 << 20
 STEM_LENGTHS = (4, 6)
 # Added to every text's feature count, so that the few words of a very short one do not look dominant.
 LENGTH_PRIOR = 100
-# The weight, in documents, of the assumption that a feature is equally common in all grades.
+# The weight, in single occurrences, of the assumption that a feature is equally common in all grades.
 EVIDENCE_PRIOR = 5
 # How many past steps shape the search direction, and the relative gain at which the search ends.
 REMEMBERED_STEPS = 8
@@ -113,13 +113,14 @@ def fit_cumulative_link(sample: Sample, l2: float, max_steps: int) -> Parameters
     importance = (sample.class_sizes[present] / drawn)[labels]
     importance /= importance.mean()
 
-    holders = np.zeros((len(present), BUCKETS), np.int32)
+    holders, usage = np.zeros(BUCKETS, np.int32), np.zeros((len(present), BUCKETS), np.float32)
     for block in sample.blocks:
         owners = block.buckets.spread(np.searchsorted(present, block.labels))
-        np.add.at(holders, (owners, block.buckets.values), 1)
+        np.add.at(holders, block.buckets.values, 1)
+        np.add.at(usage, (owners, block.buckets.values), np.sqrt(block.counts, dtype=np.float32))
     # A feature of a single document could only be learned by heart.
-    in_use = holders.sum(axis=0, dtype=np.int32) > 1
-    evidence = _evidence(holders[:, in_use], holders.sum(axis=1, keepdims=True))
+    in_use = holders > 1
+    evidence = _evidence(usage[:, in_use], usage.sum(axis=1, keepdims=True))
     matrix = _Matrix.of(sample, in_use, evidence)
 
     def thresholds_of(point: np.ndarray) -> np.ndarray:
@@ -143,14 +144,17 @@ def fit_cumulative_link(sample: Sample, l2: float, max_steps: int) -> Parameters
     return {"grades": grades, "thresholds": thresholds_of(point), "weights": by_bucket}
 
 
-def _evidence(holders: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """How far any grade's share of documents with a feature departs from the top grade's, as a log ratio.
+def _evidence(usage: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """How far any grade's use of a feature is from what the top grade's rate predicts: a squared log ratio.
 
-    Features are scaled by it while fitting (Wang and Manning, 2012), so that the penalty lets a few
-    telling words outweigh the many that are common everywhere.
+    Features are scaled by it while fitting (after Wang and Manning, 2012), so that the penalty lets a few
+    telling words outweigh the many that are common everywhere. Each grade is compared at its own size,
+    so that chance words in a grade of few documents do not look telling. The result has a mean square
+    of 1, or the penalty would smother a small sample, where all ratios are near 1.
     """
-    rates = np.log(holders / ((totals + 1) / (totals + 1).sum()) + EVIDENCE_PRIOR, dtype=np.float32)
-    return np.abs(rates - rates[-1]).max(axis=0)
+    expected = usage[-1] * (totals + 1) / (totals[-1] + 1)
+    evidence = (np.log((usage + EVIDENCE_PRIOR) / (expected + EVIDENCE_PRIOR)) ** 2).max(axis=0)
+    return evidence * len(evidence) ** 0.5 / (np.linalg.norm(evidence) or 1)
 
 
 @dataclass(frozen=True)

@@ -42,6 +42,18 @@ def test_expected_grades_and_tails_are_right_on_unseen_texts(spark, model):
     ) > 0.97
 
 
+@pytest.mark.parametrize("marked_grade", [0, 1])
+def test_two_telling_words_in_a_long_text_decide_whichever_grade_they_mark(spark, marked_grade):
+    draw, telling = random.Random(4), ["quibble", "wombat", "fjord", "glyph", "vexed"]
+    marked = [number % 8 == 0 for number in range(800)]
+    texts = [" ".join(prose(draw, 200) + draw.choices(telling, k=2 * is_marked)) for is_marked in marked]
+    grades = [marked_grade if is_marked else 1 - marked_grade for is_marked in marked]
+    given = documents(spark, texts)
+    model = fit_quality_model(given, frame(spark, enumerate(grades[:400]), RATINGS))
+    kept = {row.doc_id for row in keep_good(given.where("doc_id >= 400"), model, min_grade=1).collect()}
+    assert kept == {number for number in range(400, 800) if grades[number]}
+
+
 def test_a_text_is_graded_alike_in_any_company(spark, model):
     given = documents(spark, ODD_TEXTS + ODD_TEXTS[::-1])
     graded = by_key(grade_documents(given, model, min_grade=2), "doc_id")
