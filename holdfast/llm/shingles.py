@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.arrays import Ragged, scramble, small_batches, word_hashes
 from holdfast.llm.counts import most_frequent
-from holdfast.llm.spread import spill_and_release
+from holdfast.llm.spread import retrying_stalls, spill_and_release
 from holdfast.session import spill
 
 ODD_MULTIPLIER = 0x9E3779B97F4A7C15
@@ -114,7 +114,8 @@ def shared_shingles(
     by_owner = by_shingle.applyInArrow(count_holders, f"{POSTINGS_SCHEMA}, holders binary").groupBy("shard")
     owners = wanted.selectExpr(f"pmod(draw, {shards}) AS shard", "doc_id", "size").groupBy("shard")
     sets = by_owner.cogroup(owners).applyInArrow(gather, "doc_id long, size long, shared array<long>")
-    sets = spill_and_release(sets)
+    with retrying_stalls(texts.sparkSession):
+        sets = spill_and_release(sets)
     hot.unpersist()
     return sets
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,9 @@ from holdfast.functions.expressions import derive, named
 from holdfast.session import shuffle_width, spill
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+WORKER_TIMEOUT = "spark.sql.execution.pyspark.udf.idleTimeoutSeconds"
+END_IDLE_WORKERS = "spark.sql.execution.pyspark.udf.killOnIdleTimeout"
+STALL_SECONDS = 60
 
 
 def small_table(spark: SparkSession, rows: Sequence[Sequence[int]], columns: Sequence[str]) -> DataFrame:
@@ -50,10 +54,27 @@ def spill_and_release(rows: DataFrame) -> DataFrame:
 
     Otherwise those stay on the executors' disks until the JVM happens to collect the plan.
     """
-    conf = rows.sparkSession.conf
-    before = conf.get(SHUFFLE_CLEANUP)
-    conf.set(SHUFFLE_CLEANUP, "true")
-    try:
+    with _configured(rows.sparkSession, {SHUFFLE_CLEANUP: "true"}):
         return spill(rows)
+
+
+def retrying_stalls(spark: SparkSession, seconds: int = STALL_SECONDS) -> AbstractContextManager[None]:
+    """Within this block a Python worker that neither reads nor writes for ``seconds`` is ended.
+
+    Spark then runs its task again, where it would otherwise wait for ever. This suits steps whose batches
+    and groups are bounded to about a second of work. A timeout that the session sets itself is left alone.
+    """
+    is_unset = spark.conf.get(WORKER_TIMEOUT).rstrip("ms") == "0"
+    return _configured(spark, {WORKER_TIMEOUT: f"{seconds}s", END_IDLE_WORKERS: "true"} if is_unset else {})
+
+
+@contextmanager
+def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
     finally:
-        conf.set(SHUFFLE_CLEANUP, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
