@@ -30,14 +30,15 @@ class TrainingRows:
     """Rows of ``unified_customer_id``, ``churn_label``, ``fold`` and ``width`` ``features`` to learn from.
 
     A tree's node with up to ``task_rows`` rows is grown in one task, a larger one by passes over all
-    partitions. Neither this limit nor the partitioning has any effect on a fitted tree.
+    partitions. Neither this limit nor the partitioning has any effect on a fitted tree. It is set by
+    memory: a million rows of 35 features take 52 MB as bins and 297 MB as values.
     """
 
     rows: DataFrame
     #: The number of rows by fold and label.
     counts: Mapping[tuple[int | None, int], int]
     width: int
-    task_rows: int = 50_000
+    task_rows: int = 1_000_000
 
     def __post_init__(self) -> None:
         if not self.counts:

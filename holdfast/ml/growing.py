@@ -3,6 +3,9 @@
 A node with many rows is split by a pass over all partitions: each reduces its rows to sums per candidate
 split, the sums of a node meet in one task, and only the winning split comes back. A node with few enough
 rows has them sent to one task, which grows its whole subtree. Both ways give the same splits.
+
+Trees whose roots fit a task are dealt over the cores, and those of a core share one copy of the rows. Below
+larger roots each tree needs the rows dealt its own way, so these trees are finished a few at a time.
 """
 
 from __future__ import annotations
@@ -25,6 +28,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The sums of so many nodes of a tree travel together.
 NODES_PER_KEY = 64
+# A partition deals out about so much at a time for the small nodes of large trees.
+WAVE_BYTES = 128 << 20
 
 # The fold that a tree leaves out, and its number.
 TreeKey = tuple[int, int]
@@ -38,6 +43,7 @@ class _Rows:
 
     inputs: np.ndarray
     measures: np.ndarray
+    rows: np.ndarray
     groups: np.ndarray
     node_count: int
 
@@ -64,11 +70,22 @@ class Grower:
                 if is_large.any():
                     large[key] = top.ids[is_large]
 
-        subtrees = self._grow_small(keys, tops)
         if not tops:
-            return subtrees
-        parts = subtrees.union(self.blocks.context.parallelize(tops.items(), 1))
-        return parts.groupByKey(len(keys)).mapValues(Tree.joined)
+            return self._grow_small(keys, tops)
+        largest = self.blocks.map(lambda blocks: max(block.nbytes for block in blocks.values())).max()
+        waves = batched(keys, max(1, WAVE_BYTES // largest))
+        return self.blocks.context.union([self._finish(wave, tops) for wave in waves])
+
+    def _finish(self, keys: Sequence[TreeKey], tops: Mapping[TreeKey, Tree]) -> RDD:
+        """Complete some trees into a checkpoint, and free the disk that their rows took."""
+        tops = {key: tops[key] for key in keys if key in tops}
+        parts = self._grow_small(keys, tops).union(self.blocks.context.parallelize(tops.items(), 1))
+        grouped = parts.groupByKey(len(keys))
+        trees = grouped.mapValues(Tree.joined)
+        trees.checkpoint()
+        trees.count()
+        grouped.cleanShuffleDependencies(blocking=True)
+        return trees
 
     def _split_large(
         self, tops: Mapping[TreeKey, Tree], large: Mapping[TreeKey, np.ndarray]
@@ -85,7 +102,7 @@ class Grower:
                 for number, nodes in enumerate(runs[key]):
                     rows = np.flatnonzero(np.isin(reached, nodes) & (measures[0] > 0))
                     groups = np.searchsorted(nodes, reached[rows])
-                    yield (key, number), _Rows(block.inputs[rows], measures[:, rows], groups, len(nodes))
+                    yield (key, number), _Rows(block.inputs, measures, rows, groups, len(nodes))
 
         def propose(run: Run, ranges: np.ndarray | None = None) -> Candidates:
             key, number = run
@@ -95,13 +112,13 @@ class Grower:
         if growth.bins:
             proposed = {(key, n): propose((key, n)) for key in runs for n in range(len(runs[key]))}
         else:
-            ranges = rows.mapValues(lambda run: growth.ranges(run.inputs, run.groups, run.node_count))
+            ranges = rows.mapValues(lambda of: growth.ranges(of.inputs, of.rows, of.groups, of.node_count))
             ranges = ranges.reduceByKey(np.minimum, tasks)
             proposed = ranges.map(lambda pair: (pair[0], propose(*pair))).collectAsMap()
 
         def measure(pair: tuple[Run, _Rows]) -> tuple[Run, np.ndarray]:
             run, own = pair
-            return run, growth.histograms(own.inputs, own.measures, own.groups, proposed[run])
+            return run, growth.histograms(own.inputs, own.measures, own.rows, own.groups, proposed[run])
 
         def choose(pair: tuple[Run, np.ndarray]) -> tuple[TreeKey, Tree]:
             run, sums = pair
@@ -127,25 +144,32 @@ class Grower:
         jobs = sum(len(nodes) for _, nodes in work)
 
         def deal(blocks: Mapping[int, Block]) -> Iterator[tuple[tuple, Block]]:
-            job = 0
+            first = 0
             for trees, nodes in work:
-                block = blocks[trees[0][0]]
-                reached = _nodes_reached(tops, trees[0], block)
-                order = np.argsort(reached)
-                for node, start, end in zip(nodes, *np.searchsorted(reached[order], [nodes, nodes + 1])):
-                    if start < end:
-                        yield (job, trees, int(node)), block.take(order[start:end])
-                    job += 1
-
-        def finish(pair: tuple[tuple, Iterable[Block]]) -> Iterator[tuple[TreeKey, Tree]]:
-            (_, trees, node), parts = pair
-            block = Block.joined(parts)
+                (fold, number), *_ = trees
+                block = blocks[fold]
+                if trees[0] in tops:
+                    drawn = np.flatnonzero(growth.criterion.measures(block, number)[0])
+                    reached = _nodes_reached(tops, trees[0], block)
+                    order = drawn[np.argsort(reached[drawn], kind="stable")]
+                    bounds = np.searchsorted(reached[order], [nodes, nodes + 1])
+                    for job, (node, start, end) in enumerate(zip(nodes, *bounds), first):
+                        if start < end:
+                            yield (job, trees, int(node)), block.take(order[start:end])
+                else:
+                    yield (first, trees, ROOT), block
+                first += len(nodes)
+
+        def finish(pairs: Iterable[tuple[tuple, Block]]) -> Iterable[tuple[TreeKey, Tree]]:
+            if not (pairs := list(pairs)):
+                return []
+            (_, trees, node), block = pairs[0][0], Block.joined(part for _, part in pairs)
             return ((key, growth.subtree(block, key[1], node)) for key in trees)
 
         dealt = self.blocks.flatMap(deal)
-        if jobs == dealt.getNumPartitions() == 1:
-            return dealt.mapValues(lambda block: [block]).flatMap(finish)
-        return dealt.groupByKey(max(1, jobs), lambda job: job[0]).flatMap(finish)
+        if not jobs == dealt.getNumPartitions() == 1:
+            dealt = dealt.partitionBy(max(1, jobs), lambda job: job[0])
+        return dealt.mapPartitions(finish)
 
 
 def _nodes_reached(tops: Mapping[TreeKey, Tree], key: TreeKey, block: Block) -> np.ndarray:

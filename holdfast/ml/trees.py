@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import sys
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, fields, replace
 from functools import cached_property
 
@@ -26,6 +26,8 @@ NO_SPLIT = -1
 NEGLIGIBLE = 1e-12
 # What a random number is drawn for.
 ROW_DRAW, FEATURE_DRAW, THRESHOLD_DRAW = range(3)
+# Rows are worked on in slices that stay in the processor's cache.
+SLICE_ROWS = 8192
 
 
 def sigmoid(margin: np.ndarray) -> np.ndarray:
@@ -43,6 +45,49 @@ def uniform(*names: ArrayLike) -> np.ndarray:
     return (state >> 11) / 2.0**53
 
 
+def _slices(count: int) -> Iterator[slice]:
+    return (slice(start, start + SLICE_ROWS) for start in range(0, count, SLICE_ROWS))
+
+
+def _pick(array: np.ndarray, positions: np.ndarray, axis: int = -1) -> np.ndarray:
+    """``take`` without its check of the positions, which costs more than the copying."""
+    return array.take(positions, axis, mode="wrap")
+
+
+def _values(inputs: np.ndarray, rows: np.ndarray, groups: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """Each row's values of the ``features`` of its node. Nodes, and then rows, are the last axis."""
+    return _pick(inputs.ravel(), _pick(features, groups) + rows * inputs.shape[1])
+
+
+def descend(
+    inputs: np.ndarray, feature: np.ndarray, threshold: np.ndarray, left: np.ndarray, levels: int
+) -> np.ndarray:
+    """The position that each row of ``inputs`` reaches in so many ``levels`` of a :class:`Tree`."""
+    threshold = np.where(feature == NO_SPLIT, np.inf, threshold)
+    reached = np.zeros(len(inputs), np.intp)
+    for part in _slices(len(inputs)):
+        flat, node = inputs[part].ravel(), reached[part]
+        starts = np.arange(len(node)) * inputs.shape[1]
+        for _ in range(levels):
+            node = _pick(left, node) + (_pick(flat, starts + _pick(feature, node)) > _pick(threshold, node))
+        reached[part] = node
+    return reached
+
+
+def by_subtraction(
+    nodes: np.ndarray,
+    parents: np.ndarray,
+    of_parents: np.ndarray,
+    smaller: np.ndarray,
+    of_smaller: np.ndarray,
+) -> np.ndarray:
+    """The histograms of ``nodes``, from those of their parents and of :meth:`Tree.smaller_siblings`."""
+    pairs = np.searchsorted(smaller // 2, nodes // 2)
+    found, larger = of_smaller.take(pairs, axis=1), smaller[pairs] != nodes
+    found[:, larger] = of_parents[:, np.searchsorted(parents, nodes[larger] // 2)] - found[:, larger]
+    return found
+
+
 @dataclass(frozen=True)
 class Block:
     """Training rows. A row's lot is a hash of its id, and its margin the sum of all finished trees."""
@@ -56,6 +101,10 @@ class Block:
     def joined(cls, blocks: Iterable[Block]) -> Block:
         return cls(*map(np.concatenate, zip(*(vars(block).values() for block in blocks))))
 
+    @property
+    def nbytes(self) -> int:
+        return sum(column.nbytes for column in vars(self).values())
+
     def take(self, rows: np.ndarray) -> Block:
         return Block(*(column[rows] for column in vars(self).values()))
 
@@ -104,12 +153,12 @@ class Tree:
 
     def leaves(self, inputs: np.ndarray) -> np.ndarray:
         """The position of the leaf that each row of ``inputs`` reaches."""
-        flat, starts = inputs.ravel(), np.arange(len(inputs)) * inputs.shape[1]
-        threshold = np.where(self.feature == NO_SPLIT, np.inf, self.threshold)
-        node = np.zeros(len(inputs), np.intp)
-        for _ in range(self.depth[-1] - self.depth[0]):
-            node = self.left[node] + (flat[starts + self.feature[node]] > threshold[node])
-        return node
+        return descend(inputs, self.feature, self.threshold, self.left, self.depth[-1] - self.depth[0])
+
+    def smaller_siblings(self, nodes: np.ndarray) -> np.ndarray:
+        """For each parent of ``nodes``, the child with fewer rows."""
+        left = np.searchsorted(self.ids, 2 * np.unique(nodes // 2))
+        return self.ids[left + (self.size[left + 1] < self.size[left])]
 
     def unbinned(self, edges: Sequence[np.ndarray]) -> Tree:
         """The tree with each threshold, a bin's number, replaced by the bin's upper edge."""
@@ -153,7 +202,8 @@ class Growth:
 
     With ``bins``, inputs are bin numbers below that and each is a possible threshold. Without, a node
     considers only features that vary within it, each at one threshold drawn uniformly from its range.
-    In the methods, ``groups`` gives each row the position of its node.
+    In the methods, ``rows`` are the positions in ``inputs`` of rows that the tree learns from, and
+    ``groups`` gives each of them the position of its node.
     """
 
     criterion: Criterion
@@ -163,13 +213,9 @@ class Growth:
     min_split_rows: int = 2
     min_leaf_rows: int = 1
 
-    def ranges(self, inputs: np.ndarray, groups: np.ndarray, count: int) -> np.ndarray:
+    def ranges(self, inputs: np.ndarray, rows: np.ndarray, groups: np.ndarray, count: int) -> np.ndarray:
         """Each node's least and negated greatest inputs; ranges of several blocks merge by their minimum."""
-        sizes = np.bincount(groups, minlength=count)
-        ordered, firsts = inputs[np.argsort(groups, kind="stable")], (np.cumsum(sizes) - sizes)[sizes > 0]
-        found = np.full((2, count, inputs.shape[1]), np.inf)
-        found[:, sizes > 0] = np.minimum.reduceat(ordered, firsts), -np.maximum.reduceat(ordered, firsts)
-        return found
+        return self._ranges_of(inputs, rows, groups, np.tile(np.arange(inputs.shape[1]), (count, 1)))
 
     def candidates(self, number: int, nodes: np.ndarray, width: int, ranges: np.ndarray | None) -> Candidates:
         """What ``nodes`` of tree ``number`` may split on, among ``width`` features."""
@@ -184,36 +230,60 @@ class Growth:
         return Candidates(nodes, features, np.where(drawn < greatest, drawn, least))
 
     def histograms(
-        self, inputs: np.ndarray, measures: np.ndarray, groups: np.ndarray, candidates: Candidates
+        self,
+        inputs: np.ndarray,
+        measures: np.ndarray,
+        rows: np.ndarray,
+        groups: np.ndarray,
+        offer: Candidates,
     ) -> np.ndarray:
         """The measures' sums by node, candidate feature and bin (or side of the threshold)."""
-        shape = (*candidates.features.shape, self.bins or 2)
-        if self.features_per_node is not None:
-            inputs = np.take_along_axis(inputs, candidates.features[groups], 1)
-        codes = inputs if self.bins else inputs > candidates.thresholds[groups]
-        cells = ((groups[:, None] * shape[1] + np.arange(shape[1])) * shape[2] + codes).ravel()
-        sums = [np.bincount(cells, np.repeat(measure, shape[1]), np.prod(shape)) for measure in measures]
-        return np.reshape(sums, (len(measures), *shape))
+        count, columns, codes = *offer.features.shape, self.bins or 2
+        features = offer.features.T.copy()
+        thresholds = None if self.bins else offer.thresholds.T.copy()
+        # As the parts of a complex number, two measures are added in one step.
+        sizes, sums = np.zeros((columns, count * codes)), np.zeros((columns, count * codes), complex)
+        for part in _slices(len(rows)):
+            own, nodes = rows[part], groups[part]
+            if self.features_per_node is None:
+                values = _pick(inputs, own, 0).T.copy()
+            else:
+                values = _values(inputs, own, nodes, features)
+            if not self.bins:
+                values = values > _pick(thresholds, nodes)
+            firsts, pairs = nodes * codes, np.empty(len(own), complex)
+            pairs.real, pairs.imag = _pick(measures[1:], own)
+            for column in range(columns):
+                cells = firsts + values[column]
+                np.add.at(sizes[column], cells, 1.0)
+                np.add.at(sums[column], cells, pairs)
+        by_column = (each.reshape(columns, count, codes) for each in (sizes, sums.real, sums.imag))
+        return np.array([each.swapaxes(0, 1) for each in by_column])
 
     def split(self, candidates: Candidates, histograms: np.ndarray) -> Tree:
         """The nodes, each with its best split if it has one, and their children."""
         nodes, merit = candidates.nodes, self.criterion.merit
         left = histograms.cumsum(axis=-1).reshape(len(histograms), len(nodes), -1)
-        whole = left[..., -1:]
-        right = whole - left
-        gains = merit(left) + merit(right) - merit(whole)
-        allowed = (np.minimum(left[0], right[0]) >= self.min_leaf_rows) & self._may_split(whole)
-        # A random threshold is taken even if it gains nothing by itself.
-        gains[~allowed | (gains <= NEGLIGIBLE if self.bins else False)] = -np.inf
+        whole = left[..., -1].copy()
+        most = np.where(self._may_split(whole), whole[0] - self.min_leaf_rows, -1)
+        allowed = (left[0] >= self.min_leaf_rows) & (left[0] <= most[:, None])
+        # An empty bin divides the rows like the one before it.
+        cells = np.flatnonzero(allowed & (histograms[0] > 0).reshape(allowed.shape))
+        gains, unsplit = np.full(allowed.shape, -np.inf), merit(whole)
+        for part in _slices(len(cells)):
+            owners, below = cells[part] // allowed.shape[1], _pick(left.reshape(len(left), -1), cells[part])
+            found = merit(below) + merit(_pick(whole, owners) - below) - _pick(unsplit, owners)
+            # A random threshold is taken even if it gains nothing by itself.
+            gains.put(cells[part], np.where(found > NEGLIGIBLE, found, -np.inf) if self.bins else found)
         chosen = np.flatnonzero(gains.max(axis=1) > -np.inf)
-        best = gains[chosen].argmax(axis=1)
+        best = gains.argmax(axis=1)[chosen]
         column, code = np.divmod(best, histograms.shape[-1])
 
-        parents = Tree.of_leaves(nodes, whole[..., 0].T)
+        parents = Tree.of_leaves(nodes, whole.T)
         parents.feature[chosen] = candidates.features[chosen, column]
         parents.threshold[chosen] = code if self.bins else candidates.thresholds[chosen, column]
         parents.gain[chosen] = np.maximum(gains[chosen, best], 0)
-        sides = enumerate([left[:, chosen, best].T, right[:, chosen, best].T])
+        sides = enumerate([left[:, chosen, best].T, (whole[:, chosen] - left[:, chosen, best]).T])
         children = (Tree.of_leaves(2 * nodes[chosen] + side, sums) for side, sums in sides)
         return Tree.joined([parents, *children])
 
@@ -223,22 +293,85 @@ class Growth:
 
     def subtree(self, block: Block, number: int, root: int) -> Tree:
         """Grow tree ``number`` from the node ``root``, whose rows are all in ``block``, to its leaves."""
-        measures = self.criterion.measures(block, number)
-        rows = np.flatnonzero(measures[0])
+        inputs, measures = np.ascontiguousarray(block.inputs), self.criterion.measures(block, number)
+        rows, width = np.flatnonzero(measures[0]), inputs.shape[1]
         nodes, groups, levels = np.array([root]), np.zeros(len(rows), np.intp), []
-        while len(nodes):
-            inputs = block.inputs[rows]
-            ranges = None if self.bins else self.ranges(inputs, groups, len(nodes))
-            candidates = self.candidates(number, nodes, inputs.shape[1], ranges)
-            level = self.split(candidates, self.histograms(inputs, measures[:, rows], groups, candidates))
+        ranges = None if self.bins else np.full((2, 1, width), np.nan)
+        parents = histograms = None
+        while True:
+            if not self.bins:
+                self._fill_ranges(ranges, inputs, rows, groups, number, nodes)
+            candidates = self.candidates(number, nodes, width, ranges)
+            if levels and self.features_per_node is None:
+                smaller = levels[-1].smaller_siblings(nodes)
+                own = np.flatnonzero(_pick(np.isin(nodes, smaller), groups))
+                offer = self.candidates(number, smaller, width, None)
+                measured = self.histograms(inputs, measures, _pick(rows, own), _pick(groups, own) // 2, offer)
+                histograms = by_subtraction(nodes, parents, histograms, smaller, measured)
+            else:
+                histograms = self.histograms(inputs, measures, rows, groups, candidates)
+            level = self.split(candidates, histograms)
             levels.append(level)
-            is_open = self.open_leaves(level) & (level.ids > nodes[-1])
-            splits = level.feature[groups] != NO_SPLIT
-            goes_right = splits & (block.inputs[rows, level.feature[groups]] > level.threshold[groups])
-            reached = level.left[groups] + goes_right
-            rows, reached = rows[is_open[reached]], reached[is_open[reached]]
-            nodes, groups = level.ids[is_open], (np.cumsum(is_open) - 1)[reached]
-        return Tree.joined(levels)
+            goes_on = self.open_leaves(level) & (level.ids > nodes[-1])
+            if not goes_on.any():
+                return Tree.joined(levels)
+            if self.features_per_node is None:
+                # Subtraction needs siblings in pairs, even where one of them cannot be split.
+                goes_on |= np.isin(level.ids ^ 1, level.ids[goes_on])
+            threshold = np.where(level.feature == NO_SPLIT, np.inf, level.threshold)
+            goes_right = _values(inputs, rows, groups, level.feature) > _pick(threshold, groups)
+            reached = _pick(level.left, groups) + goes_right
+            groups = _pick(np.where(goes_on, np.cumsum(goes_on) - 1, -1), reached)
+            staying = np.flatnonzero(groups >= 0)
+            if not self.bins:
+                # Ranges are measured fastest if, among neighbours in memory, a node's rows stay together.
+                order = _pick(rows // (SLICE_ROWS // 2) * 2 + goes_right, staying).astype(np.uint16)
+                staying = _pick(staying, np.argsort(order, kind="stable"))
+            rows, groups = _pick(rows, staying), _pick(groups, staying)
+            parents, nodes = nodes, level.ids[goes_on]
+            if not self.bins:
+                inherited = ranges.take(np.searchsorted(parents, nodes // 2), axis=1)
+                ranges = np.where(inherited[0] == -inherited[1], inherited, np.nan)
+
+    def _fill_ranges(
+        self,
+        ranges: np.ndarray,
+        inputs: np.ndarray,
+        rows: np.ndarray,
+        groups: np.ndarray,
+        number: int,
+        nodes: np.ndarray,
+    ) -> None:
+        """Measure unknown (NaN) ``ranges`` in the order of the draw, until a node has enough that vary."""
+        lots = uniform(FEATURE_DRAW, number, nodes[:, None], np.arange(inputs.shape[1]))
+        waiting, at_once = np.arange(len(nodes)), self.features_per_node
+        while True:
+            is_constant = ranges[0, waiting] == -ranges[1, waiting]
+            drawn = np.argsort(lots[waiting] + is_constant)[:, : self.features_per_node]
+            known = ~np.isnan(ranges[0, waiting[:, None], drawn])
+            lacks = ~known.all(axis=1)
+            if not lacks.any():
+                return
+            if not lacks.all():
+                own = np.flatnonzero(_pick(lacks, groups))
+                rows, groups = _pick(rows, own), _pick(np.cumsum(lacks) - 1, _pick(groups, own))
+            features = np.take_along_axis(drawn, np.argsort(known)[:, :at_once], 1)[lacks]
+            waiting, at_once = waiting[lacks], 1
+            ranges[:, waiting[:, None], features] = self._ranges_of(inputs, rows, groups, features)
+
+    @staticmethod
+    def _ranges_of(
+        inputs: np.ndarray, rows: np.ndarray, groups: np.ndarray, features: np.ndarray
+    ) -> np.ndarray:
+        features = features.T.copy()
+        found = np.full((2, *features.shape), np.inf)
+        for part in _slices(len(rows)):
+            values = _values(inputs, rows[part], groups[part], features)
+            runs = np.flatnonzero(np.diff(groups[part], prepend=-1))
+            ends = [np.minimum.reduceat(values, runs, 1), -np.maximum.reduceat(values, runs, 1)]
+            cells = np.arange(0, found.size, features.shape[1])[:, None] + groups[part][runs]
+            np.minimum.at(found.reshape(-1), cells.ravel(), np.ravel(ends))
+        return found.swapaxes(1, 2)
 
     def _may_split(self, sums: np.ndarray) -> np.ndarray:
         return (sums[0] >= max(self.min_split_rows, 2 * self.min_leaf_rows)) & self.criterion.is_mixed(sums)
