@@ -2,12 +2,14 @@
 
 from dataclasses import replace
 
+import pyarrow as pa
 import pytest
 from pyspark import RDD
 
-from holdfast.ml import growing
+from holdfast.ml import forests, growing, large_forests
 from holdfast.ml.forests import Forest
-from tests.test_learners import INPUTS, LABELS, problem, training_rows, trees_of
+from holdfast.ml.large_forests import LargeForest
+from tests.test_learners import INPUTS, LABELS, UNSEEN, problem, training_rows, trees_of
 
 
 @pytest.fixture(scope="module")
@@ -47,3 +49,37 @@ def test_rows_below_large_roots_are_dealt_for_a_few_trees_at_a_time(training, sh
     assert {tuple(tree.threshold) for tree in spread} == {
         tuple(tree.threshold) for tree in trees_of(forest, training)
     }
+
+
+def in_order(spark, classifier, inputs):
+    rows = spark.createDataFrame(pa.table({"place": range(len(inputs)), "features": inputs.tolist()}))
+    scored = classifier.score(rows)
+    assert scored.columns == ["place", "features", "churn_probability"]
+    return scored.toArrow().sort_by("place")["churn_probability"].to_pylist()
+
+
+@pytest.fixture(scope="module")
+def both_forms(training):
+    """One forest as an MLlib model and as a table of trees."""
+    small = Forest(9, 6).fit(training)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(forests, "MAX_MLLIB_NODES", 10)
+        patch.delattr(forests.ForestModel, "load")
+        return small, Forest(9, 6).fit(training)
+
+
+def test_a_large_forest_stays_off_the_driver_and_gives_the_same_results(spark, both_forms, monkeypatch):
+    small, large = both_forms
+    assert isinstance(large, LargeForest)
+    assert large.importances() == pytest.approx(small.importances(), abs=1e-14)
+    in_one_tile = in_order(spark, large, UNSEEN)
+    assert in_one_tile == pytest.approx(in_order(spark, small, UNSEEN), abs=1e-14)
+    monkeypatch.setattr(large_forests, "TILE_ROWS", 300)
+    monkeypatch.setattr(large_forests, "TILE_NODES", 300)
+    assert in_order(spark, large, UNSEEN) == in_one_tile
+
+
+def test_a_large_forest_keeps_repeated_rows_and_copes_with_none(training, both_forms):
+    _, large = both_forms
+    assert large.score(training.rows.union(training.rows)).count() == 2 * len(LABELS)
+    assert large.score(training.rows.limit(0)).collect() == []
