@@ -7,7 +7,7 @@ import pytest
 from pyspark import RDD
 
 from holdfast.ml import forests, growing, large_forests
-from holdfast.ml.forests import Forest
+from holdfast.ml.forests import Forest, correct_by_setting
 from holdfast.ml.large_forests import LargeForest
 from tests.test_learners import INPUTS, LABELS, UNSEEN, problem, training_rows, trees_of
 
@@ -83,3 +83,12 @@ def test_a_large_forest_keeps_repeated_rows_and_copes_with_none(training, both_f
     _, large = both_forms
     assert large.score(training.rows.union(training.rows)).count() == 2 * len(LABELS)
     assert large.score(training.rows.limit(0)).collect() == []
+
+
+def test_cross_validating_forests_shuffles_no_trees(spark, training, shuffles, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    grid = [Forest(3, 2, 3), Forest(2 * cores, 4, 40)]
+    correct = correct_by_setting(training, [2], grid)
+    assert sum(each.value for each in shuffles) == training.without(2).size * cores
+    monkeypatch.setattr(forests, "GROVE_NODES", 1)
+    assert correct_by_setting(replace(training, task_rows=399), [2], grid) == correct
