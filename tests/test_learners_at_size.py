@@ -6,7 +6,8 @@ import pyarrow as pa
 import pytest
 from pyspark import RDD
 
-from holdfast.ml import forests, growing, large_forests
+from holdfast.ml import boosting, forests, growing, large_forests
+from holdfast.ml.boosting import GradientBoosting
 from holdfast.ml.forests import Forest, correct_by_setting
 from holdfast.ml.large_forests import LargeForest
 from tests.test_learners import INPUTS, LABELS, UNSEEN, problem, training_rows, trees_of
@@ -92,3 +93,13 @@ def test_cross_validating_forests_shuffles_no_trees(spark, training, shuffles, m
     assert sum(each.value for each in shuffles) == training.without(2).size * cores
     monkeypatch.setattr(forests, "GROVE_NODES", 1)
     assert correct_by_setting(replace(training, task_rows=399), [2], grid) == correct
+
+
+def test_boosting_leaves_many_rows_where_they_are(training, shuffles, monkeypatch):
+    monkeypatch.setattr(boosting, "CACHES_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(boosting, "TREES_PER_CACHE", 2)
+    monkeypatch.setattr(growing, "NODES_PER_KEY", 1)
+    learner = GradientBoosting(5, 4, subsample=0.8, min_leaf_rows=10)
+    spread = learner.fit(replace(training, task_rows=130))
+    assert not any(each.value for each in shuffles)
+    assert spread.predict(UNSEEN).tolist() == learner.fit(training).predict(UNSEEN).tolist()
