@@ -1,5 +1,6 @@
 """What tree learners move, hold and ask of Spark must not grow with rows times trees."""
 
+import uuid
 from dataclasses import replace
 
 import pyarrow as pa
@@ -95,6 +96,20 @@ def test_cross_validating_forests_shuffles_no_trees(spark, training, shuffles, m
     assert correct_by_setting(replace(training, task_rows=399), [2], grid) == correct
 
 
+def jobs_of(spark, action):
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
+def test_boosting_rows_that_fit_a_task_needs_no_job_per_tree(spark, training):
+    assert 0 < jobs_of(spark, lambda: GradientBoosting(60, 3).fit(training)) < 30
+
+
 def test_boosting_leaves_many_rows_where_they_are(training, shuffles, monkeypatch):
     monkeypatch.setattr(boosting, "CACHES_PER_CHECKPOINT", 2)
     monkeypatch.setattr(boosting, "TREES_PER_CACHE", 2)
