@@ -8,7 +8,7 @@ import pytest
 from pyspark import RDD
 
 from holdfast.ml import boosting, forests, growing, large_forests
-from holdfast.ml.boosting import GradientBoosting
+from holdfast.ml.boosting import AdaBoost, GradientBoosting
 from holdfast.ml.forests import Forest, correct_by_setting
 from holdfast.ml.large_forests import LargeForest
 from tests.test_learners import INPUTS, LABELS, UNSEEN, problem, training_rows, trees_of
@@ -118,3 +118,9 @@ def test_boosting_leaves_many_rows_where_they_are(training, shuffles, monkeypatc
     spread = learner.fit(replace(training, task_rows=130))
     assert not any(each.value for each in shuffles)
     assert spread.predict(UNSEEN).tolist() == learner.fit(training).predict(UNSEEN).tolist()
+
+
+def test_the_boosted_model_of_each_fold_gets_its_rows_once(training, shuffles):
+    models = AdaBoost(10).fit_without(training, training.folds)
+    assert [len(model.trees) for model in models] == [10] * 3
+    assert sum(each.value for each in shuffles) == 2 * len(LABELS)
