@@ -9,8 +9,10 @@ from pyspark import RDD
 
 from holdfast.ml import boosting, forests, growing, large_forests
 from holdfast.ml.boosting import AdaBoost, GradientBoosting
+from holdfast.ml.features import Preparation
 from holdfast.ml.forests import Forest, correct_by_setting
 from holdfast.ml.large_forests import LargeForest
+from holdfast.ml.model import ChurnModel, ModelStore
 from tests.test_learners import INPUTS, LABELS, UNSEEN, problem, training_rows, trees_of
 
 
@@ -124,3 +126,11 @@ def test_the_boosted_model_of_each_fold_gets_its_rows_once(training, shuffles):
     models = AdaBoost(10).fit_without(training, training.folds)
     assert [len(model.trees) for model in models] == [10] * 3
     assert sum(each.value for each in shuffles) == 2 * len(LABELS)
+
+
+def test_a_large_forest_is_saved_and_loaded_whole(spark, both_forms, tmp_path):
+    (_, large), store = both_forms, ModelStore(spark, str(tmp_path))
+    version = store.save(ChurnModel("forest", Preparation({}, {}), large))
+    assert in_order(spark, store.load().classifier, UNSEEN) == in_order(spark, large, UNSEEN)
+    with pytest.raises(ValueError, match="9 of 10 trees"):
+        LargeForest.load(spark, f"{version}/trees", 10)
