@@ -12,7 +12,7 @@ from holdfast.ml.boosting import AdaBoost, GradientBoosting
 from holdfast.ml.features import Preparation
 from holdfast.ml.forests import Forest, correct_by_setting
 from holdfast.ml.large_forests import LargeForest
-from holdfast.ml.model import ChurnModel, ModelStore
+from holdfast.ml.model import ChurnModel, ModelStore, SoftVote
 from tests.test_learners import INPUTS, LABELS, UNSEEN, problem, training_rows, trees_of
 
 
@@ -134,3 +134,9 @@ def test_a_large_forest_is_saved_and_loaded_whole(spark, both_forms, tmp_path):
     assert in_order(spark, store.load().classifier, UNSEEN) == in_order(spark, large, UNSEEN)
     with pytest.raises(ValueError, match="9 of 10 trees"):
         LargeForest.load(spark, f"{version}/trees", 10)
+
+
+def test_large_forests_vote_like_small_ones(spark, training, both_forms):
+    boosted = GradientBoosting(3, 2).fit(training)
+    small, large = (SoftVote([forest, boosted, forest], [3, 2, 1]) for forest in both_forms)
+    assert in_order(spark, large, UNSEEN) == pytest.approx(in_order(spark, small, UNSEEN), abs=1e-14)
