@@ -19,6 +19,8 @@ PARTITION_PREFIX = "_part="
 # So many folders of like span are merged into one, so a row is rewritten a logarithmic number of times.
 FOLDERS_PER_MERGE = 10
 ID_BUCKETS = 1024
+# Stored loads are mostly ids, which the default codec hardly compresses.
+COMPRESSION = "zstd"
 
 # The first and the last batch that a folder holds.
 Span = tuple[int, int]
@@ -41,6 +43,7 @@ class BatchedTable:
     A batch writes just the rows that it changes, and counts once its folder is complete. A stop
     therefore leaves the previous state readable, and a batch that is replayed is not written again.
     ``partition`` is a whole number that follows from a row's keys; a look-up opens only those it needs.
+    Without ``rebalance``, each task writes a file per partition, which saves a shuffle if these are few.
     """
 
     spark: SparkSession
@@ -48,6 +51,7 @@ class BatchedTable:
     schema: StructType
     keys: Sequence[str] = ()
     partition: str | None = None
+    rebalance: bool = True
 
     @classmethod
     def at(
@@ -58,9 +62,10 @@ class BatchedTable:
         keys: Sequence[str] = (),
         partition: str | None = None,
         layer: str = "live",
+        rebalance: bool = True,
     ) -> BatchedTable:
         """A table of the lake. The ``live`` layer keeps these apart from fully rebuilt tables."""
-        return cls(lake.spark, lake.path(layer, name), StructType.fromDDL(schema), keys, partition)
+        return cls(lake.spark, lake.path(layer, name), StructType.fromDDL(schema), keys, partition, rebalance)
 
     def has(self, batch: int) -> bool:
         return files.is_complete(self.spark, self._folder((batch, batch)))
@@ -135,9 +140,9 @@ class BatchedTable:
     def _store(self, span: Span, rows: DataFrame) -> None:
         writer = rows.write
         if self.partition:
-            rows = rows.selectExpr("*", f"{self.partition} AS _part").hint("rebalance", "_part")
-            writer = rows.write.partitionBy("_part")
-        writer.mode("overwrite").parquet(self._folder(span))
+            rows = rows.selectExpr("*", f"{self.partition} AS _part")
+            writer = (rows.hint("rebalance", "_part") if self.rebalance else rows).write.partitionBy("_part")
+        writer.mode("overwrite").parquet(self._folder(span), compression=COMPRESSION)
 
     def _folder(self, span: Span) -> str:
         return f"{self.path}/batches-{span[0]:010d}-{span[1]:010d}"

@@ -7,13 +7,14 @@ read. A merge therefore never reads the customer dimension, and old rows follow
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from holdfast.functions.dates import utc_date
 from holdfast.functions.expressions import derive
 from holdfast.incremental.batched_table import DELETED, BatchedTable, by_month, by_serial
-from holdfast.operators.joins import keep_matching
+from holdfast.operators.joins import keep_matching, sieved
 from holdfast.session import side_by_side, spill
 from holdfast.sources.lake import Lake
 from holdfast.warehouse import facts
@@ -76,14 +77,16 @@ class EngagementFact:
     """
 
     def __init__(self, lake: Lake):
-        self.sessions = BatchedTable.at(lake, "engagement_sessions", SESSION_SCHEMA, partition=SESSION_MONTH)
-        self.events = BatchedTable.at(lake, "engagement_events", f"{EVENT_SCHEMA}, month int", (), "month")
+        monthly = partial(BatchedTable.at, lake, rebalance=False)
+        self.sessions = monthly("engagement_sessions", SESSION_SCHEMA, partition=SESSION_MONTH)
+        self.events = monthly("engagement_events", f"{EVENT_SCHEMA}, month int", partition="month")
         self.waiting = BatchedTable.at(lake, "engagement_waiting_events", EVENT_SCHEMA)
         self.table = BatchedTable.at(lake, "fct_digital_engagement", ENGAGEMENT_SCHEMA, CUSTOMER_DAY)
 
     def merge(self, load: int, sessions: DataFrame, events: DataFrame) -> None:
         """Take in one load of staged sessions and events. Repeating it finishes a stopped merge."""
         known = self.sessions.read(load, self.sessions.partitions_of(sessions))
+        known = sieved(known, sessions.select("session_id"))
         new_sessions = self.sessions.write(load, sessions.join(known, "session_id", "left_anti"))
         placed = self._with_month(load, events.where("session_id IS NOT NULL"), new_sessions)
         released = self.waiting.read(before=load).join(_months(new_sessions), "session_id")
@@ -95,15 +98,24 @@ class EngagementFact:
 
         touched = _months(new_sessions).unionByName(new_events.select("session_id", "month"))
         months = self.events.partitions_of(touched)
-        all_sessions = facts.session_days(self.sessions.read(load + 1, months))
-        days = all_sessions.join(touched.select("session_id").distinct(), "session_id").select(*CUSTOMER_DAY)
-        day_events = self.events.read(load + 1, months).drop("month")
-        self.table.write(load, facts.daily_engagement(keep_matching(all_sessions, days), day_events))
+        day_sessions = facts.session_days(new_sessions)
+        day_sessions = day_sessions.unionByName(self._on_same_days(load, months, day_sessions, new_events))
+        # Events of other sessions that pass the sieve find no partner in the join that follows.
+        old_events = sieved(self.events.read(load, months), day_sessions.select("session_id"))
+        day_events = facts.session_events(new_events).unionByName(facts.session_events(old_events))
+        self.table.write(load, facts.daily_engagement(day_sessions, day_events))
 
     def read(self, customers: DataFrame) -> DataFrame:
         """The fact linked to ``customers``."""
         return facts.link_engagement(self.table.read(), customers)
 
+    def _on_same_days(self, load: int, months: set[int], sessions: DataFrame, events: DataFrame) -> DataFrame:
+        """The sessions of earlier loads on the customer days that get new ``sessions`` or ``events``."""
+        stored, ids = facts.session_days(self.sessions.read(load, months)), events.select("session_id")
+        continued = keep_matching(sieved(stored, ids), ids)
+        days = sessions.unionByName(continued).select(*CUSTOMER_DAY)
+        return spill(keep_matching(sieved(stored, days), days))
+
     def _with_month(self, load: int, events: DataFrame, new_sessions: DataFrame) -> DataFrame:
         """The events with the ``month`` of their session; null where that is unknown.
 
@@ -111,12 +123,14 @@ class EngagementFact:
         session is not are the ids of all stored sessions searched.
         """
         likely = self.sessions.partitions_of(events.selectExpr("event_at AS session_start_at"))
-        nearby = self.sessions.read(load, likely).unionByName(new_sessions.drop(DELETED))
+        nearby = sieved(self.sessions.read(load, likely), events.select("session_id"))
+        nearby = nearby.unionByName(new_sessions.drop(DELETED))
         placed = spill(facts.session_events(events).join(_months(nearby), "session_id", "left"))
         strays = placed.where("month IS NULL").drop("month")
         if strays.isEmpty():
             return placed
-        found = strays.join(_months(self.sessions.read(load)), "session_id", "left")
+        anywhere = sieved(self.sessions.read(load), strays.select("session_id"))
+        found = strays.join(_months(anywhere), "session_id", "left")
         return placed.where("month IS NOT NULL").unionByName(spill(found))
 
 

@@ -16,6 +16,7 @@ from holdfast.session import shuffle_width
 
 SALTS = 4096
 MIN_SALTS = 64
+SIEVE_BITS = 1 << 24
 
 
 def attach(rows: DataFrame, per_key: DataFrame, key: str, spread_by: str) -> DataFrame:
@@ -37,6 +38,17 @@ def keep_matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return matching.selectExpr(*rows.columns)
 
 
+def sieved(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All rows that :func:`keep_matching` keeps and a few others, without shuffling ``rows``.
+
+    The hashes of ``wanted`` are broadcast as a bitmap of fixed size. The fuller it is, the more others pass.
+    """
+    bit = f"pmod(xxhash64({', '.join(wanted.columns)}), {SIEVE_BITS})"
+    word, mask = f"{bit} div 64", f"shiftleft(1L, int({bit} % 64))"
+    bitmap = wanted.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({mask})"))
+    return rows.join(F.broadcast(bitmap), F.expr(f"_word = {word} AND (_bits & {mask}) != 0"), "left_semi")
+
+
 def salted_join(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:

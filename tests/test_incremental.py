@@ -9,6 +9,7 @@ from holdfast.incremental.batched_table import BatchedTable
 from holdfast.incremental.customer_history import CustomerHistory
 from holdfast.incremental.customers import CustomerDimension, CustomerTable
 from holdfast.incremental.facts import TRACKING_COLUMNS, EngagementFact, TransactionFact
+from holdfast.operators import joins
 from holdfast.sources.extracts import Extracts
 from holdfast.sql_definitions import definition
 from holdfast.streaming.events import DailyActivity, EventLanding, Sessions
@@ -151,6 +152,26 @@ def test_a_batch_with_one_very_late_event_opens_only_the_months_that_it_touches(
         assert sorted(row.event_count for row in table.read().collect()) == [1] * 11 + [2] * 2
 
 
+@pytest.mark.parametrize("sieve_bits, recounted", [(1 << 24, 2), (1, 41)])
+def test_a_late_event_recounts_its_day_and_not_its_month(spark, lake, monkeypatch, sieve_bits, recounted):
+    when, given, daily_engagement = days_ago(15), [], facts.daily_engagement
+    sessions = [{"id": f"s{n}", "session_start": when, "user_email": f"{n}@mail.test"} for n in range(40)]
+    login = {"event_timestamp": when, "event_type": "login", "user_email": "0@mail.test"}
+    events = [{"id": f"e{n}", "session_id": f"s{n % 40}", **login} for n in range(41)]
+
+    def recording(day_sessions, day_events):
+        given.append((day_sessions.count(), day_events.count()))
+        return daily_engagement(day_sessions, day_events)
+
+    fact = EngagementFact(lake)
+    fact.merge(1, staged(spark, "stg_app_sessions", sessions), staged(spark, "stg_app_events", events[:40]))
+    monkeypatch.setattr(facts, "daily_engagement", recording)
+    monkeypatch.setattr(joins, "SIEVE_BITS", sieve_bits)
+    fact.merge(2, staged(spark, "stg_app_sessions", []), staged(spark, "stg_app_events", events[40:]))
+    assert given == [(1, recounted)]
+    assert sorted(row.event_count for row in fact.table.read().collect()) == [1] * 39 + [2]
+
+
 def test_a_late_older_change_does_not_revive_a_deleted_customer(spark, lake):
     def rows(table, *given):
         return spark.createDataFrame(arrow_table(table, list(given)))
