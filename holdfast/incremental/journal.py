@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from holdfast.functions.expressions import named
+from holdfast.incremental.batched_table import COMPRESSION
 from holdfast.session import concurrently
 from holdfast.sources import files
 from holdfast.sources.lake import Lake
@@ -87,7 +88,7 @@ class Journal:
         folder, observed = f"{table}/{uuid.uuid4().hex}", Observation()
         columns = RAW_TABLES[table].types
         rows = rows.select(*columns).observe(observed, *named(fingerprint=_fingerprint(columns)))
-        rows.write.parquet(f"{self.folder}/{folder}")
+        rows.write.parquet(f"{self.folder}/{folder}", compression=COMPRESSION)
         return {"folder": folder, **observed.get}
 
     def _count(self, kind: str) -> int:

@@ -4,6 +4,7 @@ from contextlib import contextmanager
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from holdfast.cli import main
@@ -11,6 +12,7 @@ from holdfast.dashboards.queries import risk_distribution
 from holdfast.incremental.batched_table import BatchedTable
 from holdfast.incremental.customer_history import CustomerHistory
 from holdfast.incremental.customers import FEED, CustomerDimension
+from holdfast.incremental.journal import Journal
 from holdfast.plans.loads import apply_load
 from holdfast.settings import AS_OF
 from holdfast.sources.bronze import ingest
@@ -95,3 +97,11 @@ def test_no_change_is_lost_when_another_batch_follows_a_stopped_one(
     merged = definition("dim_customer_merge")
     remaining = f"SELECT * EXCLUDE (merge_action) FROM ({merged}) WHERE merge_action <> 'deleted'"
     assert_same_rows(CustomerDimension(lake).read(), run_sql(remaining, awkward_dir))
+
+
+def test_the_journal_keeps_a_load_whole_and_tightly_compressed(spark, awkward_dir, lake, tmp_path):
+    events, journal = Extracts(spark, awkward_dir)["sb_app_events"], Journal.at(lake, "events")
+    journal.take({"sb_app_events": events}, lambda load: None)
+    assert_same_rows(journal.delivered("sb_app_events", before=2), events)
+    stored = (pq.read_metadata(path) for path in tmp_path.rglob("*.parquet"))
+    assert {each.row_group(0).column(0).compression for each in stored if each.num_rows} == {"ZSTD"}
