@@ -1,13 +1,19 @@
 """Training and scoring do each piece of work once, and hold and move only what they need."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
+from pyspark import RDD
 
-from holdfast.ml.boosting import LogLoss, WeightedGini
-from holdfast.ml.forests import BalancedGini
+from holdfast.ml import blocks
+from holdfast.ml.boosting import AdaBoost, GradientBoosting, LogLoss, WeightedGini
+from holdfast.ml.forests import BalancedGini, Forest
+from holdfast.ml.learner import Learner
 from holdfast.ml.subtrees import BoostingRows, ForestRows
 from holdfast.ml.trees import ROOT, Block, Growth, Tree
-from tests.test_learners import problem
+from holdfast.session import concurrently
+from tests.test_learners import INPUTS, LABELS, problem, training_rows
 
 
 def block_of(inputs, labels):
@@ -53,3 +59,23 @@ def test_laid_out_rows_give_exactly_the_tree_of_whole_passes(growth, size):
     expected = by_whole_passes(growth, block)
     for name in ("ids", "feature", "threshold", "gain", "sums"):
         assert getattr(tree, name).tolist() == getattr(expected, name).tolist()
+
+
+@pytest.fixture(scope="module")
+def training(spark):
+    return training_rows(spark, INPUTS, LABELS, tasks=2)
+
+
+@pytest.mark.parametrize("learner", [GradientBoosting(6, 3, subsample=0.8), AdaBoost(6)], ids=str)
+def test_cross_validation_leaves_boosted_models_on_the_executors(training, learner, monkeypatch):
+    through_the_driver = Learner.correct_by_fold(learner, training, training.folds)
+    monkeypatch.delattr(RDD, "collectAsMap")
+    assert learner.correct_by_fold(training, training.folds) == through_the_driver
+
+
+def test_values_are_ranked_once_for_all_learners_and_folds(spark, training, monkeypatch):
+    rankings, rank, rows = [], blocks.running_totals, replace(training)
+    monkeypatch.setattr(blocks, "running_totals", lambda *given: rankings.append(1) or rank(*given))
+    learners = Forest(2, 2, bins=4), GradientBoosting(2, 2), AdaBoost(2)
+    concurrently(spark, lambda each: each.correct_by_fold(rows, rows.folds), learners)
+    assert len(rankings) == 1
