@@ -1,5 +1,6 @@
 """Training and scoring do each piece of work once, and hold and move only what they need."""
 
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -61,6 +62,19 @@ def test_laid_out_rows_give_exactly_the_tree_of_whole_passes(growth, size):
         assert getattr(tree, name).tolist() == getattr(expected, name).tolist()
 
 
+def test_a_deep_boosted_tree_takes_no_memory_for_unused_bins():
+    draw = np.random.default_rng(6)
+    block = block_of(draw.integers(0, 3, (20_000, 35), np.uint8), draw.integers(0, 2, 20_000))
+    growth = Growth(LogLoss(1.0), 10, 64, min_leaf_rows=20)
+    tracemalloc.start()
+    try:
+        tree = BoostingRows(block.inputs, growth).grow(0, growth.criterion.measures(block, 0))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert tree.depth.max() == 10 and peak < 10 << 20
+
+
 @pytest.fixture(scope="module")
 def training(spark):
     return training_rows(spark, INPUTS, LABELS, tasks=2)
