@@ -69,7 +69,12 @@ def compare(dataset: Dataset, classifiers: Mapping[str, Classifier]) -> DataFram
 
 def leaderboard(dataset: Dataset, classifiers: Mapping[str, Classifier]) -> list[dict]:
     """The test metrics of each classifier, most accurate first; ties go to the larger ROC AUC."""
-    rows = metrics(scored_by_each(dataset.test, classifiers), ["model"]).collect()
+    return standings(scored_by_each(dataset.test, classifiers))
+
+
+def standings(tested: DataFrame) -> list[dict]:
+    """The :func:`leaderboard` of test rows that :func:`scored_by_each` has scored."""
+    rows = metrics(tested, ["model"]).collect()
     if not rows:
         raise ValueError("There are too few labelled customers to hold out a test set.")
     rows.sort(key=lambda row: (-row.accuracy, -(row.roc_auc or 0), row.model))

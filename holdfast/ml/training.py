@@ -33,7 +33,8 @@ def train(
     the best three wins if it is at least as accurate as every learner alone.
     """
     classifiers = selection.fit_all(dataset.training, learners)
-    board = selection.leaderboard(dataset, classifiers)
+    tested = selection.scored_by_each(dataset.test, classifiers)
+    board = selection.standings(tested)
     single, best_accuracy = board[0]["model"], board[0]["accuracy"]
 
     finalists = {ENSEMBLE: selection.vote_of(classifiers, [row["model"] for row in board])}
@@ -41,7 +42,8 @@ def train(
         single = TUNED_FOREST
         finalists[single] = selection.GridSearch.run(dataset, grid).classifier
     classifiers |= finalists
-    report = pd.DataFrame(board + selection.leaderboard(dataset, finalists))
+    finals = selection.scored_by_each(dataset.test, finalists)
+    report = pd.DataFrame(board + selection.standings(finals))
     log.info("Test metrics of the candidates:\n%s", report.to_string(index=False))
 
     accuracies = dict(zip(report["model"], report["accuracy"]))
@@ -50,6 +52,6 @@ def train(
     # A linear winner has no impurity to measure; the trees that voted beside it speak for it.
     explained = classifiers[ENSEMBLE if isinstance(model.classifier, LinearModel) else winner]
     version = store.save(model, {"candidates": report, "feature_importance": importance_ranking(explained)})
-    tested = selection.scored_by_each(dataset.test, {name: classifiers[name] for name in (*learners, winner)})
+    tested = tested.unionByName(finals.where(finals["model"] == winner))
     evaluation.curves(tested, ["model"]).write.parquet(f"{version}/curves")
     return model

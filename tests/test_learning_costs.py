@@ -7,13 +7,17 @@ import numpy as np
 import pytest
 from pyspark import RDD
 
-from holdfast.ml import blocks
+from holdfast.ml import blocks, selection
 from holdfast.ml.boosting import AdaBoost, GradientBoosting, LogLoss, WeightedGini
+from holdfast.ml.dataset import Dataset, model_inputs
 from holdfast.ml.forests import BalancedGini, Forest
 from holdfast.ml.learner import Learner
+from holdfast.ml.model import ModelStore
 from holdfast.ml.subtrees import BoostingRows, ForestRows
+from holdfast.ml.training import ENSEMBLE, train
 from holdfast.ml.trees import ROOT, Block, Growth, Tree
 from holdfast.session import concurrently
+from holdfast.warehouse.models import Warehouse
 from tests.test_learners import INPUTS, LABELS, problem, training_rows
 
 
@@ -93,3 +97,21 @@ def test_values_are_ranked_once_for_all_learners_and_folds(spark, training, monk
     learners = Forest(2, 2, bins=4), GradientBoosting(2, 2), AdaBoost(2)
     concurrently(spark, lambda each: each.correct_by_fold(rows, rows.folds), learners)
     assert len(rankings) == 1
+
+
+@pytest.fixture(scope="module")
+def warehouse(spark, awkward_dir):
+    return Warehouse.open(spark, awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def customers(warehouse):
+    return model_inputs(warehouse)
+
+
+def test_training_tests_each_candidate_once(customers, lake, monkeypatch):
+    tested, score = [], selection.scored_by_each
+    monkeypatch.setattr(selection, "scored_by_each", lambda rows, by: tested.extend(by) or score(rows, by))
+    learners = {"shallow": GradientBoosting(2, 1), "deep": GradientBoosting(2, 3), "stumps": AdaBoost(2)}
+    train(Dataset.prepare(customers), ModelStore.of(lake), learners, target_accuracy=0)
+    assert tested == [*learners, ENSEMBLE]
