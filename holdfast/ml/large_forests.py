@@ -26,6 +26,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # A tile has about so many rows: at most, and at least where rows are spread only to keep all cores busy.
 TILE_ROWS, LEAST_TILE_ROWS = 200_000, 2_000
 TILE_NODES = 2_000_000
+# The features of a row take about the room of so many nodes.
+NODES_PER_ROW = 12
 # The arrays that describe a tree's nodes, with the types in which they are stored.
 NODE_ARRAYS = {"feature": "<i4", "threshold": "<f8", "left": "<i4", "share": "<f8"}
 SCHEMA = "number int, nodes int, levels int, gains array<double>, " + ", ".join(
@@ -48,6 +50,17 @@ def as_votes(shares: np.ndarray, trees: int) -> np.ndarray:
     return np.rint(shares * full_vote(trees)).astype(np.int64)
 
 
+def tiling(rows: int, nodes: int, cores: int) -> tuple[int, int]:
+    """Into how many parts and groves to cut rows and trees: the fewest tiles, then the least to move.
+
+    Each part needs its own copy of the trees, and each grove its own copy of the rows.
+    """
+    fewest_parts, fewest_groves = max(1, math.ceil(rows / TILE_ROWS)), math.ceil(nodes / TILE_NODES)
+    tiles = max(fewest_parts, min(cores, rows // LEAST_TILE_ROWS))
+    cuts = [(parts, max(fewest_groves, math.ceil(tiles / parts))) for parts in range(fewest_parts, tiles + 1)]
+    return min(cuts, key=lambda cut: (math.prod(cut), cut[0] * nodes + cut[1] * rows * NODES_PER_ROW))
+
+
 def write_trees(spark: SparkSession, trees: RDD, width: int, folder: str) -> None:
     """Store pairs of number and tree for :meth:`LargeForest.load`."""
 
@@ -95,24 +108,22 @@ class LargeForest:
             return pa.table({"_row": own["_row"], "_votes": votes})
 
         rows = spill(derive(rows, _row="monotonically_increasing_id()"))
-        size = rows.count()
-        parts = max(1, math.ceil(size / TILE_ROWS), min(cores, size // LEAST_TILE_ROWS))
-        groves = (np.cumsum(self.sizes) // TILE_NODES).tolist()
+        parts, groves = tiling(rows.count(), sum(self.sizes), cores)
+        of_trees = ((np.cumsum(self.sizes) - self.sizes) * groves // sum(self.sizes)).tolist()
+        tiles, first_of_grove = parts * groves, f"{parts} * array({literals(of_trees)})[number]"
         to_each_grove = rows.selectExpr(
-            f"int(pmod(_row, {parts})) AS part",
-            f"explode(array({literals(sorted(set(groves)))})) AS grove",
+            f"explode(sequence(int(pmod(_row, {parts})), {tiles - 1}, {parts})) AS tile",
             "_row",
             "CAST(features AS array<double>) AS features",
         )
         to_each_part = self.table.selectExpr(
-            f"explode(sequence(0, {parts - 1})) AS part",
-            f"array({literals(groves)})[number] AS grove",
+            f"explode(sequence({first_of_grove}, {first_of_grove} + {parts - 1})) AS tile",
             "levels",
             *NODE_ARRAYS,
         )
-        # A tile is much work for its size, so adaptive execution must not merge the tasks.
-        tasks, tile = 3 * parts * len(set(groves)), ("part", "grove")
-        own, trees = (side.repartition(tasks, *tile).groupBy(*tile) for side in (to_each_grove, to_each_part))
+        # A tile is much work for its size, so each gets a task: hashing would put several into one.
+        sides = to_each_grove, to_each_part
+        own, trees = (side.repartitionById(tiles, "tile").groupBy("tile") for side in sides)
         votes = own.cogroup(trees).applyInArrow(vote, "_row bigint, _votes bigint")
         scored = rows.join(votes.groupBy("_row").agg(*named(_votes="sum(_votes)")), "_row")
         return derive(scored, **{name: f"_votes / {count * full_vote(count)}L"}).drop("_row", "_votes")

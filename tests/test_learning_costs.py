@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark import RDD
 
-from holdfast.ml import blocks, selection
+from holdfast.ml import blocks, forests, large_forests, selection
 from holdfast.ml.boosting import AdaBoost, GradientBoosting, LogLoss, WeightedGini
 from holdfast.ml.dataset import Dataset, model_inputs
 from holdfast.ml.forests import BalancedGini, Forest
@@ -18,6 +18,7 @@ from holdfast.ml.training import ENSEMBLE, train
 from holdfast.ml.trees import ROOT, Block, Growth, Tree
 from holdfast.session import concurrently
 from holdfast.warehouse.models import Warehouse
+from tests.comparison import plan_of
 from tests.test_learners import INPUTS, LABELS, problem, training_rows
 
 
@@ -115,3 +116,21 @@ def test_training_tests_each_candidate_once(customers, lake, monkeypatch):
     learners = {"shallow": GradientBoosting(2, 1), "deep": GradientBoosting(2, 3), "stumps": AdaBoost(2)}
     train(Dataset.prepare(customers), ModelStore.of(lake), learners, target_accuracy=0)
     assert tested == [*learners, ENSEMBLE]
+
+
+def test_tiles_are_bounded_and_copy_as_little_as_they_can():
+    assert large_forests.tiling(0, 300, 6) == (1, 1)
+    assert large_forests.tiling(20_000, 1_500_000, 6) == (1, 6)
+    assert large_forests.tiling(100_000, 1_500_000, 6) == (2, 3)
+    assert large_forests.tiling(100_000, 150_000, 6) == (6, 1)
+    assert large_forests.tiling(6_000_000, 9_000_000, 12) == (30, 5)
+
+
+def test_each_tile_has_its_own_task_and_all_trees_vote(training, monkeypatch):
+    monkeypatch.setattr(forests, "MAX_MLLIB_NODES", 0)
+    forest = Forest(3, 4).fit(training)
+    in_one_tile = sorted(forest.score(training.rows).collect())
+    monkeypatch.setattr(large_forests, "tiling", lambda *_: (2, 4))
+    scored = forest.score(training.rows)
+    assert "hashpartitioning(tile" not in plan_of(scored)
+    assert sorted(scored.collect()) == in_one_tile
