@@ -50,7 +50,8 @@ def store_predictions(
 ) -> DataFrame:
     """Replace the predictions table, and that date's part of their history. Returns the table."""
     source = "Newly trained" if newly_trained else "Loaded from file"
-    scored = predictions.with_prediction(model.with_probability(features)).selectExpr(
+    scored = model.with_probability(features, keep=predictions.CUSTOMER_COLUMNS)
+    scored = predictions.with_prediction(scored).selectExpr(
         *predictions.PREDICTION_COLUMNS,
         *aliased(model_name=literal(model.name), model_source=literal(source), scored_at="now()"),
     )

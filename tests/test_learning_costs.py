@@ -13,6 +13,8 @@ from holdfast.ml.dataset import Dataset, model_inputs
 from holdfast.ml.forests import BalancedGini, Forest
 from holdfast.ml.learner import Learner
 from holdfast.ml.model import ModelStore
+from holdfast.ml.predictions import CUSTOMER_COLUMNS
+from holdfast.ml.scoring import FOREST, score_customers
 from holdfast.ml.subtrees import BoostingRows, ForestRows
 from holdfast.ml.training import ENSEMBLE, train
 from holdfast.ml.trees import ROOT, Block, Growth, Tree
@@ -134,3 +136,23 @@ def test_each_tile_has_its_own_task_and_all_trees_vote(training, monkeypatch):
     scored = forest.score(training.rows)
     assert "hashpartitioning(tile" not in plan_of(scored)
     assert sorted(scored.collect()) == in_one_tile
+
+
+@pytest.fixture
+def carried(monkeypatch):
+    """Makes the fallback forest a large one, and gathers the columns that it stores beside the features."""
+    columns, spill = set(), large_forests.spill
+
+    def noting(rows):
+        columns.update({*rows.columns} - {"features", "_row"})
+        return spill(rows)
+
+    monkeypatch.setitem(selection.CANDIDATES, FOREST, Forest(2, 2))
+    monkeypatch.setattr(forests, "MAX_MLLIB_NODES", 0)
+    monkeypatch.setattr(large_forests, "spill", noting)
+    return columns
+
+
+def test_scoring_carries_only_the_columns_of_a_prediction(warehouse, customers, lake, carried):
+    assert score_customers(warehouse, ModelStore.of(lake), lake).count() == customers.count()
+    assert carried == {*CUSTOMER_COLUMNS}
