@@ -143,7 +143,9 @@ class LivePredictions(StreamJob):
             customers.with_app_usage(self.baseline, usage, self.as_of).where("first_app_session IS NOT NULL"),
             days_since_last_engagement=f"datediff({literal(self.as_of)}, last_engagement_date)",
         )
-        return with_prediction(self.model.with_probability(risk.feature_table(risk.with_scores(rows))))
+        features = risk.feature_table(risk.with_scores(rows))
+        logged = "unified_customer_id", "total_digital_sessions", "sessions_last_30d", "churn_risk_score"
+        return with_prediction(self.model.with_probability(features, keep=logged))
 
 
 def _without_invoices(warehouse: Warehouse) -> DataFrame:

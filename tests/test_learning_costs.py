@@ -14,11 +14,12 @@ from holdfast.ml.forests import BalancedGini, Forest
 from holdfast.ml.learner import Learner
 from holdfast.ml.model import ModelStore
 from holdfast.ml.predictions import CUSTOMER_COLUMNS
-from holdfast.ml.scoring import FOREST, score_customers
+from holdfast.ml.scoring import FOREST, score_customers, train_fallback
 from holdfast.ml.subtrees import BoostingRows, ForestRows
 from holdfast.ml.training import ENSEMBLE, train
 from holdfast.ml.trees import ROOT, Block, Growth, Tree
 from holdfast.session import concurrently
+from holdfast.streaming.scores import LivePredictions
 from holdfast.warehouse.models import Warehouse
 from tests.comparison import plan_of
 from tests.test_learners import INPUTS, LABELS, problem, training_rows
@@ -156,3 +157,9 @@ def carried(monkeypatch):
 def test_scoring_carries_only_the_columns_of_a_prediction(warehouse, customers, lake, carried):
     assert score_customers(warehouse, ModelStore.of(lake), lake).count() == customers.count()
     assert carried == {*CUSTOMER_COLUMNS}
+
+
+def test_live_scoring_carries_only_the_logged_columns(warehouse, customers, lake, carried):
+    LivePredictions(warehouse, lake, train_fallback(customers, ModelStore.of(lake)))
+    usage = {"total_digital_sessions", "sessions_last_30d"}
+    assert carried == {"unified_customer_id", "churn_risk_score", *usage}
