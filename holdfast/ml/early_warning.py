@@ -52,8 +52,7 @@ def early_warning(
     model = fit_forest(Dataset.prepare(with_engineered(customers.where("split = 'train'")), hold_out=False))
     store.save(model)
 
-    shown = [*customers.columns[:4], "churn_risk_score", "churn_probability"]
-    scored = spill(model.with_probability(customers).select(*shown))
+    scored = spill(model.with_probability(customers, keep=[*customers.columns[:4], "churn_risk_score"]))
     rankings = {"model_auc": "churn_probability", "rule_auc": "double(churn_risk_score)"}
     by_ranking = as_rows(
         {"ranking": literal(name), "churn_probability": sql} for name, sql in rankings.items()

@@ -2,6 +2,7 @@
 
 import tracemalloc
 from dataclasses import replace
+from datetime import date
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from pyspark import RDD
 from holdfast.ml import blocks, forests, large_forests, selection
 from holdfast.ml.boosting import AdaBoost, GradientBoosting, LogLoss, WeightedGini
 from holdfast.ml.dataset import Dataset, model_inputs
+from holdfast.ml.early_warning import early_warning
 from holdfast.ml.forests import BalancedGini, Forest
 from holdfast.ml.learner import Learner
 from holdfast.ml.model import ModelStore
@@ -163,3 +165,8 @@ def test_live_scoring_carries_only_the_logged_columns(warehouse, customers, lake
     LivePredictions(warehouse, lake, train_fallback(customers, ModelStore.of(lake)))
     usage = {"total_digital_sessions", "sessions_last_30d"}
     assert carried == {"unified_customer_id", "churn_risk_score", *usage}
+
+
+def test_the_early_warning_carries_only_the_columns_that_it_shows(warehouse, lake, carried):
+    early_warning(warehouse, ModelStore.of(lake), date(2023, 7, 31), date(2023, 10, 31))
+    assert carried == {"as_of_date", "unified_customer_id", "split", "churn_label", "churn_risk_score"}
