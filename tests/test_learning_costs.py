@@ -20,6 +20,7 @@ from holdfast.ml.scoring import FOREST, score_customers, train_fallback
 from holdfast.ml.subtrees import BoostingRows, ForestRows
 from holdfast.ml.training import ENSEMBLE, train
 from holdfast.ml.trees import ROOT, Block, Growth, Tree
+from holdfast.monitoring.runs import ScoringRuns
 from holdfast.session import concurrently
 from holdfast.streaming.scores import LivePredictions
 from holdfast.warehouse.models import Warehouse
@@ -170,3 +171,10 @@ def test_live_scoring_carries_only_the_logged_columns(warehouse, customers, lake
 def test_the_early_warning_carries_only_the_columns_that_it_shows(warehouse, lake, carried):
     early_warning(warehouse, ModelStore.of(lake), date(2023, 7, 31), date(2023, 10, 31))
     assert carried == {"as_of_date", "unified_customer_id", "split", "churn_label", "churn_risk_score"}
+
+
+def test_a_daily_scoring_run_carries_only_the_columns_of_a_prediction(warehouse, customers, lake, carried):
+    runs = ScoringRuns(lake, ModelStore.of(lake))
+    runs.score(warehouse)
+    assert runs.monitor(warehouse.as_of).first().total_customers_scored == customers.count()
+    assert carried == {*CUSTOMER_COLUMNS}
