@@ -71,11 +71,12 @@ def retrain_on_drift(
     rate = with_levels(predicted_inputs).selectExpr(AGREEMENT_RATE).first()[0]
     retrained = rate is not None and rate < limit
     customers = derive(predicted_inputs, old_probability="churn_probability")
+    shown = "unified_customer_id", "churn_label", "old_probability"
     if retrained:
         dataset = Dataset.prepare(predicted_inputs)
         model = fit_forest(dataset)
         store.save(model)
-        customers, splits = model.with_probability(customers), dataset.rows
+        customers, splits = model.with_probability(customers, keep=shown), dataset.rows
     else:
         splits = with_split(predicted_inputs.select("unified_customer_id", "churn_label").dropna())
 

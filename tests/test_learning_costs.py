@@ -15,11 +15,12 @@ from holdfast.ml.early_warning import early_warning
 from holdfast.ml.forests import BalancedGini, Forest
 from holdfast.ml.learner import Learner
 from holdfast.ml.model import ModelStore
-from holdfast.ml.predictions import CUSTOMER_COLUMNS
+from holdfast.ml.predictions import CUSTOMER_COLUMNS, rule_predictions
 from holdfast.ml.scoring import FOREST, score_customers, train_fallback
 from holdfast.ml.subtrees import BoostingRows, ForestRows
 from holdfast.ml.training import ENSEMBLE, train
 from holdfast.ml.trees import ROOT, Block, Growth, Tree
+from holdfast.monitoring.drift import retrain_on_drift
 from holdfast.monitoring.runs import ScoringRuns
 from holdfast.session import concurrently
 from holdfast.streaming.scores import LivePredictions
@@ -173,6 +174,12 @@ def test_the_early_warning_carries_only_the_columns_that_it_shows(warehouse, lak
     assert carried == {"as_of_date", "unified_customer_id", "split", "churn_label", "churn_risk_score"}
 
 
+def test_retraining_carries_only_the_columns_that_it_shows(warehouse, customers, lake, carried):
+    rows = retrain_on_drift(rule_predictions(customers), ModelStore.of(lake), lake, warehouse.as_of, 1.1)
+    assert rows.where("retrained").count() == customers.count()
+    assert carried == {"unified_customer_id", "churn_label", "old_probability"}
+
+
 def test_a_daily_scoring_run_carries_only_the_columns_of_a_prediction(warehouse, customers, lake, carried):
     runs = ScoringRuns(lake, ModelStore.of(lake))
     runs.score(warehouse)
