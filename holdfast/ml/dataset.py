@@ -20,6 +20,8 @@ from holdfast.warehouse.models import Warehouse
 
 # Learners hold a partition's rows in memory and pass over them hundreds of times.
 PARTITION_ROWS = 100_000
+# Fewer rows are not worth a task of their own.
+LEAST_PARTITION_ROWS = 5_000
 # The fold to leave out for a model of all rows.
 NO_FOLD = -1
 
@@ -104,27 +106,29 @@ class Dataset:
     preparation: features.Preparation
 
     @classmethod
-    def prepare(cls, inputs: DataFrame, hold_out: bool = True) -> Dataset:
+    def prepare(cls, inputs: DataFrame, hold_out: bool = True, tasks: int = 1) -> Dataset:
         """Fit the preparation on :func:`model_inputs` and apply it to the labelled customers.
 
         Fences are fitted on all customers and the scaling on the training rows. Without
-        ``hold_out`` every labelled customer is a training row.
+        ``hold_out`` every labelled customer is a training row. Where there are enough rows,
+        they are spread over at least so many ``tasks``.
         """
         labelled = inputs.where("churn_label IS NOT NULL")
-        rows, fences, size = side_by_side(
-            inputs.sparkSession,
-            lambda: with_split(labelled) if hold_out else derive(labelled, split="'train'", fold="int(NULL)"),
-            lambda: features.fit_fences(inputs),
-            labelled.count,
+
+        def split_and_rank() -> tuple[DataFrame, features.RankedInputs]:
+            rows = with_split(labelled) if hold_out else derive(labelled, split="'train'", fold="int(NULL)")
+            return rows, features.RankedInputs.of(rows.where("split = 'train'"))
+
+        (rows, ranked), fences, size = side_by_side(
+            inputs.sparkSession, split_and_rank, lambda: features.fit_fences(inputs), labelled.count
         )
-        training = features.fill_gaps(features.cap_outliers(rows.where("split = 'train'"), fences))
-        preparation = features.Preparation(fences, features.fit_scaling(training))
+        preparation = features.Preparation(fences, ranked.scaling(fences))
         if not preparation.scaling:
             raise ValueError(NO_LABELS)
         prepared = rows.selectExpr(
             "unified_customer_id", "churn_label", "split", "fold", f"{preparation.vector()} AS features"
         )
-        partitions = math.ceil(size / PARTITION_ROWS)
+        partitions = max(math.ceil(size / PARTITION_ROWS), min(tasks, size // LEAST_PARTITION_ROWS))
         return cls(materialize(prepared.repartition(partitions, "unified_customer_id")), preparation)
 
     @cached_property

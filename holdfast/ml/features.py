@@ -5,14 +5,17 @@ Training and scoring share this code and the fitted values, so both see the same
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 from pyspark.sql import DataFrame
 
-from holdfast.functions.expressions import as_rows, derive, flag, literal, literals
+from holdfast.functions.expressions import as_rows, derive, flag, literal, literals, named
 from holdfast.functions.numbers import TOLERANCE, finite
 from holdfast.operators.distribution import distribution, melt, quartiles
+from holdfast.operators.ordered import running_totals
 from holdfast.warehouse.profile import with_tenure
 from holdfast.warehouse.rules import REGIONS, TENURE_SEGMENTS
 
@@ -75,6 +78,7 @@ CAPPED_INPUTS = (
     "digital_transaction_ratio",
 )
 FENCE_FACTOR = 1.5
+QUARTILES = (0.25, 0.5, 0.75)
 
 # Two fitted numbers per input: its lower and upper fence, or its median and spread.
 Fitted = Mapping[str, Sequence[float]]
@@ -150,8 +154,56 @@ def fill_gaps(inputs: DataFrame) -> DataFrame:
 
 def fit_scaling(filled: DataFrame) -> Fitted:
     """Median and interquartile range of every model input; a range of 0 becomes 1."""
-    fitted = _quartiles(filled, MODEL_INPUTS)
-    return {name: (median, q3 - q1 or 1.0) for name, (q1, median, q3) in fitted.items()}
+    return RankedInputs.of(filled).scaling({})
+
+
+@dataclass(frozen=True)
+class RankedInputs:
+    """The few values of each model input that decide its quartiles once it is capped and filled.
+
+    Capping keeps the order of values, so they can be ranked before the fences are known. Filling adds a 0
+    for each gap: a rank then holds whatever lies nearest to 0 between the value of that rank and the one
+    as many ranks below as there are gaps.
+    """
+
+    rows: DataFrame
+    #: By input, the number of rows and those two values for the ranks on both sides of each quartile.
+    bounds: Mapping[str, tuple[int, Sequence[Sequence[float | None]]]]
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> RankedInputs:
+        def value_at(rank: str) -> str:
+            return f"min(if({rank} BETWEEN 0 AND weight_so_far - 1, value, NULL))"
+
+        uncapped = {name: finite(f"double({name})") for name in MODEL_INPUTS if name not in CAPPED_INPUTS}
+        counts = melt(derive(rows, **uncapped), [], MODEL_INPUTS).groupBy("feature", "value")
+        counts = counts.agg(*named(seen="count(*)", weight="count(value)"))
+        ranked = running_totals(counts, ["feature"], ["value"], "weight", "seen")
+        ranks = (f"{side}({share}D * (seen_total - 1))" for share in QUARTILES for side in ("floor", "ceil"))
+        pairs = (f"array({value_at(f'{n} - seen_total + weight_total')}, {value_at(n)})" for n in ranks)
+        found = ranked.groupBy("feature").agg(*named(size="sum(seen)", pairs=f"array({', '.join(pairs)})"))
+        return cls(rows, {row.feature: (row.size, row.pairs) for row in found.collect()})
+
+    def scaling(self, fences: Fitted) -> Fitted:
+        """The :func:`fit_scaling` of the rows as :func:`cap_outliers` and :func:`fill_gaps` leave them."""
+        if not all(math.isfinite(fence) for pair in fences.values() for fence in pair):
+            # Such fences can leave gaps of their own.
+            return fit_scaling(fill_gaps(cap_outliers(self.rows, fences)))
+
+        def fitted(name: str) -> tuple[float, float]:
+            (size, pairs), (low, high) = self.bounds[name], fences.get(name, (-math.inf, math.inf))
+
+            def capped(value: float | None, otherwise: float) -> float:
+                return otherwise if value is None else max(low, value if value <= high else high)
+
+            sides = [min(max(0.0, capped(least, -math.inf)), capped(most, math.inf)) for least, most in pairs]
+            q1, median, q3 = (
+                below + share * (size - 1) % 1 * (above - below)
+                for share, (below, above) in zip(QUARTILES, batched(sides, 2))
+            )
+            return median, q3 - q1 or 1.0
+
+        return {name: fitted(name) for name in MODEL_INPUTS if name in self.bounds}
 
 
 def scale(filled: DataFrame, scaling: Fitted) -> DataFrame:

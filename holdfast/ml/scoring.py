@@ -24,9 +24,15 @@ def fit_forest(dataset: Dataset) -> ChurnModel:
     return ChurnModel(FOREST, dataset.preparation, CANDIDATES[FOREST].fit(dataset.training))
 
 
+def fit_forest_on_all(inputs: DataFrame) -> ChurnModel:
+    """The forest of all labelled customers. No tree depends on the partitions, so all cores get rows."""
+    cores = inputs.sparkSession.sparkContext.defaultParallelism
+    return fit_forest(Dataset.prepare(inputs, hold_out=False, tasks=cores))
+
+
 def train_fallback(inputs: DataFrame, store: ModelStore) -> ChurnModel:
     """Fit and save a forest on all labelled customers."""
-    model = fit_forest(Dataset.prepare(inputs, hold_out=False))
+    model = fit_forest_on_all(inputs)
     store.save(model)
     return model
 

@@ -8,9 +8,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from holdfast.functions.expressions import derive, literal
-from holdfast.ml.dataset import Dataset, model_inputs
+from holdfast.ml.dataset import model_inputs
 from holdfast.ml.model import ChurnModel, ModelStore
-from holdfast.ml.scoring import PREDICTION_HISTORY, fit_forest, store_predictions
+from holdfast.ml.scoring import PREDICTION_HISTORY, fit_forest_on_all, store_predictions
 from holdfast.monitoring import reports
 from holdfast.operators.sets import fixed_rows
 from holdfast.sources.lake import Lake
@@ -80,7 +80,7 @@ class ScoringRuns:
         model = self.models.load()
         # A model for this very date is that of a run which stopped before it recorded its decision.
         if model is None or (drifted and model.trained_for != day):
-            model = replace(fit_forest(Dataset.prepare(inputs, hold_out=False)), trained_for=day)
+            model = replace(fit_forest_on_all(inputs), trained_for=day)
             self.models.save(model)
         return model
 

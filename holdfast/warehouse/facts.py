@@ -114,9 +114,9 @@ def daily_engagement(sessions: DataFrame, events: DataFrame) -> DataFrame:
 
     An event counts on the day its session starts, whatever its own time or address.
     """
-    # Events are counted before they meet their session, so a runaway session is no hot join key.
-    event_counts = events.distinct().groupBy("session_id", "event_type").agg(*named(events="count(*)"))
-    dated_events = event_counts.join(sessions, "session_id").select(*CUSTOMER_DAY, "event_type", "events")
+    # Dropping copies scatters a session's events, so adaptive execution can split a runaway session here.
+    dated_events = events.distinct().join(sessions, "session_id")
+    dated_events = dated_events.selectExpr(*CUSTOMER_DAY, "event_type", "1 AS events")
     # A day gets one row per device and one per event type, which turns both distinct counts into
     # plain counts.
     per_kind = (
